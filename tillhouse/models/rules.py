@@ -70,3 +70,8 @@ def is_billable() -> Column:
 def is_returned() -> Column:
     """Whether a row's ``status`` says that the goods came back."""
     return F.col("status").eqNullSafe("Returned")
+
+
+def channel_of(utm_source: Column) -> Column:
+    """The marketing channel that a link's source tag names, such as ``google_ads``; else null."""
+    return CHANNELS.conform(F.translate(utm_source, "_", " "))

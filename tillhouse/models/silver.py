@@ -9,21 +9,24 @@ from tillhouse.functions.times import ISO_DATE, day, read_date, utc_date
 from tillhouse.models import rules
 from tillhouse.operators.dedup import keep_first, latest_date, latest_time
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.schemas import id_column
 
 
-def _latest_snapshot(snapshots: DataFrame, key: str) -> DataFrame:
-    """Each id as the latest night that has it saw it, so ids that vanish later stay."""
-    order = [latest_date("ingest_date"), latest_time("updated_at")]
-    return keep_first(snapshots.where(F.isnotnull(key)), [key], order).drop("ingest_date")
+def current_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The one raw row that stands for each id of a database table after all its nights.
 
-
-def _newest_version(batches: DataFrame, key: str) -> DataFrame:
-    """Each id's newest version; on equal times the earlier night's.
-
-    That is what merging the nights one by one leaves, so a backlog takes a single pass.
+    This is what applying the nights one by one leaves, so a backlog takes a single pass.
     """
-    order = [latest_time("updated_at"), "ingest_date"]
-    return keep_first(batches.where(F.isnotnull(key)), [key], order).drop("ingest_date")
+    if table in ("raw_customers", "raw_products"):
+        # Full snapshots: the latest night that has the id wins, so ids that vanish later stay.
+        precedence = [latest_date("ingest_date"), latest_time("updated_at")]
+    elif table == "raw_order_items":
+        # A line never changes once it is written.
+        precedence = ["ingest_date"]
+    else:
+        precedence = [latest_time("updated_at"), "ingest_date"]
+    key = id_column(table)
+    return keep_first(raw.where(F.isnotnull(key)), [key], precedence).drop("ingest_date")
 
 
 def nightly_versions(snapshots: DataFrame, key: str) -> DataFrame:
@@ -43,7 +46,7 @@ def is_test_account() -> Column:
 
 def customers(raw_customers: DataFrame) -> DataFrame:
     """One row per customer. Test accounts are flagged here and only left out in staging."""
-    return _latest_snapshot(raw_customers, "customer_id").withColumns(
+    return current_rows(raw_customers, "raw_customers").withColumns(
         {
             "email": _clean_email(),
             "city": rules.CITIES.conform("city"),
@@ -54,7 +57,7 @@ def customers(raw_customers: DataFrame) -> DataFrame:
 
 def products(raw_products: DataFrame) -> DataFrame:
     """One row per product, with a tidy name and a conformed category."""
-    return _latest_snapshot(raw_products, "product_id").withColumns(
+    return current_rows(raw_products, "raw_products").withColumns(
         {"product_name": tidy("product_name"), "category": rules.CATEGORIES.conform("category")}
     )
 
@@ -63,21 +66,20 @@ def orders(raw_orders: DataFrame) -> DataFrame:
     """The newest version of each order. A placeholder date becomes the day it was created."""
     is_placeholder = F.col("order_date") == day(rules.PLACEHOLDER_DATE)
     order_date = F.when(is_placeholder, utc_date("created_at")).otherwise(F.col("order_date"))
-    return _newest_version(raw_orders, "order_id").withColumns(
+    return current_rows(raw_orders, "raw_orders").withColumns(
         {"order_date": order_date, "status": rules.STATUSES.conform("status")}
     )
 
 
 def payments(raw_payments: DataFrame) -> DataFrame:
     """The newest version of each payment. Gateway retries have their own ids and stay."""
-    newest = _newest_version(raw_payments, "payment_id")
+    newest = current_rows(raw_payments, "raw_payments")
     return newest.withColumn("method", rules.PAYMENT_METHODS.conform("method"))
 
 
 def order_items(raw_order_items: DataFrame) -> DataFrame:
-    """Each order line as it first arrived, since a line never changes once it is written."""
-    identified = raw_order_items.where(F.isnotnull("order_item_id"))
-    first = keep_first(identified, ["order_item_id"], ["ingest_date"]).drop("ingest_date")
+    """Each order line as it first arrived. Double submissions have their own ids and stay."""
+    first = current_rows(raw_order_items, "raw_order_items")
     return first.withColumn("item_price", F.col("item_price").cast(MONEY))
 
 

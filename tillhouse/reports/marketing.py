@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.functions.times import shifted, year_month
 from tillhouse.lake import open_shop
 from tillhouse.models.gold import web_sessions
-from tillhouse.models.rules import CHANNELS, is_billable
+from tillhouse.models.rules import CHANNELS, channel_of, is_billable
 from tillhouse.operators.dedup import keep_first, nulls_last
 from tillhouse.operators.frames import literal_frame, stack
 from tillhouse.operators.joins import lookup
@@ -28,7 +28,7 @@ def sessions_with_channel(events: DataFrame) -> DataFrame:
     """Each session with the channel of its earliest tagged event; Direct if that names none."""
     in_time = F.struct(nulls_last("event_ts").alias("undated"), "event_ts", "event_id")
     first_source = F.min_by("utm_source", F.when(F.isnotnull("utm_source"), in_time))
-    channel = F.coalesce(CHANNELS.conform(F.translate(first_source, "_", " ")), F.lit(DIRECT))
+    channel = F.coalesce(channel_of(first_source), F.lit(DIRECT))
     return web_sessions(events, channel.alias("channel")).select(
         "session_id", "customer_id", "session_start", "reached_purchase", "channel"
     )

@@ -5,6 +5,8 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

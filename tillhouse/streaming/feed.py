@@ -91,15 +91,6 @@ class Feed:
         return store
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while several writes use them. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _split(nights: list[date], parts: int) -> list[list[date]]:
     """The nights in at most ``parts`` consecutive groups of nearly equal length."""
     bounds = [len(nights) * part // parts for part in range(parts + 1)]

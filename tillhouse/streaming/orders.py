@@ -14,10 +14,10 @@ from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.merge import replacements, upsert_newer
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached, materialize
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.store import Draft, TableStore
-from tillhouse.streaming.feed import Feed, cached
+from tillhouse.streaming.feed import Feed
 
 PAYMENT_WINDOW = HOUR
 

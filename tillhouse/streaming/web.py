@@ -13,10 +13,10 @@ from tillhouse.models import clickstream, gold
 from tillhouse.operators.frames import spread, stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.merge import unseen
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached, materialize
 from tillhouse.sources.schemas import CLICKSTREAM
 from tillhouse.sources.store import Draft, TableStore
-from tillhouse.streaming.feed import Feed, cached
+from tillhouse.streaming.feed import Feed
 
 VISIT_GAP = timedelta(minutes=30)
 
