@@ -76,7 +76,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, h
     table = spark.range(100, numPartitions=4).select((F.col("id") % 50).alias("key")).distinct()
 
     def run(joined):
-        grouped = joined.groupBy("key").agg(F.max("payload"))
+        grouped = joined.groupBy("key").agg(F.max("payload"), F.count("*"))
         return set(grouped.collect()), grouped._jdf.queryExecution().executedPlan().toString()
 
     found, plan = run(lookup(rows, table, "key", how))
