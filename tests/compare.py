@@ -31,6 +31,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan: the final one if it has run, else the one it would start with."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _in_order(table: pa.Table) -> list[tuple]:
     exact = [not pa.types.is_floating(column.type) for column in table.columns]
     rows = zip(*[column.to_pylist() for column in table.columns])

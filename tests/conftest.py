@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,17 +9,22 @@ from pyspark.sql import SparkSession
 
 from tests.shops import awkward_shop, write_extracts
 from tillhouse.session import build_session
+from tillhouse.sources.database import Database
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Thousands of tiny jobs never repay the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session far from UTC and with daylight saving, since no result may depend on its zone."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -56,6 +62,20 @@ def like_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def jdbc_url(spark: SparkSession) -> str:
+    """An empty Derby database inside the session's own JVM, which writes no log file."""
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def database(spark: SparkSession, jdbc_url: str) -> Database:
+    """The database at ``jdbc_url``."""
+    return Database(spark, jdbc_url)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic extracts of a small shop."""

@@ -16,7 +16,10 @@ from tillhouse.sources.schemas import INPUTS
 NIGHTS = [date(2026, 8, 31), date(2026, 9, 1), date(2026, 9, 3), date(2026, 9, 4), date(2026, 9, 6)]
 QUIET_NIGHT = date(2026, 9, 4)
 
-CITIES = ["Pune", " pune\t", "\x0bPUNE", "bangalore", "Bengaluru", "Bombay", "", "Pune\xa0", "Délhi"]
+CITIES = [
+    *["Pune", " pune\t", "\x0bPUNE", "bangalore", "Bengaluru"],
+    *["Bombay", "", "Pune\xa0", "Délhi"],
+]
 CATEGORIES = ["Fashion", "fashion ", " FASHION", "home  and kitchen", "Books", "garden", ""]
 STATUSES = ["Delivered", "delivered", " PLACED", "Shipped\n", "Returned", "canceled", "lost"]
 METHODS = ["upi", "Net  Banking", "netbanking", "COD", ""]
@@ -92,7 +95,8 @@ class _Dice(random.Random):
         return self.choice([night for night in NIGHTS if quiet_too or night != QUIET_NIGHT])
 
     def email(self) -> str:
-        domains = ["Mail.Example "] * 8 + ["shop-test.example", "Shop-Test.example ", "shop-test.ex"]
+        domains = ["Mail.Example "] * 8
+        domains += ["shop-test.example", "Shop-Test.example ", "shop-test.ex"]
         return f"user{self.randint(0, 9)}@{self.choice(domains)}"
 
     def event_time(self) -> object:

@@ -193,7 +193,8 @@ def test_the_marketing_mix_recovers_a_planted_effect(spark):
     spend[:, 4] = 0
     stock = 0.4 * np.convolve(spend[:, 1], 0.6 ** np.arange(29))[:500]
     caused = 4000 * stock / (stock + 2 * spend[:, 1].mean())
-    revenue = caused + 900 + np.arange(500) + 300 * (np.arange(500) % 7 == 5) + dice.normal(0, 9, 500)
+    organic = 900 + np.arange(500) + 300 * (np.arange(500) % 7 == 5)
+    revenue = caused + organic + dice.normal(0, 9, 500)
     rows = [(CALENDAR_START + timedelta(n), revenue[n], spend[n].tolist()) for n in range(500)]
     daily = literal_frame(spark, rows, "date_day date, revenue double, spend array<double>")
 

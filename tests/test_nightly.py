@@ -3,21 +3,24 @@
 import csv
 import json
 from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.compare import assert_as_defined, rows_of, select
-from tests.shops import NIGHTS, QUIET_NIGHT, utc, write_extracts
+from tests.shops import NIGHTS, QUIET_NIGHT, click, write_extracts
 from tillhouse.audit.quality import dq_report
 from tillhouse.audit.totals import totals_manifest
-from tillhouse.cli import main
-from tillhouse.lake import PRODUCTION, Lake
-from tillhouse.plans import gold, nightly, sales_refresh, silver
-from tillhouse.plans.runs import Interrupted, Run, stop_before_commit_of
+from tillhouse.lake import PRODUCTION, Lake, open_shop
+from tillhouse.plans import drills, gold, nightly, sales_refresh, silver
+from tillhouse.plans.runs import Run, run_history
+from tillhouse.shop import Shop
+from tillhouse.sources.schemas import CLICKSTREAM, SNAPSHOT_TABLES
 
 BEFORE_LAST, LAST = NIGHTS[-2:]
+SILVER = (*silver.TABLES, "dropped_web_events")
 
 
 def size(data_dir, table, through=None):
@@ -34,25 +37,75 @@ def test_silver_is_right_after_every_night_also_a_quiet_one(spark, awkward_dir):
     report = silver.silver_build(spark, awkward_dir, lake.root, NIGHTS[0])
     assert_as_defined(report, "silver_totals", awkward_dir, NIGHTS[0])
     for night in NIGHTS[1:]:
+        before = lake.silver.snapshot().versions
         silver.build_silver(lake, night)
-        assert_tables_as_defined(lake.silver, silver.TABLES, awkward_dir, night)
+        assert_tables_as_defined(lake.silver, SILVER, awkward_dir, night)
+        after = lake.silver.snapshot().versions
+        untouched = {table for table in SILVER if after[table] == before[table]}
+        assert untouched == set(silver.IN_ORDER if night == QUIET_NIGHT else ())
     with pytest.raises(ValueError, match="replay"):
         silver.build_silver(lake, QUIET_NIGHT)
 
 
-def test_a_stopped_night_resumes_and_ends_like_an_unbroken_one(spark, awkward_dir):
-    source, lake = nightly.checked_source(spark, awkward_dir), Lake(spark)
-    nightly.run_night(lake, source, BEFORE_LAST)
-    with pytest.raises(Interrupted):
-        nightly.run_night(lake, source, LAST, PRODUCTION, stop_before_commit_of("silver_payments"))
+def test_a_night_reads_no_earlier_lines_or_snapshots(spark, awkward_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    silver.silver_build(spark, awkward_dir, lake.root, BEFORE_LAST)
+    for table in (CLICKSTREAM, *SNAPSHOT_TABLES):
+        for file in Path(lake.bronze.location(table)).rglob("*.parquet"):
+            if file.parent.name != f"ingest_date={LAST}":
+                file.write_text("damage made up for the test")
+    silver.build_silver(lake, LAST)
+    assert_tables_as_defined(lake.silver, SILVER, awkward_dir)
+
+
+def test_a_rerun_forgets_the_lines_of_the_batch_that_it_replaces(spark, tmp_path):
+    store, tables = Lake(spark).silver, ["silver_web_events", "web_events_quarantine"]
+    # The broken lines are made up for the test.
+    attempts = [
+        [click(LAST, "b", user_agent="bot"), ("{cut", "f", LAST)],
+        [click(LAST, "b"), click(LAST, "a", "repeat"), ("", "f", LAST)],
+    ]
+    for number, batch in enumerate(attempts):
+        lines = [click(BEFORE_LAST, "a"), ("[]", "f", BEFORE_LAST), *batch]
+        data_dir = write_extracts(tmp_path / str(number), raw_clickstream=lines)
+        for table in tables:
+            silver.update_table(store, open_shop(spark, data_dir), table, LAST)
+        assert_tables_as_defined(store, tables, data_dir)
+
+
+def test_tasks_that_fail_midway_and_run_again_double_nothing(spark, awkward_dir):
+    @F.udf("boolean")
+    def dies_at_first(night):
+        if night == LAST and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return True
+
+    source, lake = open_shop(spark, awkward_dir), Lake(spark)
+    flaky = Shop(lambda table: source.raw(table).where(dies_at_first("ingest_date")))
+    tables = ["silver_orders", "silver_web_events"]
+    for table in tables:
+        silver.update_table(lake.silver, flaky, table, LAST)
+    assert_tables_as_defined(lake.silver, tables, awkward_dir)
+    lake.bronze.write_nights("raw_orders", flaky.raw("raw_orders"))
+    assert lake.bronze.read("raw_orders").count() == size(awkward_dir, "raw_orders")
 
-    assert Run(lake, PRODUCTION, LAST).status == "running"
+
+def test_a_stopped_night_resumes_and_ends_like_an_unbroken_one(spark, awkward_dir):
+    land, lake = nightly.from_batches(nightly.checked_source(spark, awkward_dir)), Lake(spark)
+    nightly.run_night(lake, land, BEFORE_LAST)
+    crash = drills.stop_before_commit_of("silver_payments")
+    with pytest.raises(drills.Interrupted):
+        nightly.run_night(lake, land, LAST, before_commit=crash)
+
+    history = run_history(spark, lake.root).where(F.col("run_date") == LAST).collect()
+    assert {row.status for row in history} == {"running"}
+    assert {row.stage for row in history} & {*silver.IN_ORDER, "gold"} == {"silver_orders"}
     assert_tables_as_defined(lake.silver, silver.IN_ORDER[:1], awkward_dir)
     assert_tables_as_defined(lake.silver, silver.IN_ORDER[1:], awkward_dir, BEFORE_LAST)
     assert_tables_as_defined(lake.gold(), gold.TABLES, awkward_dir, BEFORE_LAST)
 
     redone = []
-    nightly.run_night(Lake(spark, lake.root), source, LAST, before_commit=redone.append)
+    nightly.run_night(Lake(spark, lake.root), land, LAST, before_commit=redone.append)
     assert redone == ["silver_payments", "silver_order_items"]
     assert_tables_as_defined(lake.silver, silver.TABLES, awkward_dir)
     assert_tables_as_defined(lake.gold(), gold.TABLES, awkward_dir)
@@ -60,7 +113,8 @@ def test_a_stopped_night_resumes_and_ends_like_an_unbroken_one(spark, awkward_di
 
 
 def test_the_restart_drill_reports_what_a_reader_sees(spark, awkward_dir):
-    seen = {name: tuple(rows) for name, *rows in nightly.nightly_restart(spark, awkward_dir).collect()}
+    report = drills.nightly_restart(spark, awkward_dir)
+    seen = {name: tuple(rows) for name, *rows in report.collect()}
     reached = {"silver_orders": LAST}
     assert seen == {
         table: (size(awkward_dir, table, reached.get(table, BEFORE_LAST)), size(awkward_dir, table))
@@ -71,7 +125,7 @@ def test_the_restart_drill_reports_what_a_reader_sees(spark, awkward_dir):
 def test_the_rerun_drill_gives_the_same_fingerprint_twice(spark, awkward_dir):
     [sales] = select(awkward_dir, "SELECT count(*), sum(gross_revenue) FROM fact_sales")
     expected = (*sales.values(), size(awkward_dir, "dq_log"))
-    found = nightly.nightly_rerun_proof(spark, awkward_dir).collect()
+    found = drills.nightly_rerun_proof(spark, awkward_dir).collect()
     assert sorted(map(tuple, found)) == [(1, *expected), (2, *expected)]
 
 
@@ -87,7 +141,8 @@ def test_a_ci_build_leaves_production_untouched(spark, awkward_dir, tmp_path):
     def production_files():
         return {path: path.stat().st_mtime_ns for path in (tmp_path / PRODUCTION).rglob("*")}
 
-    gold.gold_ci_build(spark, awkward_dir, str(tmp_path))
+    earlier = open_shop(spark, awkward_dir).as_of(BEFORE_LAST)
+    gold.build_gold(earlier, Lake(spark, str(tmp_path)).gold())
     before = production_files()
     report = gold.gold_ci_build(spark, awkward_dir, str(tmp_path))
     assert production_files() == before
@@ -101,6 +156,7 @@ def test_a_ci_build_leaves_production_untouched(spark, awkward_dir, tmp_path):
         expected.add((PRODUCTION, table, len(old), len(old - new)))
         expected.add((gold.CI, table, len(new), len(new - old)))
     assert set(map(tuple, report.collect())) == expected
+    assert set(map(tuple, gold.gold_ci_build(spark, awkward_dir).collect())) == expected
 
 
 def test_the_change_feed_brings_the_stored_fact_up_to_date(spark, awkward_dir):
@@ -135,21 +191,3 @@ def test_exports_are_single_documents_that_replace_the_previous_ones(spark, awkw
     totals_manifest(spark, awkward_dir, str(tmp_path))
     [manifest] = tmp_path.glob("exports/manifest/*.json")
     assert len(json.loads(manifest.read_text())["totals"]) == size(awkward_dir, "totals_manifest")
-
-
-@pytest.mark.parametrize(("status", "exit_status"), [("placed", 0), ("lost", 1)])
-def test_an_unmapped_status_fails_the_command(spark, tmp_path, status, exit_status):
-    now, price = utc("2026-09-01T10:00"), Decimal(5)
-    source = write_extracts(
-        tmp_path / "source",
-        raw_customers=[(1, "A", "a@mail.example", "Pune", LAST, now, LAST)],
-        raw_products=[(1, "P", "Books", price, now, LAST)],
-        raw_orders=[(1, 1, LAST, status, price, now, now, LAST)],
-        raw_order_items=[(1, 1, 1, 1, price, now, LAST)],
-    )
-    root, output = str(tmp_path / "lake"), str(tmp_path / "result")
-    options = ["--root", root, "--run-date", str(LAST), "--output", output]
-    assert main(["nightly_run", source, *options]) == exit_status
-    assert Run(Lake(spark, root), PRODUCTION, LAST).status == ["passed", "failed"][exit_status]
-    assert spark.read.parquet(output).count() == 23
-    assert Path(root, "bronze", "raw_orders", f"ingest_date={LAST}").is_dir()

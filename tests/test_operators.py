@@ -10,13 +10,13 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.shops import utc
 from tillhouse.operators import graph, merge, running
 from tillhouse.operators.dedup import keep_first, nulls_last
 from tillhouse.operators.expectations import Expectation, check
 from tillhouse.operators.frames import literal_frame, row_counts
-from tillhouse.operators.intervals import merge_spans, not_followed_within
+from tillhouse.operators.intervals import count_following, merge_spans, not_followed_within
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
 
@@ -36,7 +36,8 @@ def minute(number):
 def test_keep_first_settles_ties_by_content_whatever_the_row_order(spark):
     rows = [(1, 5, "b"), (1, 5, "a"), (1, None, ""), (1, 6, None), (None, 2, "x"), (None, 2, None)]
     for shuffled in (rows, rows[::-1]):
-        kept = keep_first(literal_frame(spark, shuffled, VERSIONED), ["id"], [nulls_last("version")])
+        frame = literal_frame(spark, shuffled, VERSIONED)
+        kept = keep_first(frame, ["id"], [nulls_last("version")])
         assert tuples(kept) == Counter([(1, 5, "a"), (None, 2, None)])
 
 
@@ -77,7 +78,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, h
 
     def run(joined):
         grouped = joined.groupBy("key").agg(F.max("payload"), F.count("*"))
-        return set(grouped.collect()), grouped._jdf.queryExecution().executedPlan().toString()
+        return set(grouped.collect()), plan_of(grouped)
 
     found, plan = run(lookup(rows, table, "key", how))
     expected, plain_plan = run(rows.join(table, "key", how))
@@ -156,6 +157,25 @@ def test_following_within_a_span_includes_both_ends(spark):
     assert tuples(found) == Counter(expected)
 
 
+def test_followers_are_counted_once_each_without_pairing(spark):
+    dice, hour = random.Random(8), timedelta(hours=1)
+
+    def moment():
+        return minute(10 * dice.randrange(60)) + timedelta(microseconds=dice.choice([-1, 0, 0, 1]))
+
+    asked = [(dice.randrange(3), moment()) for _ in range(400)]
+    answers = [(dice.choice([0, 0, 0, 1]), moment(), dice.randrange(12)) for _ in range(90)]
+    expected = []
+    for key, at in set(asked):
+        within = [row for row in answers if row[0] == key and at <= row[1] <= at + hour]
+        first = min((then for _, then, _ in within), default=None)
+        expected.append((key, at, len({who for *_, who in within}), first))
+
+    rows = literal_frame(spark, asked, "key int, at timestamp")
+    followers = literal_frame(spark, answers * 2, "key int, at timestamp, who int")
+    assert tuples(count_following(rows, followers, "key", "at", hour, "who")) == Counter(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(3).sample(range(-20, 100), 120)
     edges = [*pairwise(chain), *[(300, leaf) for leaf in range(200, 250)]]
@@ -232,5 +252,5 @@ def test_every_kind_of_expectation_counts_its_failures(spark):
 
 
 def test_row_counts_list_empty_tables(spark):
-    counts = row_counts({"none": spark.range(0), "some": spark.range(3)})
+    counts = row_counts(spark, {"none": spark.range(0), "some": spark.range(3)})
     assert dict(counts.collect()) == {"none": 0, "some": 3}

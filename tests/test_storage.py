@@ -11,6 +11,7 @@ from tests.shops import NIGHTS, click
 from tillhouse.lake import Lake
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import upsert_newer
+from tillhouse.plans.maintenance import compact_table, unused_files
 from tillhouse.scratch import materialize, shared_folder
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Folder
@@ -40,6 +41,43 @@ def test_readers_see_drafts_only_together_and_after_the_commit(spark, store):
     assert earlier.count() == 1
 
 
+def test_a_shop_keeps_showing_the_build_that_it_was_opened_on(spark):
+    lake = Lake(spark)
+    lake.gold().overwrite("fact_sales", spark.range(1))
+    shop = lake.shop("gold")
+    lake.gold().overwrite("fact_sales", spark.range(2))
+    assert (shop.fact_sales.count(), lake.shop("gold").fact_sales.count()) == (1, 2)
+
+
+def test_one_write_fills_several_tables_that_can_be_merged_into_later(spark, store):
+    rows = spark.range(0, 10, 1, 2).withColumn("version", F.lit(1))
+    destination = F.when(F.col("id") > 0, "some").otherwise("one")
+    tables = {"one": ["id"], "some": rows.columns, "none": ["version"]}
+    store.commit(*store.split(rows, destination, tables))
+    assert {table: store.read(table).columns for table in tables} == tables
+    assert [store.read(table).count() for table in tables] == [1, 9, 0]
+
+    store.commit(store.merge("some", spark.range(9, 10), "id", lambda rows: rows.where("id < 9")))
+    assert sorted(row.id for row in store.read("some").collect()) == list(range(1, 9))
+
+
+def test_rows_of_another_type_cannot_be_appended(spark, store):
+    store.overwrite("t", spark.range(1))
+    with pytest.raises(SchemaMismatch):
+        store.append("t", spark.range(1).withColumn("id", F.lit("text")))
+
+
+def test_compaction_keeps_the_rows_and_leaves_the_old_files_listed_as_unused(spark, store):
+    for start in range(3):
+        store.commit(store.append("t", spark.range(start, start + 1, 1, 1)))
+    old_names = {Path(path).name for path in store.read("t").inputFiles()}
+    assert unused_files(spark, store.path).isEmpty()
+
+    assert tuple(compact_table(spark, store.path, "t").first()) == ("t", 3, 1)
+    assert sorted(row.id for row in store.read("t").collect()) == [0, 1, 2]
+    assert {Path(row.path).name for row in unused_files(spark, store.path).collect()} == old_names
+
+
 def test_a_missing_table_raises_unless_its_columns_are_given(spark, store):
     with pytest.raises(LookupError):
         store.read("absent")

@@ -1,5 +1,6 @@
 """Streams over several batches, with stops, late events and repeats."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -30,6 +31,24 @@ def test_a_batch_that_comes_twice_counts_once(spark, awkward_dir, feed, tables):
         assert_as_defined(store.read(table), definition, awkward_dir)
 
 
+def test_a_running_stream_picks_up_each_night_as_it_lands(spark, awkward_dir):
+    source, lake = open_shop(spark, awkward_dir), Lake(spark)
+
+    def land(night):
+        lake.bronze.write_nights("raw_orders", source.as_of(night).since(night).raw("raw_orders"))
+
+    land(NIGHTS[0])
+    stream = orders.ORDER_UPSERTS.start(lake, every=timedelta(seconds=0.5))
+    try:
+        for night in NIGHTS[1:3]:
+            land(night)
+            stream.processAllAvailable()
+            stored = orders.ORDER_UPSERTS.tables(lake).read("orders")
+            assert_as_defined(stored, "silver_orders", awkward_dir, night)
+    finally:
+        stream.stop()
+
+
 def test_sessions_are_right_after_every_batch(spark, tmp_path):
     first, second, third = NIGHTS[:3]
     data_dir = write_extracts(

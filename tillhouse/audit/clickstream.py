@@ -10,7 +10,6 @@ from tillhouse.lake import open_shop
 from tillhouse.models import clickstream
 from tillhouse.models.rules import NIGHTLY_START
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_known
 from tillhouse.operators.nights import with_adjacent_nights
 from tillhouse.sources.schemas import CLICKSTREAM
 
@@ -33,36 +32,32 @@ def bot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropped_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that cleaning removes for a blank session, a bot session or an unknown product."""
+    return open_shop(spark, data_dir).dropped_web_events
+
+
 def clickstream_line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's lines, counted under the first cleaning rule that removes them."""
     shop = open_shop(spark, data_dir)
-    firsts = clickstream.first_copies(shop.parsed_web_events)
-    judged = flag_known(firsts, clickstream.bot_session_ids(firsts), "session_id", "is_bot")
-    judged = clickstream.flag_unknown_products(judged, shop.silver_products)
-    fate = (
-        F.when(~clickstream.has_session(), "blank_session")
-        .when(F.col("is_bot"), "bot_session")
-        .when(F.col("unknown_product"), "unknown_product")
-        .when(F.isnull("event_ts"), "kept_without_time")
-        .otherwise("kept_with_time")
-    )
-    readable = F.when(F.isnull("event_id"), "quarantined").otherwise("readable")
-    tallies = stack(
-        [
-            shop.click_lines.select("ingest_date", readable.alias("fate")),
-            judged.select("ingest_date", fate.alias("fate"), F.lit(True).alias("is_first")),
-        ]
-    )
+    kept = ("kept_with_time", "kept_without_time")
+    if_kept = F.when(F.isnull("event_ts"), "kept_without_time").otherwise("kept_with_time")
+    labelled = [
+        (shop.raw(CLICKSTREAM), F.lit("line")),
+        (shop.web_events_quarantine, F.lit("quarantined")),
+        (shop.judged_events, F.coalesce("drop_reason", if_kept)),
+    ]
+    tallies = stack(rows.select("ingest_date", fate.alias("fate")) for rows, fate in labelled)
 
     def count(*fates: str) -> Column:
         return F.count_if(F.col("fate").isin(*fates))
 
     return tallies.groupBy("ingest_date").agg(
-        count("quarantined", "readable").alias("line_count"),
+        count("line").alias("line_count"),
         count("quarantined").alias("quarantined"),
-        (count("readable") - F.count("is_first")).alias("duplicate"),
-        *[count(rule).alias(rule) for rule in ("blank_session", "bot_session", "unknown_product")],
-        count("kept_with_time", "kept_without_time").alias("kept"),
+        (count("line") - count("quarantined", *clickstream.DROP_REASONS, *kept)).alias("duplicate"),
+        *[count(reason).alias(reason) for reason in clickstream.DROP_REASONS],
+        count(*kept).alias("kept"),
         count("kept_without_time").alias("kept_without_time"),
     )
 

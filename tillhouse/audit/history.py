@@ -7,15 +7,42 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.lake import open_shop
 from tillhouse.models.rules import CITIES
 from tillhouse.models.silver import nightly_versions
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.nights import nights_of, with_adjacent_nights
-from tillhouse.sources.schemas import DATABASE_TABLES, id_column
+from tillhouse.sources.schemas import DATABASE_TABLES, RAW_TABLES, id_column
 
 # The merged tables, each with the column by which a newer version wins; lines have none.
 MERGE_VERSIONS = {"raw_orders": "updated_at", "raw_payments": "updated_at", "raw_order_items": None}
 MERGE_OUTCOMES = ("inserted", "updated", "ignored")
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source and night: its batch beside the one before, and the age of its latest batch.
+
+    The nightly run carries on without a batch, so this is where a feed that has stopped shows.
+    """
+    raw = open_shop(spark, data_dir).raw
+    arrivals = stack(raw(table).withColumn("source", F.lit(table)) for table in RAW_TABLES)
+    sizes = [
+        {"table_name": table, "batch_rows": F.count_if(F.col("source") == table)}
+        for table in RAW_TABLES
+    ]
+    nights = arrivals.groupBy(F.col("ingest_date").alias("run_date")).agg(as_rows(*sizes))
+    so_far = Window.partitionBy("table_name").orderBy("run_date")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    came = F.col("batch_rows") > 0
+    previous = F.last(F.when(came, F.col("batch_rows")), ignorenulls=True).over(before)
+    latest = F.max(F.when(came, F.col("run_date"))).over(so_far)
+    return nights.select(
+        "table_name",
+        "run_date",
+        "batch_rows",
+        previous.alias("previous_batch_rows"),
+        latest.alias("latest_batch"),
+        F.datediff("run_date", latest).alias("days_stale"),
+    )
+
+
 def _merge_outcomes(raw: DataFrame, table: str) -> DataFrame:
     """One row per id and night, with its number of rows and what the merge did with it."""
     key, version = id_column(table), MERGE_VERSIONS[table]

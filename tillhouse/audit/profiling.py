@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
-from tillhouse.functions.text import normal_form
-from tillhouse.functions.times import day
+from tillhouse.functions.text import is_blank, normal_form
+from tillhouse.functions.times import day, read_instant
 from tillhouse.lake import open_shop
-from tillhouse.models import rules
+from tillhouse.models import rules, silver
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.schemas import RAW_TABLES
+from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES
 
 # Raw columns that cleaning must conform or parse.
 PROFILED_COLUMNS = (
@@ -100,6 +100,38 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per night, the amounts, dates and times that were filled in but that cleaning can't read.
+
+    Such a value becomes null and would otherwise vanish from every total without an error.
+    """
+    shop = open_shop(spark, data_dir)
+    events = shop.click_lines.where(F.isnotnull("event_id"))
+    sources = {
+        "raw_supplier_prices": (shop.raw("raw_supplier_prices"), silver.price_readings()),
+        "raw_marketing_spend": (shop.raw("raw_marketing_spend"), silver.spend_readings()),
+        CLICKSTREAM: (events, {"event_ts": read_instant(F.col("event_ts"))}),
+    }
+
+    def attempts(table: str, rows: DataFrame, readings: dict[str, Column]) -> DataFrame:
+        cells = [
+            {"table_name": table, "column_name": name, "text": F.col(name), "lost": read.isNull()}
+            for name, read in readings.items()
+        ]
+        return rows.select("ingest_date", as_rows(*cells))
+
+    return (
+        stack(attempts(table, *source) for table, source in sources.items())
+        .where(~is_blank("text"))
+        .groupBy("table_name", "column_name", "ingest_date")
+        .agg(
+            F.count("*").alias("filled"),
+            F.count_if("lost").alias("unreadable"),
+            F.min(F.when(F.col("lost"), F.col("text"))).alias("example"),
+        )
+    )
+
+
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values of every column, in one scan."""
 

@@ -21,7 +21,6 @@ def checkpoint_totals(
     """One row of totals that confirm a Silver build. Orders and lines count up to ``through``."""
     shop = open_shop(spark, data_dir)
     in_period, rows = F.col("order_date") <= day(through), F.count("*")
-    events_per_session = shop.silver_web_events.groupBy("session_id").count()
     return one_row(
         real_customers(shop.silver_customers).agg(
             rows.alias("customer_count"), F.count_distinct("city").alias("city_count")
@@ -40,8 +39,8 @@ def checkpoint_totals(
             rows.alias("supplier_rows"), money_total("supplier_cost").alias("supplier_cost_total")
         ),
         shop.web_events_quarantine.agg(rows.alias("quarantined_lines")),
-        events_per_session.agg(
-            or_zero(F.sum("count")).alias("clean_events"), rows.alias("session_count")
+        shop.sessions_with().agg(
+            or_zero(F.sum("events")).alias("clean_events"), rows.alias("session_count")
         ),
         shop.stg_payments.agg(
             rows.alias("payment_count"), money_total("amount").alias("payments_total")

@@ -1,4 +1,4 @@
-"""Finding the entry points: the public functions that take a session and ``data_dir``."""
+"""Finding the entry points: the public functions that take a session and return a DataFrame."""
 
 import importlib
 import inspect
@@ -16,14 +16,13 @@ def entry_points(*packages: str) -> dict[str, Callable[..., DataFrame]]:
     for name in packages or PACKAGES:
         package = importlib.import_module(f"tillhouse.{name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name))
-            found |= {key: member for key, member in members.items() if _is_entry_point(member)}
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found |= {key: job for key, job in functions if _is_entry_point(job, entry.name)}
     return found
 
 
-def _is_entry_point(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+def _is_entry_point(function: Callable, module: str) -> bool:
+    if function.__module__ != module or function.__name__.startswith("_"):
         return False
-    signature = inspect.signature(member)
-    leading = list(signature.parameters)[:2]
-    return leading == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame

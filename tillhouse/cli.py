@@ -1,53 +1,70 @@
-"""The command line: ``python -m tillhouse <job> <data_dir> [options]``."""
+"""The command line: ``python -m tillhouse <job> <arguments> [options]``."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from tillhouse.catalog import entry_points
+from tillhouse.scratch import materialize
 from tillhouse.session import build_session
 
 # Jobs that are gates: rows of their result that meet the condition make the exit status 1.
 FAILURES = {
+    "nightly_load": "tests_failed > 0",
     "nightly_run": "tests_failed > 0",
     "gold_build": "NOT build_passed",
     "gold_tests": "NOT passed",
+    "load_plan": "fault IS NOT NULL",
     "reconcile_payments": "NOT reconciled",
+    "source_constraint_checks": "violations > 0",
 }
 
 
-def _utc_time(text: str) -> datetime:
+def utc_time(text: str) -> datetime:
+    """An ISO date and time, which is in UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _reader_for(annotation: object) -> Callable[[str], object]:
-    """How to read an option's text. For ``X | None`` it is read as ``X``."""
-    kind = next(iter(get_args(annotation)), annotation)
-    return {date: date.fromisoformat, datetime: _utc_time}.get(kind, kind)
+def seconds(text: str) -> timedelta:
+    """A span of time, given in seconds."""
+    return timedelta(seconds=float(text))
+
+
+READERS: dict[type, Callable[[str], object]] = {
+    date: date.fromisoformat,
+    datetime: utc_time,
+    timedelta: seconds,
+}
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A required parameter becomes a positional argument, and any other an option."""
+    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)  # X for ``X | None``
+    how = {"action": "store_true"} if kind is bool else {"type": READERS.get(kind, kind)}
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **how)
+    else:
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per entry point, with an option for each of its optional parameters."""
+    """One subcommand per entry point, with the entry point's parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job or report.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in entry_points().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.add_argument("data_dir", help="a folder of raw extracts, or the root of a lake")
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.split("\n")[0], description=text)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_reader_for(parameter.annotation),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
     return parser
 
 
@@ -55,8 +72,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, print or write its result, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     name, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+
     spark = SparkSession.getActiveSession() or build_session()
     result = entry_points()[name](spark, **options)
+    if name in FAILURES:
+        result = materialize(result)
     if output:
         result.write.parquet(output)
     else:

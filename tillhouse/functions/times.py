@@ -30,6 +30,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def this_second() -> datetime:
+    """The current time, cut to the whole seconds in which the database stamps its rows."""
+    return datetime.now(UTC).replace(microsecond=0)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal for a time-zone-aware ``datetime``."""
     return F.timestamp_micros(F.lit(micros(moment - EPOCH)))

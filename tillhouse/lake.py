@@ -53,15 +53,20 @@ class Lake:
             raise ValueError(f"{target!r} can't name a Gold target")
         return TableStore(self.spark, f"{self.root}/{target}")
 
+    def landed(self) -> Shop:
+        """The shop derived from the batches in Bronze alone."""
+        return Shop(cache(self.bronze.read))
+
     def shop(self, target: str | None = None, through: date | None = None) -> Shop:
         """The shop on stored Bronze and Silver, and on the Gold of ``target`` if one is given.
 
-        Bronze nights after ``through`` are left out.
+        It keeps showing the commits of this moment, so a report never mixes two builds. Bronze
+        nights after ``through`` are left out.
         """
-        landed = Shop(cache(self.bronze.read))
+        landed = self.landed().as_of(through) if through else self.landed()
         stores = [self.silver, self.gold(target)] if target else [self.silver]
-        stored = {name: store for store in stores for name in store.tables()}
-        return Shop((landed.as_of(through) if through else landed).raw, stored)
+        snapshots = [store.snapshot() for store in stores]
+        return Shop(landed.raw, {name: each for each in snapshots for name in each.versions})
 
 
 def open_shop(spark: SparkSession, data_dir: str, target: str | None = PRODUCTION) -> Shop:
@@ -69,6 +74,6 @@ def open_shop(spark: SparkSession, data_dir: str, target: str | None = PRODUCTIO
 
     Jobs that write Gold pass no ``target``, so that they derive it afresh from Silver.
     """
-    if Folder(spark, data_dir).has("bronze"):
+    if {"bronze", "silver", PRODUCTION}.intersection(Folder(spark, data_dir).names()):
         return Lake(spark, data_dir).shop(target)
     return Shop(cache(Extracts(spark, data_dir).read))

@@ -143,5 +143,5 @@ def marketing_mix_model(
 ) -> DataFrame:
     """Estimate each marketing channel's effect on daily revenue up to ``through``."""
     shop = open_shop(spark, data_dir)
-    daily = daily_series(shop.billable_orders, shop.silver_marketing_spend, through)
+    daily = daily_series(shop.billable_orders, shop.stg_marketing_spend, through)
     return channel_effects(materialize(daily))

@@ -11,7 +11,6 @@ from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
 from tillhouse.learning.classifier import learn_and_score, log_size
 from tillhouse.models.clickstream import has_bot_agent
-from tillhouse.models.gold import web_sessions
 from tillhouse.models.rules import CHANNELS, FUNNEL_STAGES, channel_of
 
 BROWSING = ("page_view", "product_view")
@@ -33,8 +32,7 @@ def session_purchase_model(
     def browsed(name: str) -> Column:
         return F.when(F.col("event_type").isin(*BROWSING), F.col(name))
 
-    sessions = web_sessions(
-        open_shop(spark, data_dir).silver_web_events,
+    sessions = open_shop(spark, data_dir).sessions_with(
         *[F.count_if(F.col("event_type") == kind).alias(kind) for kind in BROWSING],
         F.count(browsed("customer_id")).alias("signed_in"),
         _seconds_spanned(browsed("event_ts")).alias("seconds"),

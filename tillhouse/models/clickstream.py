@@ -1,6 +1,7 @@
 """From raw JSON lines to clean web events."""
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +10,32 @@ from tillhouse.functions.text import is_blank, normal_form
 from tillhouse.functions.times import read_instant
 from tillhouse.models.rules import BOT_WORDS
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import flag_known, lookup
+from tillhouse.operators.frames import spread
+from tillhouse.operators.joins import flag_known
 from tillhouse.sources.schemas import WEB_EVENT
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+EVENT_COLUMNS = (*WEB_EVENT.names, "ingest_date")
+
+# The rules that remove a deduplicated event, in the order in which they apply.
+DROP_REASONS = ("blank_session", "bot_session", "unknown_product")
+
 
 def read_lines(lines: DataFrame) -> DataFrame:
-    """Each line beside its fields. ``event_id`` is null if the line is not an event."""
+    """The fields of each line. One that is no event has a null ``event_id`` and keeps its text."""
     # Unpacking through a generator keeps later filters from being pushed below the parser, where
     # each of them would parse the line again.
-    return lines.select("*", F.inline(F.array(F.from_json("value", WEB_EVENT, STRICT_JSON))))
+    fields = F.inline(F.array(F.from_json("value", WEB_EVENT, STRICT_JSON)))
+    unreadable = F.when(F.isnull("event_id"), F.col("value"))
+    return spread(lines).select("*", fields).withColumn("value", unreadable)
 
 
 def events_in(read: DataFrame) -> DataFrame:
     """The typed events among the result of ``read_lines``, repeats included."""
     return (
         read.where(F.isnotnull("event_id"))
-        .select(*WEB_EVENT.names, "ingest_date")
+        .select(*EVENT_COLUMNS)
         .withColumns(
             {"event_type": normal_form("event_type"), "event_ts": read_instant(F.col("event_ts"))}
         )
@@ -55,8 +64,8 @@ def has_session() -> Column:
 
 def has_bot_agent() -> Column:
     """Whether an event's own user agent is a bot's. A missing agent is not."""
-    pattern = "(?i)" + "|".join(re.escape(word) for word in BOT_WORDS)
-    return F.coalesce(F.col("user_agent").rlike(pattern), F.lit(False))
+    agent = F.lower(F.coalesce("user_agent", F.lit("")))
+    return reduce(or_, map(agent.contains, BOT_WORDS))
 
 
 def bot_session_ids(events: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def flag_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``unknown_product``: the event names a product, and ``catalog`` lacks it."""
     flagged = flag_known(events, catalog, "product_id", "_in_catalog")
     unknown = F.isnotnull("product_id") & ~F.col("_in_catalog")
-    return flagged.select(*events.columns, unknown.alias("unknown_product"))
+    return flagged.withColumn("unknown_product", unknown).drop("_in_catalog")
 
 
 def without_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -77,10 +86,12 @@ def without_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame
     return flagged.where(~F.col("unknown_product")).drop("unknown_product")
 
 
-def clean_events(session_events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Deduplicated events without bot sessions and unknown products.
+def with_drop_reason(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to deduplicated events the first of ``DROP_REASONS`` that applies; null if it is clean.
 
     Bots go by whole sessions, as their other events would inflate every stage of the funnel.
     """
-    human = lookup(session_events, bot_session_ids(session_events), "session_id", "anti")
-    return without_unknown_products(human, catalog)
+    flagged = flag_known(events, bot_session_ids(events), "session_id", "bot_session")
+    flagged = flag_unknown_products(flagged, catalog).withColumn("blank_session", ~has_session())
+    reason = F.coalesce(*[F.when(F.col(name), name) for name in DROP_REASONS])
+    return flagged.withColumn("drop_reason", reason).drop(*DROP_REASONS)

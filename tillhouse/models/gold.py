@@ -1,9 +1,12 @@
 """Gold: a star schema of two facts and three dimensions, and the tests that guard it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day, utc_date, utc_midnight, year_month
+from tillhouse.models.clickstream import flag_unknown_products, has_bot_agent
 from tillhouse.models.rules import CALENDAR_START, FUNNEL_STAGES, STATUSES
 from tillhouse.models.staging import real_customers
 from tillhouse.operators.expectations import Expectation
@@ -66,6 +69,18 @@ def web_sessions(events: DataFrame, *extras: Column) -> DataFrame:
     return combine_sessions(pieces, *extras)
 
 
+def human_sessions(session_events: DataFrame, catalog: DataFrame, *extras: Column) -> DataFrame:
+    """``web_sessions`` of the clean events, from events that still hold bots and unknown products.
+
+    Bot sessions are dropped after the grouping, which spares the join that cleaning needs. A bot's
+    event stays until then even if its product is unknown, since it still exposes the session.
+    """
+    flagged = flag_unknown_products(session_events.withColumn("_is_bot", has_bot_agent()), catalog)
+    counted = flagged.where(~F.col("unknown_product") | F.col("_is_bot"))
+    sessions = web_sessions(counted, *extras, F.bool_or("_is_bot").alias("_is_bot"))
+    return sessions.where(~F.col("_is_bot")).drop("_is_bot")
+
+
 def combine_sessions(pieces: DataFrame, *extras: Column) -> DataFrame:
     """Add up pieces of sessions. A finished session row is itself a piece, so late events fit."""
     return pieces.groupBy("session_id").agg(
@@ -108,13 +123,13 @@ def product_dimension(products: DataFrame, current_costs: DataFrame) -> DataFram
     )
 
 
-def date_dimension(raw_orders: DataFrame) -> DataFrame:
+def date_dimension(raw_orders: DataFrame, first_day: date = CALENDAR_START) -> DataFrame:
     """One row per day, through the end of the year after the latest order batch."""
     last_day = F.make_date(F.year(F.max("ingest_date")) + 1, F.lit(12), F.lit(31))
     days = (
         raw_orders.agg(last_day.alias("last_day"))
-        .where(F.col("last_day") >= day(CALENDAR_START))
-        .select(F.explode(F.sequence(day(CALENDAR_START), "last_day")).alias("date_day"))
+        .where(F.col("last_day") >= day(first_day))
+        .select(F.explode(F.sequence(day(first_day), "last_day")).alias("date_day"))
     )
     return days.select(
         "date_day",

@@ -13,25 +13,25 @@ STATUSES = Vocabulary(
 )
 CITIES = Vocabulary(
     (
-        "Ahmedabad",
         "Bengaluru",
-        "Chennai",
+        "Mumbai",
         "Delhi",
         "Hyderabad",
-        "Jaipur",
-        "Kolkata",
-        "Mumbai",
+        "Chennai",
         "Pune",
+        "Kolkata",
+        "Ahmedabad",
+        "Jaipur",
         "Surat",
     ),
     {"bangalore": "Bengaluru"},
 )
 CATEGORIES = Vocabulary(
-    ("Beauty", "Books", "Electronics", "Fashion", "Home & Kitchen", "Sports"),
+    ("Electronics", "Home & Kitchen", "Fashion", "Books", "Beauty", "Sports"),
     {"home and kitchen": "Home & Kitchen"},
 )
-PAYMENT_METHODS = Vocabulary(("COD", "Credit Card", "Debit Card", "Net Banking", "UPI", "Wallet"))
-CHANNELS = Vocabulary(("Email", "Google Ads", "Influencer", "Meta Ads", "SEO"))
+PAYMENT_METHODS = Vocabulary(("UPI", "Credit Card", "Debit Card", "Net Banking", "Wallet", "COD"))
+CHANNELS = Vocabulary(("Meta Ads", "Google Ads", "Email", "SEO", "Influencer"))
 
 # Where each vocabulary applies: raw table and column.
 CONFORMED_COLUMNS = {

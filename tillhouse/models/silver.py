@@ -9,7 +9,7 @@ from tillhouse.functions.times import ISO_DATE, day, read_date, utc_date
 from tillhouse.models import rules
 from tillhouse.operators.dedup import keep_first, latest_date, latest_time
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.schemas import id_column
+from tillhouse.sources.schemas import SNAPSHOT_TABLES, id_column
 
 
 def current_rows(raw: DataFrame, table: str) -> DataFrame:
@@ -17,7 +17,7 @@ def current_rows(raw: DataFrame, table: str) -> DataFrame:
 
     This is what applying the nights one by one leaves, so a backlog takes a single pass.
     """
-    if table in ("raw_customers", "raw_products"):
+    if table in SNAPSHOT_TABLES:
         # Full snapshots: the latest night that has the id wins, so ids that vanish later stay.
         precedence = [latest_date("ingest_date"), latest_time("updated_at")]
     elif table == "raw_order_items":
@@ -39,18 +39,18 @@ def _clean_email() -> Column:
     return F.lower(F.trim("email"))
 
 
-def is_test_account() -> Column:
+def is_test_account(suffix: str = rules.TEST_EMAIL_SUFFIX) -> Column:
     """Whether a raw customer's email is in the domain that the QA team signs up with."""
-    return _clean_email().endswith(rules.TEST_EMAIL_SUFFIX)
+    return _clean_email().endswith(suffix)
 
 
-def customers(raw_customers: DataFrame) -> DataFrame:
+def customers(raw_customers: DataFrame, test_suffix: str = rules.TEST_EMAIL_SUFFIX) -> DataFrame:
     """One row per customer. Test accounts are flagged here and only left out in staging."""
     return current_rows(raw_customers, "raw_customers").withColumns(
         {
             "email": _clean_email(),
             "city": rules.CITIES.conform("city"),
-            "is_test": is_test_account(),
+            "is_test": is_test_account(test_suffix),
         }
     )
 
@@ -83,14 +83,17 @@ def order_items(raw_order_items: DataFrame) -> DataFrame:
     return first.withColumn("item_price", F.col("item_price").cast(MONEY))
 
 
+def price_readings() -> dict[str, Column]:
+    """The text columns of the price lists that hold an amount or a date, each read as such."""
+    return {
+        "supplier_cost": amount_in("supplier_cost"),
+        "effective_date": read_date(F.col("effective_date")),
+    }
+
+
 def typed_supplier_prices(raw_supplier_prices: DataFrame) -> DataFrame:
     """Every row of the price lists, with its cost and date read from text."""
-    return raw_supplier_prices.withColumns(
-        {
-            "supplier_cost": amount_in("supplier_cost"),
-            "effective_date": read_date(F.col("effective_date")),
-        }
-    )
+    return raw_supplier_prices.withColumns(price_readings())
 
 
 def supplier_prices(raw_supplier_prices: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -99,16 +102,19 @@ def supplier_prices(raw_supplier_prices: DataFrame, catalog: DataFrame) -> DataF
     return lookup(distinct, catalog.select("product_id"), "product_id", "semi")
 
 
+def spend_readings() -> dict[str, Column]:
+    """The text columns of the marketing sheet that hold a number or a date, each read as such."""
+    return {
+        "spend_date": read_date(F.trim("spend_date"), ISO_DATE),
+        "clicks": count_in("clicks"),
+        "spend_amount": amount_in("spend_amount"),
+    }
+
+
 def typed_marketing_spend(raw_marketing_spend: DataFrame) -> DataFrame:
     """Every row of the marketing sheet, typed and with a conformed channel."""
-    return raw_marketing_spend.withColumns(
-        {
-            "spend_date": read_date(F.trim("spend_date"), ISO_DATE),
-            "channel": rules.CHANNELS.conform("channel"),
-            "clicks": count_in("clicks"),
-            "spend_amount": amount_in("spend_amount"),
-        }
-    )
+    channel = rules.CHANNELS.conform("channel")
+    return raw_marketing_spend.withColumns({**spend_readings(), "channel": channel})
 
 
 def marketing_spend(raw_marketing_spend: DataFrame) -> DataFrame:

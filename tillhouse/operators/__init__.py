@@ -1 +1 @@
-"""General DataFrame operators that stay distributed when one key holds a large share of the rows."""
+"""DataFrame operators that stay distributed when one key holds a large share of the rows."""

@@ -36,9 +36,10 @@ def as_rows(*rows: Mapping[str, object]) -> Column:
     return F.inline(F.array(*entries))
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
+def row_counts(
+    spark: SparkSession, tables: Mapping[str, DataFrame], name: str = "row_count"
+) -> DataFrame:
     """``table_name`` and the row count of each table, empty ones too, with a single shuffle."""
-    spark = next(iter(tables.values())).sparkSession
     zeros = literal_frame(spark, [(table, 0) for table in tables], "table_name string, tally int")
     ones = [
         rows.select(F.lit(table).alias("table_name"), F.lit(1).alias("tally"))

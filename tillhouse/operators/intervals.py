@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import shifted, time_cell
-from tillhouse.operators.frames import as_rows
+from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 
 
@@ -38,29 +39,73 @@ def merge_spans(
     )
 
 
-def not_followed_within(
-    rows: DataFrame, followers: DataFrame, keys: Sequence[str], moment: str, span: timedelta
+def _cell_edges(
+    followers: DataFrame, keys: Sequence[str], moment: str, span: timedelta
 ) -> DataFrame:
-    """The rows without a follower of their key from their ``moment`` through ``span`` later.
+    """Per key and ``_cell`` of a grid ``span`` wide: ``_last_here`` and ``_first_next``.
 
-    On a grid ``span`` wide, that period covers the rest of the row's cell and the start of the
-    next. So only two followers matter: the last in its own cell and the first in the next.
+    A period ``span`` long covers the rest of one cell and the start of the next. So it holds a
+    follower exactly if it holds the last one in its own cell or the first one in the next.
     """
-    at, cell, nothing = F.col(moment), time_cell(moment, span), F.lit(None).cast("timestamp")
-    edges = (
-        followers.select(
-            *keys,
-            as_rows(
-                {"_cell": cell, "_here": at, "_next": nothing},
-                {"_cell": cell - 1, "_here": nothing, "_next": at},
-            ),
-        )
+    at, cell = F.col(moment), time_cell(moment, span)
+    sides = as_rows(
+        {"_cell": cell, "_here": at, "_next": None}, {"_cell": cell - 1, "_here": None, "_next": at}
+    )
+    return (
+        followers.select(*keys, sides)
         .groupBy(*keys, "_cell")
         .agg(F.max("_here").alias("_last_here"), F.min("_next").alias("_first_next"))
     )
+
+
+def not_followed_within(
+    rows: DataFrame, followers: DataFrame, keys: Sequence[str], moment: str, span: timedelta
+) -> DataFrame:
+    """The rows without a follower of their key from their ``moment`` through ``span`` later."""
+    at, edges = F.col(moment), _cell_edges(followers, keys, moment, span)
     followed = (F.col("_last_here") >= at) | (F.col("_first_next") <= shifted(at, span))
     return (
-        lookup(rows.withColumn("_cell", cell), edges, [*keys, "_cell"])
+        lookup(rows.withColumn("_cell", time_cell(moment, span)), edges, [*keys, "_cell"])
         .where(~F.coalesce(followed, F.lit(False)))
         .select(*rows.columns)
     )
+
+
+def count_following(
+    rows: DataFrame, followers: DataFrame, key: str, moment: str, span: timedelta, identity: str
+) -> DataFrame:
+    """Each distinct key and ``moment`` of ``rows``, with what follows it through ``span`` later.
+
+    ``following`` counts the distinct ``identity`` values among those followers, and
+    ``first_following`` is the earliest of their moments.
+
+    No row is paired with a follower. Each cell is swept backwards in time, and an identity adds 1
+    to a running sum where it comes within reach and takes 1 away where it leaves it. The window
+    holds one row per distinct moment of at most two cells.
+    """
+    at, cell = F.col(moment), time_cell(moment, span).alias("_cell")
+    last_here, first_next = F.col("_last_here"), F.col("_first_next")
+    too_early = shifted(first_next, -span - timedelta.resolution)
+    leaves = F.when(first_next.isNotNull(), F.greatest(too_early, last_here))
+    changes = as_rows(
+        {moment: first_next, "_change": 1, "_found": first_next},
+        {moment: leaves, "_change": -1, "_found": None},
+        {moment: last_here, "_change": 1, "_found": None},
+    )
+    marks = [
+        _cell_edges(followers, [key, identity], moment, span).select(key, "_cell", changes),
+        followers.select(key, cell, at, at.alias("_found")),
+        rows.select(key, cell, at, F.lit(True).alias("_asked")),
+    ]
+    backwards = Window.partitionBy(key, "_cell").orderBy(at.desc())
+    count = or_zero(F.sum("_change").over(backwards))
+    first = F.when(count > 0, F.min("_found").over(backwards))
+    return (
+        stack(marks)
+        .where(at.isNotNull())
+        .groupBy(key, "_cell", moment)
+        .agg(F.sum("_change").alias("_change"), *[F.min(n).alias(n) for n in ("_found", "_asked")])
+        .withColumns({"following": count, "first_following": first})
+        .where("_asked")
+        .select(key, moment, "following", "first_following")
+    )

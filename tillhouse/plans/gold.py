@@ -1,5 +1,6 @@
 """Rebuilding and testing the star schema, and the staging tables that feed it."""
 
+import logging
 from collections import Counter
 from functools import partial
 
@@ -16,6 +17,8 @@ from tillhouse.operators.frames import as_rows, literal_frame, row_counts, stack
 from tillhouse.shop import Shop
 from tillhouse.sources.store import Draft, TableStore
 
+log = logging.getLogger(__name__)
+
 CI = "ci"
 
 RAW_INPUTS = (
@@ -28,11 +31,12 @@ RAW_INPUTS = (
 )
 
 
-def build_gold(shop: Shop, store: TableStore) -> bool:
+def build_gold(shop: Shop, store: TableStore, hold_failed: bool = False) -> bool:
     """Rebuild all Gold tables, test them as written, and tell whether every test passed.
 
     The tables, the test results and the verdict are committed together, so a reader never gets
-    facts and dimensions of different builds, or a build without its verdict.
+    facts and dimensions of different builds, or a build without its verdict. With ``hold_failed``
+    a failed build is only recorded, and readers keep the tables that they had.
     """
 
     def write(table: str) -> Draft:
@@ -41,22 +45,27 @@ def build_gold(shop: Shop, store: TableStore) -> bool:
     drafts = together(store.spark, [partial(write, table) for table in TABLES])
     written = {draft.table: store.preview(draft) for draft in drafts}
     tests = [row.asDict() for row in check(written.__getitem__, EXPECTATIONS).collect()]
-    passed = all(test["passed"] for test in tests)
-    store.commit(*drafts, tests=tests, passed=passed)
-    return passed
+    failed = [test for test in tests if not test["passed"]]
+    for test in failed:
+        log.info("%(table_name)s.%(column_name)s: %(failures)d failures of %(test_name)s", test)
+    published = [] if failed and hold_failed else drafts
+    store.commit(*published, tests=tests, passed=not failed)
+    return not failed
 
 
 def gold_report(store: TableStore) -> DataFrame:
-    """The rows of each stored Gold table, with the recorded outcome of its tests."""
-    notes = store.notes()
-    run = Counter(test["table_name"] for test in notes["tests"])
-    failed = Counter(test["table_name"] for test in notes["tests"] if not test["passed"])
+    """The rows that readers see in each Gold table, and the outcome of the latest build's tests."""
+    gold = store.snapshot()
+    tests = gold.notes["tests"]
+    run = Counter(test["table_name"] for test in tests)
+    failed = Counter(test["table_name"] for test in tests if not test["passed"])
     outcomes = literal_frame(
         store.spark,
-        [(table, run[table], failed[table], notes["passed"]) for table in TABLES],
+        [(table, run[table], failed[table], gold.notes["passed"]) for table in TABLES],
         "table_name string, tests_run bigint, tests_failed bigint, build_passed boolean",
     )
-    return row_counts({table: store.read(table) for table in TABLES}).join(outcomes, "table_name")
+    visible = {table: gold.read(table) for table in TABLES if table in gold.versions}
+    return row_counts(store.spark, visible).join(outcomes, "table_name", "right")
 
 
 def compare_targets(lake: Lake, first: str, second: str) -> DataFrame:
@@ -86,21 +95,26 @@ def compare_targets(lake: Lake, first: str, second: str) -> DataFrame:
 
 
 def gold_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, target: str = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    target: str = PRODUCTION,
+    hold_failed: bool = False,
 ) -> DataFrame:
     """Rebuild the star schema under a target, test it and record the verdict."""
     store = Lake(spark, root).gold(target)
-    build_gold(open_shop(spark, data_dir, target=None), store)
+    build_gold(open_shop(spark, data_dir, target=None), store, hold_failed)
     return gold_report(store)
 
 
 def gold_ci_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and test Gold in the throwaway ``ci`` target, and compare it with production.
 
-    A root without production Gold first gets that of the nights before the last.
+    Without a root this is a rehearsal in a new lake, whose production Gold is first built from the
+    nights before the last.
     """
     shop, lake = open_shop(spark, data_dir, target=None), Lake(spark, root)
-    if not lake.gold(PRODUCTION).tables():
+    if root is None:
         build_gold(shop.as_of(shop.last_night(RAW_INPUTS) - DAY), lake.gold(PRODUCTION))
     build_gold(shop, lake.gold(CI))
     return compare_targets(lake, PRODUCTION, CI)
@@ -143,12 +157,17 @@ def dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> Dat
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attributes that Gold builds on, with the test flag."""
-    return open_shop(spark, data_dir).silver_customers.drop("updated_at")
+    return open_shop(spark, data_dir).stg_customers
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product attributes that Gold builds on."""
-    return open_shop(spark, data_dir).silver_products.drop("updated_at")
+    return open_shop(spark, data_dir).stg_products
+
+
+def stg_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing rows that reports build on."""
+    return open_shop(spark, data_dir).stg_marketing_spend
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

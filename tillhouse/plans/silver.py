@@ -1,80 +1,31 @@
-"""Bringing the stored Silver tables up to a run date."""
+"""Bringing the stored Silver tables up to a run date, all together or one at a time."""
 
+import logging
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.numbers import MONEY_TOTAL
-from tillhouse.functions.times import DAY, day
+from tillhouse.functions.times import DAY
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.quality_log import LOGGED, quality_log
-from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import unseen, upsert_newer
+from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.plans.backlog import UPDATES, Backlog, add_to_log, night_reached
 from tillhouse.plans.runs import BeforeCommit, carry_on
 from tillhouse.shop import Shop
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.schemas import RAW_TABLES, silver_name
-from tillhouse.sources.store import Draft, TableStore
+from tillhouse.sources.schemas import RAW_TABLES, raw_name
+from tillhouse.sources.store import TableStore
 
-RUN_DATE = date(2026, 9, 4)
-
-# How a stored table takes in the nights from a given one on: (store, table, shop, first night).
-Update = Callable[[TableStore, str, Shop, date], Draft]
-
-
-def _rebuild(store: TableStore, table: str, shop: Shop, first_night: date) -> Draft:
-    """For tables in which a new night can change the fate of any old row."""
-    return store.replace(table, shop.table(table))
-
-
-def _overlay(store: TableStore, table: str, shop: Shop, first_night: date) -> Draft:
-    """For full snapshots: the new nights win, and older snapshots need not be read again."""
-    batch = shop.since(first_night).table(table)
-    vanished = unseen(batch, store.read(table, like=batch), batch.columns[0])
-    return store.replace(table, batch.unionByName(vanished))
-
-
-def _upsert(store: TableStore, table: str, shop: Shop, first_night: date) -> Draft:
-    """For rows that change: only the files that hold a key of the batch are rewritten."""
-    batch = shop.since(first_night).table(table)
-    key = batch.columns[0]
-    return store.merge(table, batch, key, lambda rows: upsert_newer(rows, batch, key, "updated_at"))
-
-
-def _insert(store: TableStore, table: str, shop: Shop, first_night: date) -> Draft:
-    """For rows that never change: new ids are appended and no file is rewritten."""
-    batch = shop.since(first_night).table(table)
-    return store.append(table, unseen(store.read(table, like=batch), batch, batch.columns[0]))
-
-
-def _extend_log(store: TableStore, table: str, shop: Shop, first_night: date) -> Draft:
-    """For the log: only the new nights are runs to be logged."""
-    return _log(store, shop.table(table).where(F.col("run_date") >= day(first_night)))
-
-
-def _log(store: TableStore, entries: DataFrame) -> Draft:
-    """Add entries to the log. Earlier runs keep their rows, and a repeated run replaces its own."""
-    stored = store.read("dq_log", like=entries)
-    kept = stored.join(entries, ["run_date", "table_name", "rule"], "anti")
-    return store.replace("dq_log", kept.unionByName(entries))
+log = logging.getLogger(__name__)
 
+RUN_DATE = date(2026, 9, 4)
 
-UPDATES: dict[str, Update] = {
-    "silver_web_events": _rebuild,
-    "web_events_quarantine": _rebuild,
-    "silver_orders": _upsert,
-    "silver_payments": _upsert,
-    "silver_order_items": _insert,
-    "silver_customers": _overlay,
-    "silver_products": _overlay,
-    "silver_supplier_prices": _rebuild,
-    "silver_marketing_spend": _rebuild,
-    "dq_log": _extend_log,
-}
 TABLES = tuple(UPDATES)
 
 # These commit one after another, so that a reader never finds a night's payments or lines
@@ -84,7 +35,7 @@ IN_ORDER = ("silver_orders", "silver_payments", "silver_order_items")
 
 def update_table(
     store: TableStore,
-    shop: Shop,
+    source: Shop,
     table: str,
     run_date: date,
     before_commit: BeforeCommit = carry_on,
@@ -93,12 +44,15 @@ def update_table(
 
     The commit also notes the run date, which is where the next update carries on.
     """
-    reached = date.fromisoformat(store.notes().get(table, date.min.isoformat()))
-    if run_date < reached:
+    silver = store.snapshot()
+    reached = night_reached(silver, table)
+    if reached and run_date < reached:
         raise ValueError(f"{table} has reached {reached}; replay {run_date} under another root")
-    draft = UPDATES[table](store, table, shop.as_of(run_date), min(reached + DAY, run_date))
+    first_night = reached and min(reached + DAY, run_date)
+    drafts = UPDATES[table](Backlog(silver, table, source.as_of(run_date), first_night))
     before_commit(table)
-    store.commit(draft, **{table: run_date.isoformat()})
+    store.commit(*drafts, **{table: run_date.isoformat()})
+    log.info("%s: %s through %s", table, "updated" if drafts else "no batch, unchanged", run_date)
 
 
 def for_each_table(
@@ -117,24 +71,28 @@ def for_each_table(
 
 def build_silver(lake: Lake, run_date: date, tables: Collection[str] = TABLES) -> None:
     """Update Silver from the lake's Bronze. Nights after ``run_date`` have no effect."""
-    update = partial(update_table, lake.silver, lake.shop(), run_date=run_date)
+    update = partial(update_table, lake.silver, lake.landed(), run_date=run_date)
     for_each_table(lake.spark, update, tables)
 
 
 def silver_report(lake: Lake) -> DataFrame:
     """The rows of each stored Silver table, and the total of its money column if it has one."""
-
-    def measure(table: str) -> DataFrame:
-        rows = lake.silver.read(table)
-        money = [name for name, data_type in rows.dtypes if data_type.startswith("decimal")]
-        total = F.sum(money[0]) if money else F.lit(None)
-        return rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total.cast(MONEY_TOTAL).alias("amount_total"),
+    silver = lake.silver.snapshot()
+
+    def tallies(table: str) -> DataFrame:
+        rows = silver.read(table)
+        money = [F.col(name).alias("amount") for name, kind in rows.dtypes if "decimal" in kind]
+        return rows.select(F.lit(table).alias("table_name"), F.lit(True).alias("is_row"), *money)
+
+    names = literal_frame(lake.spark, [[table] for table in TABLES], "table_name string")
+    return (
+        stack([names, *map(tallies, TABLES)])
+        .groupBy("table_name")
+        .agg(
+            F.count("is_row").alias("row_count"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"),
         )
-
-    return stack(measure(table) for table in TABLES)
+    )
 
 
 def silver_build(
@@ -147,67 +105,76 @@ def silver_build(
         lake.bronze.write_nights(table, source.read_checked(table))
 
     together(spark, [partial(land, table) for table in RAW_TABLES])
+    return silver_update(spark, lake.root, run_date)
+
+
+def silver_update(spark: SparkSession, root: str, run_date: date) -> DataFrame:
+    """Bring a lake's Silver up to ``run_date`` from the batches that are in its Bronze."""
+    lake = Lake(spark, root)
     build_silver(lake, run_date)
     return silver_report(lake)
 
 
-def _store(spark: SparkSession, data_dir: str, root: str | None, *tables: str) -> DataFrame:
+def _overwrite(spark: SparkSession, data_dir: str, root: str | None, *tables: str) -> DataFrame:
     """Rebuild and log the tables from all nights in one commit; return the first as stored."""
-    shop, store = open_shop(spark, data_dir), Lake(spark, root).silver
-    writes = [partial(store.replace, table, shop.table(table)) for table in tables]
+    source, store = Shop(open_shop(spark, data_dir).raw), Lake(spark, root).silver
+    silver = store.snapshot()
+    writes = [partial(UPDATES[table], Backlog(silver, table, source)) for table in tables]
     if logged := [table for table in tables if table in LOGGED]:
-        writes.append(lambda: _log(store, quality_log(shop.raw, logged)))
-    store.commit(*together(spark, writes))
+        writes.append(lambda: [add_to_log(silver, quality_log(source.raw, logged))])
+    # No run date is noted, so a later nightly update of these tables starts from the beginning.
+    store.commit(*chain(*together(spark, writes)), **dict.fromkeys(tables))
     return store.read(tables[0])
 
 
-def _catch_up(spark: SparkSession, data_dir: str, root: str | None, raw_table: str) -> DataFrame:
-    """Merge the backlog of earlier nights into the stored table, and then the latest night."""
-    shop, store = open_shop(spark, data_dir), Lake(spark, root).silver
-    table, last_night = silver_name(raw_table), shop.last_night([raw_table])
+def _catch_up(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
+    """Merge the nights that the stored table lacks. A missing one is made from all but the last."""
+    source, store = open_shop(spark, data_dir), Lake(spark, root).silver
+    last_night = source.last_night([raw_name(table)])
     if table not in store.tables():
-        update_table(store, shop, table, last_night - DAY)
-    update_table(store, shop, table, last_night)
+        update_table(store, source, table, last_night - DAY)
+    reached = night_reached(store.snapshot(), table) or last_night
+    update_table(store, source, table, max(last_night, reached))
     return store.read(table)
 
 
 def silver_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one clean row per customer, and log how many are test accounts."""
-    return _store(spark, data_dir, root, "silver_customers")
+    return _overwrite(spark, data_dir, root, "silver_customers")
 
 
 def silver_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one clean row per product."""
-    return _store(spark, data_dir, root, "silver_products")
+    return _overwrite(spark, data_dir, root, "silver_products")
 
 
 def silver_supplier_prices(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store the clean price history, and log the repeats and unknown products dropped."""
-    return _store(spark, data_dir, root, "silver_supplier_prices")
+    return _overwrite(spark, data_dir, root, "silver_supplier_prices")
 
 
 def silver_marketing_spend(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store the clean marketing sheet, and log the repeats and blank spend dropped."""
-    return _store(spark, data_dir, root, "silver_marketing_spend")
+    return _overwrite(spark, data_dir, root, "silver_marketing_spend")
 
 
 def silver_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the order batches into the stored table; the newer version wins."""
-    return _catch_up(spark, data_dir, root, "raw_orders")
+    return _catch_up(spark, data_dir, root, "silver_orders")
 
 
 def silver_payments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the payment batches into the stored table; the newer version wins."""
-    return _catch_up(spark, data_dir, root, "raw_payments")
+    return _catch_up(spark, data_dir, root, "silver_payments")
 
 
 def silver_order_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add the order lines with new ids to the stored table; a stored line never changes."""
-    return _catch_up(spark, data_dir, root, "raw_order_items")
+    return _catch_up(spark, data_dir, root, "silver_order_items")
 
 
 def parsed_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,16 +184,14 @@ def parsed_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_events_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clickstream lines that can't be read as events, untouched."""
-    return _store(spark, data_dir, root, "web_events_quarantine")
+    return _overwrite(spark, data_dir, root, "web_events_quarantine")
 
 
 def silver_web_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the clean web events, and the unreadable lines in the quarantine."""
-    return _store(spark, data_dir, root, "silver_web_events", "web_events_quarantine")
+    """Store the clean web events, the dropped ones beside them, and the quarantine."""
+    return _overwrite(spark, data_dir, root, "silver_web_events", "web_events_quarantine")
 
 
 def dq_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Log, for every nightly run, how many rows each cleaning rule touched."""
-    store = Lake(spark, root).silver
-    store.commit(_log(store, open_shop(spark, data_dir).dq_log))
-    return store.read("dq_log")
+    return _overwrite(spark, data_dir, root, "dq_log")

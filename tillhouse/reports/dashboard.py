@@ -20,8 +20,8 @@ def revenue_summary(
     spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
 ) -> DataFrame:
     """Gross, returned and net revenue of the orders up to ``through``."""
-    orders = open_shop(spark, data_dir).billable_orders
-    return orders.where(F.col("order_date") <= day(through)).agg(*revenue())
+    lines = open_shop(spark, data_dir).billable_sales
+    return lines.where(F.col("order_date") <= day(through)).agg(*revenue())
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +140,12 @@ def dashboard_refresh(
     data_dir: str,
     first_day: date = date(2026, 6, 1),
     last_day: date = CHECKPOINT_DATE,
-    category: str | None = "Fashion",
+    category: str = "Fashion",
 ) -> DataFrame:
-    """All five visuals for a date range and a category (None for all; the funnel ignores it)."""
+    """All five visuals for a date range and a category or ``(all)``, which the funnel ignores."""
     shop = open_shop(spark, data_dir)
     lines = shop.billable_sales.where(F.col("order_date").between(day(first_day), day(last_day)))
-    if category is not None:
+    if category != ALL:
         products = shop.silver_products.where(F.col("category") == category).select("product_id")
         lines = lookup(lines, products, "product_id", "semi")
     customers = shop.dim_customer.select("customer_id", "city", "first_order_date")

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_total, or_zero, ratio
@@ -16,22 +16,26 @@ from tillhouse.operators.frames import literal_frame, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_previous
 from tillhouse.scratch import materialize
+from tillhouse.shop import Shop
 
 DIRECT = "Direct"
 LOOKBACK = timedelta(hours=168)
+SESSION_COLUMNS = ("session_id", "customer_id", "session_start", "reached_purchase", "channel")
 
 # The state in which every journey begins.
 START = "Start"
 
 
-def sessions_with_channel(events: DataFrame) -> DataFrame:
-    """Each session with the channel of its earliest tagged event; Direct if that names none."""
+def _own_channel() -> Column:
+    """Aggregate: the channel of a session's earliest tagged event; Direct if that names none."""
     in_time = F.struct(nulls_last("event_ts").alias("undated"), "event_ts", "event_id")
     first_source = F.min_by("utm_source", F.when(F.isnotnull("utm_source"), in_time))
-    channel = F.coalesce(channel_of(first_source), F.lit(DIRECT))
-    return web_sessions(events, channel.alias("channel")).select(
-        "session_id", "customer_id", "session_start", "reached_purchase", "channel"
-    )
+    return F.coalesce(channel_of(first_source), F.lit(DIRECT)).alias("channel")
+
+
+def sessions_with_channel(shop: Shop) -> DataFrame:
+    """Each session with its customer, start, purchase flag and own ``channel``."""
+    return shop.sessions_with(_own_channel()).select(*SESSION_COLUMNS)
 
 
 def with_credited_channel(sessions: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -63,15 +67,15 @@ def with_credited_channel(sessions: DataFrame, lookback: timedelta = LOOKBACK) -
 
 def session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's own channel, and the channel that gets the credit for it."""
-    events = open_shop(spark, data_dir).silver_web_events
-    return with_credited_channel(sessions_with_channel(events))
+    return with_credited_channel(sessions_with_channel(open_shop(spark, data_dir)))
 
 
 def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly spend against the revenue of the web orders credited to it."""
     shop = open_shop(spark, data_dir)
     events = materialize(shop.silver_web_events.drop("user_agent", "product_id", "ingest_date"))
-    credited = with_credited_channel(sessions_with_channel(events)).select(
+    sessions = web_sessions(events, _own_channel()).select(*SESSION_COLUMNS)
+    credited = with_credited_channel(sessions).select(
         "session_id", F.col("credited_channel").alias("channel")
     )
     purchases = events.where(F.col("event_type") == "purchase")
@@ -81,7 +85,7 @@ def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     earned = lookup(web_orders, credited, "session_id", "inner").select(
         year_month("order_date").alias("year_month"), "channel", "order_id", "order_amount"
     )
-    spent = shop.silver_marketing_spend.dropna(subset=["spend_date", "channel"]).select(
+    spent = shop.stg_marketing_spend.dropna(subset=["spend_date", "channel"]).select(
         year_month("spend_date").alias("year_month"), "channel", "clicks", "spend_amount"
     )
     spend, income = money_total("spend_amount"), money_total("order_amount")
@@ -136,7 +140,7 @@ def _chance_of_purchase(channels: list[Row], without: Row | None = None) -> floa
 
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit for purchases, shared by how far conversion would fall without each channel."""
-    sessions = sessions_with_channel(open_shop(spark, data_dir).silver_web_events)
+    sessions = sessions_with_channel(open_shop(spark, data_dir))
     channels = journey_steps(sessions).collect()  # the five conformed channels and Direct, at most
     base = _chance_of_purchase(channels)
     chances = literal_frame(

@@ -4,17 +4,17 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day
 from tillhouse.models import clickstream, gold, silver, staging
 from tillhouse.models.quality_log import quality_log
 from tillhouse.models.rules import CALENDAR_START, is_billable
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import stack
 from tillhouse.operators.nights import nights_in
 from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Snapshot
 
 
 def _table(derive: Callable[["Shop"], DataFrame]) -> cached_property:
@@ -22,8 +22,8 @@ def _table(derive: Callable[["Shop"], DataFrame]) -> cached_property:
 
     @wraps(derive)
     def stored_or_derived(shop: "Shop") -> DataFrame:
-        store = shop.stored.get(derive.__name__)
-        return store.read(derive.__name__) if store else derive(shop)
+        snapshot = shop.stored.get(derive.__name__)
+        return snapshot.read(derive.__name__) if snapshot else derive(shop)
 
     return cached_property(stored_or_derived)
 
@@ -31,16 +31,22 @@ def _table(derive: Callable[["Shop"], DataFrame]) -> cached_property:
 class Shop:
     """The lineage from raw rows to the star schema, as lazy DataFrames.
 
-    ``raw`` gives a raw table by name, and ``stored`` names the store of each table that is built
+    ``raw`` gives a raw table by name, and ``stored`` says where to read each table that is built
     already. So one report runs both on a finished lake and straight on raw extracts.
     """
 
     def __init__(
-        self, raw: Callable[[str], DataFrame], stored: Mapping[str, TableStore] | None = None
+        self, raw: Callable[[str], DataFrame], stored: Mapping[str, Snapshot] | None = None
     ):
         self.raw = raw
         self.stored = dict(stored or {})
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The names of all tables, raw ones first."""
+        derived = [name for name, kind in vars(cls).items() if isinstance(kind, cached_property)]
+        return [*RAW_TABLES, *derived]
+
     def table(self, name: str) -> DataFrame:
         """Any table by its name."""
         return self.raw(name) if name in RAW_TABLES else getattr(self, name)
@@ -99,7 +105,7 @@ class Shop:
 
     @_table
     def click_lines(self) -> DataFrame:
-        return clickstream.read_lines(spread(self.raw(CLICKSTREAM)))
+        return clickstream.read_lines(self.raw(CLICKSTREAM))
 
     @_table
     def parsed_web_events(self) -> DataFrame:
@@ -109,17 +115,47 @@ class Shop:
     def web_events_quarantine(self) -> DataFrame:
         return clickstream.rejects_in(self.click_lines)
 
+    @_table
+    def first_event_copies(self) -> DataFrame:
+        """One row per event id, whether or not cleaning keeps the event."""
+        if "dropped_web_events" in self.stored:
+            return self.judged_events.drop("drop_reason")
+        return clickstream.first_copies(self.parsed_web_events)
+
     @_table
     def session_events(self) -> DataFrame:
         """One row per event that belongs to a session; bots and unknown products are still in."""
-        return clickstream.first_copies(self.parsed_web_events).where(clickstream.has_session())
+        return self.first_event_copies.where(clickstream.has_session())
+
+    @_table
+    def judged_events(self) -> DataFrame:
+        """``first_event_copies`` with the ``drop_reason`` of those that cleaning removes."""
+        if "dropped_web_events" in self.stored:
+            return stack([self.silver_web_events, self.dropped_web_events])
+        return clickstream.with_drop_reason(self.first_event_copies, self.silver_products)
 
     @_table
     def silver_web_events(self) -> DataFrame:
-        return clickstream.clean_events(self.session_events, self.silver_products)
+        return self.judged_events.where(F.isnull("drop_reason")).drop("drop_reason")
+
+    @_table
+    def dropped_web_events(self) -> DataFrame:
+        return self.judged_events.where(F.isnotnull("drop_reason"))
 
     # Staging
 
+    @_table
+    def stg_customers(self) -> DataFrame:
+        return self.silver_customers.drop("updated_at")
+
+    @_table
+    def stg_products(self) -> DataFrame:
+        return self.silver_products.drop("updated_at")
+
+    @_table
+    def stg_marketing_spend(self) -> DataFrame:
+        return self.silver_marketing_spend
+
     @_table
     def stg_orders(self) -> DataFrame:
         return staging.real_orders(self.silver_orders, self.silver_customers)
@@ -158,15 +194,21 @@ class Shop:
 
     @_table
     def fact_web_sessions(self) -> DataFrame:
-        return gold.web_sessions(self.silver_web_events)
+        return self.sessions_with()
+
+    def sessions_with(self, *extras: Column) -> DataFrame:
+        """The session fact with further aggregates over each session's clean events."""
+        if "silver_web_events" in self.stored:
+            return gold.web_sessions(self.silver_web_events, *extras)
+        return gold.human_sessions(self.session_events, self.silver_products, *extras)
 
     @_table
     def dim_customer(self) -> DataFrame:
-        return gold.customer_dimension(self.silver_customers, self.silver_orders)
+        return gold.customer_dimension(self.stg_customers, self.silver_orders)
 
     @_table
     def dim_product(self) -> DataFrame:
-        return gold.product_dimension(self.silver_products, self.current_supplier_cost)
+        return gold.product_dimension(self.stg_products, self.current_supplier_cost)
 
     @_table
     def dim_date(self) -> DataFrame:

@@ -21,7 +21,8 @@ def _stored_schema(table: str) -> StructType:
 
 def _as_stored(table: str, rows: DataFrame) -> DataFrame:
     if table in CSV_FEEDS:
-        return rows.withColumns({name: rows[name].cast("string") for name in CSV_FEEDS[table].names})
+        columns = CSV_FEEDS[table].names
+        return rows.withColumns({name: rows[name].cast("string") for name in columns})
     return rows
 
 
@@ -52,7 +53,9 @@ class Bronze:
         writer.mode("overwrite").partitionBy("ingest_date").parquet(self.location(table))
 
     def stored(self, table: str) -> DataFrame:
-        """All nights exactly as stored. A table that never had a batch is empty."""
+        """All nights exactly as stored. A declared table that never had a batch is empty."""
+        if table not in RAW_TABLES:
+            return self.spark.read.parquet(self.location(table), mergeSchema=True)
         if not self._folder.has(self._folder_name(table)):
             return literal_frame(self.spark, [], _stored_schema(table))
         return self.spark.read.schema(_stored_schema(table)).parquet(self.location(table))

@@ -1,7 +1,6 @@
 """The control table: which source tables are loaded, how, and how far each has got."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,9 @@ from tillhouse.sources.journal import Journal
 # The high-water mark that means "load everything".
 NEVER_LOADED = datetime(1900, 1, 1, tzinfo=UTC)
 
+LOAD_TYPES = ("full", "incremental")
+MARKS = ("last_loaded_at", "batch_after")
+
 
 @dataclass(frozen=True)
 class LoadRule:
@@ -36,13 +38,16 @@ class LoadRule:
         """Whether only the rows after the mark are copied."""
         return self.load_type == "incremental"
 
-    def is_valid(self, tables: Mapping[str, StructType]) -> bool:
-        """Whether the table exists and, for an incremental load, has that timestamp column."""
-        if self.table_name not in tables:
-            return False
-        schema = tables[self.table_name]
+    def fault(self, schema: StructType | None) -> str | None:
+        """Why a table with these columns (None if it is missing) can't be loaded by this rule."""
+        if schema is None:
+            return "unknown_table"
+        if self.load_type not in LOAD_TYPES:
+            return "unknown_load_type"
         times = [column.name for column in schema if column.dataType == TimestampType()]
-        return self.load_type == "full" or (self.is_incremental and self.watermark_column in times)
+        if self.is_incremental and self.watermark_column not in times:
+            return "no_watermark_column"
+        return None
 
     def is_loaded(self, run_start: datetime) -> bool:
         """Whether this run, or a later one, has already stored its batch."""
@@ -58,6 +63,16 @@ class LoadRule:
         return self.last_loaded_at
 
 
+def _as_json(rule: LoadRule) -> dict:
+    fields = asdict(rule)
+    return fields | {name: fields[name].isoformat() for name in MARKS if fields[name]}
+
+
+def _from_json(fields: dict) -> LoadRule:
+    marks = {name: datetime.fromisoformat(fields[name]) for name in MARKS if fields[name]}
+    return LoadRule(**fields | marks)
+
+
 class ControlTable:
     """The stored control table. It has one row per source table, so it lives in a journal."""
 
@@ -65,25 +80,27 @@ class ControlTable:
         self._spark = spark
         self._journal = Journal(spark, path)
 
-    def register(self, definitions: DataFrame) -> None:
-        """Take over the given control rows. Tables that are stored already keep their marks."""
-        rows = definitions.withColumn("last_loaded_at", F.unix_micros("last_loaded_at")).collect()
-        with self._journal.edit() as state:
-            for row in rows:
-                mark = EPOCH + timedelta(microseconds=row.last_loaded_at)
-                entry = state.setdefault(row.table_name, {"marks": _marks(mark)})
-                entry["definition"] = [row.source_schema, row.load_type, row.watermark_column]
-
     def rules(self) -> list[LoadRule]:
         """The stored rows, ordered by table name."""
-        return [
-            LoadRule(
-                table,
-                *entry["definition"],
-                **{name: datetime.fromisoformat(text) for name, text in entry["marks"].items()},
-            )
-            for table, entry in sorted(self._journal.read().items())
-        ]
+        return [_from_json(fields) for _, fields in sorted(self._journal.read().items())]
+
+    def rules_for(self, definitions: DataFrame) -> list[LoadRule]:
+        """The given control rows, with the stored marks of the tables that are known already."""
+        stored = {rule.table_name: rule for rule in self.rules()}
+        settings = ["table_name", "source_schema", "load_type", "watermark_column"]
+        rules = []
+        for *values, mark in definitions.select(*settings, F.unix_micros(MARKS[0])).collect():
+            rule = LoadRule(*values, EPOCH + timedelta(microseconds=mark))
+            known = stored.get(rule.table_name, rule)
+            rules.append(replace(rule, **{name: getattr(known, name) for name in MARKS}))
+        return rules
+
+    def register(self, definitions: DataFrame) -> None:
+        """Store ``rules_for`` the given rows. A table that they no longer list is not loaded."""
+        rules = self.rules_for(definitions)
+        with self._journal.edit() as state:
+            state.clear()
+            state.update({rule.table_name: _as_json(rule) for rule in rules})
 
     def marks(self, name: str = "last_loaded_at") -> DataFrame:
         """``table_name`` and the mark of each table, as stored at this moment."""
@@ -93,14 +110,12 @@ class ControlTable:
     def advance(self, table: str, run_start: datetime, batch_after: datetime) -> None:
         """Record that the table's rows since ``batch_after`` are safely stored."""
         with self._journal.edit() as state:
-            state[table]["marks"] = _marks(run_start) | {"batch_after": batch_after.isoformat()}
+            state[table].update(
+                last_loaded_at=run_start.isoformat(), batch_after=batch_after.isoformat()
+            )
 
     def reset(self) -> None:
         """Make the next ingest load every table from the beginning."""
         with self._journal.edit() as state:
-            for entry in state.values():
-                entry["marks"] = _marks(NEVER_LOADED)
-
-
-def _marks(last_loaded_at: datetime) -> dict[str, str]:
-    return {"last_loaded_at": last_loaded_at.isoformat()}
+            for fields in state.values():
+                fields.update(last_loaded_at=NEVER_LOADED.isoformat(), batch_after=None)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import instant
 from tillhouse.operators.nights import nights_in
@@ -14,8 +15,6 @@ from tillhouse.sources.schemas import DATABASE_TABLES, INPUTS, require_schema
 class Extracts:
     """Reads raw extracts. It can also stand in for the shop's database in an ingest."""
 
-    tables = DATABASE_TABLES
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -30,6 +29,10 @@ class Extracts:
         require_schema(table, rows.schema, INPUTS[table])
         return rows.select(*INPUTS[table].names)
 
+    def schema_of(self, rule: LoadRule) -> StructType | None:
+        """The declared columns of the rule's table; None if it is no database table."""
+        return DATABASE_TABLES.get(rule.table_name)
+
     def extract(self, rule: LoadRule, after: datetime) -> DataFrame:
         """The rows changed since ``after``, or for a full load the latest snapshot."""
         rows = self.read_checked(rule.table_name)

@@ -51,6 +51,9 @@ DATABASE_TABLES = {
     ),
 }
 
+# These deliver all of their rows every night; the others deliver what has changed.
+SNAPSHOT_TABLES = ("raw_customers", "raw_products")
+
 CSV_FEEDS = {
     "raw_supplier_prices": _columns(
         product_id=ID, supplier_name=TEXT, supplier_cost=TEXT, effective_date=TEXT
@@ -118,6 +121,11 @@ def silver_name(table: str) -> str:
     return table.replace("raw_", "silver_", 1)
 
 
+def raw_name(table: str) -> str:
+    """The database table or CSV feed from which a Silver table is made."""
+    return table.replace("silver_", "raw_", 1)
+
+
 def all_text(schema: StructType) -> StructType:
     """The same columns, each as text."""
     return _columns(**dict.fromkeys(schema.names, TEXT))

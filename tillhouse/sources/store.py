@@ -7,29 +7,48 @@ deleted, so a DataFrame that was read earlier keeps showing the table as it was
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.schemas import require_schema
 
 JOURNAL_FOLDER = "_journal"
+SPLIT_COLUMN = "into_table"
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A written version of a table. ``parts`` are folders and files under the table's folder."""
+    """A written version of a table. ``parts`` are folders and files under the store's folder."""
 
     table: str
     schema: StructType
     parts: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables and notes of a store as of one commit. Later commits don't change it."""
+
+    store: "TableStore"
+    versions: Mapping[str, Draft]
+    notes: Mapping[str, object]
+
+    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """A table's rows. A missing table raises, or is empty with the columns of ``like``."""
+        if table in self.versions:
+            return self.store.preview(self.versions[table])
+        if like is None:
+            raise LookupError(f"{self.store.path} holds no table {table}")
+        return literal_frame(self.store.spark, [], like.schema)
+
+
 class TableStore:
     """A group of tables under one folder, with a single writing process."""
 
@@ -38,42 +57,75 @@ class TableStore:
         self.path = path
         self._journal = Journal(spark, f"{path}/{JOURNAL_FOLDER}")
 
+    # Reading
+
+    def snapshot(self) -> Snapshot:
+        """The latest commit, for reading several tables that must belong together."""
+        state = self._journal.read()
+        versions = {
+            table: Draft(table, StructType.fromJson(entry["schema"]), tuple(entry["parts"]))
+            for table, entry in state.get("tables", {}).items()
+        }
+        return Snapshot(self, versions, state.get("notes", {}))
+
     def tables(self) -> list[str]:
         """The names of the committed tables."""
-        return sorted(self._journal.read().get("tables", {}))
+        return sorted(self.snapshot().versions)
 
-    def notes(self) -> dict:
+    def notes(self) -> Mapping[str, object]:
         """Whatever has been recorded along with commits."""
-        return self._journal.read().get("notes", {})
+        return self.snapshot().notes
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The committed rows. A missing table raises, or is empty with the columns of ``like``."""
-        if current := self._committed(table):
-            return self.preview(current)
-        if like is None:
-            raise LookupError(f"{self.path} holds no table {table}")
-        return literal_frame(self.spark, [], like.schema)
+        return self.snapshot().read(table, like)
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows that readers will see once the draft is committed."""
-        paths = [f"{self.path}/{draft.table}/{part}" for part in draft.parts]
-        if not paths:
+        if not draft.parts:
             return literal_frame(self.spark, [], draft.schema)
+        paths = [f"{self.path}/{part}" for part in draft.parts]
         return self.spark.read.schema(draft.schema).parquet(*paths)
 
+    # Writing drafts
+
     def replace(self, table: str, rows: DataFrame) -> Draft:
         """Write a version that holds ``rows`` alone."""
-        part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{table}/{part}")
+        part = _new_part(table)
+        rows.write.parquet(f"{self.path}/{part}")
         return Draft(table, rows.schema.toNullable(), (part,))
 
-    def append(self, table: str, rows: DataFrame) -> Draft:
-        """Write a version that holds the committed rows, left where they are, and ``rows``."""
-        current = self._committed(table)
+    def split(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
+    ) -> list[Draft]:
+        """Replace several tables in one pass over ``rows``.
+
+        ``destination`` names the table of each row, and ``tables`` the columns that each shows.
+        """
+        folder = _new_part(next(iter(tables)))
+        writer = rows.withColumn(SPLIT_COLUMN, destination).write.partitionBy(SPLIT_COLUMN)
+        writer.parquet(f"{self.path}/{folder}")
+        written = Folder(self.spark, self.path).names(folder)
+        return [
+            Draft(
+                table,
+                StructType([rows.schema[name] for name in columns]).toNullable(),
+                tuple(f"{folder}/{name}" for name in written if name == f"{SPLIT_COLUMN}={table}"),
+            )
+            for table, columns in tables.items()
+        ]
+
+    def extend(self, addition: Draft) -> Draft:
+        """A version that holds the committed rows, left where they are, and those of a draft."""
+        current = self.snapshot().versions.get(addition.table)
         if current is None:
-            return self.replace(table, rows)
-        added = self.replace(table, rows.to(current.schema))
-        return Draft(table, current.schema, current.parts + added.parts)
+            return addition
+        require_schema(addition.table, addition.schema, current.schema)
+        return Draft(addition.table, current.schema, current.parts + addition.parts)
+
+    def append(self, table: str, rows: DataFrame) -> Draft:
+        """Write ``rows`` as an addition to the committed rows."""
+        return self.extend(self.replace(table, rows))
 
     def merge(
         self,
@@ -89,13 +141,17 @@ class TableStore:
         counts as empty, with the batch's columns. Files are cut by ranges of ``cluster_by`` (the
         key by default), so that batches of recent rows leave the files of old rows alone.
         """
-        current = self._committed(table) or Draft(table, batch.schema.toNullable(), ())
+        current = self.snapshot().versions.get(table, Draft(table, batch.schema.toNullable(), ()))
         touched, untouched = self._split_by_keys(current, batch.select(key), key)
         rows = combine(self.preview(Draft(table, current.schema, touched)))
         layout = [cluster_by, key] if cluster_by else [key]
         written = self.replace(table, rows.repartitionByRange(*layout))
+        if untouched:
+            require_schema(table, written.schema, current.schema)
         return Draft(table, written.schema, untouched + written.parts)
 
+    # Committing
+
     def commit(self, *drafts: Draft, **notes: object) -> None:
         """Show all the drafts to readers at the same moment, and record the notes with them."""
         with self._journal.edit() as state:
@@ -106,8 +162,9 @@ class TableStore:
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, commit it and read it back."""
-        self.commit(self.replace(table, rows))
-        return self.read(table)
+        draft = self.replace(table, rows)
+        self.commit(draft)
+        return self.preview(draft)
 
     def retire(self, *tables: str) -> None:
         """Hide tables, and the notes kept under their names. Their files stay."""
@@ -116,19 +173,25 @@ class TableStore:
                 for table in tables:
                     section.pop(table, None)
 
-    def _committed(self, table: str) -> Draft | None:
-        entry = self._journal.read().get("tables", {}).get(table)
-        return entry and Draft(table, StructType.fromJson(entry["schema"]), tuple(entry["parts"]))
-
     def _split_by_keys(
         self, version: Draft, keys: DataFrame, key: str
     ) -> tuple[tuple[str, ...], tuple[str, ...]]:
         """The files of a version that hold any of the keys, and the files that hold none."""
         stored = self.preview(version)
-        files = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()}
+        files = {path.rpartition("/")[2]: _as_part(path) for path in stored.inputFiles()}
         if len(files) <= 1:
             return version.parts, ()
-        located = stored.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
-        hits = lookup(located, keys.distinct(), key, "semi").select("file").distinct()
-        touched = {row.file for row in hits.collect()}  # one row per file, like the listing above
-        return tuple(sorted(touched)), tuple(sorted(files - touched))
+        located = stored.select(key, "_metadata.file_name")
+        hits = lookup(located, keys.distinct(), key, "semi").select("file_name").distinct()
+        touched = {files[row.file_name] for row in hits.collect()}  # at most one row per file
+        return tuple(sorted(touched)), tuple(sorted(set(files.values()) - touched))
+
+
+def _new_part(table: str) -> str:
+    return f"{table}/{uuid.uuid4().hex}"
+
+
+def _as_part(file: str) -> str:
+    """A data file's path under its store. The files of a split lie one folder deeper."""
+    segments = file.split("/")
+    return "/".join(segments[-4:] if segments[-2].startswith(SPLIT_COLUMN) else segments[-3:])

@@ -1,26 +1,32 @@
 """Running a streaming job so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import together
 from tillhouse.lake import Lake
 from tillhouse.operators.frames import stack
-from tillhouse.plans.runs import Interrupted
 from tillhouse.shop import Shop
 from tillhouse.sources.store import Draft, TableStore
 
+log = logging.getLogger(__name__)
+
 DELIVERIES = 3
 
 
+class StoppedBeforeCheckpoint(RuntimeError):
+    """A drill has stopped the stream after a batch's commit."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """A streaming job on Bronze tables.
@@ -37,30 +43,38 @@ class Feed:
         """The tables that the job maintains."""
         return TableStore(lake.spark, lake.path("streams", self.name, "tables"))
 
-    def drain(self, lake: Lake, after_commit: Callable[[], None] | None = None) -> None:
-        """Resume from the checkpoint, process all files that have arrived since, and stop.
+    def start(
+        self, lake: Lake, every: timedelta | None = None, crash: bool = False
+    ) -> StreamingQuery:
+        """Resume from the checkpoint, and look for new files ``every`` so often or else just once.
 
         All of a batch's tables are committed together with its number. If the job dies before
-        Spark records its progress, the batch comes again and is recognised by that number.
+        Spark records its progress, as it does with ``crash``, the batch comes again and is
+        recognised by that number.
         """
         store = self.tables(lake)
 
         def process(batch: DataFrame, number: int) -> None:
-            if number > store.notes().get("batch", -1):
+            is_new = number > store.notes().get("batch", -1)
+            if is_new:
                 store.commit(*self.update(store, batch), batch=number)
-            if after_commit:
-                after_commit()
+            log.info("%s: batch %d %s", self.name, number, "stored" if is_new else "came again")
+            if crash:
+                raise StoppedBeforeCheckpoint(number)
 
         arrivals = stack(
             lake.bronze.stream(table).withColumn("source", F.lit(table)) for table in self.sources
         )
-        query = (
-            arrivals.writeStream.foreachBatch(process)
-            .option("checkpointLocation", lake.path("streams", self.name, "checkpoint"))
-            .trigger(availableNow=True)
-            .start()
+        writer = arrivals.writeStream.foreachBatch(process).option(
+            "checkpointLocation", lake.path("streams", self.name, "checkpoint")
         )
-        query.awaitTermination()
+        if every is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+
+    def drain(self, lake: Lake) -> None:
+        """Process all files that have arrived since the checkpoint, and stop."""
+        self.start(lake).awaitTermination()
 
     def backfill(
         self, lake: Lake, source: Shop, deliveries: int = DELIVERIES, crash_once: bool = False
@@ -72,16 +86,15 @@ class Feed:
         """
 
         def land(table: str, nights: list[date]) -> None:
-            missing = [night for night in nights if not lake.bronze.has_night(table, night)]
-            rows = source.raw(table).where(F.col("ingest_date").isin(missing))
-            lake.bronze.write_nights(table, rows)
+            if missing := [night for night in nights if not lake.bronze.has_night(table, night)]:
+                rows = source.raw(table).where(F.col("ingest_date").isin(missing))
+                lake.bronze.write_nights(table, rows)
 
         groups = _split(source.nights(self.sources), deliveries)
         for nights in groups:
             together(lake.spark, [partial(land, table, nights) for table in self.sources])
             if crash_once and nights is groups[-1]:
-                with _expected_interruption():
-                    self.drain(lake, after_commit=_interrupt)
+                self._crash(lake)
             self.drain(lake)
 
         store = self.tables(lake)
@@ -90,21 +103,15 @@ class Feed:
             store.commit(*self.update(store, nothing.withColumn("source", F.lit(""))))
         return store
 
+    def _crash(self, lake: Lake) -> None:
+        try:
+            self.start(lake, crash=True).awaitTermination()
+        except StreamingQueryException as error:
+            if StoppedBeforeCheckpoint.__name__ not in str(error):
+                raise
+
 
 def _split(nights: list[date], parts: int) -> list[list[date]]:
     """The nights in at most ``parts`` consecutive groups of nearly equal length."""
     bounds = [len(nights) * part // parts for part in range(parts + 1)]
     return [nights[start:end] for start, end in pairwise(bounds) if start < end]
-
-
-def _interrupt() -> None:
-    raise Interrupted("stopped before the checkpoint")
-
-
-@contextmanager
-def _expected_interruption() -> Iterator[None]:
-    try:
-        yield
-    except StreamingQueryException as error:
-        if Interrupted.__name__ not in str(error):
-            raise

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.numbers import money_total
-from tillhouse.functions.times import HOUR, shifted, time_cell
+from tillhouse.functions.times import HOUR
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models import silver
 from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, stack
+from tillhouse.operators.intervals import count_following
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.merge import replacements, upsert_newer
 from tillhouse.scratch import cached, materialize
@@ -71,26 +72,16 @@ def update_order_totals(customers: DataFrame, store: TableStore, batch: DataFram
 
 
 def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each distinct ``order_id`` and ``created_at`` with the payments made within the window.
-
-    The join key includes a cell of time, so an order id with very many rows is still compared only
-    with payments of its own and the next hour.
-    """
-    paid_cell = time_cell("paid_at", PAYMENT_WINDOW)
-    offers = payments.withColumn("cell", F.explode(F.array(paid_cell, paid_cell - 1)))
-    placed = orders.withColumn("cell", time_cell("created_at", PAYMENT_WINDOW))
-    in_time = F.col("paid_at").between(F.col("created_at"), shifted("created_at", PAYMENT_WINDOW))
-    matched = lookup(offers, placed, ["order_id", "cell"], "inner").where(in_time)
-    count = F.count_distinct("payment_id")
-    outcome = F.when(count == 0, "unpaid").when(count == 1, "paid").otherwise("retried")
-    return (
-        stack([orders, matched])
-        .groupBy("order_id", "created_at")
-        .agg(
-            count.alias("payment_count"),
-            F.min("paid_at").alias("first_paid_at"),
-            outcome.alias("outcome"),
-        )
+    """Each distinct ``order_id`` and ``created_at`` with the payments made within the window."""
+    paid = payments.withColumnRenamed("paid_at", "created_at")
+    counted = count_following(orders, paid, "order_id", "created_at", PAYMENT_WINDOW, "payment_id")
+    count = F.col("following")
+    return counted.select(
+        "order_id",
+        "created_at",
+        count.alias("payment_count"),
+        F.col("first_following").alias("first_paid_at"),
+        F.when(count == 0, "unpaid").when(count == 1, "paid").otherwise("retried").alias("outcome"),
     )
 
 
@@ -106,7 +97,7 @@ def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
 
     def rematch(stored: DataFrame) -> DataFrame:
         matches = match_payments(
-            stack([only_touched(stored), new_orders]).select(*new_orders.columns).distinct(),
+            stack([only_touched(stored), new_orders]),
             stack([only_touched(store.read("payments", like=new_payments)), new_payments]),
         )
         return stack([matches, lookup(stored, touched, "order_id", "anti")])
@@ -115,7 +106,7 @@ def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
         store.spark,
         [
             partial(store.append, "payments", new_payments),
-            partial(store.merge, "matches", touched, "order_id", rematch),
+            partial(store.merge, "matches", touched, "order_id", rematch, "created_at"),
         ],
     )
 
@@ -125,9 +116,12 @@ PAYMENT_MATCHES = Feed("payment_matches", ("raw_orders", "raw_payments"), update
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply order changes to a keyed table as they arrive, surviving a batch that comes twice."""
-    source = open_shop(spark, data_dir)
-    return ORDER_UPSERTS.backfill(Lake(spark, root), source, crash_once=True).read("orders")
+    """Apply order changes to a keyed table as they arrive.
+
+    Without a root this is a rehearsal in a new lake, in which a crash makes one batch come twice.
+    """
+    lake, source = Lake(spark, root), open_shop(spark, data_dir)
+    return ORDER_UPSERTS.backfill(lake, source, crash_once=root is None).read("orders")
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.functions.times import HOUR, floor_to
+from tillhouse.functions.times import HOUR, floor_to, utc_date
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models import clickstream, gold
-from tillhouse.operators.frames import spread, stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.merge import unseen
 from tillhouse.scratch import cached, materialize
@@ -21,39 +21,42 @@ from tillhouse.streaming.feed import Feed
 VISIT_GAP = timedelta(minutes=30)
 
 
-def _events(batch: DataFrame) -> DataFrame:
-    return clickstream.parse_events(spread(batch))
+def _first_sightings(store: TableStore, rows: DataFrame, keys: list[str], moment: str) -> Draft:
+    """Write the distinct ``keys`` of the rows that the table ``seen`` lacks; null equals null.
 
-
-def _flag_new(store: TableStore, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``is_new``: the table ``seen`` lacks the row's keys. Both sides are unique by them."""
-    identity = F.struct(*keys).alias("_identity")
-    seen = store.read("seen", like=rows).select(identity, F.lit(False).alias("is_new"))
-    flagged = rows.select("*", identity).join(seen, "_identity", "left")
-    return flagged.drop("_identity").fillna(True, ["is_new"])
+    ``moment`` is one of the keys, so only the history of the batch's own days has to be shuffled.
+    """
+    identity = F.struct(*keys).alias("identity")
+    # There is one row per calendar day, however large the batch is.
+    days = F.broadcast(rows.select(utc_date(moment).alias("day")).distinct())
+    seen = store.read("seen", like=rows).join(days, utc_date(moment) == F.col("day"), "semi")
+    fresh = unseen(seen.select(identity), rows.select(identity).distinct(), "identity")
+    return store.replace("seen", fresh.select("identity.*"))
 
 
 def append_events(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Append a batch's first-seen events to ``events`` and its unreadable lines to ``quarantine``.
 
-    The ids of events dropped for a blank session are kept too, as later copies are still repeats.
+    Events without a session go to ``sessionless``, as their later copies are still repeats.
     """
-    with cached(clickstream.read_lines(spread(batch))) as lines:
-        firsts = clickstream.first_copies(clickstream.events_in(lines))
-        known = stack(store.read(table, like=firsts) for table in ("events", "dropped_ids"))
-        with cached(unseen(known, firsts, "event_id")) as fresh:
-            additions = {
-                "events": fresh.where(clickstream.has_session()),
-                "dropped_ids": fresh.where(~clickstream.has_session()).select("event_id"),
-                "quarantine": clickstream.rejects_in(lines),
-            }
-            writes = [partial(store.append, *entry) for entry in additions.items()]
-            return together(store.spark, writes)
+    lines = clickstream.read_lines(batch)
+    firsts = clickstream.first_copies(clickstream.events_in(lines))
+    tables = dict.fromkeys(["events", "sessionless"], firsts.columns)
+    fresh = unseen(stack(store.read(table, like=firsts) for table in tables), firsts, "event_id")
+    destination = F.when(clickstream.has_session(), "events").otherwise("sessionless")
+    events, rejects = together(
+        store.spark,
+        [
+            partial(store.split, fresh, destination, tables),
+            partial(store.replace, "quarantine", clickstream.rejects_in(lines)),
+        ],
+    )
+    return [store.extend(addition) for addition in (*events, rejects)]
 
 
 def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) -> list[Draft]:
     """Fold a batch's first-seen events into ``sessions``, and withdraw newly exposed bots."""
-    firsts = clickstream.first_copies(_events(batch))
+    firsts = clickstream.first_copies(clickstream.parse_events(batch))
     with cached(unseen(store.read("seen", like=firsts), firsts, "event_id")) as fresh:
         events = fresh.where(clickstream.has_session())
         exposed = clickstream.bot_session_ids(events)
@@ -77,69 +80,46 @@ def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) ->
 
 def update_hourly_traffic(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Add a batch to the counts in ``traffic``, each event in the hour in which it happened."""
-    keys = ["event_id", "hour_start", "event_type"]
-    counts = ["line_count", "event_count", "bot_lines"]
-    per_event = (
-        _events(batch)
-        .where(F.isnotnull("event_ts"))
-        .withColumn("hour_start", floor_to("event_ts", HOUR))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(clickstream.has_bot_agent()).alias("bot_lines"),
-        )
+    group, counts = ["hour_start", "event_type"], ["line_count", "event_count", "bot_lines"]
+    dated = clickstream.parse_events(batch).where(F.isnotnull("event_ts"))
+    tallies = dated.select(
+        "event_id",
+        floor_to("event_ts", HOUR).alias("hour_start"),
+        "event_type",
+        F.lit(1).alias("line_count"),
+        clickstream.has_bot_agent().cast("int").alias("bot_lines"),
     )
-    with cached(_flag_new(store, per_event, keys)) as flagged:
-        added = flagged.withColumn("event_count", F.col("is_new").cast("bigint"))
+    with cached(tallies) as lines:
+        fresh = _first_sightings(store, lines, ["event_id", *group], "hour_start")
+        events = store.preview(fresh).withColumn("event_count", F.lit(1))
         # The counts have one row per hour and type, so they are simply rewritten.
         traffic = (
-            stack([added, store.read("traffic", like=added)])
-            .groupBy("hour_start", "event_type")
+            stack([lines, events, store.read("traffic", like=lines)])
+            .groupBy(*group)
             .agg(*[F.sum(count).alias(count) for count in counts])
         )
-        return together(
-            store.spark,
-            [
-                partial(store.replace, "traffic", traffic),
-                partial(store.append, "seen", flagged.where("is_new").select(*keys)),
-            ],
-        )
+        return [store.replace("traffic", traffic), store.extend(fresh)]
 
 
 def update_visits(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Merge a batch's events into ``visits``. A late event may bridge two stored visits."""
-    keys = ["event_id", "session_id", "event_ts"]
-    per_event = (
-        _events(batch)
-        .where(F.isnotnull("event_ts") & clickstream.has_session())
-        .groupBy(*keys)
-        .agg(F.bool_or(F.col("event_type").eqNullSafe("purchase")).alias("purchased"))
-    )
-    with cached(_flag_new(store, per_event, keys)) as flagged:
+    keys, at = ["event_id", "session_id", "event_ts"], F.col("event_ts")
+    placed = clickstream.parse_events(batch).where(at.isNotNull() & clickstream.has_session())
+    is_purchase = F.col("event_type").eqNullSafe("purchase").alias("purchased")
+    measures = [F.sum("event_count").alias("event_count"), F.max("purchased").alias("purchased")]
+    with cached(placed.select(*keys, is_purchase)) as events:
+        fresh = _first_sightings(store, events, keys, "event_ts")
+        firsts = store.preview(fresh).withColumn("event_count", F.lit(1))
         # A repeat adds nothing to the count, but it may be the copy that says "purchase".
-        moments = flagged.select(
-            "session_id",
-            F.col("event_ts").alias("visit_start"),
-            F.col("event_ts").alias("visit_end"),
-            F.col("is_new").cast("bigint").alias("event_count"),
-            "purchased",
-        )
-        measures = [
-            F.sum("event_count").alias("event_count"),
-            F.bool_or("purchased").alias("purchased"),
-        ]
+        moments = stack([firsts, events.where("purchased")]).fillna(False, ["purchased"])
+        spans = moments.withColumns({"visit_start": at, "visit_end": at})
 
         def extend(stored: DataFrame) -> DataFrame:
-            spans = stack([stored, moments])
-            return merge_spans(spans, "session_id", "visit_start", "visit_end", VISIT_GAP, measures)
+            both = stack([stored, spans])
+            return merge_spans(both, "session_id", "visit_start", "visit_end", VISIT_GAP, measures)
 
-        return together(
-            store.spark,
-            [
-                partial(store.merge, "visits", moments, "session_id", extend, "visit_start"),
-                partial(store.append, "seen", flagged.where("is_new").select(*keys)),
-            ],
-        )
+        visits = store.merge("visits", spans, "session_id", extend, "visit_start")
+        return [visits, store.extend(fresh)]
 
 
 WEB_EVENTS = Feed("web_events", (CLICKSTREAM,), append_events)
