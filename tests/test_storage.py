@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from tillhouse.lake import Lake
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import upsert_newer
 from tillhouse.plans.maintenance import compact_table, unused_files
-from tillhouse.scratch import materialize, shared_folder
+from tillhouse.scratch import materialize, materialized, shared_folder
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
@@ -157,7 +158,16 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
         assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_temporary_table_is_removed_and_nothing_else(spark):
+    lasting = materialize(spark.range(2))
+    with materialized(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert (rows.count(), folder.exists()) == (3, True)
+    assert (lasting.count(), folder.exists()) == (2, False)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

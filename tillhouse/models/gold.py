@@ -56,17 +56,21 @@ def sales_per_order(sales_lines: DataFrame) -> DataFrame:
     return orders.agg(F.sum("gross_revenue").alias("gross_revenue"))
 
 
+def session_pieces(events: DataFrame) -> DataFrame:
+    """Each event as a session of its own, for ``combine_sessions`` to add up."""
+    flags = {
+        flag: F.col("event_type").eqNullSafe(stage).cast("int")
+        for stage, flag in FUNNEL_FLAGS.items()
+    }
+    return events.withColumns({"session_start": F.col("event_ts"), "events": F.lit(1), **flags})
+
+
 def web_sessions(events: DataFrame, *extras: Column) -> DataFrame:
     """One row per session, dated by when it began and not by when its events arrived.
 
     ``extras`` are further aggregates over a session's events.
     """
-    flags = {
-        flag: F.col("event_type").eqNullSafe(stage).cast("int")
-        for stage, flag in FUNNEL_FLAGS.items()
-    }
-    pieces = events.withColumns({"session_start": F.col("event_ts"), "events": F.lit(1), **flags})
-    return combine_sessions(pieces, *extras)
+    return combine_sessions(session_pieces(events), *extras)
 
 
 def human_sessions(session_events: DataFrame, catalog: DataFrame, *extras: Column) -> DataFrame:

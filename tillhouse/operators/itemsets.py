@@ -37,25 +37,29 @@ def _frequent_items(members: DataFrame, min_support: int) -> tuple[DataFrame, in
         .select("item", (F.col("support") / baskets).alias("share"), "in_largest")
     )
     found = lookup(members.where(bit.isNull()), items, "item", "inner")
-    no_items = F.slice(F.array("item"), 1, 0)
-    return found.withColumns({"prefix": no_items, "chance": F.col("share")}), baskets
+    return found.withColumn("chance", F.col("share")), baskets
 
 
-def _grow(found: DataFrame) -> DataFrame:
-    """Extend each set by the last item of a sibling, a set with the same prefix in its basket."""
-    siblings = found.select(
-        "basket", "prefix", F.struct("share", "item", "in_largest").alias("sibling")
-    )
+def _grow(found: DataFrame, prefix: list[str], name: str) -> DataFrame:
+    """Extend each set by the last item of a sibling, a set with the same prefix in its basket.
+
+    A set is its ``prefix`` columns and its last ``item``, which moves to the new column ``name``.
+    """
+    taken = ("item", "share", "in_largest")
+    siblings = found.select("basket", *prefix, *[F.col(c).alias(f"next_{c}") for c in taken])
+    item, share, in_largest = map(F.col, taken)
+    next_item, next_share, next_in_largest = (F.col(f"next_{column}") for column in taken)
     return (
-        lookup(found, siblings, ["basket", "prefix"], "inner")
-        .where(F.struct("share", "item") < F.struct("sibling.share", "sibling.item"))
+        lookup(found, siblings, ["basket", *prefix], "inner")
+        .where((share < next_share) | ((share == next_share) & (item < next_item)))
         .select(
             "basket",
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            "sibling.item",
-            "sibling.share",
-            F.col("in_largest").bitwiseAND(F.col("sibling.in_largest")).alias("in_largest"),
-            (F.col("chance") * F.col("sibling.share")).alias("chance"),
+            *prefix,
+            item.alias(name),
+            next_item.alias("item"),
+            next_share.alias("share"),
+            in_largest.bitwiseAND(next_in_largest).alias("in_largest"),
+            (F.col("chance") * next_share).alias("chance"),
         )
     )
 
@@ -67,21 +71,17 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     ``support``, and their ``lift`` over the share of baskets that chance would give them.
     """
     found, baskets = _frequent_items(materialize(members.distinct()), min_support)
-    levels = []
-    for _ in range(2, max_size + 1):
-        candidates = _grow(materialize(found))
+    support = F.count("*") + F.bit_count(F.max("in_largest"))
+    prefix, levels = [], []
+    for place in range(1, max_size):
+        candidates = _grow(materialize(found), prefix, f"item_{place}")
+        prefix = [*prefix, f"item_{place}"]
+        whole_set = [*prefix, "item"]
         frequent = materialize(
-            candidates.groupBy("prefix", "item")
-            .agg(
-                (F.count("*") + F.bit_count(F.max("in_largest"))).alias("support"),
-                F.max("chance").alias("chance"),
-            )
+            candidates.groupBy(*whole_set)
+            .agg(support.alias("support"), (support / baskets / F.max("chance")).alias("lift"))
             .where(F.col("support") >= min_support)
         )
-        levels.append(frequent)
-        found = lookup(candidates, frequent.select("prefix", "item"), ["item", "prefix"], "semi")
-    return stack(levels).select(
-        F.sort_array(F.array_append("prefix", F.col("item"))).alias("items"),
-        "support",
-        (F.col("support") / baskets / F.col("chance")).alias("lift"),
-    )
+        levels.append(frequent.withColumn("items", F.sort_array(F.array(*whole_set))))
+        found = lookup(candidates, frequent.select(*whole_set), whole_set, "semi")
+    return stack(levels).select("items", "support", "lift")

@@ -30,6 +30,14 @@ RAW_INPUTS = (
     "raw_clickstream",
 )
 
+# The date by which each fact's files are sorted, so that a date slicer skips most of their pages.
+FACT_DATES = {"fact_sales": "order_date", "fact_web_sessions": "session_date"}
+
+
+def _as_stored(shop: Shop, table: str) -> DataFrame:
+    rows = shop.table(table)
+    return rows.sortWithinPartitions(FACT_DATES[table]) if table in FACT_DATES else rows
+
 
 def build_gold(shop: Shop, store: TableStore, hold_failed: bool = False) -> bool:
     """Rebuild all Gold tables, test them as written, and tell whether every test passed.
@@ -40,7 +48,7 @@ def build_gold(shop: Shop, store: TableStore, hold_failed: bool = False) -> bool
     """
 
     def write(table: str) -> Draft:
-        return store.replace(table, shop.table(table))
+        return store.replace(table, _as_stored(shop, table))
 
     drafts = together(store.spark, [partial(write, table) for table in TABLES])
     written = {draft.table: store.preview(draft) for draft in drafts}
@@ -126,7 +134,7 @@ def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
-    rows = open_shop(spark, data_dir, target=None).table(table)
+    rows = _as_stored(open_shop(spark, data_dir, target=None), table)
     return Lake(spark, root).gold().overwrite(table, rows)
 
 

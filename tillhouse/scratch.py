@@ -1,17 +1,25 @@
-"""Working space that every executor can reach and that outlives the loss of any of them."""
+"""Working space that every executor can reach and that outlives the loss of any of them.
+
+The only folders ever removed are those that this module has itself named, at random, in this run.
+"""
 
 import atexit
 import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import hadoop_location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -19,16 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _temporary_folder()
+    return _local_folder()
 
 
 @functools.cache
-def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="tillhouse-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def _local_folder() -> str:
+    return _until_exit.enter_context(tempfile.TemporaryDirectory(prefix="tillhouse-"))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,20 +42,48 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed with its content when the block ends."""
+    folder = new_folder(spark, "work")
+    file_system, path = hadoop_location(spark, folder)
+    try:
+        yield folder
+    finally:
+        # If the JVM is gone by now, the folder is left behind and the job's own outcome stands.
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(path, True)
+
+
+@functools.cache
+def _session_folder(spark: SparkSession) -> str:
+    return _until_exit.enter_context(working_folder(spark))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the written table.
+    """Compute ``rows`` once into a table that lasts until the program ends, and read that.
 
     This cuts the lineage like a checkpoint, and later steps also get column pruning and a
     measured size to plan their joins with.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, f"{_session_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running stream piles nothing up."""
+    with working_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""
+    """Keep rows on the executors for the many passes of a fit. Lost blocks are recomputed."""
     try:
         yield rows.persist()
     finally:

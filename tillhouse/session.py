@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A night compiles more generated classes than the default cache of 100 keeps.

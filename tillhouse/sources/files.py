@@ -2,19 +2,25 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder, seen through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._location = hadoop_location(spark, path)
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _at(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
 
     def has(self, name: str = "") -> bool:
         """False only for a missing path; a denied or broken file system raises."""

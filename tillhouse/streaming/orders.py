@@ -15,7 +15,7 @@ from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.intervals import count_following
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.merge import replacements, upsert_newer
-from tillhouse.scratch import cached, materialize
+from tillhouse.scratch import materialize, materialized
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.store import Draft, TableStore
 from tillhouse.streaming.feed import Feed
@@ -66,7 +66,7 @@ def _move_between_totals(store: TableStore, orders: DataFrame) -> Draft:
 def update_order_totals(customers: DataFrame, store: TableStore, batch: DataFrame) -> list[Draft]:
     """Upsert a batch, and update the ``totals`` of the orders that belong to ``customers``."""
     cleaned = silver.orders(_rows_of(batch, "raw_orders"))
-    with cached(flag_known(cleaned, customers, "customer_id", "is_real")) as orders:
+    with materialized(flag_known(cleaned, customers, "customer_id", "is_real")) as orders:
         writes = [partial(write, store, orders) for write in (_upsert, _move_between_totals)]
         return together(store.spark, writes)
 

@@ -13,7 +13,7 @@ from tillhouse.models import clickstream, gold
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.merge import unseen
-from tillhouse.scratch import cached, materialize
+from tillhouse.scratch import materialize, materialized
 from tillhouse.sources.schemas import CLICKSTREAM
 from tillhouse.sources.store import Draft, TableStore
 from tillhouse.streaming.feed import Feed
@@ -54,28 +54,31 @@ def append_events(store: TableStore, batch: DataFrame) -> list[Draft]:
     return [store.extend(addition) for addition in (*events, rejects)]
 
 
+def _fold_into_sessions(store: TableStore, events: DataFrame, catalog: DataFrame) -> list[Draft]:
+    bots = store.append("bots", clickstream.bot_session_ids(events))
+    pieces = gold.session_pieces(clickstream.without_unknown_products(events, catalog))
+
+    def fold(stored: DataFrame) -> DataFrame:
+        sessions = gold.combine_sessions(stack([pieces, stored]))
+        return unseen(store.preview(bots), sessions, "session_id")
+
+    return [bots, store.merge("sessions", events, "session_id", fold, "session_start")]
+
+
 def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) -> list[Draft]:
     """Fold a batch's first-seen events into ``sessions``, and withdraw newly exposed bots."""
     firsts = clickstream.first_copies(clickstream.parse_events(batch))
-    with cached(unseen(store.read("seen", like=firsts), firsts, "event_id")) as fresh:
+    needed = firsts.drop("order_id", "utm_source", "ingest_date")
+    with materialized(unseen(store.read("seen", like=needed), needed, "event_id")) as fresh:
         events = fresh.where(clickstream.has_session())
-        exposed = clickstream.bot_session_ids(events)
-        known_bots = store.read("bots", like=exposed)
-        pieces = gold.web_sessions(clickstream.without_unknown_products(events, catalog))
-
-        def fold(stored: DataFrame) -> DataFrame:
-            sessions = gold.combine_sessions(stack([pieces, stored]))
-            return unseen(stack([known_bots, exposed]), sessions, "session_id")
-
-        touched = events.select("session_id")
-        return together(
+        folded, seen = together(
             store.spark,
             [
-                partial(store.merge, "sessions", touched, "session_id", fold, "session_start"),
+                partial(_fold_into_sessions, store, events, catalog),
                 partial(store.append, "seen", fresh.select("event_id")),
-                partial(store.append, "bots", unseen(known_bots, exposed, "session_id")),
             ],
         )
+        return [*folded, seen]
 
 
 def update_hourly_traffic(store: TableStore, batch: DataFrame) -> list[Draft]:
@@ -89,7 +92,7 @@ def update_hourly_traffic(store: TableStore, batch: DataFrame) -> list[Draft]:
         F.lit(1).alias("line_count"),
         clickstream.has_bot_agent().cast("int").alias("bot_lines"),
     )
-    with cached(tallies) as lines:
+    with materialized(tallies) as lines:
         fresh = _first_sightings(store, lines, ["event_id", *group], "hour_start")
         events = store.preview(fresh).withColumn("event_count", F.lit(1))
         # The counts have one row per hour and type, so they are simply rewritten.
@@ -107,7 +110,7 @@ def update_visits(store: TableStore, batch: DataFrame) -> list[Draft]:
     placed = clickstream.parse_events(batch).where(at.isNotNull() & clickstream.has_session())
     is_purchase = F.col("event_type").eqNullSafe("purchase").alias("purchased")
     measures = [F.sum("event_count").alias("event_count"), F.max("purchased").alias("purchased")]
-    with cached(placed.select(*keys, is_purchase)) as events:
+    with materialized(placed.select(*keys, is_purchase)) as events:
         fresh = _first_sightings(store, events, keys, "event_ts")
         firsts = store.preview(fresh).withColumn("event_count", F.lit(1))
         # A repeat adds nothing to the count, but it may be the copy that says "purchase".
