@@ -6,8 +6,8 @@ import pytest
 
 from tests.compare import plan_of
 from tests.shops import NIGHTS
+from tillhouse.defaults import RUN_START
 from tillhouse.lake import Lake, open_shop
-from tillhouse.plans.ingest import RUN_START
 from tillhouse.reports.dashboard import revenue_summary
 from tillhouse.sources.control import LoadRule
 from tillhouse.sources.extracts import Extracts

@@ -1,17 +1,19 @@
 """What the raw layer looks like before any cleaning."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import sketches
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.text import is_blank, normal_form
 from tillhouse.functions.times import day, read_instant
 from tillhouse.lake import open_shop
 from tillhouse.models import rules, silver
-from tillhouse.operators.frames import as_rows, stack
+from tillhouse.operators.frames import as_rows, literal_frame, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES
+from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES, TEXT
 
 # Raw columns that cleaning must conform or parse.
 PROFILED_COLUMNS = (
@@ -132,10 +134,10 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame, table: str) -> DataFrame:
-    """Nulls, blanks, longest text and estimated distinct values of every column, in one scan."""
+def _column_summaries(rows: DataFrame, table: str) -> DataFrame:
+    """A few rows per column, from one scan, that add up to the column's profile."""
 
-    def measures(name: str, is_text: bool) -> dict[str, object]:
+    def summary(name: str, is_text: bool) -> dict[str, object]:
         blanks = F.count_if(F.trim(name) == "") if is_text else F.lit(None)
         longest = F.max(F.length(name)) if is_text else F.lit(None)
         return {
@@ -145,37 +147,60 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
             "null_count": F.count("*") - F.count(name),
             "blank_count": blanks.cast("bigint"),
             "max_length": longest.cast("int"),
-            "distinct_estimate": distinct_estimate(distinct_sketch(name)),
+            "values": sketches.distinct_sketch(name),
         }
 
-    return rows.agg(as_rows(*[measures(name, kind == "string") for name, kind in rows.dtypes]))
+    summaries = [summary(name, kind == "string") for name, kind in rows.dtypes]
+    return rows.groupBy(sketches.merge_group()).agg(as_rows(*summaries))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of every raw column; only the distinct counts are estimates."""
     raw = open_shop(spark, data_dir).raw
-    return stack(column_profile(raw(table), table) for table in RAW_TABLES)
+    # An empty table has no summaries, so each column starts from the profile of no rows.
+    zeros = literal_frame(
+        spark,
+        [
+            (table, column.name, 0, 0, 0 if column.dataType == TEXT else None)
+            for table, schema in RAW_TABLES.items()
+            for column in schema
+        ],
+        "table_name string, column_name string, row_count int, null_count int, blank_count int",
+    )
+    return (
+        stack([*[_column_summaries(raw(table), table) for table in RAW_TABLES], zeros])
+        .groupBy("table_name", "column_name")
+        .agg(
+            *[F.sum(count).alias(count) for count in ("row_count", "null_count", "blank_count")],
+            F.max("max_length").alias("max_length"),
+            sketches.distinct_estimate("values").alias("distinct_estimate"),
+        )
+    )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The sessions, customers, products and agents on at least ``share`` of the raw events.
 
-    Each task keeps a frequent-items sketch of ``50 / share`` counters per field, which is off by
-    under a tenth of ``share``. So cutting at three quarters of ``share`` finds every value above
-    it and none below half of it, and only the sketches are shuffled.
+    Each task keeps a sketch per field that is off by under a fifth of ``share``, and only those are
+    shuffled. Cutting at three quarters of ``share`` then finds every value above it and none below
+    half of it.
     """
-    sizes = F.lit(int(2 / share)), F.lit(int(50 / share))
+    counters = math.ceil(15 / share)
     fields = [
         {
             "field_name": field,
-            "top": F.call_function("approx_top_k", F.col(field).cast("string"), *sizes),
-            "total_rows": F.count("*"),
+            "sketch": sketches.frequent_sketch(F.col(field).cast("string"), counters),
+            "rows": F.count("*"),
         }
         for field in HOT_KEY_FIELDS
     ]
+    top = sketches.frequent_values("sketch", counters, size=math.ceil(2 / share))
     return (
         open_shop(spark, data_dir)
-        .parsed_web_events.agg(as_rows(*fields))
+        .parsed_web_events.groupBy(sketches.merge_group())
+        .agg(as_rows(*fields))
+        .groupBy("field_name")
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select("field_name", F.inline("top").alias("field_value", "estimated_rows"), "total_rows")
         .where(F.isnotnull("field_value"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import CHECKPOINT_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total
 from tillhouse.functions.times import day
 from tillhouse.lake import open_shop
 from tillhouse.models.gold import line_totals
-from tillhouse.models.rules import CHECKPOINT_DATE, is_billable
+from tillhouse.models.rules import is_billable
 from tillhouse.operators.frames import literal_frame, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.shop import Shop

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import CHECKPOINT_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.measures import funnel_counts, revenue_measures
-from tillhouse.models.rules import CHECKPOINT_DATE
 from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, literal_frame, one_row, stack
 from tillhouse.shop import Shop

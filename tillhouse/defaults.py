@@ -1,0 +1,21 @@
+"""The dates that jobs use when none is given. A scheduled job passes its own."""
+
+from datetime import date, datetime
+
+from tillhouse.models.rules import NIGHTLY_START
+
+# The start of an ingest from extracts, and the night as of which Silver is replayed.
+RUN_START = datetime.combine(date(2026, 9, 6), NIGHTLY_START)
+REPLAY_DATE = date(2026, 9, 4)
+
+# The audited period ends on the checkpoint date. The dashboard opens on its last three months.
+CHECKPOINT_DATE = date(2026, 8, 31)
+DASHBOARD_START = date(2026, 6, 1)
+
+# Each model learns from the days before its cut-off and predicts the days from it on.
+ORDER_RETURN_CUTOFF = date(2026, 5, 1)
+REPEAT_PURCHASE_CUTOFF = date(2026, 6, 1)
+RECOMMENDATION_CUTOFF = date(2026, 6, 1)
+FORECAST_CUTOFF = date(2026, 8, 1)
+SESSION_PURCHASE_CUTOFF = date(2026, 8, 15)
+BOT_BEHAVIOUR_CUTOFF = date(2026, 9, 1)

@@ -1,19 +1,40 @@
-"""Distinct counts from HyperLogLog sketches, which have a fixed size and can be combined."""
+"""Sketches of distinct counts and frequent values, which have a fixed size and can be combined."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 
-# 2^14 registers: at most 16 KiB per sketch, for a standard error of about 0.8 percent.
+# 2^14 registers: at most 16 KiB per HyperLogLog sketch, for a standard error of 0.8 percent.
 PRECISION = 14
 
+MERGE_GROUPS = 1024
+
+
+def merge_group() -> Column:
+    """A key for sketching a whole table in two steps: per group, and then over the groups.
+
+    Every task makes its own sketch, and a large table has too many for one task to merge.
+    """
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def distinct_sketch(name: str) -> Column:
     """Aggregate: a sketch of the column's non-null values, whatever their type."""
     return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), PRECISION)
 
 
-def distinct_estimate(sketch: Column) -> Column:
-    """The number of distinct values that a sketch has seen."""
-    return or_zero(F.hll_sketch_estimate(sketch))
+def distinct_estimate(sketches: Column | str) -> Column:
+    """Aggregate: the number of distinct values that ``distinct_sketch`` results hold together."""
+    return or_zero(F.hll_sketch_estimate(F.hll_union_agg(sketches)))
+
+
+def frequent_sketch(text: Column, counters: int) -> Column:
+    """Aggregate: the commonest values' counts, each off by under ``3 / counters`` of the rows."""
+    return F.call_function("approx_top_k_accumulate", text, F.lit(counters))
+
+
+def frequent_values(sketches: str, counters: int, size: int) -> Column:
+    """Aggregate: the ``size`` commonest values in ``frequent_sketch`` results, with counts."""
+    merged = F.call_function("approx_top_k_combine", F.col(sketches), F.lit(counters))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(size))

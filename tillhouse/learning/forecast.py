@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import FORECAST_CUTOFF
 from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.functions.times import DAY, day
 from tillhouse.lake import open_shop
@@ -57,7 +58,7 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2026, 8, 1), days: int = 28
+    spark: SparkSession, data_dir: str, first_day: date = FORECAST_CUTOFF, days: int = 28
 ) -> DataFrame:
     """Forecast daily gross revenue per category from ``first_day`` on, beside what happened."""
     daily = materialize(daily_category_revenue(open_shop(spark, data_dir)))

@@ -17,10 +17,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import CHECKPOINT_DATE
 from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.functions.times import day
 from tillhouse.lake import open_shop
-from tillhouse.models.rules import CALENDAR_START, CHANNELS, CHECKPOINT_DATE
+from tillhouse.models.rules import CALENDAR_START, CHANNELS
 from tillhouse.operators.frames import as_rows, literal_frame, stack
 from tillhouse.scratch import materialize
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import ORDER_RETURN_CUTOFF, REPEAT_PURCHASE_CUTOFF
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
@@ -18,7 +19,7 @@ TRAINING_SNAPSHOTS = 2
 
 
 def order_return_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2026, 5, 1)
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = ORDER_RETURN_CUTOFF
 ) -> DataFrame:
     """Score the completed orders from ``cutoff`` on by return risk, from basket and payment."""
     shop = open_shop(spark, data_dir)
@@ -56,7 +57,10 @@ def order_return_model(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2026, 6, 1)
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoff: date = REPEAT_PURCHASE_CUTOFF,
 ) -> DataFrame:
     """Score the buyers before ``cutoff`` by how likely they are to order in the next 90 days.
 

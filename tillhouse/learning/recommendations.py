@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import RECOMMENDATION_CUTOFF
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
@@ -107,7 +108,7 @@ def product_recommendations(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    cutoff: date = date(2026, 6, 1),
+    cutoff: date = RECOMMENDATION_CUTOFF,
     size: int = 10,
 ) -> DataFrame:
     """Store a list of products for each customer, learned from the sales before ``cutoff``."""

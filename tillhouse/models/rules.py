@@ -51,10 +51,12 @@ BOT_WORDS = ("bot", "crawler", "spider", "python-requests")
 # Lines equal in all of these are one line that the storefront submitted twice.
 LINE_CONTENT = ("order_id", "product_id", "quantity", "item_price", "created_at")
 
+# The domain of the QA team's accounts, and the date that the old storefront wrote for "unknown".
 TEST_EMAIL_SUFFIX = "@shop-test.example"
 PLACEHOLDER_DATE = date(1900, 1, 1)
+
+# The first day of the date dimension, and the time at which each night's load starts.
 CALENDAR_START = date(2024, 1, 1)
-CHECKPOINT_DATE = date(2026, 8, 31)
 NIGHTLY_START = time(19, 30, tzinfo=UTC)
 
 # Report labels for a missing value and for a subtotal.

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import RUN_START
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import DAY
 from tillhouse.lake import PRODUCTION, Lake
 from tillhouse.operators.frames import literal_frame, one_row, row_counts
-from tillhouse.plans.ingest import RUN_START, controlled_lake, ingest, ingest_report
+from tillhouse.plans.ingest import controlled_lake, ingest, ingest_report
 from tillhouse.plans.nightly import checked_source, from_batches, run_night
 from tillhouse.plans.runs import BeforeCommit
 from tillhouse.plans.silver import IN_ORDER

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
+from tillhouse.defaults import REPLAY_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL
 from tillhouse.functions.times import DAY
 from tillhouse.lake import Lake, open_shop
@@ -24,8 +25,6 @@ from tillhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-RUN_DATE = date(2026, 9, 4)
-
 TABLES = tuple(UPDATES)
 
 # These commit one after another, so that a reader never finds a night's payments or lines
@@ -96,7 +95,7 @@ def silver_report(lake: Lake) -> DataFrame:
 
 
 def silver_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = REPLAY_DATE
 ) -> DataFrame:
     """Land all extracts in Bronze and build the whole Silver layer as of ``run_date``."""
     source, lake = Extracts(spark, data_dir), Lake(spark, root)

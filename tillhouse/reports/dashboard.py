@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import CHECKPOINT_DATE, DASHBOARD_START
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, ratio
 from tillhouse.functions.times import day, year_month
 from tillhouse.lake import open_shop
 from tillhouse.models.measures import customer_type, funnel_counts, revenue
-from tillhouse.models.rules import ALL, CHECKPOINT_DATE, UNKNOWN
+from tillhouse.models.rules import ALL, UNKNOWN
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 
@@ -138,7 +139,7 @@ def _sales_visuals(lines: DataFrame) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = date(2026, 6, 1),
+    first_day: date = DASHBOARD_START,
     last_day: date = CHECKPOINT_DATE,
     category: str = "Fashion",
 ) -> DataFrame:

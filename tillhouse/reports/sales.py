@@ -18,6 +18,9 @@ from tillhouse.shop import Shop
 # 52 weeks, so that a day is compared with the same weekday.
 YEAR_AGO_DAYS = 364
 
+# An estimated quantile's rank is off by at most one in this many of its group's orders.
+QUANTILE_ACCURACY = 1000
+
 
 def margin_at_sale_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margin by category, costing each kept line at the price in force on its date."""
@@ -97,7 +100,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     shop = open_shop(spark, data_dir)
     cities = real_customers(shop.silver_customers).select("customer_id", "city")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("order_amount", list(quantiles.values()))
+    estimates = F.percentile_approx("order_amount", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
         lookup(shop.silver_orders.where(is_billable()), cities, "customer_id", "inner")
         .withColumn("city", itself_and_all(F.col("city")))

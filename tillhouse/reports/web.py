@@ -104,8 +104,8 @@ def activity_between(daily: DataFrame, first_day: date, last_day: date) -> DataF
     """Events, sessions and customers of any date range, from ``daily_activity`` alone."""
     return daily.where(F.col("event_date").between(day(first_day), day(last_day))).agg(
         or_zero(F.sum("event_count")).alias("event_count"),
-        distinct_estimate(F.hll_union_agg("sessions")).alias("sessions"),
-        distinct_estimate(F.hll_union_agg("customers")).alias("customers"),
+        distinct_estimate("sessions").alias("sessions"),
+        distinct_estimate("customers").alias("customers"),
     )
 
 
@@ -118,7 +118,7 @@ def approx_active_customers(
     age = F.col("age")
 
     def within(days: int, sketch: str) -> Column:
-        return distinct_estimate(F.hll_union_agg(F.when(age < days, F.col(sketch))))
+        return distinct_estimate(F.when(age < days, F.col(sketch)))
 
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_WINDOWS) - 1))))
