@@ -84,7 +84,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Extracts large enough to judge estimates and models on."""
+    """Extracts large enough to measure the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

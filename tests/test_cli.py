@@ -53,6 +53,12 @@ def test_an_unmapped_status_fails_the_command(spark, tmp_path, status, exit_stat
     assert Path(root, "bronze", "raw_orders", f"ingest_date={NIGHT}").is_dir()
 
 
+def test_a_mistyped_landing_folder_is_not_a_quiet_night(spark, tmp_path, database, jdbc_url):
+    database.write(literal_frame(spark, CONTROL, INPUTS["load_control"]), "etl", "load_control")
+    with pytest.raises(FileNotFoundError):
+        main(["nightly_load", str(tmp_path / "lake"), jdbc_url, str(tmp_path / "absent")])
+
+
 def test_live_sources_reach_gold_unless_its_tests_fail(spark, tmp_path, database, jdbc_url):
     root, landing = str(tmp_path / "lake"), tmp_path / "landing"
 

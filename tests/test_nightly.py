@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_as_defined, rows_of, select
 from tests.shops import NIGHTS, QUIET_NIGHT, click, write_extracts
 from tillhouse.audit.quality import dq_report
-from tillhouse.audit.totals import totals_manifest
+from tillhouse.audit.totals import totals_manifest, verify_manifest
 from tillhouse.lake import PRODUCTION, Lake, open_shop
 from tillhouse.plans import drills, gold, nightly, sales_refresh, silver
 from tillhouse.plans.runs import Run, run_history
@@ -111,6 +111,10 @@ def test_a_stopped_night_resumes_and_ends_like_an_unbroken_one(spark, awkward_di
     assert_tables_as_defined(lake.gold(), gold.TABLES, awkward_dir)
     assert Run(lake, PRODUCTION, LAST).status == "failed"
 
+    with pytest.raises(ValueError, match="replay"):
+        nightly.run_night(lake, land, NIGHTS[0])
+    assert Run(lake, PRODUCTION, NIGHTS[0]).status is None
+
 
 def test_the_restart_drill_reports_what_a_reader_sees(spark, awkward_dir):
     report = drills.nightly_restart(spark, awkward_dir)
@@ -122,11 +126,12 @@ def test_the_restart_drill_reports_what_a_reader_sees(spark, awkward_dir):
     }
 
 
-def test_the_rerun_drill_gives_the_same_fingerprint_twice(spark, awkward_dir):
-    [sales] = select(awkward_dir, "SELECT count(*), sum(gross_revenue) FROM fact_sales")
-    expected = (*sales.values(), size(awkward_dir, "dq_log"))
-    found = drills.nightly_rerun_proof(spark, awkward_dir).collect()
-    assert sorted(map(tuple, found)) == [(1, *expected), (2, *expected)]
+def test_the_rerun_drill_fails_if_the_fingerprint_changes(spark, empty_dir, monkeypatch):
+    prints = iter([spark.range(1), spark.range(1, 2)])
+    monkeypatch.setattr(drills, "run_night", lambda *_: True)
+    monkeypatch.setattr(drills, "lake_fingerprint", lambda *_: next(prints))
+    with pytest.raises(drills.NotIdempotent):
+        drills.nightly_rerun_proof(spark, empty_dir)
 
 
 def test_single_table_jobs_log_their_own_rules_once(spark, awkward_dir):
@@ -191,3 +196,11 @@ def test_exports_are_single_documents_that_replace_the_previous_ones(spark, awkw
     totals_manifest(spark, awkward_dir, str(tmp_path))
     [manifest] = tmp_path.glob("exports/manifest/*.json")
     assert len(json.loads(manifest.read_text())["totals"]) == size(awkward_dir, "totals_manifest")
+
+    changed, removed, *same = json.loads(manifest.read_text())["totals"]
+    edited = tmp_path / "edited.json"
+    edited.write_text(json.dumps({"totals": [changed | {"total": -1}, *same]}, indent=2))
+    differences = verify_manifest(spark, awkward_dir, str(edited)).where("NOT matches").collect()
+    assert {row[:2] for row in differences} == {
+        (entry["section"], entry["item"]) for entry in (changed, removed)
+    }

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.shops import NIGHTS, click
-from tillhouse.lake import Lake
+from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import upsert_newer
 from tillhouse.plans.maintenance import compact_table, unused_files
@@ -109,6 +109,21 @@ def test_a_failed_edit_leaves_the_journal_as_it_was(spark, tmp_path):
     assert journal.read() == Journal(spark, str(tmp_path)).read() == {"città": 1}
 
 
+def test_a_new_reader_finds_the_latest_of_many_versions(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(20):
+        with journal.edit() as state:
+            state["number"] = number
+        assert Journal(spark, str(tmp_path)).read() == {"number": number}
+
+
+def test_a_lake_without_bronze_derives_nothing(spark):
+    lake = Lake(spark)
+    lake.gold().overwrite("fact_sales", spark.range(1))
+    with pytest.raises(LookupError, match="no Bronze"):
+        open_shop(spark, lake.root).table("dim_customer")
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

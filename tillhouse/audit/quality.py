@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.rules import CONFORMED_COLUMNS
+from tillhouse.operators.expectations import Expectation, check
 from tillhouse.operators.frames import as_rows, stack
-from tillhouse.operators.joins import flag_known
-from tillhouse.sources.schemas import DATABASE_TABLES, id_column, silver_name
+from tillhouse.shop import Shop
+from tillhouse.sources.schemas import DATABASE_TABLES, PARENTS, id_column, silver_name
+
+SOURCE_CONSTRAINTS = (
+    Expectation("silver_customers", "email", unique=True),
+    *[
+        Expectation(silver_name(table), key, parent=(silver_name(parent), key))
+        for table, parents in PARENTS.items()
+        for parent, key in zip(parents, map(id_column, parents))
+    ],
+)
 
 
 def dq_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -71,32 +81,29 @@ def _key_checks(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _repeats_and_orphans(shop: Shop) -> DataFrame:
+    """The uniqueness and foreign-key constraints, under their raw table's name."""
+    column = F.col("column_name")
+    name = F.when(F.col("test_name") == "unique", F.concat(column, F.lit("_unique"))).otherwise(
+        F.regexp_replace(column, "_id$", "_known")
+    )
+    return check(shop.table, SOURCE_CONSTRAINTS).select(
+        F.regexp_replace("table_name", "^silver_", "raw_").alias("table_name"),
+        name.alias("check_name"),
+        F.col("failures").alias("violations"),
+    )
+
+
 def source_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the source database's key, uniqueness, range and foreign-key constraints."""
     shop = open_shop(spark, data_dir)
-    orders = flag_known(shop.silver_orders, shop.silver_customers, "customer_id", "has_customer")
-    payments = flag_known(shop.silver_payments, shop.silver_orders, "order_id", "has_order")
-    lines = flag_known(shop.silver_order_items, shop.silver_orders, "order_id", "has_order")
-    lines = flag_known(lines, shop.silver_products, "product_id", "has_product")
-
-    def lacking(flag: str) -> Column:
-        return F.count_if(~F.col(flag))
-
-    emails = shop.silver_customers.groupBy("email").count()
     negative_prices = F.count_if(F.col("unit_price") < 0)
+    empty_lines = F.count_if(F.col("quantity") < 1)
     return stack(
         [
             *[_key_checks(shop.raw(table), table) for table in DATABASE_TABLES],
-            _violations(emails, "raw_customers", email_unique=F.count_if(F.col("count") > 1)),
             _violations(shop.silver_products, "raw_products", price_not_negative=negative_prices),
-            _violations(orders, "raw_orders", customer_known=lacking("has_customer")),
-            _violations(payments, "raw_payments", order_known=lacking("has_order")),
-            _violations(
-                lines,
-                "raw_order_items",
-                quantity_positive=F.count_if(F.col("quantity") < 1),
-                order_known=lacking("has_order"),
-                product_known=lacking("has_product"),
-            ),
+            _violations(shop.silver_order_items, "raw_order_items", quantity_positive=empty_lines),
+            _repeats_and_orphans(shop),
         ]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import CHECKPOINT_DATE
-from tillhouse.functions.numbers import MONEY_TOTAL, money_total
+from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from tillhouse.functions.times import day
 from tillhouse.lake import open_shop
 from tillhouse.models.gold import line_totals
@@ -60,34 +60,46 @@ def order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _gap_tallies(shop: Shop, table: str, survivors: DataFrame) -> DataFrame:
+    """Weighted rows that say what each raw and Silver row of a table ``counts_as``.
+
+    ``survivors`` stands for the Silver rows that are no duplicates, ``count`` at a time, with the
+    test flag of their customer. A null flag marks an orphan.
+    """
+    fate = F.when(F.isnull("is_test"), "orphan").when(F.col("is_test"), "test").otherwise("kept")
+    one_each = F.lit(1).alias("count")
+    layers = [
+        shop.table(f"{layer}_{table}").select(F.lit(layer).alias("counts_as"), one_each)
+        for layer in ("raw", "silver")
+    ]
+    tallies = stack([*layers, survivors.select(fate.alias("counts_as"), "count")])
+    return tallies.withColumn("table_name", F.lit(table))
+
+
 def silver_gold_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why raw, Silver and Gold row counts differ: duplicates, orphans and test accounts."""
     shop = open_shop(spark, data_dir)
     customers = shop.silver_customers.select("customer_id", "is_test")
     orders = lookup(shop.silver_orders, customers, "customer_id").select("order_id", "is_test")
-    # The rows that are no duplicates, each with its customer's test flag; null marks an orphan.
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").count().join(orders, "order_id", "left")
+
     survivors = {
-        "customers": customers,
-        "orders": orders,
-        "order_items": lookup(shop.stg_order_items, orders, "order_id"),
-        "payments": lookup(shop.stg_payments, orders, "order_id"),
+        "customers": customers.withColumn("count", F.lit(1)),
+        "orders": orders.withColumn("count", F.lit(1)),
+        "order_items": per_order(shop.stg_order_items),
+        "payments": per_order(shop.stg_payments),
     }
-    fate = F.when(F.isnull("is_test"), "orphan").when(F.col("is_test"), "test").otherwise("kept")
-    tallies = [literal_frame(spark, [[table] for table in survivors], "table_name string")]
-    for table, rows in survivors.items():
-        stages = [(shop.table(f"{layer}_{table}"), F.lit(layer)) for layer in ("raw", "silver")]
-        tallies += [
-            stage.select(F.lit(table).alias("table_name"), label.alias("counts_as"))
-            for stage, label in [*stages, (rows, fate)]
-        ]
+    names = literal_frame(spark, [[table] for table in survivors], "table_name string")
     count = {
-        label: F.count_if(F.col("counts_as") == label)
+        label: or_zero(F.sum(F.when(F.col("counts_as") == label, F.col("count"))))
         for label in ("raw", "silver", "orphan", "test", "kept")
     }
     count["duplicate"] = count["silver"] - count["orphan"] - count["test"] - count["kept"]
     columns = ("raw", "silver", "duplicate", "orphan", "test", "kept")
     return (
-        stack(tallies)
+        stack([names, *[_gap_tallies(shop, table, rows) for table, rows in survivors.items()]])
         .groupBy("table_name")
         .agg(*[count[label].alias(f"{label}_rows") for label in columns])
     )

@@ -14,6 +14,8 @@ from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, literal_frame, one_row, stack
 from tillhouse.shop import Shop
 
+MANIFEST_SCHEMA = f"totals array<struct<section string, item string, total {MONEY_TOTAL}>>"
+
 
 def checkpoint_totals(
     spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
@@ -48,6 +50,16 @@ def checkpoint_totals(
     )
 
 
+def lake_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that a repeated run must not change: the size and total of the sales, and the log."""
+    shop, rows = open_shop(spark, data_dir), F.count("*")
+    revenue = money_total("gross_revenue").alias("total_gross_revenue")
+    return one_row(
+        shop.fact_sales.agg(rows.alias("fact_rows"), revenue),
+        shop.dq_log.agg(rows.alias("dq_log_rows")),
+    )
+
+
 def order_status_split(
     spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
 ) -> DataFrame:
@@ -96,10 +108,29 @@ def manifest_entries(shop: Shop) -> DataFrame:
     return stack(parts).groupBy("section", "item").agg(money_total("total").alias("total"))
 
 
+def _read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    document = spark.read.json(path, MANIFEST_SCHEMA, mode="FAILFAST", multiLine=True)
+    return document.select(F.inline("totals"))
+
+
 def totals_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the totals that verify a large run as one JSON document, ``exports/manifest``."""
     entries = manifest_entries(open_shop(spark, data_dir))
     document = entries.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("totals"))
     path = Lake(spark, root).path("exports", "manifest")
     document.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return spark.read.json(path, schema=document.schema).select(F.inline("totals"))
+    return _read_manifest(spark, path)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
+    """Compare the totals with a manifest written earlier, such as before a reload or a move."""
+    sides = [
+        _read_manifest(spark, manifest).withColumnRenamed("total", "expected"),
+        manifest_entries(open_shop(spark, data_dir)).withColumnRenamed("total", "found"),
+    ]
+    return (
+        stack(sides)
+        .groupBy("section", "item")
+        .agg(F.max("expected").alias("expected"), F.max("found").alias("found"))
+        .withColumn("matches", F.equal_null("expected", "found"))
+    )

@@ -22,6 +22,7 @@ FAILURES = {
     "load_plan": "fault IS NOT NULL",
     "reconcile_payments": "NOT reconciled",
     "source_constraint_checks": "violations > 0",
+    "verify_manifest": "NOT matches",
 }
 
 

@@ -1,10 +1,11 @@
 """The layout of a lake under its root folder."""
 
+import logging
 import re
 from datetime import date
 from functools import cache, cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import new_folder
 from tillhouse.shop import Shop
@@ -14,6 +15,8 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 PRODUCTION = "gold"
 
 
@@ -25,6 +28,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "lake")).rstrip("/")
+        if not root:
+            log.info("no root was given, so the output goes to %s", self.root)
 
     def path(self, area: str, *names: str) -> str:
         """A path in one of the lake's ``AREAS``."""
@@ -55,7 +60,12 @@ class Lake:
 
     def landed(self) -> Shop:
         """The shop derived from the batches in Bronze alone."""
-        return Shop(cache(self.bronze.read))
+
+        def missing(table: str) -> DataFrame:
+            raise LookupError(f"{self.root} has no Bronze layer to read {table} from")
+
+        has_bronze = Folder(self.spark, self.root).has("bronze")
+        return Shop(cache(self.bronze.read) if has_bronze else missing)
 
     def shop(self, target: str | None = None, through: date | None = None) -> Shop:
         """The shop on stored Bronze and Silver, and on the Gold of ``target`` if one is given.

@@ -4,18 +4,16 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.audit.totals import lake_fingerprint
 from tillhouse.defaults import RUN_START
-from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import DAY
 from tillhouse.lake import PRODUCTION, Lake
-from tillhouse.operators.frames import literal_frame, one_row, row_counts
+from tillhouse.operators.frames import literal_frame, row_counts
 from tillhouse.plans.ingest import controlled_lake, ingest, ingest_report
 from tillhouse.plans.nightly import checked_source, from_batches, run_night
 from tillhouse.plans.runs import BeforeCommit
 from tillhouse.plans.silver import IN_ORDER
-from tillhouse.shop import Shop
 from tillhouse.sources.extracts import Extracts
 
 
@@ -37,17 +35,6 @@ def stop_before_commit_of(target: str) -> BeforeCommit:
     return stop
 
 
-def fingerprint(shop: Shop) -> DataFrame:
-    """One row that a repeated run must not change: the size and total of the sales, and the log."""
-    return one_row(
-        shop.fact_sales.agg(
-            F.count("*").alias("fact_rows"),
-            money_total("gross_revenue").alias("total_gross_revenue"),
-        ),
-        shop.dq_log.agg(F.count("*").alias("dq_log_rows")),
-    )
-
-
 def bronze_ingest_restart(
     spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, stop_at: str = "raw_orders"
 ) -> DataFrame:
@@ -95,7 +82,7 @@ def nightly_rerun_proof(spark: SparkSession, data_dir: str, root: str | None = N
     prints = []
     for _ in range(2):
         run_night(lake, from_batches(source), last_night)
-        prints.append(fingerprint(lake.shop(PRODUCTION)).first())
+        prints.append(lake_fingerprint(spark, lake.root).first())
     if prints[0] != prints[1]:
         raise NotIdempotent(f"{last_night} gave {prints[0]}, then {prints[1]}")
     return literal_frame(

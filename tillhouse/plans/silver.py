@@ -21,7 +21,7 @@ from tillhouse.plans.runs import BeforeCommit, carry_on
 from tillhouse.shop import Shop
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import RAW_TABLES, raw_name
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,14 @@ TABLES = tuple(UPDATES)
 IN_ORDER = ("silver_orders", "silver_payments", "silver_order_items")
 
 
+def require_not_past(silver: Snapshot, run_date: date, tables: Collection[str] = TABLES) -> None:
+    """Refuse a run date that any of the tables has left behind, as a merge can't be undone."""
+    for table in tables:
+        reached = night_reached(silver, table)
+        if reached and run_date < reached:
+            raise ValueError(f"{table} has reached {reached}; replay {run_date} under another root")
+
+
 def update_table(
     store: TableStore,
     source: Shop,
@@ -44,9 +52,8 @@ def update_table(
     The commit also notes the run date, which is where the next update carries on.
     """
     silver = store.snapshot()
+    require_not_past(silver, run_date, [table])
     reached = night_reached(silver, table)
-    if reached and run_date < reached:
-        raise ValueError(f"{table} has reached {reached}; replay {run_date} under another root")
     first_night = reached and min(reached + DAY, run_date)
     drafts = UPDATES[table](Backlog(silver, table, source.as_of(run_date), first_night))
     before_commit(table)
@@ -127,7 +134,10 @@ def _overwrite(spark: SparkSession, data_dir: str, root: str | None, *tables: st
 
 
 def _catch_up(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
-    """Merge the nights that the stored table lacks. A missing one is made from all but the last."""
+    """Merge the nights that the stored table lacks.
+
+    A missing table is created from the earlier nights, and takes the latest as in any nightly run.
+    """
     source, store = open_shop(spark, data_dir), Lake(spark, root).silver
     last_night = source.last_night([raw_name(table)])
     if table not in store.tables():

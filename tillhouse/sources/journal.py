@@ -20,16 +20,13 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._lock = threading.RLock()
-        published = [name for name in self._folder.names() if name.endswith(".json")]
-        self._version = int(published[-1].removesuffix(".json")) if published else 0
-        self._text = self._folder.read_text(published[-1]) if published else "{}"
+        self._version, self._text = 0, "{}"
 
     def read(self) -> dict:
         """The latest published document; empty at first."""
         with self._lock:
-            while self._folder.has(_file_name(self._version + 1)):
-                self._text = self._folder.read_text(_file_name(self._version + 1))
-                self._version += 1
+            if (latest := self._latest_version()) > self._version:
+                self._version, self._text = latest, self._folder.read_text(_file_name(latest))
             return json.loads(self._text)
 
     @contextmanager
@@ -41,3 +38,13 @@ class Journal:
             text = json.dumps(document, indent=1, sort_keys=True)
             self._folder.publish_text(_file_name(self._version + 1), text)
             self._version, self._text = self._version + 1, text
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling steps find the last without listing them all."""
+        version, step = self._version, 1
+        while step:
+            if self._folder.has(_file_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version

@@ -51,6 +51,24 @@ DATABASE_TABLES = {
     ),
 }
 
+# The foreign keys: each of these tables has a column named like the id of each parent.
+PARENTS = {
+    "raw_orders": ("raw_customers",),
+    "raw_order_items": ("raw_orders", "raw_products"),
+    "raw_payments": ("raw_orders",),
+}
+
+# The most characters that the database's text columns hold.
+MAX_LENGTHS = {
+    "customer_name": 100,
+    "email": 150,
+    "city": 60,
+    "product_name": 120,
+    "category": 60,
+    "status": 20,
+    "method": 20,
+}
+
 # These deliver all of their rows every night; the others deliver what has changed.
 SNAPSHOT_TABLES = ("raw_customers", "raw_products")
 
