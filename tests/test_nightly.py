@@ -3,6 +3,7 @@
 import csv
 import json
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_as_defined, rows_of, select
-from tests.shops import NIGHTS, QUIET_NIGHT, click, write_extracts
+from tests.shops import NIGHTS, QUIET_NIGHT, click, utc, write_extracts
 from tillhouse.audit.quality import dq_report
 from tillhouse.audit.totals import totals_manifest, verify_manifest
 from tillhouse.lake import PRODUCTION, Lake, open_shop
@@ -58,6 +59,26 @@ def test_a_night_reads_no_earlier_lines_or_snapshots(spark, awkward_dir, tmp_pat
     assert_tables_as_defined(lake.silver, SILVER, awkward_dir)
 
 
+def test_a_later_night_exposes_old_bots_and_restores_events_of_new_products(spark, tmp_path):
+    first, second, third = NIGHTS[:3]
+    data_dir = write_extracts(
+        tmp_path,
+        raw_products=[(7, "P", "Books", Decimal(1), utc("2026-01-01T00:00"), second)],
+        raw_clickstream=[
+            click(first, "a", "exposed later"),
+            click(first, "b", "early bird", product_id=7),
+            click(second, "c", "exposed later", user_agent="Spider", product_id=99),
+            click(second, "b", "early bird", user_agent="a bot, but only in a repeat"),
+            click(third, "d", "exposed later"),
+        ],
+    )
+    store = Lake(spark).silver
+    for night, kept in [(first, "a"), (second, "b"), (third, "b")]:
+        silver.update_table(store, open_shop(spark, data_dir), "silver_web_events", night)
+        assert [row.event_id for row in store.read("silver_web_events").collect()] == [kept]
+        assert_tables_as_defined(store, ["dropped_web_events"], data_dir, night)
+
+
 def test_a_rerun_forgets_the_lines_of_the_batch_that_it_replaces(spark, tmp_path):
     store, tables = Lake(spark).silver, ["silver_web_events", "web_events_quarantine"]
     # The broken lines are made up for the test.

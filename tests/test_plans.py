@@ -8,7 +8,9 @@ from tests.compare import plan_of
 from tests.shops import NIGHTS
 from tillhouse.defaults import RUN_START
 from tillhouse.lake import Lake, open_shop
+from tillhouse.operators.merge import matching
 from tillhouse.reports.dashboard import revenue_summary
+from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
 from tillhouse.sources.extracts import Extracts
 
@@ -41,6 +43,12 @@ def test_a_night_is_found_by_its_folder(spark, awkward_dir):
     assert str(NIGHTS[-1]) in listed(plan, "PartitionFilters")
 
 
+def test_a_small_batch_does_not_shuffle_a_long_history(spark):
+    history, batch = spark.range(10**12), materialize(spark.range(10))
+    plan = plan_of(matching(history, batch, "id"))
+    assert re.search(r"BroadcastHashJoin.*\n[\s:+-]*Range", plan)
+
+
 def test_a_report_on_a_lake_scans_only_what_it_needs_of_the_stored_fact(spark, awkward_dir):
     lake, source = Lake(spark), open_shop(spark, awkward_dir)
     lake.gold().overwrite("fact_sales", source.fact_sales)

@@ -31,6 +31,22 @@ def test_a_batch_that_comes_twice_counts_once(spark, awkward_dir, feed, tables):
         assert_as_defined(store.read(table), definition, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("feed", "table", "definition"),
+    [
+        (web.HOURLY_TRAFFIC, "traffic", "stream_hourly_traffic"),
+        (web.VISITS, "visits", "stream_visits"),
+        (orders.PAYMENT_MATCHES, "matches", "stream_order_payment_match"),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_the_oldest_nights_may_arrive_last(spark, awkward_dir, feed, table, definition):
+    source, lake = open_shop(spark, awkward_dir), Lake(spark)
+    for nights in (source.since(NIGHTS[2]), source.as_of(NIGHTS[1])):
+        store = feed.backfill(lake, nights, deliveries=1)
+    assert_as_defined(store.read(table), definition, awkward_dir)
+
+
 def test_a_running_stream_picks_up_each_night_as_it_lands(spark, awkward_dir):
     source, lake = open_shop(spark, awkward_dir), Lake(spark)
 

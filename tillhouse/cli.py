@@ -83,5 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if output:
         result.write.parquet(output)
     else:
-        result.show(rows, truncate=False)
+        # Only a user's own SQL brings its own order.
+        shown = result if name == "query" else result.orderBy(*result.columns)
+        shown.show(rows, truncate=False)
     return int(name in FAILURES and not result.where(FAILURES[name]).isEmpty())

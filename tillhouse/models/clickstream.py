@@ -91,7 +91,8 @@ def with_drop_reason(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Bots go by whole sessions, as their other events would inflate every stage of the funnel.
     """
-    flagged = flag_known(events, bot_session_ids(events), "session_id", "bot_session")
-    flagged = flag_unknown_products(flagged, catalog).withColumn("blank_session", ~has_session())
+    flagged = flag_unknown_products(events, catalog).withColumn("blank_session", ~has_session())
+    # This join goes last, so that a session's events end up side by side for later roll-ups.
+    flagged = flag_known(flagged, bot_session_ids(events), "session_id", "bot_session")
     reason = F.coalesce(*[F.when(F.col(name), name) for name in DROP_REASONS])
     return flagged.withColumn("drop_reason", reason).drop(*DROP_REASONS)

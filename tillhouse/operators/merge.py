@@ -28,6 +28,15 @@ def replacements(stored: DataFrame, batch: DataFrame, key: str, version: str) ->
     return _side_by_side(stored, batch, key, "right").where(_supersedes(version))
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that a batch can affect. Here the batch may repeat a key.
+
+    Narrowing a long history this way first means that it is only scanned, and not shuffled, while
+    the batch's keys are few enough for Spark to broadcast them.
+    """
+    return stored.join(batch.select(key).distinct(), key, "semi").select(*stored.columns)
+
+
 def unseen(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch`` whose key is not stored: all that an insert-only table must append."""
     return batch.join(stored.select(key), key, "anti").select(*batch.columns)

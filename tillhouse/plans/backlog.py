@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import DAY, day
 from tillhouse.models import clickstream
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.merge import unseen, upsert_newer
+from tillhouse.scratch import materialize
 from tillhouse.shop import Shop
 from tillhouse.sources.schemas import RAW_TABLES, SNAPSHOT_TABLES, raw_name, silver_name
 from tillhouse.sources.store import Draft, Snapshot, TableStore
 
+KEPT_EVENTS, DROPPED_EVENTS = "silver_web_events", "dropped_web_events"
+
 
 def night_reached(silver: Snapshot, table: str) -> date | None:
     """The run date of the table's last update, which is noted with each commit."""
@@ -97,20 +101,33 @@ def insert(backlog: Backlog) -> list[Draft]:
     return [backlog.store.append(backlog.table, unseen(stored, batch, batch.columns[0]))]
 
 
-def reclean_events(backlog: Backlog) -> list[Draft]:
-    """For web events: only the new lines are parsed, and then all events are judged again.
+def _judge_with_history(backlog: Backlog, catalog: DataFrame) -> DataFrame:
+    """The stored events and the backlog's new ones, each with its present ``drop_reason``.
 
-    A new night can expose an old session as a bot's, or bring the product that an old event
-    names. So the dropped events are stored too, with their reason.
+    A dropped event is judged again, as its product may have come since. A kept one can only be
+    exposed as a bot's. Those few sessions are found first, so the rest needs no shuffle.
     """
-    kept, dropped = "silver_web_events", "dropped_web_events"
-    events = backlog.new.first_event_copies
+    kept, dropped = backlog.earlier(KEPT_EVENTS), backlog.earlier(DROPPED_EVENTS)
+    new = materialize(unseen(stack([kept, dropped]), backlog.new.first_event_copies, "event_id"))
+    bots = clickstream.bot_session_ids(new)
+    exposed = materialize(lookup(kept.select("session_id"), bots, "session_id", "semi").distinct())
+    carried = flag_known(kept, exposed, "session_id", "is_exposed").select(
+        *kept.columns, F.when(F.col("is_exposed"), "bot_session").alias("drop_reason")
+    )
+    unsettled = new.unionByName(dropped.drop("drop_reason"))
+    return carried.unionByName(clickstream.with_drop_reason(unsettled, catalog))
+
+
+def reclean_events(backlog: Backlog) -> list[Draft]:
+    """For web events: only the new lines are parsed. The dropped events are stored too."""
+    catalog = backlog.history.silver_products
     if backlog.first_night:
-        earlier = stack(map(backlog.earlier, (kept, dropped))).drop("drop_reason")
-        events = earlier.unionByName(unseen(earlier, events, "event_id"))
-    judged = clickstream.with_drop_reason(events, backlog.history.silver_products)
-    destination = F.when(F.isnull("drop_reason"), kept).otherwise(dropped)
-    return backlog.store.split(judged, destination, {kept: events.columns, dropped: judged.columns})
+        judged = _judge_with_history(backlog, catalog)
+    else:
+        judged = clickstream.with_drop_reason(backlog.new.first_event_copies, catalog)
+    destination = F.when(F.isnull("drop_reason"), KEPT_EVENTS).otherwise(DROPPED_EVENTS)
+    tables = {KEPT_EVENTS: clickstream.EVENT_COLUMNS, DROPPED_EVENTS: judged.columns}
+    return backlog.store.split(judged, destination, tables)
 
 
 def extend_quarantine(backlog: Backlog) -> list[Draft]:

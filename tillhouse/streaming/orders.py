@@ -14,7 +14,7 @@ from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.intervals import count_following
 from tillhouse.operators.joins import flag_known, lookup
-from tillhouse.operators.merge import replacements, upsert_newer
+from tillhouse.operators.merge import matching, replacements, upsert_newer
 from tillhouse.scratch import materialize, materialized
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.store import Draft, TableStore
@@ -34,12 +34,14 @@ def _upsert(store: TableStore, orders: DataFrame) -> Draft:
 
 def upsert_orders(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Clean a batch and upsert it into ``orders``."""
-    return [_upsert(store, silver.orders(_rows_of(batch, "raw_orders")))]
+    with materialized(silver.orders(_rows_of(batch, "raw_orders"))) as orders:
+        return [_upsert(store, orders)]
 
 
 def _move_between_totals(store: TableStore, orders: DataFrame) -> Draft:
     """Add each new version to its group, and take the version it replaces out of its own."""
-    changed = replacements(store.read("orders", like=orders), orders, "order_id", "updated_at")
+    previous = matching(store.read("orders", like=orders), orders, "order_id")
+    changed = replacements(previous, orders, "order_id", "updated_at")
     versions = as_rows({"version": F.col("new"), "sign": 1}, {"version": F.col("old"), "sign": -1})
     moves = (
         changed.select(versions)
@@ -85,30 +87,28 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
-    """Keep the batch's payments, and match again every order that either stream has touched."""
-    new_orders = _rows_of(batch, "raw_orders").select("order_id", "created_at").dropna()
-    payments = _rows_of(batch, "raw_payments").select("order_id", "payment_id", "paid_at")
-    new_payments = payments.dropna().distinct()
-    touched = stack([new_orders, payments]).select("order_id").distinct()
+def _rematch(
+    store: TableStore, touched: DataFrame, new_orders: DataFrame, payments: DataFrame
+) -> Draft:
+    """Replace the ``matches`` of the ``touched`` orders, using all payments so far."""
 
     def only_touched(rows: DataFrame) -> DataFrame:
         return lookup(rows, touched, "order_id", "semi")
 
-    def rematch(stored: DataFrame) -> DataFrame:
-        matches = match_payments(
-            stack([only_touched(stored), new_orders]),
-            stack([only_touched(store.read("payments", like=new_payments)), new_payments]),
-        )
+    def combine(stored: DataFrame) -> DataFrame:
+        matches = match_payments(stack([only_touched(stored), new_orders]), only_touched(payments))
         return stack([matches, lookup(stored, touched, "order_id", "anti")])
 
-    return together(
-        store.spark,
-        [
-            partial(store.append, "payments", new_payments),
-            partial(store.merge, "matches", touched, "order_id", rematch, "created_at"),
-        ],
-    )
+    return store.merge("matches", touched, "order_id", combine, "created_at")
+
+
+def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
+    """Keep the batch's payments, and match again every order that either stream has touched."""
+    new_orders = _rows_of(batch, "raw_orders").select("order_id", "created_at").dropna()
+    new_payments = _rows_of(batch, "raw_payments").select("order_id", "payment_id", "paid_at")
+    payments = store.append("payments", new_payments.dropna())
+    with materialized(batch.select("order_id").distinct()) as touched:
+        return [payments, _rematch(store, touched, new_orders, store.preview(payments))]
 
 
 ORDER_UPSERTS = Feed("order_upserts", ("raw_orders",), upsert_orders)

@@ -12,7 +12,7 @@ from tillhouse.lake import Lake, open_shop
 from tillhouse.models import clickstream, gold
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
-from tillhouse.operators.merge import unseen
+from tillhouse.operators.merge import matching, unseen
 from tillhouse.scratch import materialize, materialized
 from tillhouse.sources.schemas import CLICKSTREAM
 from tillhouse.sources.store import Draft, TableStore
@@ -39,46 +39,39 @@ def append_events(store: TableStore, batch: DataFrame) -> list[Draft]:
 
     Events without a session go to ``sessionless``, as their later copies are still repeats.
     """
-    lines = clickstream.read_lines(batch)
-    firsts = clickstream.first_copies(clickstream.events_in(lines))
-    tables = dict.fromkeys(["events", "sessionless"], firsts.columns)
-    fresh = unseen(stack(store.read(table, like=firsts) for table in tables), firsts, "event_id")
+    tables = dict.fromkeys(["events", "sessionless"], clickstream.EVENT_COLUMNS)
     destination = F.when(clickstream.has_session(), "events").otherwise("sessionless")
-    events, rejects = together(
-        store.spark,
-        [
-            partial(store.split, fresh, destination, tables),
-            partial(store.replace, "quarantine", clickstream.rejects_in(lines)),
-        ],
-    )
-    return [store.extend(addition) for addition in (*events, rejects)]
-
-
-def _fold_into_sessions(store: TableStore, events: DataFrame, catalog: DataFrame) -> list[Draft]:
-    bots = store.append("bots", clickstream.bot_session_ids(events))
+    with materialized(clickstream.read_lines(batch)) as lines:
+        firsts = clickstream.first_copies(clickstream.events_in(lines))
+        history = stack(store.read(table, like=firsts) for table in tables)
+        fresh = unseen(matching(history, lines, "event_id"), firsts, "event_id")
+        events = store.split(fresh, destination, tables)
+        quarantine = store.append("quarantine", clickstream.rejects_in(lines))
+    return [*map(store.extend, events), quarantine]
+
+
+def _fold_into_sessions(store: TableStore, fresh: DataFrame, catalog: DataFrame) -> list[Draft]:
+    events = fresh.where(clickstream.has_session())
+    additions = {"seen": fresh.select("event_id"), "bots": clickstream.bot_session_ids(events)}
+    seen, bots = together(store.spark, [partial(store.append, *each) for each in additions.items()])
     pieces = gold.session_pieces(clickstream.without_unknown_products(events, catalog))
 
     def fold(stored: DataFrame) -> DataFrame:
         sessions = gold.combine_sessions(stack([pieces, stored]))
         return unseen(store.preview(bots), sessions, "session_id")
 
-    return [bots, store.merge("sessions", events, "session_id", fold, "session_start")]
+    return [seen, bots, store.merge("sessions", events, "session_id", fold, "session_start")]
 
 
 def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) -> list[Draft]:
     """Fold a batch's first-seen events into ``sessions``, and withdraw newly exposed bots."""
     firsts = clickstream.first_copies(clickstream.parse_events(batch))
-    needed = firsts.drop("order_id", "utm_source", "ingest_date")
-    with materialized(unseen(store.read("seen", like=needed), needed, "event_id")) as fresh:
-        events = fresh.where(clickstream.has_session())
-        folded, seen = together(
-            store.spark,
-            [
-                partial(_fold_into_sessions, store, events, catalog),
-                partial(store.append, "seen", fresh.select("event_id")),
-            ],
-        )
-        return [*folded, seen]
+    seen = store.read("seen", like=firsts.select("event_id"))
+    with (
+        materialized(firsts.drop("order_id", "utm_source", "ingest_date")) as events,
+        materialized(matching(seen, events, "event_id")) as repeats,
+    ):
+        return _fold_into_sessions(store, unseen(repeats, events, "event_id"), catalog)
 
 
 def update_hourly_traffic(store: TableStore, batch: DataFrame) -> list[Draft]:
