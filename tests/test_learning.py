@@ -204,4 +204,6 @@ def test_the_marketing_mix_recovers_a_planted_effect(spark):
     assert planted.attributed_revenue == pytest.approx(caused.sum(), rel=0.02)
     assert 0 < planted.marginal_return < planted.return_on_spend
     assert planted.held_out_r_squared > 0.99
+    assert abs(planted.attributed_revenue - caused.sum()) < 4 * planted.standard_error
+    assert planted.standard_error < 0.01 * caused.sum()
     assert all(0 <= row.attributed_revenue < 0.01 * caused.sum() for row in effects.values())

@@ -207,19 +207,23 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark):
     assert dict(found.collect()) == pytest.approx(scores, abs=1e-14)
 
 
-def test_frequent_sets_count_the_largest_baskets_without_expanding_them(spark):
+@pytest.mark.parametrize(("small_baskets", "catalog"), [(25, 9), (200, 24)])
+def test_frequent_sets_count_huge_baskets_without_expanding_them(spark, small_baskets, catalog):
     dice = random.Random(4)
-    baskets = [set(dice.sample(range(9), dice.randint(1, 6))) for _ in range(25)]
+    baskets = [set(dice.sample(range(catalog), dice.randint(1, 6))) for _ in range(small_baskets)]
     baskets += [set(range(3000)), set(range(2, 3000))]
+    # These make every item of the huge baskets frequent by itself.
+    baskets += [{item} for item in range(catalog, 3000)]
+    total = len(baskets)
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     def support(*items):
         return sum(basket.issuperset(items) for basket in baskets)
 
     expected = {
-        items: (count, pytest.approx(count / 27 / prod(support(item) / 27 for item in items)))
+        items: (count, pytest.approx(count / total / prod(support(item) / total for item in items)))
         for size in (2, 3, 4)
-        for items in combinations(range(9), size)
+        for items in combinations(range(catalog), size)
         if (count := support(*items)) >= 3
     }
     rows = literal_frame(spark, members + members[:20], "basket int, item int")

@@ -24,9 +24,11 @@ from tillhouse.streaming.feed import Feed
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_a_batch_that_comes_twice_counts_once(spark, awkward_dir, feed, tables):
+def test_a_batch_that_comes_twice_counts_once(spark, awkward_dir, caplog, feed, tables):
+    caplog.set_level("INFO", "tillhouse.streaming")
     source = open_shop(spark, awkward_dir)
     store = feed.backfill(Lake(spark), source, deliveries=2, crash_once=True)
+    assert f"{feed.name}: batch 1 came again" in caplog.messages
     for table, definition in tables.items():
         assert_as_defined(store.read(table), definition, awkward_dir)
 

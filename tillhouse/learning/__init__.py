@@ -1,4 +1,5 @@
-"""Models learned from the shop's history. Each learns before a cut-off and is judged after it.
+"""Models learned from the shop's history. Each learns before a cut-off and is tested after it.
 
-Entry points take a session and ``data_dir``, and store what they learn under ``<root>/models``.
+Entry points take a session and ``data_dir``, and those that keep a model also take a ``root``,
+under whose ``models`` folder they store it.
 """

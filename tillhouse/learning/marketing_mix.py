@@ -105,8 +105,31 @@ def _fit(moments: np.ndarray) -> np.ndarray:
     return min(allowed, key=lambda weights: _squared_error(moments, weights))
 
 
+def _standard_errors(moments: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How far each weight may be off, given the revenue that the fit leaves unexplained."""
+    spare_days = max(moments[CONSTANT, CONSTANT] - len(weights), 1)
+    noise = _squared_error(moments, weights) / spare_days
+    return np.sqrt(np.abs(noise * np.linalg.pinv(moments[:-1, :-1]).diagonal()))
+
+
+def _revenue_effects(moments: np.ndarray) -> list[list[float]]:
+    """Per channel: the revenue that it accounts for, the standard error of that, and its growth.
+
+    Scaling a channel's spend by ``1 + e`` raises each day's response r by ``e * r * (1 - r)``, and
+    so the revenue by ``e`` times the growth.
+    """
+    weights = _fit(moments)
+    errors = _standard_errors(moments, weights)[:MEDIA]
+    responses, squares = moments[CONSTANT, :MEDIA], moments.diagonal()[:MEDIA]
+    attributed, growth = weights[:MEDIA] * responses, weights[:MEDIA] * (responses - squares)
+    return np.column_stack([attributed, errors * responses, growth]).tolist()
+
+
 def channel_effects(daily: DataFrame) -> DataFrame:
-    """Each channel's spend, the revenue it accounts for, and what a little more would return."""
+    """Each channel's spend, the revenue it accounts for, and what a little more would return.
+
+    An ``attributed_revenue`` below about twice its ``standard_error`` may well be noise.
+    """
     totals = F.array(*[money_total(F.col("spend")[channel]) for channel in range(MEDIA)])
     days, spend = daily.agg(F.count("*"), totals).first()
     mean_spend = [float(total) / days for total in spend]
@@ -118,19 +141,16 @@ def channel_effects(daily: DataFrame) -> DataFrame:
     variation = _squared_error(test, _least_squares(test, [CONSTANT]))
     explained = 1 - errors[decay, half_point] / variation if variation > 0 else None
 
-    everything = train + test
-    weights = _fit(everything)[:MEDIA]
-    responses, squares = everything[CONSTANT, :MEDIA], everything.diagonal()[:MEDIA]
-    # Scaling a channel's spend by 1 + e raises each day's response r by e * r * (1 - r).
-    effects = zip((weights * responses).tolist(), (weights * (responses - squares)).tolist())
+    channels = zip(CHANNELS.values, spend, mean_spend, _revenue_effects(train + test))
     estimates = literal_frame(
         daily.sparkSession,
         [
-            (channel, total, decay, half_point * mean, *effect, explained)
-            for channel, total, mean, effect in zip(CHANNELS.values, spend, mean_spend, effects)
+            (channel, total, decay, half_point * mean, *effects, explained)
+            for channel, total, mean, effects in channels
         ],
         "channel string, spend decimal(38,2), carry_over double, half_effect_spend double, "
-        "attributed_revenue double, growth double, held_out_r_squared double",
+        "attributed_revenue double, standard_error double, growth double, "
+        "held_out_r_squared double",
     )
     returns = {
         "return_on_spend": ratio(F.col("attributed_revenue"), F.col("spend")),

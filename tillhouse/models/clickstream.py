@@ -75,9 +75,12 @@ def bot_session_ids(events: DataFrame) -> DataFrame:
 
 def flag_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``unknown_product``: the event names a product, and ``catalog`` lacks it."""
-    flagged = flag_known(events, catalog, "product_id", "_in_catalog")
+    # Many events name no product. They join on a hash, so that they don't all meet in one task.
+    probing = events.withColumn("_probe", F.coalesce("product_id", F.xxhash64("event_id")))
+    listed = catalog.withColumnRenamed("product_id", "_probe")
+    flagged = flag_known(probing, listed, "_probe", "_in_catalog")
     unknown = F.isnotnull("product_id") & ~F.col("_in_catalog")
-    return flagged.withColumn("unknown_product", unknown).drop("_in_catalog")
+    return flagged.withColumn("unknown_product", unknown).drop("_probe", "_in_catalog")
 
 
 def without_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ exponentially many sets. Here growth stops at ``max_size``, and it is pruned in
 
 * A set is tried in a basket only where two frequent sets meet that differ in their last item.
   Items are ordered rarest first, so a bestseller ends sets instead of starting them.
-* A frequent set lies in at least ``min_support`` baskets, so also in one that is not among the
-  ``min_support - 1`` largest. Those are never expanded. Each item carries a bit for each of them,
-  and a set gains one basket per bit that all its items share.
+* The largest baskets are counted without pairing their items. Each item carries one bit for each
+  of them, and a set lies in those whose bit all its items share. Such a basket proposes only the
+  sets that are frequent by these bits alone, as an ordinary basket proposes any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -18,26 +18,35 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
-MASK_BITS = 62
+# As many baskets as there are bits in the mask.
+LARGE_BASKETS = 64
+
+
+def _worth_trying(min_support: int) -> Column:
+    return F.col("is_ordinary") | (F.bit_count("mask") >= min_support)
 
 
 def _frequent_items(members: DataFrame, min_support: int) -> tuple[DataFrame, int]:
-    """Each frequent item in each basket that will be expanded, and the number of all baskets."""
+    """Each frequent item in each basket that may propose it, and the number of all baskets."""
     sizes = members.groupBy("basket").count()
     baskets = max(sizes.count(), 1)
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_support - 1, MASK_BITS))
-    bit = F.lit(None).cast("bigint")
-    for position, row in enumerate(largest):
-        bit = F.when(F.col("basket") == row.basket, 1 << position).otherwise(bit)
-
+    place = F.row_number().over(Window.orderBy("basket")) - 1
+    largest = (
+        sizes.orderBy(F.desc("count"), "basket")
+        .limit(LARGE_BASKETS)
+        .select("basket", F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bit"))
+    )
+    marked = members.join(F.broadcast(largest), "basket", "left")
     items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("support"), or_zero(F.bit_or(bit)).alias("in_largest"))
+        marked.groupBy("item")
+        .agg(F.count("*").alias("support"), or_zero(F.bit_or("bit")).alias("mask"))
         .where(F.col("support") >= min_support)
-        .select("item", (F.col("support") / baskets).alias("share"), "in_largest")
+        .select("item", (F.col("support") / baskets).alias("share"), "mask")
+    )
+    found = lookup(marked, items, "item", "inner").withColumns(
+        {"is_ordinary": F.isnull("bit"), "chance": F.col("share")}
     )
-    found = lookup(members.where(bit.isNull()), items, "item", "inner")
-    return found.withColumn("chance", F.col("share")), baskets
+    return found.where(_worth_trying(min_support)).drop("bit"), baskets
 
 
 def _grow(found: DataFrame, prefix: list[str], name: str) -> DataFrame:
@@ -45,20 +54,21 @@ def _grow(found: DataFrame, prefix: list[str], name: str) -> DataFrame:
 
     A set is its ``prefix`` columns and its last ``item``, which moves to the new column ``name``.
     """
-    taken = ("item", "share", "in_largest")
+    taken = ("item", "share", "mask")
     siblings = found.select("basket", *prefix, *[F.col(c).alias(f"next_{c}") for c in taken])
-    item, share, in_largest = map(F.col, taken)
-    next_item, next_share, next_in_largest = (F.col(f"next_{column}") for column in taken)
+    item, share, mask = map(F.col, taken)
+    next_item, next_share, next_mask = (F.col(f"next_{column}") for column in taken)
     return (
         lookup(found, siblings, ["basket", *prefix], "inner")
         .where((share < next_share) | ((share == next_share) & (item < next_item)))
         .select(
             "basket",
+            "is_ordinary",
             *prefix,
             item.alias(name),
             next_item.alias("item"),
             next_share.alias("share"),
-            in_largest.bitwiseAND(next_in_largest).alias("in_largest"),
+            mask.bitwiseAND(next_mask).alias("mask"),
             (F.col("chance") * next_share).alias("chance"),
         )
     )
@@ -71,11 +81,11 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     ``support``, and their ``lift`` over the share of baskets that chance would give them.
     """
     found, baskets = _frequent_items(materialize(members.distinct()), min_support)
-    support = F.count("*") + F.bit_count(F.max("in_largest"))
+    support = F.count_if("is_ordinary") + F.bit_count(F.max("mask"))
     prefix, levels = [], []
-    for place in range(1, max_size):
-        candidates = _grow(materialize(found), prefix, f"item_{place}")
-        prefix = [*prefix, f"item_{place}"]
+    for name in [f"item_{place}" for place in range(1, max_size)]:
+        candidates = _grow(materialize(found), prefix, name).where(_worth_trying(min_support))
+        prefix = [*prefix, name]
         whole_set = [*prefix, "item"]
         frequent = materialize(
             candidates.groupBy(*whole_set)

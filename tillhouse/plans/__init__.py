@@ -1,5 +1,5 @@
 """The jobs that load and store the lake's layers, and drills that prove they can be restarted.
 
-Each entry point takes a session and ``data_dir``, the folder of raw extracts. It stores its output
-under ``root``, by default a new lake in the shared folder, and returns what it stored.
+An entry point reads from ``data_dir`` or from live sources, and returns what it stored. It stores
+under ``root``; where that is optional, leaving it out gives a new lake in the shared folder.
 """
