@@ -41,7 +41,7 @@ def test_active_customers(spark, data_dir):
     estimated = ("sessions_1d", "customers_1d", "customers_7d", "customers_30d")
     assert found == [row | {name: about(row[name]) for name in estimated} for row in exact]
 
-    daily = lake.gold().read("daily_activity")
+    daily = web.activity_store(lake).read("daily_activity")
     period = web.activity_between(daily, date(2026, 7, 9), date(2026, 8, 31)).first()
     [exact] = select(
         data_dir,
@@ -72,6 +72,7 @@ def test_order_value_quantiles(spark, data_dir):
             assert first - slack <= share * count <= last + slack
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_hot_keys(spark, data_dir):
     found = profiling.approx_hot_keys(spark, data_dir).collect()
     for field in profiling.HOT_KEY_FIELDS:

@@ -14,6 +14,7 @@ from tests.compare import assert_as_defined, rows_of, select
 from tests.shops import NIGHTS, QUIET_NIGHT, click, utc, write_extracts
 from tillhouse.audit.quality import dq_report
 from tillhouse.audit.totals import totals_manifest, verify_manifest
+from tillhouse.functions.text import Vocabulary
 from tillhouse.lake import PRODUCTION, Lake, open_shop
 from tillhouse.plans import drills, gold, nightly, sales_refresh, silver
 from tillhouse.plans.runs import Run, run_history
@@ -59,6 +60,19 @@ def test_a_night_reads_no_earlier_lines_or_snapshots(spark, awkward_dir, tmp_pat
     assert_tables_as_defined(lake.silver, SILVER, awkward_dir)
 
 
+def test_a_rebuild_applies_changed_rules_to_stored_rows(spark, awkward_dir, monkeypatch):
+    lake = Lake(spark)
+    with monkeypatch.context() as old_rules:
+        old_rules.setattr("tillhouse.models.rules.STATUSES", Vocabulary(("Placed",)))
+        old_rules.setattr("tillhouse.models.clickstream.BOT_WORDS", ("spider",))
+        silver.silver_build(spark, awkward_dir, lake.root, LAST)
+    assert lake.silver.read("silver_orders").where("status = 'Delivered'").isEmpty()
+
+    silver.silver_rebuild(spark, lake.root)
+    assert_tables_as_defined(lake.silver, SILVER, awkward_dir)
+    assert lake.silver.notes() == dict.fromkeys(silver.TABLES, str(LAST))
+
+
 def test_a_later_night_exposes_old_bots_and_restores_events_of_new_products(spark, tmp_path):
     first, second, third = NIGHTS[:3]
     data_dir = write_extracts(

@@ -25,9 +25,11 @@ def listed(plan, heading):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("table", ["parsed_web_events", "fact_web_sessions"])
+@pytest.mark.parametrize("table", ["parsed_web_events", "silver_web_events", "fact_web_sessions"])
 def test_lines_are_parsed_once(spark, awkward_dir, table):
-    assert plan_of(open_shop(spark, awkward_dir).table(table)).count("from_json") == 1
+    rows = open_shop(spark, awkward_dir).table(table)
+    rows.toArrow()
+    assert plan_of(rows).count("from_json") == 1
 
 
 def test_the_high_water_mark_reaches_the_scan(spark, awkward_dir):

@@ -165,3 +165,6 @@ UPDATES: dict[str, Callable[[Backlog], list[Draft]]] = {
     "silver_marketing_spend": rebuild,
     "dq_log": extend_log,
 }
+
+# The same tables made from all nights, whatever is stored.
+REBUILDS = dict.fromkeys(UPDATES, rebuild) | {KEPT_EVENTS: reclean_events}

@@ -16,7 +16,7 @@ from tillhouse.functions.times import DAY
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.quality_log import LOGGED, quality_log
 from tillhouse.operators.frames import literal_frame, stack
-from tillhouse.plans.backlog import UPDATES, Backlog, add_to_log, night_reached
+from tillhouse.plans.backlog import REBUILDS, UPDATES, Backlog, add_to_log, night_reached
 from tillhouse.plans.runs import BeforeCommit, carry_on
 from tillhouse.shop import Shop
 from tillhouse.sources.extracts import Extracts
@@ -121,6 +121,19 @@ def silver_update(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     return silver_report(lake)
 
 
+def silver_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Clean all of a lake's Bronze anew, so that a changed rule also reaches the stored rows.
+
+    Readers keep the old tables until one commit replaces them all.
+    """
+    lake = Lake(spark, root)
+    source, silver = lake.landed(), lake.silver.snapshot()
+    reached = dict.fromkeys(TABLES, source.last_night().isoformat())
+    writes = [partial(REBUILDS[table], Backlog(silver, table, source)) for table in TABLES]
+    lake.silver.commit(*chain(*together(spark, writes)), **reached)
+    return silver_report(lake)
+
+
 def _overwrite(spark: SparkSession, data_dir: str, root: str | None, *tables: str) -> DataFrame:
     """Rebuild and log the tables from all nights in one commit; return the first as stored."""
     source, store = Shop(open_shop(spark, data_dir).raw), Lake(spark, root).silver

@@ -3,44 +3,42 @@
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.functions.times import shifted, year_month
 from tillhouse.lake import open_shop
-from tillhouse.models.gold import web_sessions
 from tillhouse.models.rules import CHANNELS, channel_of, is_billable
 from tillhouse.operators.dedup import keep_first, nulls_last
 from tillhouse.operators.frames import literal_frame, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_previous
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_all
 from tillhouse.shop import Shop
 
 DIRECT = "Direct"
 LOOKBACK = timedelta(hours=168)
-SESSION_COLUMNS = ("session_id", "customer_id", "session_start", "reached_purchase", "channel")
 
 # The state in which every journey begins.
 START = "Start"
 
 
-def _own_channel() -> Column:
-    """Aggregate: the channel of a session's earliest tagged event; Direct if that names none."""
+def sessions_with_channel(shop: Shop) -> DataFrame:
+    """Each session with the channel of its earliest tagged event; Direct if that names none."""
     in_time = F.struct(nulls_last("event_ts").alias("undated"), "event_ts", "event_id")
     first_source = F.min_by("utm_source", F.when(F.isnotnull("utm_source"), in_time))
-    return F.coalesce(channel_of(first_source), F.lit(DIRECT)).alias("channel")
-
-
-def sessions_with_channel(shop: Shop) -> DataFrame:
-    """Each session with its customer, start, purchase flag and own ``channel``."""
-    return shop.sessions_with(_own_channel()).select(*SESSION_COLUMNS)
+    channel = F.coalesce(channel_of(first_source), F.lit(DIRECT))
+    return shop.sessions_with(channel.alias("channel")).select(
+        "session_id", "customer_id", "session_start", "reached_purchase", "channel"
+    )
 
 
 def with_credited_channel(sessions: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Credit each direct session to its customer's last marketing touch within ``lookback``."""
-    sessions = materialize(sessions)
+    """Credit each direct session to its customer's last marketing touch within ``lookback``.
+
+    ``sessions`` is read several times.
+    """
     traceable = F.isnotnull("customer_id") & F.isnotnull("session_start")
     is_touch = F.col("channel") != DIRECT
     seeks_credit = traceable & ~is_touch
@@ -67,21 +65,21 @@ def with_credited_channel(sessions: DataFrame, lookback: timedelta = LOOKBACK) -
 
 def session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's own channel, and the channel that gets the credit for it."""
-    return with_credited_channel(sessions_with_channel(open_shop(spark, data_dir)))
+    return with_credited_channel(materialize(sessions_with_channel(open_shop(spark, data_dir))))
 
 
 def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly spend against the revenue of the web orders credited to it."""
     shop = open_shop(spark, data_dir)
-    events = materialize(shop.silver_web_events.drop("user_agent", "product_id", "ingest_date"))
-    sessions = web_sessions(events, _own_channel()).select(*SESSION_COLUMNS)
+    purchases = shop.silver_web_events.where(F.col("event_type") == "purchase")
+    sessions, first_purchases = materialize_all(
+        sessions_with_channel(shop),
+        keep_first(purchases.select("order_id", "event_id", "session_id"), ["order_id"]),
+    )
     credited = with_credited_channel(sessions).select(
         "session_id", F.col("credited_channel").alias("channel")
     )
-    purchases = events.where(F.col("event_type") == "purchase")
-    web_orders = keep_first(
-        purchases.select("order_id", "event_id", "session_id"), ["order_id"], ["event_id"]
-    ).join(shop.stg_orders.where(is_billable()), "order_id")
+    web_orders = first_purchases.join(shop.stg_orders.where(is_billable()), "order_id")
     earned = lookup(web_orders, credited, "session_id", "inner").select(
         year_month("order_date").alias("year_month"), "channel", "order_id", "order_amount"
     )

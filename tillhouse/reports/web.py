@@ -10,32 +10,37 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.times import DAY, SECOND, day, floor_to, micros, utc_date
 from tillhouse.lake import Lake, open_shop
-from tillhouse.models.gold import web_sessions
 from tillhouse.models.rules import FUNNEL_STAGES
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import not_followed_within
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import exact_median
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_all
+from tillhouse.shop import Shop
+from tillhouse.sources.store import TableStore
 
 STAGE_COUNTS = dict(zip(FUNNEL_STAGES, ("viewed", "carted", "checked_out", "purchased")))
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def stage_times(events: DataFrame) -> dict[str, DataFrame]:
+def stage_times(shop: Shop) -> dict[str, DataFrame]:
     """For each funnel stage, the sessions that reach it in order, with their times so far.
 
     The first stage lists all sessions, with a null time for those that never reach it. A stage's
     time is the minimum over its events from the previous stage's time on. Those are joins and
     aggregates, so no session's events are ever gathered in one place.
     """
-    first, at, kind = FUNNEL_STAGES[0], F.col("event_ts"), F.col("event_type")
-    sessions = web_sessions(events, F.min(F.when(kind == first, at)).alias(first))
-    reached = {first: materialize(sessions.select("session_id", "session_date", "device", first))}
+    first, *later = FUNNEL_STAGES
+    at, kind = F.col("event_ts"), F.col("event_type")
+    started = shop.sessions_with(F.min(F.when(kind == first, at)).alias(first))
+    sessions, events = materialize_all(
+        started.select("session_id", "session_date", "device", first),
+        shop.silver_web_events.where(kind.isin(later)).select("session_id", kind, at),
+    )
+    reached = {first: sessions}
     for previous, stage in pairwise(FUNNEL_STAGES):
-        candidates = events.where(kind == stage).select("session_id", "event_ts")
-        reached[stage] = (
-            lookup(candidates, reached[previous], "session_id", "inner")
+        reached[stage] = materialize(
+            lookup(events.where(kind == stage), reached[previous], "session_id", "inner")
             .where(at >= F.col(previous))
             .groupBy(*reached[previous].columns)
             .agg(F.min(at).alias(stage))
@@ -45,10 +50,7 @@ def stage_times(events: DataFrame) -> dict[str, DataFrame]:
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day and device, the sessions that pass the stages in order and their time to purchase."""
-    events = open_shop(spark, data_dir).silver_web_events
-    reached = stage_times(
-        materialize(events.select("session_id", "customer_id", "device", "event_type", "event_ts"))
-    )
+    reached = stage_times(open_shop(spark, data_dir))
     group = ["session_date", "device"]
     first, last = FUNNEL_STAGES[0], FUNNEL_STAGES[-1]
     took = (F.unix_micros(last) - F.unix_micros(first)).alias("took")
@@ -71,13 +73,14 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that signed-in customers put in the cart and did not order within a day."""
     shop = open_shop(spark, data_dir)
     keys = ["customer_id", "product_id"]
-    adds = (
+    adds = materialize(
         shop.silver_web_events.where(F.col("event_type") == "add_to_cart")
         .select(*keys, "event_ts", floor_to("event_ts", SECOND).alias("at"))
         .dropna()
     )
     order_times = shop.silver_orders.select("order_id", F.col("created_at").alias("at"))
-    purchases = lookup(shop.fact_sales, order_times, "order_id", "inner")
+    carted_lines = lookup(shop.fact_sales, adds.select(*keys).distinct(), keys, "semi")
+    purchases = lookup(carted_lines, order_times, "order_id", "inner")
     abandoned = (
         not_followed_within(adds, purchases, keys, "at", DAY)
         .groupBy(*keys)
@@ -100,6 +103,11 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def activity_store(lake: Lake) -> TableStore:
+    """Where ``daily_activity`` is kept: apart from Gold, which only the nightly build writes."""
+    return TableStore(lake.spark, lake.path("exports", "activity"))
+
+
 def activity_between(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Events, sessions and customers of any date range, from ``daily_activity`` alone."""
     return daily.where(F.col("event_date").between(day(first_day), day(last_day))).agg(
@@ -114,7 +122,7 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store daily sketches, and estimate daily, weekly and monthly active customers from them."""
     events = open_shop(spark, data_dir).silver_web_events
-    daily = Lake(spark, root).gold().overwrite("daily_activity", daily_activity(events))
+    daily = activity_store(Lake(spark, root)).overwrite("daily_activity", daily_activity(events))
     age = F.col("age")
 
     def within(days: int, sketch: str) -> Column:

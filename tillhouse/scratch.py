@@ -12,7 +12,9 @@ from contextlib import ExitStack, contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
 from tillhouse.sources.files import hadoop_location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -74,6 +76,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, f"{_session_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several frames in one query, so that their common shuffles happen once."""
+    written = materialize(stack(rows.withColumn("_of", F.lit(n)) for n, rows in enumerate(frames)))
+    return [written.where(F.col("_of") == n).select(*rows.columns) for n, rows in enumerate(frames)]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running stream piles nothing up."""
