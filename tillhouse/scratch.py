@@ -18,6 +18,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.sources.files import hadoop_location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
@@ -89,6 +90,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends, and not at some later collection.
+
+    This suits a job of several large steps that each write their result.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the many passes of a fit. Lost blocks are recomputed."""

@@ -1,7 +1,7 @@
 """The Spark session used by the command line and the tests.
 
-The library itself works with any session. It changes no SQL setting and does not depend on the
-session's time zone; it relies on adaptive execution, which Spark enables by default.
+The library itself works with any session. It leaves no SQL setting changed and does not depend on
+the session's time zone; it relies on adaptive execution, which Spark enables by default.
 """
 
 from collections.abc import Mapping
