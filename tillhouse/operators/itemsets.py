@@ -1,77 +1,65 @@
 """Exact frequent sets of limited size, grown one item at a time.
 
 MLlib's FP-growth has no size limit, so a few large baskets with much in common make it list
-exponentially many sets. Here growth stops at ``max_size``, and it is pruned in two exact ways:
+exponentially many sets. Here growth stops at ``max_size``, by one method for every basket:
 
-* A set is tried in a basket only where two frequent sets meet that differ in their last item.
-  Items are ordered rarest first, so a bestseller ends sets instead of starting them.
-* The largest baskets are counted without pairing their items. Each item carries one bit for each
-  of them, and a set lies in those whose bit all its items share. Such a basket proposes only the
-  sets that are frequent by these bits alone, as an ordinary basket proposes any other.
+* A set is extended in a basket only by the last item of a frequent sibling. Items are ordered
+  rarest first, so a bestseller ends sets instead of starting them.
+* An extension that lies in ``min_support`` baskets lies in one beyond any ``min_support - 1``. So
+  that many of a set's largest baskets propose nothing, and are only asked about what the others
+  have proposed.
+* A basket's sets are dealt into lanes, so that a large basket spreads over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
-# As many baskets as there are bits in the mask.
-LARGE_BASKETS = 64
-
-
-def _worth_trying(min_support: int) -> Column:
-    return F.col("is_ordinary") | (F.bit_count("mask") >= min_support)
+# How many of a basket's sets one lane extends.
+LANE_WIDTH = 256
 
 
 def _frequent_items(members: DataFrame, min_support: int) -> tuple[DataFrame, int]:
-    """Each frequent item in each basket that may propose it, and the number of all baskets."""
-    sizes = members.groupBy("basket").count()
+    """Each frequent item in each basket, with that basket's ``size``; and the number of baskets."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     baskets = max(sizes.count(), 1)
-    place = F.row_number().over(Window.orderBy("basket")) - 1
-    largest = (
-        sizes.orderBy(F.desc("count"), "basket")
-        .limit(LARGE_BASKETS)
-        .select("basket", F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("bit"))
-    )
-    marked = members.join(F.broadcast(largest), "basket", "left")
-    items = (
-        marked.groupBy("item")
-        .agg(F.count("*").alias("support"), or_zero(F.bit_or("bit")).alias("mask"))
-        .where(F.col("support") >= min_support)
-        .select("item", (F.col("support") / baskets).alias("share"), "mask")
-    )
-    found = lookup(marked, items, "item", "inner").withColumns(
-        {"is_ordinary": F.isnull("bit"), "chance": F.col("share")}
+    items = members.groupBy("item").count().where(F.col("count") >= min_support)
+    shares = items.select("item", (F.col("count") / baskets).alias("share"))
+    found = lookup(lookup(members, shares, "item", "inner"), sizes, "basket", "inner")
+    return found.withColumn("chance", F.col("share")), baskets
+
+
+def _proposals(leading: DataFrame, siblings: DataFrame, prefix: list[str]) -> DataFrame:
+    """Each of the ``leading`` sets beside each later sibling in its basket."""
+    lanes = F.ceil(F.col("size") / LANE_WIDTH)
+    dealt = leading.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
+    copied = siblings.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("size")
+    return lookup(dealt, copied, ["basket", *prefix, "lane"], "inner").where(
+        "share < next_share OR share = next_share AND item < next_item"
     )
-    return found.where(_worth_trying(min_support)).drop("bit"), baskets
 
 
-def _grow(found: DataFrame, prefix: list[str], name: str) -> DataFrame:
-    """Extend each set by the last item of a sibling, a set with the same prefix in its basket.
+def _grow(found: DataFrame, prefix: list[str], min_support: int) -> DataFrame:
+    """The occurrences of each set's extensions; all of them for any extension that is frequent.
 
-    A set is its ``prefix`` columns and its last ``item``, which moves to the new column ``name``.
+    A set is its ``prefix`` columns and its last ``item``. An extension adds ``next_item``.
     """
-    taken = ("item", "share", "mask")
-    siblings = found.select("basket", *prefix, *[F.col(c).alias(f"next_{c}") for c in taken])
-    item, share, mask = map(F.col, taken)
-    next_item, next_share, next_mask = (F.col(f"next_{column}") for column in taken)
-    return (
-        lookup(found, siblings, ["basket", *prefix], "inner")
-        .where((share < next_share) | ((share == next_share) & (item < next_item)))
-        .select(
-            "basket",
-            "is_ordinary",
-            *prefix,
-            item.alias(name),
-            next_item.alias("item"),
-            next_share.alias("share"),
-            mask.bitwiseAND(next_mask).alias("mask"),
-            (F.col("chance") * next_share).alias("chance"),
-        )
+    own = [*prefix, "item"]
+    siblings = found.select(
+        "basket", "size", *prefix, *[F.col(name).alias(f"next_{name}") for name in ("item", "share")]
     )
+    # Spark cuts each window to its top rows in every task before the shuffle.
+    by_size = Window.partitionBy(*own).orderBy(F.desc("size"), "basket")
+    largest = found.withColumn("place", F.row_number().over(by_size)).where(f"place < {min_support}")
+    others = found.join(largest, ["basket", *own], "anti")
+
+    proposed = _proposals(others, siblings, prefix)
+    asked = lookup(proposed.select(*own, "next_item").distinct(), largest, own, "inner")
+    confirmed = lookup(asked, siblings.drop("size"), ["basket", *prefix, "next_item"], "inner")
+    return stack([proposed, confirmed])
 
 
 def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -81,10 +69,17 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     ``support``, and their ``lift`` over the share of baskets that chance would give them.
     """
     found, baskets = _frequent_items(materialize(members.distinct()), min_support)
-    support = F.count_if("is_ordinary") + F.bit_count(F.max("mask"))
-    prefix, levels = [], []
+    support, prefix, levels = F.count("*"), [], []
     for name in [f"item_{place}" for place in range(1, max_size)]:
-        candidates = _grow(materialize(found), prefix, name).where(_worth_trying(min_support))
+        candidates = _grow(materialize(found), prefix, min_support).select(
+            "basket",
+            "size",
+            *prefix,
+            F.col("item").alias(name),
+            F.col("next_item").alias("item"),
+            F.col("next_share").alias("share"),
+            (F.col("chance") * F.col("next_share")).alias("chance"),
+        )
         prefix = [*prefix, name]
         whole_set = [*prefix, "item"]
         frequent = materialize(
