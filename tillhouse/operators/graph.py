@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import as_rows, literal_frame, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, successive_tables
 
 # PageRank iterations per Spark query. Within one query they share a single shuffle of the edges.
 ITERATIONS_PER_QUERY = 5
@@ -44,13 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). Its iterations grow with the logarithm of a chain's length, and a node with
     very many neighbours costs only a partial aggregate and a split join.
     """
-    edges = materialize(
+    next_table = successive_tables()
+    edges = next_table(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_contract(edges))
+        edges = next_table(_contract(edges))
     return edges.toDF("node", "component")
 
 
@@ -99,9 +100,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             literal_frame(nodes.sparkSession, pool, "node bigint, is_pool boolean, score double"),
         ]
     )
+    next_table = successive_tables()
     for done in range(iterations):
         if done and done % ITERATIONS_PER_QUERY == 0:
-            scores = materialize(scores)
+            scores = next_table(scores)
         scores = (
             lookup(transfers, scores, ["node", "is_pool"], "inner")
             .groupBy(F.col("to_node").alias("node"), F.col("to_pool").alias("is_pool"))

@@ -7,7 +7,7 @@ import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -90,6 +90,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+def successive_tables() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the steps of a loop: each table goes once the next one is written."""
+    latest = _until_exit.enter_context(ExitStack())
+
+    def write(rows: DataFrame) -> DataFrame:
+        with latest.pop_all():
+            return latest.enter_context(materialized(rows))
+
+    return write
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, a query's shuffle files go when it ends, and not at some later collection.
