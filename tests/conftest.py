@@ -78,16 +78,22 @@ def database(spark: SparkSession, jdbc_url: str) -> Database:
     return Database(spark, jdbc_url)
 
 
+def _sample_folder(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{folder}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic extracts of a small shop."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Extracts large enough to measure the accuracy of estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -36,7 +36,8 @@ NAMES = ["Alba", "alba", " Ünal, \"& Co\" ", "two\nlines", "a\r\nb\\", "#1 😀
 BROKEN_LINES = [
     *["", " ", "null", "[1]", '"text"', "<html>502</html>", "{}", '{"event_id":null}'],
     *['{"EVENT_ID":"e1"}', '{"nested":{"event_id":"e1"}}', '{"event_id":"e1","device":"mob'],
-    '{"event_id":"e1","customer_id":4',
+    *['{"event_id":"e1","customer_id":4', r'{"event_id":"e1","device":"x\q}'],
+    r'{"event_id":"e1","device":"x\q,"session_id":"s"}',
 ]
 EVENT_TYPES = [
     *["page_view", "product_view", "product_view", " Product_View", "add_to_cart", "ADD_TO_CART"],

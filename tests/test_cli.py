@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.shops import NIGHTS, click, utc, write_extracts
+from tillhouse.audit.history import source_freshness
 from tillhouse.catalog import entry_points
 from tillhouse.cli import build_parser, main
 from tillhouse.lake import PRODUCTION, Lake
@@ -59,31 +60,73 @@ def test_a_mistyped_landing_folder_is_not_a_quiet_night(spark, tmp_path, databas
         main(["nightly_load", str(tmp_path / "lake"), jdbc_url, str(tmp_path / "absent")])
 
 
-def test_live_sources_reach_gold_unless_its_tests_fail(spark, tmp_path, database, jdbc_url):
-    root, landing = str(tmp_path / "lake"), tmp_path / "landing"
+class LiveShop:
+    """A database whose tables have their own names, a landing folder, and the lake that they feed."""
 
-    def drop(name, text):
-        (landing / name).parent.mkdir(parents=True, exist_ok=True)
-        (landing / name).write_text(text)
+    def __init__(self, database, jdbc_url, folder):
+        self.spark, self.database, self.url = database.spark, database, jdbc_url
+        self.root, self.landing = str(folder / "lake"), folder / "landing"
+        control = [(table.removeprefix("raw_"), *rest) for table, *rest in CONTROL]
+        rules = literal_frame(self.spark, control, INPUTS["load_control"])
+        database.write(rules, "etl", "load_control")
+        self.drop(
+            "sheets/raw_supplier_prices.csv",
+            "product_id,supplier_name,supplier_cost,effective_date\n1,S,Rs. 3,01/01/2026\n",
+        )
 
-    def night(days, status):
+    def drop(self, name, text):
+        (self.landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (self.landing / name).write_text(text)
+
+    def run(self, job, days, status, *options):
         changed = MORNING + timedelta(days)
         for table, row in one_sale(status, changed).items():
-            database.write(literal_frame(spark, [row], DATABASE_TABLES[table]), "shop", table)
-        drop(f"clickstream/ingest_date={changed.date()}/web.jsonl", click(NIGHT, f"e{days}")[0])
+            rows = literal_frame(self.spark, [row], DATABASE_TABLES[table])
+            self.database.write(rows, "shop", table.removeprefix("raw_"))
+        self.drop(f"clickstream/ingest_date={changed.date()}/web.jsonl", click(NIGHT, days)[0])
         # In UTC this is still the day of the change.
         start = f"{changed.date() + timedelta(1)}T01:00+05:30"
-        options = ["--run-start", start, "--overlap", "60", "--hold-failed"]
-        exit_status = main(["nightly_load", root, jdbc_url, str(landing), *options])
-        shown = """SELECT status, unit_margin, (SELECT sum(events) FROM fact_web_sessions)
-                   FROM fact_sales JOIN dim_product USING (product_id)"""
-        return exit_status, *query(spark, root, shown).first()
+        return main([job, self.root, self.url, str(self.landing), "--run-start", start, *options])
+
+    def shown(self):
+        sale = """SELECT status, unit_margin, (SELECT sum(events) FROM fact_web_sessions)
+                  FROM fact_sales JOIN dim_product USING (product_id)"""
+        return tuple(query(self.spark, self.root, sale).first())
+
+
+@pytest.fixture
+def live(database, jdbc_url, tmp_path):
+    return LiveShop(database, jdbc_url, tmp_path)
+
+
+def test_live_sources_reach_gold_unless_its_tests_fail(spark, live):
+    def night(days, status):
+        return live.run("nightly_load", days, status, "--overlap", "60"), *live.shown()
 
-    database.write(literal_frame(spark, CONTROL, INPUTS["load_control"]), "etl", "load_control")
-    drop(
-        "sheets/raw_supplier_prices.csv",
-        "product_id,supplier_name,supplier_cost,effective_date\n1,S,Rs. 3,01/01/2026\n",
-    )
     assert night(0, "placed") == (0, "Placed", 2, 1)
+    live.drop(f"clickstream/ingest_date={NIGHT}/late.jsonl", click(NIGHT, "late")[0])
     assert night(1, "lost") == (1, "Placed", 2, 1)
-    assert night(2, "shipped") == (0, "Shipped", 2, 3)
+    assert night(2, "shipped") == (0, "Shipped", 2, 4)
+    assert Lake(spark, live.root).bronze.read("raw_clickstream").count() == 4
+
+    later = NIGHT + timedelta(5)
+    ages = source_freshness(spark, live.root, later).where(f"run_date = '{later}'").collect()
+    stale = {row.table_name: row.days_stale for row in ages}
+    assert (stale["raw_supplier_prices"], stale["raw_orders"], stale["raw_payments"]) == (5, 3, None)
+
+
+def test_a_rebuild_retires_every_layer_but_only_if_the_database_answers(spark, live):
+    live.run("nightly_load", 0, "placed")
+    with pytest.raises(Exception, match="absent"):
+        main(["lake_rebuild", live.root, "jdbc:derby:memory:absent", str(live.landing)])
+    assert live.shown() == ("Placed", 2, 1)
+
+    assert live.run("lake_rebuild", 1, "lost") == 1
+    with pytest.raises(LookupError):
+        live.shown()
+    shop = Lake(spark, live.root).shop()
+    assert (shop.nights(), shop.silver_web_events.count()) == ([NIGHT + timedelta(1)], 2)
+
+    assert main(["database_reload", live.root, live.url, "--run-start", "2026-09-08T19:30"]) == 0
+    shop = Lake(spark, live.root).shop()
+    assert (shop.nights(["raw_orders"]), shop.silver_orders.count()) == ([NIGHT + timedelta(2)], 1)

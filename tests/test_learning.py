@@ -10,29 +10,31 @@ import numpy as np
 import pytest
 
 from tests.compare import connect, rows_of, select
-from tillhouse.learning import forecast, marketing_mix, orders, recommendations, segments, sessions
-from tillhouse.models.rules import CALENDAR_START, CHANNELS
+from tests.shops import NIGHTS, utc, write_extracts
+from tillhouse import pinned
+from tillhouse.learning import forecast, marketing_mix, recommendations, segments, sessions
+from tillhouse.models.rules import CHANNELS
 from tillhouse.operators.frames import literal_frame
 from tillhouse.sources.schemas import INPUTS
 
 # Each classifier with the rows and labels it must score, and the least area under the ROC curve.
 CLASSIFIERS = {
-    sessions.session_purchase_model: (
+    pinned.session_purchase_model: (
         "SELECT session_id, reached_purchase FROM fact_web_sessions "
         "WHERE session_date >= '2026-08-15'",
         0.80,
     ),
-    sessions.bot_behaviour_model: (
+    pinned.bot_behaviour_model: (
         "SELECT session_id, (session_id IN (SELECT session_id FROM bot_sessions))::INT "
         "FROM session_events GROUP BY session_id HAVING min(ingest_date) >= '2026-09-01'",
         0.85,
     ),
-    orders.order_return_model: (
+    pinned.order_return_model: (
         "SELECT order_id, (status = 'Returned')::INT FROM stg_orders "
         "WHERE status IN ('Delivered', 'Returned') AND order_date >= '2026-05-01'",
         0.60,
     ),
-    orders.repeat_purchase_model: (
+    pinned.repeat_purchase_model: (
         "SELECT customer_id, bool_or(order_date BETWEEN '2026-06-01' AND '2026-08-29')::INT "
         "FROM stg_orders WHERE status <> 'Cancelled' "
         "GROUP BY customer_id HAVING min(order_date) < '2026-06-01'",
@@ -67,17 +69,24 @@ def test_classifiers_score_every_later_row_accurately(spark, large_dir, model):
 
 
 HIDDEN_ANSWERS = {
-    sessions.session_purchase_model: {
+    pinned.session_purchase_model: {
         "raw_clickstream": """SELECT * REPLACE (if(ingest_date < '2026-09-02', value,
             regexp_replace(value, '(?i)purchase|checkout|add_to_cart', 'other')) AS value)
             FROM raw_clickstream"""
     },
-    orders.order_return_model: {
+    pinned.bot_behaviour_model: {
+        "raw_clickstream": """SELECT * REPLACE (if(first_night < '2026-09-01', value,
+            regexp_replace(value, '(?i)bot|crawler|spider|python', 'x', 'g')) AS value)
+            FROM (SELECT *, min(ingest_date) OVER (PARTITION BY
+                      regexp_extract(value, '"session_id": *("[^"]*")', 1)) AS first_night
+                  FROM raw_clickstream)"""
+    },
+    pinned.order_return_model: {
         "raw_orders": """SELECT * REPLACE (if(order_date < '2026-05-01', status,
             regexp_replace(status, '(?i)returned', 'Delivered')) AS status) FROM raw_orders"""
     },
-    orders.repeat_purchase_model: {"raw_orders": "FROM raw_orders WHERE order_date < '2026-06-01'"},
-    forecast.revenue_forecast: {"raw_orders": "FROM raw_orders WHERE order_date < '2026-08-01'"},
+    pinned.repeat_purchase_model: {"raw_orders": "FROM raw_orders WHERE order_date < '2026-06-01'"},
+    pinned.revenue_forecast: {"raw_orders": "FROM raw_orders WHERE order_date < '2026-08-01'"},
 }
 
 
@@ -127,6 +136,8 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark):
     dice = random.Random(5)
     chains = [dice.sample(range(dice.choice([6, 40])), dice.randint(1, 6)) for _ in range(30)]
     chains += [list(range(40)), list(range(38))]
+    # Product 100 has 70 weak links, and its last buyer has bought all but a few of their products.
+    chains += [*[[100, item] for item in range(101, 171)], [100], [*range(101, 168), 100]]
     lines = [(who, item, at) for who, chain in enumerate(chains) for at, item in enumerate(chain)]
     sales = literal_frame(spark, lines, "customer_id int, product_id int, order_item_id int")
 
@@ -138,7 +149,7 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark):
 
     def score(chain, item):
         strengths = [links[own][item] / (links[own].total() + 10) for own in chain]
-        return round(sum(s for s in strengths if s >= 0.02), 9) + buyers[item] / len(lines)
+        return max(strengths) + buyers[item] / len(lines)
 
     expected = []
     for who, chain in enumerate(chains):
@@ -153,7 +164,7 @@ def test_recommendations_beat_the_bestseller_list(spark, large_dir):
     for sale in select(large_dir, "FROM billable_sales"):
         period = bought if sale["order_date"] < date(2026, 6, 1) else later
         period[sale["customer_id"]].add(sale["product_id"])
-    for row in rows_of(recommendations.product_recommendations(spark, large_dir)):
+    for row in rows_of(pinned.product_recommendations(spark, large_dir)):
         listed[row["customer_id"]].add(row["product_id"])
     buyers = Counter(item for items in bought.values() for item in items)
     bestsellers = sorted(buyers, key=lambda item: (-buyers[item], item))
@@ -181,29 +192,71 @@ def test_the_forecast_beats_the_recent_daily_mean(spark, large_dir):
         "WHERE date_day BETWEEN '2026-08-01' AND '2026-08-28'",
     )
     naive = {row["category"]: row["mean"] for row in means}
-    days = forecast.revenue_forecast(spark, large_dir).collect()
+    days = pinned.revenue_forecast(spark, large_dir).collect()
     assert sorted(row[:3] for row in days) == sorted(tuple(row.values()) for row in actual)
     error = sum(abs(float(row.actual_revenue) - row.forecast) for row in days)
     assert error < sum(abs(float(row.actual_revenue) - naive[row.category]) for row in days)
 
 
-def test_the_marketing_mix_recovers_a_planted_effect(spark):
-    dice = np.random.default_rng(6)
-    spend = dice.exponential(100, (500, 5)) * dice.integers(0, 2, (500, 5))
+def test_all_history_counts_in_a_forecast_but_a_stray_date_does_not_tilt_it(spark):
+    def predicted(*more):
+        days = [(date(2024, 1, 1) + timedelta(n), 100 + n % 7 + n % 5) for n in range(120)]
+        rows = [("Books", day, Decimal(amount)) for day, amount in [*days, *more]]
+        daily = literal_frame(spark, rows, "category string, date_day date, gross_revenue decimal")
+        return sum(row.forecast for row in forecast.forecast(daily, date(2024, 4, 30), 7).collect())
+
+    leaner_year = [(date(2023, 1, 1) + timedelta(n), 20 + n // 5) for n in range(365)]
+    assert predicted((date(2014, 3, 1), 5)) == pytest.approx(predicted(), rel=0.001)
+    assert predicted(*leaner_year) > 1.03 * predicted()
+
+
+def test_the_marketing_mix_recovers_two_planted_channels_from_raw_tables(spark, tmp_path):
+    dice, steps = np.random.default_rng(6), np.arange(1100)
+    spend = dice.exponential(100, (1100, 5)).round(2) * dice.integers(0, 2, (1100, 5))
     spend[:, 4] = 0
-    stock = 0.4 * np.convolve(spend[:, 1], 0.6 ** np.arange(29))[:500]
-    caused = 4000 * stock / (stock + 2 * spend[:, 1].mean())
-    organic = 900 + np.arange(500) + 300 * (np.arange(500) % 7 == 5)
-    revenue = caused + organic + dice.normal(0, 9, 500)
-    rows = [(CALENDAR_START + timedelta(n), revenue[n], spend[n].tolist()) for n in range(500)]
-    daily = literal_frame(spark, rows, "date_day date, revenue double, spend array<double>")
-
-    effects = {row.channel: row for row in marketing_mix.channel_effects(daily).collect()}
-    planted = effects.pop(CHANNELS.values[1])
-    assert planted.carry_over == 0.6
-    assert planted.attributed_revenue == pytest.approx(caused.sum(), rel=0.02)
-    assert 0 < planted.marginal_return < planted.return_on_spend
-    assert planted.held_out_r_squared > 0.99
-    assert abs(planted.attributed_revenue - caused.sum()) < 4 * planted.standard_error
-    assert planted.standard_error < 0.01 * caused.sum()
-    assert all(0 <= row.attributed_revenue < 0.01 * caused.sum() for row in effects.values())
+    planted, caused = {1: (0.8, 2, 4000), 2: (0.2, 1, 2500)}, {}
+    for channel, (decay, half_point, most) in planted.items():
+        stock = (1 - decay) * np.convolve(spend[:, channel], decay**steps)[:1100]
+        caused[channel] = most * stock / (stock + half_point * spend[:, channel].mean())
+    revenue = sum(caused.values()) + 900 + steps + 300 * (steps % 7 == 5) + dice.normal(0, 9, 1100)
+
+    # The days run from 2023 into autumn 2026. The last five are a sale, and one date has strayed.
+    days = [date(2023, 10, 1) + timedelta(n) for n in range(1100)]
+    at, night = utc("2026-01-01T00:00"), NIGHTS[0]
+    sales = [*zip(days, revenue), *[(day, 9000) for day in days[-5:] * 9], (date(2014, 1, 1), 50)]
+    sales = [(number, day, Decimal(f"{amount:.2f}")) for number, (day, amount) in enumerate(sales)]
+    data_dir = write_extracts(
+        tmp_path,
+        raw_customers=[(1, "A", "a@mail.example", "Pune", night, at, night)],
+        raw_orders=[(n, 1, day, "Delivered", amount, at, at, night) for n, day, amount in sales],
+        raw_order_items=[(n, n, 1, 1, amount, at, night) for n, _, amount in sales],
+        raw_marketing_spend=[
+            (str(day), "always on", channel, None, f"{amount:.2f}", night)
+            for day, amounts in zip(days, spend)
+            for channel, amount in zip(CHANNELS.values, amounts)
+        ],
+    )
+
+    effects = {row.channel: row for row in marketing_mix.marketing_mix_model(spark, data_dir).collect()}
+    for channel, (decay, half_point, _) in planted.items():
+        found, total = effects.pop(CHANNELS.values[channel]), caused[channel].sum()
+        assert (found.carry_over, float(found.spend)) == pytest.approx((decay, spend[:, channel].sum()))
+        assert found.half_effect_spend == pytest.approx(half_point * spend[:, channel].mean(), 0.01)
+        assert found.attributed_revenue == pytest.approx(total, rel=0.02)
+        assert 0 < found.marginal_return < found.return_on_spend
+        assert found.held_out_r_squared > 0.99
+        assert abs(found.attributed_revenue - total) < 4 * found.standard_error < 0.04 * total
+    assert all(0 <= row.attributed_revenue < 0.01 * total for row in effects.values())
+
+
+def test_each_market_gets_its_own_model_that_predicts_held_out_weeks(spark, sample_dir):
+    effects = marketing_mix.market_mix_models(spark, sample_dir).toArrow().to_pandas()
+    spend = select(
+        sample_dir,
+        "SELECT market_id, channel, sum(spend_amount) AS spend "
+        "FROM (SELECT DISTINCT * FROM market_spend) GROUP BY ALL ORDER BY ALL",
+    )
+    assert effects.sort_values(["market_id", "channel"])[list(spend[0])].to_dict("records") == spend
+    assert effects.held_out_r_squared.median() > 0.85
+    assert effects.groupby("market_id").carry_over.nunique().min() > 1
+    assert (effects.marginal_return <= effects.return_on_spend).all()

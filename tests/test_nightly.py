@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_as_defined, rows_of, select
 from tests.shops import NIGHTS, QUIET_NIGHT, click, utc, write_extracts
+from tillhouse.audit.drift import source_lake_diff
 from tillhouse.audit.quality import dq_report
 from tillhouse.audit.totals import totals_manifest, verify_manifest
 from tillhouse.functions.text import Vocabulary
 from tillhouse.lake import PRODUCTION, Lake, open_shop
-from tillhouse.plans import drills, gold, nightly, sales_refresh, silver
+from tillhouse.pinned import RUN_START
+from tillhouse.plans import drills, export, gold, nightly, reload, sales_refresh, silver
 from tillhouse.plans.runs import Run, run_history
 from tillhouse.shop import Shop
 from tillhouse.sources.schemas import CLICKSTREAM, SNAPSHOT_TABLES
@@ -93,6 +95,35 @@ def test_a_later_night_exposes_old_bots_and_restores_events_of_new_products(spar
         assert_tables_as_defined(store, ["dropped_web_events"], data_dir, night)
 
 
+def test_a_night_rewrites_only_the_event_nights_that_lose_a_row(spark, tmp_path):
+    first, second, third = NIGHTS[:3]
+    data_dir = write_extracts(
+        tmp_path,
+        raw_products=[(7, "P", "Books", Decimal(1), utc("2026-01-01T00:00"), third)],
+        raw_clickstream=[
+            *[click(first, "a", "human"), click(first, "b", "human", product_id=7)],
+            *[click(second, "c", "human"), click(second, "d", "exposed later")],
+            *[click(third, "e", "exposed later", user_agent="Spider"), ("[]", "f", first)],
+        ],
+    )
+    store, files = Lake(spark).silver, []
+    for night in (second, third):
+        silver.update_table(store, open_shop(spark, data_dir), "silver_web_events", night)
+        tables = map(store.read, ["silver_web_events", "web_events_quarantine"])
+        files.append({file for table in tables for file in table.inputFiles()})
+    assert {Path(file).parent.name for file in files[0] - files[1]} == {"night=20260901"}
+    assert_tables_as_defined(store, store.tables(), data_dir)
+
+
+def test_broken_syntax_is_quarantined_but_a_field_of_the_wrong_type_is_not(spark, tmp_path):
+    # The broken lines are made up for the test.
+    broken = [r'{"event_id":"a","device":"x\q,"session_id":"s"}', r'{"event_id":"b","device":"x\q}']
+    lines = [*[(line, "f", LAST) for line in broken], click(LAST, "c", customer_id="seven")]
+    shop = open_shop(spark, write_extracts(tmp_path, raw_clickstream=lines))
+    assert sorted(row.value for row in shop.web_events_quarantine.collect()) == broken
+    assert [row[:3] for row in shop.parsed_web_events.collect()] == [("c", "s", None)]
+
+
 def test_a_rerun_forgets_the_lines_of_the_batch_that_it_replaces(spark, tmp_path):
     store, tables = Lake(spark).silver, ["silver_web_events", "web_events_quarantine"]
     # The broken lines are made up for the test.
@@ -221,6 +252,73 @@ def test_the_change_feed_brings_the_stored_fact_up_to_date(spark, awkward_dir):
     assert_tables_as_defined(lake.gold(), ["fact_sales"], awkward_dir)
 
 
+@pytest.mark.parametrize("night_is_noted", [True, False])
+def test_a_fact_that_is_nights_behind_catches_up(spark, awkward_dir, night_is_noted):
+    lake = Lake(spark)
+    gold.build_gold(open_shop(spark, awkward_dir).as_of(NIGHTS[1]), lake.gold())
+    if not night_is_noted:
+        lake.gold().commit(fact_sales=None)
+    sales_refresh.fact_sales_changes(spark, awkward_dir, lake.root)
+    assert_tables_as_defined(lake.gold(), ["fact_sales"], awkward_dir)
+    assert lake.gold().notes() == {"fact_sales": str(LAST)}
+
+
+def test_outside_readers_find_the_last_export_and_never_an_unforced_failure(spark, awkward_dir):
+    shop, lake = open_shop(spark, awkward_dir), Lake(spark)
+
+    def assert_exported(through):
+        for table in gold.TABLES:
+            rows = spark.read.parquet(f"{lake.root}/exports/star/gold/{table}")
+            assert_as_defined(rows.select(*shop.table(table).columns), table, awkward_dir, through)
+
+    gold.build_gold(shop, lake.gold())
+    export.export_gold(spark, lake.root, force=True)
+    assert not gold.build_gold(shop.as_of(NIGHTS[0]), lake.gold())
+    with pytest.raises(export.NotPassed, match="failed"):
+        export.export_gold(spark, lake.root)
+    assert_exported(LAST)
+    export.export_gold(spark, lake.root, force=True)
+    assert_exported(NIGHTS[0])
+
+    gold.dim_date(spark, awkward_dir, lake.root)
+    with pytest.raises(export.NotPassed, match="untested"):
+        export.export_gold(spark, lake.root)
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_the_export_rehearsal_measures_both_exports(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    measures = """
+        SELECT table_name, row_count, CASE table_name
+                   WHEN 'fact_sales' THEN (SELECT sum(gross_revenue) FROM fact_sales)
+                   WHEN 'dim_product' THEN (SELECT sum(unit_margin) FROM dim_product) END AS total,
+               build_passed
+        FROM gold_build"""
+    assert set(map(tuple, export.gold_export(spark, data_dir).collect())) == {
+        (number, *row.values())
+        for number, night in [(1, BEFORE_LAST), (2, LAST)]
+        for row in select(data_dir, measures, night)
+    }
+
+
+def test_after_a_full_reload_nothing_older_is_visible(spark, awkward_dir, tmp_path):
+    root = Lake(spark).root
+    nightly.nightly_run(spark, awkward_dir, root)
+    smaller = write_extracts(
+        tmp_path,
+        raw_products=[(7, "P", "Books", Decimal(1), RUN_START, LAST)],
+        load_control=[("raw_products", "shop", "full", None, RUN_START)],
+    )
+    findings = source_lake_diff(spark, smaller, root).where("table_name = 'raw_products'").collect()
+    products = size(awkward_dir, "silver_products")
+    assert Counter(row.finding for row in findings) == {"stale": 1, "deleted": products - 1}
+
+    reload.full_reload(spark, smaller, root, RUN_START)
+    shop = open_shop(spark, root)
+    assert (shop.fact_sales.count(), shop.dim_product.count()) == (0, 1)
+    assert source_lake_diff(spark, smaller, root).isEmpty()
+
+
 def test_exports_are_single_documents_that_replace_the_previous_ones(spark, awkward_dir, tmp_path):
     for _ in range(2):
         dq_report(spark, awkward_dir, str(tmp_path))

@@ -6,10 +6,11 @@ import pytest
 
 from tests.compare import plan_of
 from tests.shops import NIGHTS
-from tillhouse.defaults import RUN_START
+from tillhouse.audit.clickstream import clickstream_line_fates
 from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.merge import matching
-from tillhouse.reports.dashboard import revenue_summary
+from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
+from tillhouse.plans.nightly import nightly_run
 from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
 from tillhouse.sources.extracts import Extracts
@@ -32,6 +33,33 @@ def test_lines_are_parsed_once(spark, awkward_dir, table):
     assert plan_of(rows).count("from_json") == 1
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("audit", [checkpoint_totals, clickstream_line_fates])
+def test_events_and_quarantine_share_one_parse(spark, awkward_dir, audit):
+    rows = audit(spark, awkward_dir)
+    rows.toArrow()
+    assert plan_of(rows).count("from_json") == 1
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_whole_events_are_shuffled_once(spark, awkward_dir):
+    def wide_shuffles(node):
+        children = node.children()
+        below = {key for at in range(children.size()) for key in wide_shuffles(children.apply(at))}
+        is_wide = node.nodeName() == "Exchange" and "utm_source" in node.schema().json()
+        return below | {node.semanticHash()} if is_wide else below
+
+    plan = open_shop(spark, awkward_dir).silver_web_events._jdf.queryExecution().executedPlan()
+    assert len(wide_shuffles(plan.initialPlan())) == 1
+
+
+def test_a_date_slicer_reads_only_its_months_of_both_facts(spark, awkward_dir):
+    root = Lake(spark).root
+    nightly_run(spark, awkward_dir, root)
+    filters = listed(plan_of(dashboard_refresh(spark, root)), "PartitionFilters")
+    assert len(re.findall(r"month#\w+ >= 202606\), \(month#\w+ <= 202608", filters)) == 2
+
+
 def test_the_high_water_mark_reaches_the_scan(spark, awkward_dir):
     rule = LoadRule("raw_orders", "shop", "incremental", "updated_at", RUN_START)
     plan = plan_of(Extracts(spark, awkward_dir).extract(rule, RUN_START))

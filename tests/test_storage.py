@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.shops import NIGHTS, click
 from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.frames import literal_frame
-from tillhouse.operators.merge import upsert_newer
-from tillhouse.plans.maintenance import compact_table, unused_files
-from tillhouse.scratch import materialize, materialized, shared_folder
+from tillhouse.plans.maintenance import unused_folders
+from tillhouse.scratch import materialize, materialized, shared_folder, successive_tables
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.keyed import upsert_into
+from tillhouse.sources.layouts import Layout, by_id_range
 from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES, SchemaMismatch
 from tillhouse.sources.store import TableStore
 
@@ -54,11 +55,12 @@ def test_one_write_fills_several_tables_that_can_be_merged_into_later(spark, sto
     rows = spark.range(0, 10, 1, 2).withColumn("version", F.lit(1))
     destination = F.when(F.col("id") > 0, "some").otherwise("one")
     tables = {"one": ["id"], "some": rows.columns, "none": ["version"]}
-    store.commit(*store.split(rows, destination, tables))
+    layout = Layout("half", F.floor(F.col("id") / 5))
+    store.commit(*store.split(rows, destination, tables, layout))
     assert {table: store.read(table).columns for table in tables} == tables
     assert [store.read(table).count() for table in tables] == [1, 9, 0]
 
-    store.commit(store.merge("some", spark.range(9, 10), "id", lambda rows: rows.where("id < 9")))
+    store.commit(store.rewrite("some", layout, [1], lambda rows: rows.where("id < 9")))
     assert sorted(row.id for row in store.read("some").collect()) == list(range(1, 9))
 
 
@@ -68,15 +70,22 @@ def test_rows_of_another_type_cannot_be_appended(spark, store):
         store.append("t", spark.range(1).withColumn("id", F.lit("text")))
 
 
-def test_compaction_keeps_the_rows_and_leaves_the_old_files_listed_as_unused(spark, store):
-    for start in range(3):
-        store.commit(store.append("t", spark.range(start, start + 1, 1, 1)))
-    old_names = {Path(path).name for path in store.read("t").inputFiles()}
-    assert unused_files(spark, store.path).isEmpty()
+def test_rows_of_another_layout_cannot_be_appended(spark, store):
+    store.overwrite("t", spark.range(1))
+    with pytest.raises(ValueError, match="another layout"):
+        store.append("t", spark.range(1), by_id_range("id"))
+
 
-    assert tuple(compact_table(spark, store.path, "t").first()) == ("t", 3, 1)
-    assert sorted(row.id for row in store.read("t").collect()) == [0, 1, 2]
-    assert {Path(row.path).name for row in unused_files(spark, store.path).collect()} == old_names
+def test_replaced_and_uncommitted_folders_are_listed_as_unused(spark, store):
+    layout = by_id_range("id")
+    first = store.replace("t", spark.range(4096), layout)
+    store.commit(first)
+    assert unused_folders(spark, store.path).isEmpty()
+
+    store.commit(store.rewrite("t", layout, [2048], lambda rows: rows))
+    abandoned = store.replace("t", spark.range(1))
+    unused = {row.path for row in unused_folders(spark, store.path).collect()}
+    assert unused == {f"{store.path}/{part}/" for part in (first.parts[1], *abandoned.parts)}
 
 
 def test_a_missing_table_raises_unless_its_columns_are_given(spark, store):
@@ -86,17 +95,23 @@ def test_a_missing_table_raises_unless_its_columns_are_given(spark, store):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    def upsert(start, end, version):
-        batch = spark.range(start, end).withColumn("version", F.lit(version))
-        store.commit(
-            store.merge("t", batch, "id", lambda rows: upsert_newer(rows, batch, "id", "version"))
-        )
+def test_an_upsert_rewrites_only_the_id_ranges_that_change(spark, store):
+    def upsert(version):
+        batch = spark.range(16_000).withColumn("version", F.expr(version)).dropna()
+        store.commit(*upsert_into(store, "t", batch, "id", "version"))
         return set(store.read("t").inputFiles())
 
-    before, after = upsert(0, 800, 1), upsert(795, 810, 2)
+    before, after = upsert("if(id < 15990, 1, NULL)"), upsert("if(id < 15985, 1, 2)")
     assert (len(before), len(before - after)) == (8, 1)
-    assert dict(store.read("t").groupBy("version").count().collect()) == {1: 795, 2: 15}
+    assert upsert("1") == after
+    assert dict(store.read("t").groupBy("version").count().collect()) == {1: 15_985, 2: 15}
+
+
+def test_id_ranges_stay_few_whatever_the_ids(spark):
+    ids = spark.range(50_000).select(F.expr("shiftright(xxhash64(id), int(id % 64))").alias("id"))
+    layout = by_id_range("id")
+    assert len(layout.numbers_in(ids)) < 2000
+    assert ids.where(layout.number > F.col("id")).isEmpty()
 
 
 def test_a_failed_edit_leaves_the_journal_as_it_was(spark, tmp_path):
@@ -181,6 +196,14 @@ def test_a_temporary_table_is_removed_and_nothing_else(spark):
     assert (lasting.count(), folder.exists()) == (2, False)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    next_table, rows, folders = successive_tables(), spark.range(1), []
+    for _ in range(3):
+        rows = next_table(rows.union(rows))
+        folders.append(Path(urlparse(rows.inputFiles()[0]).path).parent)
+    assert (rows.count(), [folder.exists() for folder in folders]) == (8, [False, False, True])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

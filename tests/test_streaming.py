@@ -1,36 +1,68 @@
 """Streams over several batches, with stops, late events and repeats."""
 
 from datetime import timedelta
-from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_as_defined
 from tests.shops import NIGHTS, click, write_extracts
 from tillhouse.lake import Lake, open_shop
-from tillhouse.sources.schemas import CLICKSTREAM
 from tillhouse.streaming import orders, web
-from tillhouse.streaming.feed import Feed
+
+
+def fixed(feed):
+    return lambda shop: feed
+
+
+# Each job by the definition of its main table: how to get its feed, and that table's name.
+STREAMS = {
+    "stream_web_events": (fixed(web.WEB_EVENTS), "events"),
+    "stream_web_sessions": (web.sessions_feed, "sessions"),
+    "stream_hourly_traffic": (fixed(web.HOURLY_TRAFFIC), "traffic"),
+    "stream_visits": (fixed(web.VISITS), "visits"),
+    "stream_order_upserts": (fixed(orders.ORDER_UPSERTS), "orders"),
+    "stream_order_totals": (orders.order_totals_feed, "totals"),
+    "stream_order_payment_match": (fixed(orders.PAYMENT_MATCHES), "matches"),
+}
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(
-    ("feed", "tables"),
-    [
-        (web.WEB_EVENTS, {"events": "stream_web_events", "quarantine": "web_events_quarantine"}),
-        (web.HOURLY_TRAFFIC, {"traffic": "stream_hourly_traffic"}),
-        (web.VISITS, {"visits": "stream_visits"}),
-        (orders.PAYMENT_MATCHES, {"matches": "stream_order_payment_match"}),
-    ],
-    ids=lambda value: getattr(value, "name", ""),
-)
-def test_a_batch_that_comes_twice_counts_once(spark, awkward_dir, caplog, feed, tables):
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_or_a_night_that_comes_twice_counts_once(spark, awkward_dir, caplog, name):
     caplog.set_level("INFO", "tillhouse.streaming")
-    source = open_shop(spark, awkward_dir)
-    store = feed.backfill(Lake(spark), source, deliveries=2, crash_once=True)
+    source, lake = open_shop(spark, awkward_dir), Lake(spark)
+    feed, table = STREAMS[name][0](source), STREAMS[name][1]
+
+    def assert_tables_are_right():
+        assert_as_defined(store.read(table), name, awkward_dir)
+        if "quarantine" in store.tables():
+            assert_as_defined(store.read("quarantine"), "web_events_quarantine", awkward_dir)
+
+    store = feed.backfill(lake, source, deliveries=2, crash_once=True)
     assert f"{feed.name}: batch 1 came again" in caplog.messages
-    for table, definition in tables.items():
-        assert_as_defined(store.read(table), definition, awkward_dir)
+    assert_tables_are_right()
+
+    for raw in feed.sources:
+        lake.bronze.write_night(raw, NIGHTS[1], source.as_of(NIGHTS[1]).since(NIGHTS[1]).raw(raw))
+    feed.drain(lake)
+    assert f"{feed.name}: batch 2 stored" in caplog.messages
+    assert_tables_are_right()
+
+
+def test_a_session_that_spans_all_history_leaves_old_visits_alone(spark, tmp_path):
+    def kiosk(night, moment):
+        return click(night, moment, "kiosk", event_ts=f"2026-{moment}:00.000Z")
+
+    early = [kiosk(NIGHTS[0], moment) for moment in ("06-01T10:00", "07-05T23:50", "08-03T10:00")]
+    late = [kiosk(NIGHTS[1], moment) for moment in ("07-06T00:20", "09-01T10:00")]
+    data_dir = write_extracts(tmp_path, raw_clickstream=early + late)
+    source, lake, files = open_shop(spark, data_dir), Lake(spark), []
+    for night in NIGHTS[:2]:
+        visits = web.VISITS.backfill(lake, source.as_of(night), deliveries=1).read("visits")
+        files.append(set(visits.inputFiles()))
+    assert [Path(file).parent.name for file in files[0] - files[1]] == ["week=20260629"]
+    assert_as_defined(visits, "stream_visits", data_dir)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +115,7 @@ def test_sessions_are_right_after_every_batch(spark, tmp_path):
         ],
     )
     source, lake = open_shop(spark, data_dir), Lake(spark)
-    feed = Feed("sessions", (CLICKSTREAM,), partial(web.update_sessions, source.silver_products))
+    feed = web.sessions_feed(source)
     for night, sessions in [(first, 2), (second, 1), (third, 1)]:
         stored = feed.backfill(lake, source.as_of(night), deliveries=1).read("sessions")
         assert stored.count() == sessions

@@ -44,7 +44,7 @@ def clickstream_line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     if_kept = F.when(F.isnull("event_ts"), "kept_without_time").otherwise("kept_with_time")
     labelled = [
         (shop.raw(CLICKSTREAM), F.lit("line")),
-        (shop.web_events_quarantine, F.lit("quarantined")),
+        (shop.quarantine_beside_events(), F.lit("quarantined")),
         (shop.judged_events, F.coalesce("drop_reason", if_kept)),
     ]
     tallies = stack(rows.select("ingest_date", fate.alias("fate")) for rows, fate in labelled)

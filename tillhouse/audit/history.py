@@ -1,38 +1,65 @@
 """What the nightly batches did over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.times import day, this_second
 from tillhouse.lake import open_shop
 from tillhouse.models.rules import CITIES
 from tillhouse.models.silver import nightly_versions
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.nights import nights_of, with_adjacent_nights
-from tillhouse.sources.schemas import DATABASE_TABLES, RAW_TABLES, id_column
+from tillhouse.sources.schemas import CSV_FEEDS, DATABASE_TABLES, RAW_TABLES, id_column
 
 # The merged tables, each with the column by which a newer version wins; lines have none.
 MERGE_VERSIONS = {"raw_orders": "updated_at", "raw_payments": "updated_at", "raw_order_items": None}
 MERGE_OUTCOMES = ("inserted", "updated", "ignored")
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each source and night: its batch beside the one before, and the age of its latest batch.
+def _arrivals(rows: DataFrame, table: str) -> DataFrame:
+    """One row per row of a source, and one more for each that tells something new.
 
-    The nightly run carries on without a batch, so this is where a feed that has stopped shows.
+    A sheet is landed whole every night, so only the first arrival of one of its rows is news.
     """
-    raw = open_shop(spark, data_dir).raw
-    arrivals = stack(raw(table).withColumn("source", F.lit(table)) for table in RAW_TABLES)
-    sizes = [
-        {"table_name": table, "batch_rows": F.count_if(F.col("source") == table)}
+    if table not in CSV_FEEDS:
+        return rows.withColumns({"delivered": F.lit(1), "is_news": F.lit(True)})
+    firsts = rows.groupBy(*CSV_FEEDS[table].names).agg(F.min("ingest_date").alias("ingest_date"))
+    news = firsts.withColumn("is_news", F.lit(True))
+    return stack([rows.withColumn("delivered", F.lit(1)), news])
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """For each source and night: its batch beside the one before, and the age of its latest news.
+
+    The nightly run carries on without a batch, so this is where a feed that has stopped shows. The
+    nights run from the first batch to ``as_of``, by default today in UTC. A sheet whose rows have
+    all come before counts as stopped.
+    """
+    as_of = as_of or this_second().date()
+    raw = open_shop(spark, data_dir).as_of(as_of).raw
+    arrivals = [
+        _arrivals(raw(table), table).select(
+            F.lit(table).alias("table_name"), "ingest_date", "delivered", "is_news"
+        )
         for table in RAW_TABLES
     ]
-    nights = arrivals.groupBy(F.col("ingest_date").alias("run_date")).agg(as_rows(*sizes))
+    calendar = (
+        nights_of(map(raw, RAW_TABLES))
+        .agg(F.explode(F.sequence(F.min("ingest_date"), day(as_of))).alias("ingest_date"))
+        .withColumn("table_name", F.explode(F.lit(list(RAW_TABLES))))
+    )
+    nights = (
+        stack([*arrivals, calendar])
+        .groupBy("table_name", F.col("ingest_date").alias("run_date"))
+        .agg(F.count("delivered").alias("batch_rows"), F.max("is_news").alias("has_news"))
+    )
     so_far = Window.partitionBy("table_name").orderBy("run_date")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    came = F.col("batch_rows") > 0
-    previous = F.last(F.when(came, F.col("batch_rows")), ignorenulls=True).over(before)
-    latest = F.max(F.when(came, F.col("run_date"))).over(so_far)
+    previous = F.last(F.nullif("batch_rows", F.lit(0)), ignorenulls=True).over(before)
+    latest = F.max(F.when(F.col("has_news"), F.col("run_date"))).over(so_far)
     return nights.select(
         "table_name",
         "run_date",

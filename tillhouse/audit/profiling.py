@@ -1,10 +1,12 @@
 """What the raw layer looks like before any cleaning."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions import sketches
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import is_blank, normal_form
@@ -44,10 +46,11 @@ def _spellings(rows: DataFrame, table: str, column: str) -> DataFrame:
 
 def profile_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each raw table, and how often the four known defects occur."""
-    raw = open_shop(spark, data_dir).raw
+    shop = open_shop(spark, data_dir)
+    raw, whole = shop.raw, together(spark, [partial(shop.delivered, table) for table in RAW_TABLES])
     metrics = {
-        table: {"rows": F.count("*"), "columns": F.lit(len(schema))}
-        for table, schema in RAW_TABLES.items()
+        table: {"rows": F.count("*"), "columns": F.lit(len(rows.columns))}
+        for table, rows in zip(RAW_TABLES, whole)
     }
     is_test = F.col("email").endswith(rules.TEST_EMAIL_SUFFIX)
     is_placeholder = F.col("order_date") == day(rules.PLACEHOLDER_DATE)

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import CHECKPOINT_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from tillhouse.functions.times import day
+from tillhouse.functions.times import within
 from tillhouse.lake import open_shop
 from tillhouse.models.gold import line_totals
 from tillhouse.models.rules import is_billable
@@ -26,13 +25,13 @@ def order_ledger(shop: Shop) -> DataFrame:
 
 
 def reconcile_payments(
-    spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
+    spark: SparkSession, data_dir: str, through: date | None = None
 ) -> DataFrame:
-    """Check that first payments equal gross revenue for the orders up to ``through``.
+    """Check that first payments equal gross revenue for all orders, or those up to ``through``.
 
     They agree only if retries, double-submitted lines and test accounts are all handled right.
     """
-    orders = order_ledger(open_shop(spark, data_dir)).where(F.col("order_date") <= day(through))
+    orders = order_ledger(open_shop(spark, data_dir)).where(within("order_date", last_day=through))
     difference = (F.col("payments_total") - F.col("gross_revenue")).cast(MONEY_TOTAL)
     return orders.agg(
         F.count_if(is_billable()).alias("billable_orders"),

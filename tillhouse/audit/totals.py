@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import CHECKPOINT_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from tillhouse.functions.times import day
+from tillhouse.functions.times import within
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.measures import funnel_counts, revenue_measures
 from tillhouse.models.staging import real_customers
@@ -17,12 +16,10 @@ from tillhouse.shop import Shop
 MANIFEST_SCHEMA = f"totals array<struct<section string, item string, total {MONEY_TOTAL}>>"
 
 
-def checkpoint_totals(
-    spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
-) -> DataFrame:
+def checkpoint_totals(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """One row of totals that confirm a Silver build. Orders and lines count up to ``through``."""
     shop = open_shop(spark, data_dir)
-    in_period, rows = F.col("order_date") <= day(through), F.count("*")
+    in_period, rows = within("order_date", last_day=through), F.count("*")
     return one_row(
         real_customers(shop.silver_customers).agg(
             rows.alias("customer_count"), F.count_distinct("city").alias("city_count")
@@ -31,7 +28,7 @@ def checkpoint_totals(
             rows.alias("product_count"), F.count_distinct("category").alias("category_count")
         ),
         shop.stg_orders.where(in_period).agg(rows.alias("order_count")),
-        shop.fact_sales.where(in_period).agg(rows.alias("line_count")),
+        shop.period("fact_sales", None, through).agg(rows.alias("line_count")),
         shop.silver_marketing_spend.agg(
             rows.alias("marketing_rows"),
             money_total("spend_amount").alias("marketing_spend"),
@@ -40,7 +37,7 @@ def checkpoint_totals(
         shop.current_supplier_cost.agg(
             rows.alias("supplier_rows"), money_total("supplier_cost").alias("supplier_cost_total")
         ),
-        shop.web_events_quarantine.agg(rows.alias("quarantined_lines")),
+        shop.quarantine_beside_events().agg(rows.alias("quarantined_lines")),
         shop.sessions_with().agg(
             or_zero(F.sum("events")).alias("clean_events"), rows.alias("session_count")
         ),
@@ -61,10 +58,10 @@ def lake_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_split(
-    spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
+    spark: SparkSession, data_dir: str, through: date | None = None
 ) -> DataFrame:
     """Real customers' orders up to ``through`` by their latest status, ranked by frequency."""
-    orders = open_shop(spark, data_dir).stg_orders.where(F.col("order_date") <= day(through))
+    orders = open_shop(spark, data_dir).stg_orders.where(within("order_date", last_day=through))
     statuses = orders.groupBy("status").agg(F.count("*").alias("order_count"))
     # The window holds the five statuses and null.
     return statuses.withColumn("count_rank", F.rank().over(Window.orderBy(F.desc("order_count"))))

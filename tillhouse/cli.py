@@ -16,6 +16,7 @@ from tillhouse.session import build_session
 # Jobs that are gates: rows of their result that meet the condition make the exit status 1.
 FAILURES = {
     "nightly_load": "tests_failed > 0",
+    "lake_rebuild": "tests_failed > 0",
     "nightly_run": "tests_failed > 0",
     "gold_build": "NOT build_passed",
     "gold_tests": "NOT passed",

@@ -45,6 +45,12 @@ def day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def within(name: str, first_day: date | None = None, last_day: date | None = None) -> Column:
+    """Whether a date lies between two days, inclusive. A day that is left out sets no bound."""
+    after = F.col(name) >= day(first_day) if first_day else F.lit(True)
+    return after & (F.col(name) <= day(last_day)) if last_day else after
+
+
 def read_date(text: Column, *notations: str) -> Column:
     """The whole text as a date in the first notation that fits (by default, any known one)."""
     return F.coalesce(

@@ -13,12 +13,16 @@ from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.control import ControlTable
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Folder
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.journal import Journal
+from tillhouse.sources.store import JOURNAL_FOLDER, TableStore
 
 log = logging.getLogger(__name__)
 
 PRODUCTION = "gold"
 
+# A build that is held back from readers is stored under table names that start with this.
+HELD = "held_"
+
 
 class Lake:
     """Everything that jobs store. Without a root it is a new, empty lake in the shared folder."""
@@ -52,20 +56,32 @@ class Lake:
         """The load rules and high-water marks."""
         return ControlTable(self.spark, self.path("control"))
 
+    @cached_property
+    def landing_progress(self) -> Journal:
+        """The night ``through`` which dated extracts have been copied to Bronze."""
+        return Journal(self.spark, self.path("bronze", "_landed"))
+
     def gold(self, target: str = PRODUCTION) -> TableStore:
         """The star schema of one target. Targets share no file, so one can't damage another."""
         if target in self.AREAS or not re.fullmatch(r"\w[\w-]*", target):
             raise ValueError(f"{target!r} can't name a Gold target")
         return TableStore(self.spark, f"{self.root}/{target}")
 
+    def targets(self) -> list[str]:
+        """The Gold targets that have been built."""
+        root = Folder(self.spark, self.root)
+        others = [name for name in root.names() if name not in self.AREAS]
+        return [name for name in others if root.has(f"{name}/{JOURNAL_FOLDER}")]
+
     def landed(self) -> Shop:
         """The shop derived from the batches in Bronze alone."""
 
         def missing(table: str) -> DataFrame:
             raise LookupError(f"{self.root} has no Bronze layer to read {table} from")
 
-        has_bronze = Folder(self.spark, self.root).has("bronze")
-        return Shop(cache(self.bronze.read) if has_bronze else missing)
+        if not Folder(self.spark, self.root).has("bronze"):
+            return Shop(missing)
+        return Shop(cache(self.bronze.read), delivered=cache(self.bronze.stored))
 
     def shop(self, target: str | None = None, through: date | None = None) -> Shop:
         """The shop on stored Bronze and Silver, and on the Gold of ``target`` if one is given.
@@ -76,7 +92,9 @@ class Lake:
         landed = self.landed().as_of(through) if through else self.landed()
         stores = [self.silver, self.gold(target)] if target else [self.silver]
         snapshots = [store.snapshot() for store in stores]
-        return Shop(landed.raw, {name: each for each in snapshots for name in each.versions})
+        # A table that exists only in a held build must raise, and not be derived from Silver.
+        stored = {name.removeprefix(HELD): each for each in snapshots for name in each.versions}
+        return Shop(landed.raw, stored, landed.delivered)
 
 
 def open_shop(spark: SparkSession, data_dir: str, target: str | None = PRODUCTION) -> Shop:
@@ -86,4 +104,5 @@ def open_shop(spark: SparkSession, data_dir: str, target: str | None = PRODUCTIO
     """
     if {"bronze", "silver", PRODUCTION}.intersection(Folder(spark, data_dir).names()):
         return Lake(spark, data_dir).shop(target)
-    return Shop(cache(Extracts(spark, data_dir).read))
+    extracts = Extracts(spark, data_dir)
+    return Shop(cache(extracts.read), delivered=cache(extracts.read_checked))

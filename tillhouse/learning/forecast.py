@@ -2,26 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import FORECAST_CUTOFF
-from tillhouse.functions.numbers import money_total, ratio
+from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.functions.times import DAY, day
 from tillhouse.lake import open_shop
-from tillhouse.models.rules import CALENDAR_START
+from tillhouse.learning.series import days_until
 from tillhouse.operators.frames import stack
 from tillhouse.reports.sales import daily_category_revenue
 from tillhouse.scratch import materialize
 
+# A past day's weight in the fit halves with every so many days of age.
+HALF_LIFE_DAYS = 240
+
 
 def _gap_free(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Each category that sold before ``first_day``, from its first sale to the forecast's end."""
-    first_sale = F.greatest(F.min("date_day"), day(min(CALENDAR_START, first_day)))
+    """Each category that sold before ``first_day``, on all its trading days and the forecast's."""
+    next_sale = F.lead("date_day").over(Window.partitionBy("category").orderBy("date_day"))
+    to_the_end = F.sequence("date_day", day(first_day + (days - 1) * DAY))
     every_day = (
         daily.where(F.col("date_day") < day(first_day))
-        .groupBy("category")
-        .agg(F.explode(F.sequence(first_sale, day(first_day + (days - 1) * DAY))).alias("date_day"))
+        .withColumn("days", F.when(next_sale.isNull(), to_the_end).otherwise(days_until(next_sale)))
+        .select("category", F.explode("days").alias("date_day"))
     )
     return (
         stack([daily, every_day.withColumn("wanted", F.lit(True))])
@@ -36,21 +39,29 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
 
     The forecast is a linear trend times a weekday factor, scaled so that half of the past days
     fall below it. Aiming at the median keeps a reseller's rare bulk orders from inflating it.
-    Every window holds one row per calendar day.
+    All history counts, but recent days count more, so stray early dates can't tilt the trend. Every
+    window holds one row per calendar day.
     """
     category = Window.partitionBy("category")
     weekday = Window.partitionBy("category", F.dayofweek("date_day"))
     time = F.datediff("date_day", day(first_day))
     known = F.when(time < 0, F.col("actual_revenue").cast("double"))
+    weight = F.ceil(F.pow(F.lit(2), 30 + time / HALF_LIFE_DAYS))
+
+    def mean(value: Column, over: Window = category) -> Column:
+        counted = F.when(value.isNotNull(), weight)
+        return ratio(F.sum(value * weight).over(over), F.sum(counted).over(over))
 
-    levelled = ratio(known, F.col("rhythm"))
-    slope = F.coalesce(F.regr_slope(levelled, time).over(category), F.lit(0.0))
-    level = F.coalesce(F.regr_intercept(levelled, time).over(category), F.lit(1.0))
-    scale = F.percentile(ratio(known, F.col("expected")), 0.5).over(category)
+    levelled, lead = F.col("levelled"), time - F.col("middle")
+    slope = ratio(mean(lead * levelled), mean(F.when(levelled.isNotNull(), lead * lead)) + 1e-9)
+    trend = F.coalesce(mean(levelled), F.lit(1.0)) + or_zero(slope * lead)
+    scale = F.percentile(ratio(known, F.col("expected")), 0.5, weight).over(category)
     return (
         _gap_free(daily, first_day, days)
-        .withColumn("rhythm", F.avg(known).over(weekday))
-        .withColumn("expected", F.greatest(F.col("rhythm") * (level + slope * time), F.lit(0.0)))
+        .withColumn("rhythm", mean(known, weekday))
+        .withColumn("levelled", ratio(known, F.col("rhythm")))
+        .withColumn("middle", mean(F.when(levelled.isNotNull(), time)))
+        .withColumn("expected", F.greatest(F.col("rhythm") * trend, F.lit(0.0)))
         .withColumn("forecast", F.greatest(F.col("expected") * scale, F.lit(0.0)))
         .where(time >= 0)
         .select("category", "date_day", "actual_revenue", "forecast")
@@ -58,7 +69,7 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = FORECAST_CUTOFF, days: int = 28
+    spark: SparkSession, data_dir: str, first_day: date, days: int = 28
 ) -> DataFrame:
     """Forecast daily gross revenue per category from ``first_day`` on, beside what happened."""
     daily = materialize(daily_category_revenue(open_shop(spark, data_dir)))

@@ -1,168 +1,108 @@
-"""A marketing mix model: how much daily revenue each channel's spend accounts for.
+"""Marketing mix models: how much daily revenue each channel's spend accounts for.
 
-Revenue is a trend, a weekday pattern and one term per channel. A channel's spend carries over to
-later days with geometric decay, and its effect saturates as ``stock / (stock + half point)``.
-Spark reduces the days to one small moment matrix for each candidate decay and half point. The
-regressions are solved from those, and the candidate that best predicts held-out weeks wins.
-
-The model sees association only: spend that merely follows demand is credited with it too.
+Spark sums all sales and spend into one row per market and day, and fits the markets side by side.
+The model, which ``response_curves`` describes, sees association only: spend that merely follows
+demand is credited with it too.
 """
 
-from datetime import date
-from itertools import combinations, product
-
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import CHECKPOINT_DATE
-from tillhouse.functions.numbers import money_total, ratio
-from tillhouse.functions.times import day
+from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.lake import open_shop
-from tillhouse.models.rules import CALENDAR_START, CHANNELS
-from tillhouse.operators.frames import as_rows, literal_frame, stack
-from tillhouse.scratch import materialize
-
-DECAYS = (0.0, 0.3, 0.6, 0.8)
-# The stock at which a channel has half of its greatest effect, in multiples of its mean spend.
-HALF_POINTS = (0.5, 1.0, 2.0, 4.0)
-MEMORY_DAYS = 28
-HOLD_OUT_EVERY_WEEKS = 5
-
-# The columns of a moment matrix: the channels, the controls (first the constant), then revenue.
-MEDIA = len(CHANNELS.values)
-CONSTANT = MEDIA
-
-
-def daily_series(orders: DataFrame, spend: DataFrame, through: date) -> DataFrame:
-    """One row per calendar day up to ``through``, with its revenue and each channel's spend."""
-    sales = orders.withColumnRenamed("order_date", "date_day")
-    days = F.explode(F.sequence(day(CALENDAR_START), day(through))).alias("date_day")
-    calendar = orders.sparkSession.range(1).select(days)
-    budgets = [money_total("spend_amount", F.col("channel") == name) for name in CHANNELS.values]
-    return (
-        stack([sales, spend.withColumnRenamed("spend_date", "date_day"), calendar])
-        .where(F.col("date_day").between(day(CALENDAR_START), day(through)))
-        .groupBy("date_day")
-        .agg(money_total("gross_revenue").alias("revenue"), F.array(*budgets).alias("spend"))
-    )
-
-
-def _moments(daily: DataFrame, mean_spend: list[float]) -> dict[tuple, list[np.ndarray]]:
-    """For each (decay, half point), the sums of products over training and held-out days."""
-    decay, half_point = F.col("decay"), F.col("half_point")
-    candidates = [{"decay": d, "half_point": h} for d, h in product(DECAYS, HALF_POINTS)]
-    memory = Window.partitionBy(decay, half_point).orderBy("date_day").rowsBetween(-MEMORY_DAYS, 0)
-
-    def response(channel: int) -> Column:
-        stock = (1 - decay) * F.aggregate(
-            "recent", F.lit(0.0), lambda kept, spend: kept * decay + spend[channel]
-        )
-        stock = F.greatest(stock, F.lit(0.0))
-        return stock / (stock + half_point * max(mean_spend[channel], 1.0))
-
-    elapsed = F.datediff("date_day", day(CALENDAR_START))
-    controls = [F.lit(1), elapsed / 365, *[F.weekday("date_day") == n for n in range(6)]]
-    terms = [*map(response, range(MEDIA)), *controls, F.col("revenue")]
-    products = F.flatten(F.transform("terms", lambda a: F.transform("terms", lambda b: a * b)))
-    held_out = (F.floor(elapsed / 7) % HOLD_OUT_EVERY_WEEKS == 0).alias("held_out")
-    sums = (
-        daily.select("*", as_rows(*candidates))
-        .withColumn("recent", F.collect_list(F.col("spend").cast("array<double>")).over(memory))
-        .withColumn("terms", F.array(*[term.cast("double") for term in terms]))
-        .groupBy(decay, half_point, held_out)
-        .agg(Summarizer.sum(array_to_vector(products)).alias("sums"))
-    )
-    shape = (len(terms), len(terms))
-    moments = {pair: [np.zeros(shape)] * 2 for pair in product(DECAYS, HALF_POINTS)}
-    for row in sums.collect():  # two rows per candidate
-        moments[row.decay, row.half_point][row.held_out] = row.sums.toArray().reshape(shape)
-    return moments
-
-
-def _squared_error(moments: np.ndarray, weights: np.ndarray) -> float:
-    residual = np.append(weights, -1.0)
-    return float(residual @ moments @ residual)
-
-
-def _least_squares(moments: np.ndarray, used: list[int]) -> np.ndarray:
-    weights = np.zeros(len(moments) - 1)
-    weights[used] = np.linalg.lstsq(moments[np.ix_(used, used)], moments[used, -1])[0]
-    return weights
-
-
-def _fit(moments: np.ndarray) -> np.ndarray:
-    """Least squares in which no channel lowers revenue: the best of all subsets of channels."""
-    controls = range(CONSTANT, len(moments) - 1)
-    fits = [
-        _least_squares(moments, [*channels, *controls])
-        for size in range(MEDIA + 1)
-        for channels in combinations(range(MEDIA), size)
-    ]
-    allowed = [weights for weights in fits if (weights[:MEDIA] >= 0).all()]
-    return min(allowed, key=lambda weights: _squared_error(moments, weights))
+from tillhouse.learning.response_curves import Effect, channel_effects
+from tillhouse.learning.series import days_until
+from tillhouse.models.rules import CHANNELS
+from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.sources.extracts import Extracts
 
+# A sale day has over three times the orders of the usual day in the eight weeks before it.
+SALE_FACTOR, USUAL_DAYS = 3, 56
 
-def _standard_errors(moments: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How far each weight may be off, given the revenue that the fit leaves unexplained."""
-    spare_days = max(moments[CONSTANT, CONSTANT] - len(weights), 1)
-    noise = _squared_error(moments, weights) / spare_days
-    return np.sqrt(np.abs(noise * np.linalg.pinv(moments[:-1, :-1]).diagonal()))
 
+def mix_effects(revenue: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per market and channel: the spend, the revenue it accounts for, and what more would return.
 
-def _revenue_effects(moments: np.ndarray) -> list[list[float]]:
-    """Per channel: the revenue that it accounts for, the standard error of that, and its growth.
-
-    Scaling a channel's spend by ``1 + e`` raises each day's response r by ``e * r * (1 - r)``, and
-    so the revenue by ``e`` times the growth.
+    ``revenue`` has one row per ``market_id`` and ``date_day``, with ``revenue`` and
+    ``on_promotion``. ``spend`` has any number, with ``channel`` and ``spend_amount``. A task holds
+    one market's days. An ``attributed_revenue`` below twice its ``standard_error`` may be noise.
     """
-    weights = _fit(moments)
-    errors = _standard_errors(moments, weights)[:MEDIA]
-    responses, squares = moments[CONSTANT, :MEDIA], moments.diagonal()[:MEDIA]
-    attributed, growth = weights[:MEDIA] * responses, weights[:MEDIA] * (responses - squares)
-    return np.column_stack([attributed, errors * responses, growth]).tolist()
-
 
-def channel_effects(daily: DataFrame) -> DataFrame:
-    """Each channel's spend, the revenue it accounts for, and what a little more would return.
-
-    An ``attributed_revenue`` below about twice its ``standard_error`` may well be noise.
-    """
-    totals = F.array(*[money_total(F.col("spend")[channel]) for channel in range(MEDIA)])
-    days, spend = daily.agg(F.count("*"), totals).first()
-    mean_spend = [float(total) / days for total in spend]
-    moments = _moments(daily, mean_spend)
-
-    errors = {pair: _squared_error(test, _fit(train)) for pair, (train, test) in moments.items()}
-    decay, half_point = min(errors, key=errors.get)
-    train, test = moments[decay, half_point]
-    variation = _squared_error(test, _least_squares(test, [CONSTANT]))
-    explained = 1 - errors[decay, half_point] / variation if variation > 0 else None
-
-    channels = zip(CHANNELS.values, spend, mean_spend, _revenue_effects(train + test))
-    estimates = literal_frame(
-        daily.sparkSession,
-        [
-            (channel, total, decay, half_point * mean, *effects, explained)
-            for channel, total, mean, effects in channels
-        ],
-        "channel string, spend decimal(38,2), carry_over double, half_effect_spend double, "
-        "attributed_revenue double, standard_error double, growth double, "
-        "held_out_r_squared double",
+    def fit_market(rows: pd.DataFrame) -> pd.DataFrame:
+        days = np.unique(rows.day)
+        sales = rows[rows.channel.isna()].set_index("day").reindex(days)
+        paid = rows.dropna(subset="channel").pivot(index="day", columns="channel", values="amount")
+        if paid.columns.empty:
+            return pd.DataFrame()
+        series = sales.amount.to_numpy(), sales.on_promotion.eq(True).to_numpy()
+        effects = channel_effects(days, *series, paid.reindex(days).fillna(0).to_numpy())
+        return pd.DataFrame(effects).assign(market_id=rows.market_id[0], channel=paid.columns)
+
+    daily_spend = spend.groupBy("market_id", "channel", "date_day").agg(
+        money_total("spend_amount").alias("amount")
+    )
+    estimates = ", ".join(f"{name} double" for name in Effect._fields)
+    effects = (
+        stack([revenue.withColumnRenamed("revenue", "amount"), daily_spend])
+        .where(F.isnotnull("date_day"))
+        .withColumns({"day": F.unix_date("date_day"), "amount": F.col("amount").cast("double")})
+        .select("market_id", "day", "channel", "amount", "on_promotion")
+        .repartition(revenue.sparkSession.sparkContext.defaultParallelism, "market_id")
+        .groupBy("market_id")
+        .applyInPandas(fit_market, f"market_id bigint, channel string, {estimates}")
     )
     returns = {
         "return_on_spend": ratio(F.col("attributed_revenue"), F.col("spend")),
         "marginal_return": ratio(F.col("growth"), F.col("spend")),
     }
-    return estimates.withColumns(returns).drop("growth")
+    totals = daily_spend.groupBy("market_id", "channel").agg(money_total("amount").alias("spend"))
+    return totals.join(effects, ["market_id", "channel"], "left").withColumns(returns).drop("growth")
+
+
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """The revenue of each day on which the shop traded, and whether its orders show a sale."""
+    # Both windows hold one row per calendar day.
+    in_time = Window.partitionBy("market_id").orderBy("date_day")
+    sold = (
+        orders.groupBy(F.col("order_date").alias("date_day"))
+        .agg(F.count("*").alias("orders"), money_total("gross_revenue").alias("revenue"))
+        .withColumn("market_id", F.lit(0))
+        .withColumn("covered", days_until(F.lead("date_day").over(in_time)))
+    )
+    own_day = F.col("position") == 0
+    usual = F.percentile("orders", 0.5).over(in_time.rowsBetween(-USUAL_DAYS, -1))
+    return (
+        sold.select("*", F.posexplode("covered").alias("position", "traded"))
+        .withColumns({name: or_zero(F.when(own_day, F.col(name))) for name in ("orders", "revenue")})
+        .withColumn("date_day", F.col("traded"))
+        .withColumn("on_promotion", F.col("orders") > SALE_FACTOR * (usual + 1))
+        .select("market_id", "date_day", "revenue", "on_promotion")
+    )
 
 
-def marketing_mix_model(
-    spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
-) -> DataFrame:
-    """Estimate each marketing channel's effect on daily revenue up to ``through``."""
+def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each marketing channel's effect on the shop's daily revenue, over all its history."""
     shop = open_shop(spark, data_dir)
-    daily = daily_series(shop.billable_orders, shop.stg_marketing_spend, through)
-    return channel_effects(materialize(daily))
+    every_channel = literal_frame(spark, [[name] for name in CHANNELS.values], "channel string")
+    booked = shop.stg_marketing_spend.withColumnRenamed("spend_date", "date_day")
+    spend = stack([booked, every_channel]).where(F.isnotnull("channel"))
+    revenue = daily_revenue(shop.billable_orders)
+    return mix_effects(revenue, spend.withColumn("market_id", F.lit(0))).drop("market_id")
+
+
+def market_mix_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each channel's effect in every regional market, with that market's own curves.
+
+    Rows that were delivered twice count once, and credits are netted against the day's spend.
+    """
+    source = Extracts(spark, data_dir)
+    revenue = (
+        source.read("market_revenue")
+        .distinct()
+        .groupBy("market_id", F.col("sale_date").alias("date_day"))
+        .agg(F.sum("revenue").alias("revenue"), F.max("on_promotion").alias("on_promotion"))
+    )
+    spend = source.read("market_spend").distinct().withColumnRenamed("spend_date", "date_day")
+    return mix_effects(revenue, spend)

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import ORDER_RETURN_CUTOFF, REPEAT_PURCHASE_CUTOFF
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
@@ -15,11 +14,10 @@ from tillhouse.operators.joins import lookup
 
 REPEAT_HORIZON = timedelta(days=90)
 RECENT_DAYS = (30, 90, 180, 365)
-TRAINING_SNAPSHOTS = 2
 
 
 def order_return_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = ORDER_RETURN_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date, root: str | None = None
 ) -> DataFrame:
     """Score the completed orders from ``cutoff`` on by return risk, from basket and payment."""
     shop = open_shop(spark, data_dir)
@@ -59,15 +57,17 @@ def order_return_model(
 def repeat_purchase_model(
     spark: SparkSession,
     data_dir: str,
+    cutoff: date,
     root: str | None = None,
-    cutoff: date = REPEAT_PURCHASE_CUTOFF,
+    training_snapshots: int = 2,
 ) -> DataFrame:
     """Score the buyers before ``cutoff`` by how likely they are to order in the next 90 days.
 
     The model learns from the same question asked on earlier days, whose answers were known by the
-    cut-off.
+    cut-off. There are ``training_snapshots`` such days, 90 days apart, which bounds the labelled
+    rows at that many per buyer. Each row's features draw on the buyer's whole history.
     """
-    asked_on = [day(cutoff - back * REPEAT_HORIZON) for back in range(TRAINING_SNAPSHOTS + 1)]
+    asked_on = [day(cutoff - back * REPEAT_HORIZON) for back in range(training_snapshots + 1)]
     age = F.datediff("asked_on", "order_date")
     past_age = F.when(age > 0, age)
     histories = (

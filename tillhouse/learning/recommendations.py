@@ -3,15 +3,14 @@
 A customer's products, in the order of first purchase, form a chain, and neighbours in a chain are
 evidence that two products belong together. That takes one link per purchase, where comparing all
 of a customer's products would take their square. A product's score for a customer is the strength
-of the rules that lead to it from the customer's own products, plus its overall popularity.
+of the strongest rule that leads to it from one of the customer's own, plus its overall popularity.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import RECOMMENDATION_CUTOFF
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import day
 from tillhouse.lake import Lake, open_shop
@@ -21,14 +20,16 @@ from tillhouse.operators.running import with_previous, with_total_before
 from tillhouse.scratch import materialize
 from tillhouse.sources.store import TableStore
 
-# A link is a rule if it has this share of its product's links; so a product has at most 50 rules.
-MIN_CONFIDENCE = 0.02
 # Links that every product is assumed to have to nowhere, so that rare products give weak rules.
 SHRINKAGE = 10
 
 
+def _score(strength: str) -> Column:
+    return or_zero(strength) + F.col("popularity")
+
+
 def _rules(purchases: DataFrame) -> DataFrame:
-    """``product_id``, a product ``suggested`` by it, and the rule's ``strength``."""
+    """``product_id``, every product ``suggested`` by it, and the rule's ``strength``."""
     this, before = F.col("product_id"), F.col("before")
     chains = with_previous(purchases, ["customer_id"], ["first_line"], before=this)
     links = materialize(
@@ -43,7 +44,7 @@ def _rules(purchases: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("links"))
     strength = F.col("count") / (F.col("links") + SHRINKAGE)
-    rules = lookup(links, totals, "product_id", "inner").where(strength >= MIN_CONFIDENCE)
+    rules = lookup(links, totals, "product_id", "inner")
     return rules.select("product_id", "suggested", strength.alias("strength"))
 
 
@@ -56,6 +57,42 @@ def _bestsellers(purchases: DataFrame) -> DataFrame:
     return materialize(placed.select("product_id", "place", popularity))
 
 
+def _suggested_candidates(
+    purchases: DataFrame, rules: DataFrame, bestsellers: DataFrame, size: int
+) -> DataFrame:
+    """For each purchase, rules that include its ``size`` best to products that are not bought.
+
+    A product's rules are ranked by score and cut into pages. Each purchase reads the first page,
+    and goes on, ever more pages at a time, only while it has not found enough. So a bestseller's
+    long list costs a buyer no more than a short one.
+    """
+    pair, page_size = ["customer_id", "product_id"], 2 * size
+    popularity = bestsellers.select(F.col("product_id").alias("suggested"), "popularity")
+    scored = lookup(rules, popularity, "suggested").withColumn("falling", -_score("strength"))
+    paged = materialize(
+        with_total_before(scored, ["product_id"], ["falling", "suggested"], place=F.lit(1)).select(
+            "product_id", "suggested", "strength", F.floor(F.col("place") / page_size).alias("page")
+        )
+    )
+    owned = purchases.select("customer_id", F.col("product_id").alias("suggested"), "first_line")
+    searching, found = purchases.select(*pair, F.lit(size).alias("missing")), []
+    pages = range(1)
+    while not found or not searching.isEmpty():
+        page = F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1])))
+        met = lookup(searching.withColumn("page", page), paged, ["product_id", "page"], "inner")
+        read = materialize(met.join(owned, ["customer_id", "suggested"], "left"))
+        found.append(read.select("customer_id", F.col("suggested").alias("product_id"), "strength"))
+        missing = F.max("missing") - F.count_if(F.isnull("first_line"))
+        searching = (
+            read.groupBy(*pair)
+            .agg(missing.alias("missing"), F.count("*").alias("rules"))
+            .where((F.col("missing") > 0) & (F.col("rules") == page_size * len(pages)))
+            .drop("rules")
+        )
+        pages = range(pages.stop, 8 * pages.stop)
+    return stack(found)
+
+
 def _popular_candidates(purchases: DataFrame, bestsellers: DataFrame, size: int) -> DataFrame:
     """For each customer, a few products that include the ``size`` most popular unbought ones.
 
@@ -78,26 +115,24 @@ def _popular_candidates(purchases: DataFrame, bestsellers: DataFrame, size: int)
 def recommend(sales: DataFrame, size: int) -> DataFrame:
     """For each buyer in ``sales``, the ``size`` unbought products with the highest scores.
 
-    A product that no rule suggests scores by popularity alone, so scoring the suggested and the
-    most popular products gives the same lists as scoring the whole catalog would.
+    A product that no rule suggests scores by popularity alone, so scoring the best suggested and
+    the most popular products gives the same lists as scoring the whole catalog would.
     """
     pair = ["customer_id", "product_id"]
     purchases = materialize(sales.groupBy(*pair).agg(F.min("order_item_id").alias("first_line")))
     bestsellers = _bestsellers(purchases)
-    suggested = lookup(purchases, _rules(purchases), "product_id", "inner").select(
-        "customer_id", F.col("suggested").alias("product_id"), "strength"
-    )
+    suggested = _suggested_candidates(purchases, _rules(purchases), bestsellers, size)
     unbought = (
         stack([suggested, _popular_candidates(purchases, bestsellers, size), purchases])
         .groupBy(*pair)
-        .agg(or_zero(F.sum("strength")).alias("affinity"), F.count("first_line").alias("bought"))
+        .agg(F.max("strength").alias("affinity"), F.count("first_line").alias("bought"))
         .where(F.col("bought") == 0)
     )
     # Spark cuts each customer's window to the top rows in every task before the shuffle.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(unbought, bestsellers, "product_id", "inner")
-        .withColumn("score", F.round("affinity", 9) + F.col("popularity"))
+        .withColumn("score", _score("affinity"))
         .withColumn("list_position", F.row_number().over(best_first))
         .where(F.col("list_position") <= size)
         .select("customer_id", "list_position", "product_id", "score")
@@ -105,11 +140,7 @@ def recommend(sales: DataFrame, size: int) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    cutoff: date = RECOMMENDATION_CUTOFF,
-    size: int = 10,
+    spark: SparkSession, data_dir: str, cutoff: date, root: str | None = None, size: int = 10
 ) -> DataFrame:
     """Store a list of products for each customer, learned from the sales before ``cutoff``."""
     sales = open_shop(spark, data_dir).billable_sales.where(F.col("order_date") < day(cutoff))

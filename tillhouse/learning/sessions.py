@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import BOT_BEHAVIOUR_CUTOFF, SESSION_PURCHASE_CUTOFF
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import normal_form
 from tillhouse.functions.times import day
@@ -23,10 +22,7 @@ def _seconds_spanned(moment: Column) -> Column:
 
 
 def session_purchase_model(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    cutoff: date = SESSION_PURCHASE_CUTOFF,
+    spark: SparkSession, data_dir: str, cutoff: date, root: str | None = None
 ) -> DataFrame:
     """Score the sessions from ``cutoff`` on by how likely their browsing is to end in a purchase.
 
@@ -62,7 +58,7 @@ def session_purchase_model(
 
 
 def bot_behaviour_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = BOT_BEHAVIOUR_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date, root: str | None = None
 ) -> DataFrame:
     """Score the sessions first seen from ``cutoff`` on by how much they behave like bots.
 

@@ -5,6 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.text import is_blank, normal_form
 from tillhouse.functions.times import read_instant
@@ -15,6 +16,7 @@ from tillhouse.operators.joins import flag_known
 from tillhouse.sources.schemas import WEB_EVENT
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+TROUBLED = "_line_with_a_fault"
 
 EVENT_COLUMNS = (*WEB_EVENT.names, "ingest_date")
 
@@ -24,22 +26,32 @@ DROP_REASONS = ("blank_session", "bot_session", "unknown_product")
 
 def read_lines(lines: DataFrame) -> DataFrame:
     """The fields of each line. One that is no event has a null ``event_id`` and keeps its text."""
+    schema = StructType([*WEB_EVENT, StructField(TROUBLED, StringType())])
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": TROUBLED}
     # Unpacking through a generator keeps later filters from being pushed below the parser, where
     # each of them would parse the line again.
-    fields = F.inline(F.array(F.from_json("value", WEB_EVENT, STRICT_JSON)))
-    unreadable = F.when(F.isnull("event_id"), F.col("value"))
-    return spread(lines).select("*", fields).withColumn("value", unreadable)
+    fields = F.inline(F.array(F.from_json("value", schema, options)))
+    # The parser keeps what it has read before a fault. That is right for a field of the wrong type
+    # but not for broken syntax, so the few lines with a fault are checked once more.
+    is_sound = F.isnull(TROUBLED) | F.try_parse_json(TROUBLED).isNotNull()
+    return (
+        spread(lines)
+        .select("*", fields)
+        .withColumn("event_id", F.when(is_sound, F.col("event_id")))
+        .withColumn("value", F.when(F.isnull("event_id"), F.col("value")))
+        .drop(TROUBLED)
+    )
+
+
+def _typed(read: DataFrame) -> DataFrame:
+    return read.withColumns(
+        {"event_type": normal_form("event_type"), "event_ts": read_instant(F.col("event_ts"))}
+    )
 
 
 def events_in(read: DataFrame) -> DataFrame:
     """The typed events among the result of ``read_lines``, repeats included."""
-    return (
-        read.where(F.isnotnull("event_id"))
-        .select(*EVENT_COLUMNS)
-        .withColumns(
-            {"event_type": normal_form("event_type"), "event_ts": read_instant(F.col("event_ts"))}
-        )
-    )
+    return _typed(read.where(F.isnotnull("event_id")).select(*EVENT_COLUMNS))
 
 
 def rejects_in(read: DataFrame) -> DataFrame:
@@ -57,6 +69,36 @@ def first_copies(events: DataFrame) -> DataFrame:
     return keep_first(events, ["event_id"], ["ingest_date"])
 
 
+def sift(read: DataFrame) -> DataFrame:
+    """The first copy of each event and all unreadable lines, from one parse and one shuffle.
+
+    An unreadable line travels under a digest of itself in place of an event id.
+    """
+    reject = F.when(F.isnull("event_id"), F.struct("value", "file_name"))
+    stand_in = F.sha2(F.to_json(F.struct("value", "file_name", "ingest_date")), 256)
+    # If the key seemed nullable, a later join would push a null check into a shuffle of its own.
+    key = F.coalesce("event_id", stand_in, F.lit(""))
+    content = F.struct("ingest_date", *EVENT_COLUMNS[1:-1], reject.alias("reject"))
+    copies = F.when(F.isnull("first.reject"), 1).otherwise(F.col("copies")).cast("int")
+    return (
+        _typed(read)
+        .select(key.alias("event_id"), content.alias("content"))
+        .groupBy("event_id")
+        .agg(F.min("content").alias("first"), F.count("*").alias("copies"))
+        .select("event_id", F.inline(F.array_repeat("first", copies)))
+    )
+
+
+def sifted_events(sifted: DataFrame) -> DataFrame:
+    """What ``first_copies`` gives, from the result of ``sift``."""
+    return sifted.where(F.isnull("reject")).select(*EVENT_COLUMNS)
+
+
+def sifted_rejects(sifted: DataFrame) -> DataFrame:
+    """What ``rejects_in`` gives, from the result of ``sift``."""
+    return sifted.where(F.isnotnull("reject")).select("reject.*", "ingest_date")
+
+
 def has_session() -> Column:
     """Whether an event's session id says anything."""
     return ~is_blank("session_id")
@@ -89,13 +131,26 @@ def without_unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame
     return flagged.where(~F.col("unknown_product")).drop("unknown_product")
 
 
-def with_drop_reason(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add to deduplicated events the first of ``DROP_REASONS`` that applies; null if it is clean.
+def judge(events: DataFrame, catalog: DataFrame, bots: DataFrame) -> DataFrame:
+    """Add ``drop_reason``: the first of ``DROP_REASONS`` that applies, or null for a clean event.
 
     Bots go by whole sessions, as their other events would inflate every stage of the funnel.
     """
     flagged = flag_unknown_products(events, catalog).withColumn("blank_session", ~has_session())
-    # This join goes last, so that a session's events end up side by side for later roll-ups.
-    flagged = flag_known(flagged, bot_session_ids(events), "session_id", "bot_session")
+    flagged = flag_known(flagged, bots, "session_id", "bot_session")
     reason = F.coalesce(*[F.when(F.col(name), name) for name in DROP_REASONS])
     return flagged.withColumn("drop_reason", reason).drop(*DROP_REASONS)
+
+
+def with_drop_reason(
+    events: DataFrame, catalog: DataFrame, bots: DataFrame | None = None
+) -> DataFrame:
+    """``judge`` deduplicated events, by default against the bot sessions among themselves.
+
+    Only three columns go through the joins by product and session. The few reasons found are joined
+    back by event id, by which deduplication has left the whole rows partitioned.
+    """
+    keys = events.select("event_id", "session_id", "product_id")
+    judged = judge(keys, catalog, bot_session_ids(events) if bots is None else bots)
+    reasons = judged.where(F.isnotnull("drop_reason")).select("event_id", "drop_reason")
+    return events.join(reasons, "event_id", "left")

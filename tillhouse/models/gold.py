@@ -14,6 +14,9 @@ from tillhouse.operators.joins import lookup
 
 TABLES = ("fact_sales", "fact_web_sessions", "dim_customer", "dim_product", "dim_date")
 
+# The date by which each fact is sliced, and stored in month folders.
+FACT_DATES = {"fact_sales": "order_date", "fact_web_sessions": "session_date"}
+
 EXPECTATIONS = (
     Expectation("fact_sales", "order_item_id", unique=True, not_null=True),
     Expectation("fact_sales", "customer_id", parent=("dim_customer", "customer_id")),

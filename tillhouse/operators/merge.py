@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:
+def side_by_side(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:
     """One row per key with the structs ``old`` and ``new``; a side that lacks the key is null."""
     whole = F.struct(*old.columns)
     return old.select(key, whole.alias("old")).join(new.select(key, whole.alias("new")), key, how)
@@ -20,12 +20,12 @@ def upsert_newer(stored: DataFrame, batch: DataFrame, key: str, version: str) ->
     With equal versions, or a null version on either side, the stored row stays.
     """
     winner = F.when(_supersedes(version), F.col("new")).otherwise(F.col("old"))
-    return _side_by_side(stored, batch, key, "full").select(winner.alias("row")).select("row.*")
+    return side_by_side(stored, batch, key, "full").select(winner.alias("row")).select("row.*")
 
 
 def replacements(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
     """What ``upsert_newer`` would change: the ``new`` row and the ``old`` one it ousts, if any."""
-    return _side_by_side(stored, batch, key, "right").where(_supersedes(version))
+    return side_by_side(stored, batch, key, "right").where(_supersedes(version))
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -49,7 +49,7 @@ def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
     row = F.coalesce("new", "old")
     return (
-        _side_by_side(old, new, key, "full")
+        side_by_side(old, new, key, "full")
         .where(~F.equal_null("old", "new"))
         .select(
             key,

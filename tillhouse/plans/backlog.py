@@ -6,28 +6,26 @@ Any number of nights is applied in one pass, with the same outcome as applying t
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.times import DAY, day
 from tillhouse.models import clickstream
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_known, lookup
-from tillhouse.operators.merge import unseen, upsert_newer
-from tillhouse.scratch import materialize
-from tillhouse.shop import Shop
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import matching, unseen
+from tillhouse.scratch import materialized
+from tillhouse.shop import Shop, night_reached
+from tillhouse.sources.keyed import insert_into, upsert_into
+from tillhouse.sources.layouts import by_id_range, by_night, day_number
 from tillhouse.sources.schemas import RAW_TABLES, SNAPSHOT_TABLES, raw_name, silver_name
 from tillhouse.sources.store import Draft, Snapshot, TableStore
 
 KEPT_EVENTS, DROPPED_EVENTS = "silver_web_events", "dropped_web_events"
-
-
-def night_reached(silver: Snapshot, table: str) -> date | None:
-    """The run date of the table's last update, which is noted with each commit."""
-    noted = silver.notes.get(table)
-    return date.fromisoformat(noted) if noted else None
+QUARANTINE = "web_events_quarantine"
 
 
 @dataclass(frozen=True)
@@ -58,12 +56,17 @@ class Backlog:
         return Shop(cache(self._condensed))
 
     def earlier(self, table: str) -> DataFrame:
-        """The stored rows that arrived before the backlog."""
-        return self.silver.read(table).where(F.col("ingest_date") < day(self.first_night))
+        """The rows in a table's night folders from before the backlog."""
+        return self.silver.read(table, folders=lambda night: night < day_number(self.first_night))
+
+    def redone_nights(self, table: str) -> list[int]:
+        """The night folders that an earlier run on the backlog's own nights has left in a table."""
+        nights = self.silver.versions[table].folder_numbers()
+        return [night for night in nights if night >= day_number(self.first_night)]
 
     def is_quiet(self) -> bool:
-        """Whether the table exists and got no batch. A batch that can't be read raises."""
-        return self.table in self.silver.versions and self.new.raw(raw_name(self.table)).isEmpty()
+        """Whether the table got no batch. A batch that can't be read raises."""
+        return self.new.raw(raw_name(self.table)).isEmpty()
 
     def _condensed(self, table: str) -> DataFrame:
         reached = table in SNAPSHOT_TABLES and night_reached(self.silver, silver_name(table))
@@ -79,63 +82,103 @@ def rebuild(backlog: Backlog) -> list[Draft]:
     return [backlog.store.replace(backlog.table, backlog.history.table(backlog.table))]
 
 
-def upsert(backlog: Backlog) -> list[Draft]:
-    """For rows that change: only the files that hold a key of the batch are rewritten."""
+def create_keyed(backlog: Backlog) -> list[Draft]:
+    """A table of one row per id, from the backlog alone."""
+    rows = backlog.new.table(backlog.table)
+    return [backlog.store.replace(backlog.table, rows, by_id_range(rows.columns[0]))]
+
+
+def _change_keyed(change: Callable[..., list[Draft]], backlog: Backlog) -> list[Draft]:
+    if backlog.table not in backlog.silver.versions:
+        return create_keyed(backlog)
     if backlog.is_quiet():
         return []
-    batch = backlog.new.table(backlog.table)
-    key = batch.columns[0]
+    with materialized(backlog.new.table(backlog.table)) as batch:
+        return change(backlog.store, backlog.table, batch, batch.columns[0])
 
-    def combine(stored: DataFrame) -> DataFrame:
-        return upsert_newer(stored, batch, key, "updated_at")
 
-    return [backlog.store.merge(backlog.table, batch, key, combine)]
+def upsert(backlog: Backlog) -> list[Draft]:
+    """For rows that change: only the id ranges with a new or newer row are rewritten."""
+    return _change_keyed(partial(upsert_into, version="updated_at"), backlog)
 
 
 def insert(backlog: Backlog) -> list[Draft]:
     """For rows that never change: new ids are appended and no file is rewritten."""
-    if backlog.is_quiet():
-        return []
-    batch = backlog.new.table(backlog.table)
-    stored = backlog.silver.read(backlog.table, like=batch)
-    return [backlog.store.append(backlog.table, unseen(stored, batch, batch.columns[0]))]
+    return _change_keyed(insert_into, backlog)
+
+
+def _write_lines(
+    store: TableStore, judged: DataFrame, sifted: DataFrame, gather: bool = False
+) -> list[Draft]:
+    """Write the kept events, the dropped events and the quarantine, by night and in one pass."""
+    rejects, layout = clickstream.sifted_rejects(sifted), by_night()
+    tables = {
+        KEPT_EVENTS: clickstream.EVENT_COLUMNS,
+        DROPPED_EVENTS: judged.columns,
+        QUARANTINE: rejects.columns,
+    }
+    destination = (
+        F.when(F.isnull("event_id"), QUARANTINE)
+        .when(F.isnull("drop_reason"), KEPT_EVENTS)
+        .otherwise(DROPPED_EVENTS)
+    )
+    rows = stack([judged, rejects])
+    return store.split(layout.gathered(rows) if gather else rows, destination, tables, layout)
 
 
-def _judge_with_history(backlog: Backlog, catalog: DataFrame) -> DataFrame:
-    """The stored events and the backlog's new ones, each with its present ``drop_reason``.
+def create_events(backlog: Backlog, gather: bool = False) -> list[Draft]:
+    """The event tables from the backlog alone. Over many nights, ``gather`` keeps files large."""
+    sifted = backlog.new.sifted_lines
+    events = clickstream.sifted_events(sifted)
+    judged = clickstream.with_drop_reason(events, backlog.history.silver_products)
+    return _write_lines(backlog.store, judged, sifted, gather)
 
-    A dropped event is judged again, as its product may have come since. A kept one can only be
-    exposed as a bot's. Those few sessions are found first, so the rest needs no shuffle.
-    """
-    kept, dropped = backlog.earlier(KEPT_EVENTS), backlog.earlier(DROPPED_EVENTS)
-    new = materialize(unseen(stack([kept, dropped]), backlog.new.first_event_copies, "event_id"))
-    bots = clickstream.bot_session_ids(new)
-    exposed = materialize(lookup(kept.select("session_id"), bots, "session_id", "semi").distinct())
-    carried = flag_known(kept, exposed, "session_id", "is_exposed").select(
-        *kept.columns, F.when(F.col("is_exposed"), "bot_session").alias("drop_reason")
-    )
-    unsettled = new.unionByName(dropped.drop("drop_reason"))
-    return carried.unionByName(clickstream.with_drop_reason(unsettled, catalog))
 
+def _add_events(backlog: Backlog, sifted: DataFrame, bots: DataFrame) -> list[Draft]:
+    """Write the new lines, and the stored nights that lose an event to the other table.
 
-def reclean_events(backlog: Backlog) -> list[Draft]:
-    """For web events: only the new lines are parsed. The dropped events are stored too."""
-    catalog = backlog.history.silver_products
-    if backlog.first_night:
-        judged = _judge_with_history(backlog, catalog)
-    else:
-        judged = clickstream.with_drop_reason(backlog.new.first_event_copies, catalog)
-    destination = F.when(F.isnull("drop_reason"), KEPT_EVENTS).otherwise(DROPPED_EVENTS)
-    tables = {KEPT_EVENTS: clickstream.EVENT_COLUMNS, DROPPED_EVENTS: judged.columns}
-    return backlog.store.split(judged, destination, tables)
+    A kept event goes when its session is exposed as a bot's, and a dropped one comes back when its
+    product arrives. The table that gains it gets one more folder for that night.
+    """
+    catalog, layout = backlog.history.silver_products, by_night()
+    stored = {table: backlog.earlier(table) for table in (KEPT_EVENTS, DROPPED_EVENTS)}
+    noted = stored[DROPPED_EVENTS].withColumnRenamed("drop_reason", "noted")
+    leaving = [
+        lookup(stored[KEPT_EVENTS], bots, "session_id", "semi"),
+        clickstream.judge(noted, catalog, bots).where(~F.equal_null("drop_reason", "noted")),
+    ]
+    found = together(backlog.store.spark, [partial(layout.numbers_in, rows) for rows in leaving])
+    stale = dict(zip(stored, found))
+
+    reopened = [backlog.silver.read(table, folders=stale[table]) for table in stale]
+    events = stack([clickstream.sifted_events(sifted), *reopened]).drop("drop_reason")
+    judged = clickstream.with_drop_reason(events, catalog, bots)
+    return [
+        backlog.store.extend(draft, stale.get(draft.table, []) + backlog.redone_nights(draft.table))
+        for draft in _write_lines(backlog.store, judged, sifted)
+    ]
+
+
+def extend_events(backlog: Backlog) -> list[Draft]:
+    """For web events and their quarantine: only the new lines are parsed, and only once."""
+    if not backlog.first_night:
+        return create_events(backlog)
+    dropped, lines = backlog.earlier(DROPPED_EVENTS), backlog.new.sifted_lines
+    seen = stack([backlog.earlier(KEPT_EVENTS), dropped]).select("event_id")
+    with materialized(lines) as parsed, materialized(matching(seen, parsed, "event_id")) as repeats:
+        sifted = unseen(repeats, parsed, "event_id")
+        suspects = stack([clickstream.sifted_events(sifted), dropped])
+        with materialized(clickstream.bot_session_ids(suspects)) as bots:
+            return _add_events(backlog, sifted, bots)
 
 
 def extend_quarantine(backlog: Backlog) -> list[Draft]:
-    """For unreadable lines: those of earlier nights are carried over without parsing again."""
+    """For the unreadable lines alone: the folders of earlier nights stay as they are."""
     lines = backlog.new.web_events_quarantine
-    if backlog.first_night:
-        lines = lines.unionByName(backlog.earlier(backlog.table))
-    return [backlog.store.replace(backlog.table, lines)]
+    draft = backlog.store.replace(QUARANTINE, lines, by_night())
+    if not backlog.first_night:
+        return [draft]
+    return [backlog.store.extend(draft, backlog.redone_nights(QUARANTINE))]
 
 
 def extend_log(backlog: Backlog) -> list[Draft]:
@@ -154,8 +197,8 @@ def add_to_log(silver: Snapshot, entries: DataFrame) -> Draft:
 
 
 UPDATES: dict[str, Callable[[Backlog], list[Draft]]] = {
-    "silver_web_events": reclean_events,
-    "web_events_quarantine": extend_quarantine,
+    KEPT_EVENTS: extend_events,
+    QUARANTINE: extend_quarantine,
     "silver_orders": upsert,
     "silver_payments": upsert,
     "silver_order_items": insert,
@@ -166,5 +209,9 @@ UPDATES: dict[str, Callable[[Backlog], list[Draft]]] = {
     "dq_log": extend_log,
 }
 
-# The same tables made from all nights, whatever is stored.
-REBUILDS = dict.fromkeys(UPDATES, rebuild) | {KEPT_EVENTS: reclean_events}
+# The same tables made from all nights, whatever is stored. The quarantine comes with the events.
+REBUILDS = {
+    table: create_keyed if update in (upsert, insert) else rebuild
+    for table, update in UPDATES.items()
+    if table != QUARANTINE
+} | {KEPT_EVENTS: partial(create_events, gather=True)}

@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audit.totals import lake_fingerprint
-from tillhouse.defaults import RUN_START
-from tillhouse.functions.times import DAY
+from tillhouse.functions.times import DAY, this_second
 from tillhouse.lake import PRODUCTION, Lake
 from tillhouse.operators.frames import literal_frame, row_counts
 from tillhouse.plans.ingest import controlled_lake, ingest, ingest_report
@@ -36,10 +35,13 @@ def stop_before_commit_of(target: str) -> BeforeCommit:
 
 
 def bronze_ingest_restart(
-    spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, stop_at: str = "raw_orders"
+    spark: SparkSession,
+    data_dir: str,
+    run_start: datetime | None = None,
+    stop_at: str = "raw_orders",
 ) -> DataFrame:
     """Stop an ingest between a copy and its mark, then start it twice more."""
-    source = Extracts(spark, data_dir)
+    source, run_start = Extracts(spark, data_dir), run_start or this_second()
     lake = controlled_lake(source)
 
     def stop_on_arrival(table: str) -> None:

@@ -2,6 +2,8 @@
 
 import logging
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import DAY
-from tillhouse.lake import PRODUCTION, Lake, open_shop
-from tillhouse.models.gold import EXPECTATIONS, TABLES
+from tillhouse.lake import HELD, PRODUCTION, Lake, open_shop
+from tillhouse.models.gold import EXPECTATIONS, FACT_DATES, TABLES
 from tillhouse.operators.expectations import check
 from tillhouse.operators.frames import as_rows, literal_frame, row_counts, stack
 from tillhouse.shop import Shop
-from tillhouse.sources.store import Draft, TableStore
+from tillhouse.sources.layouts import Layout, by_month
+from tillhouse.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +32,20 @@ RAW_INPUTS = (
     "raw_supplier_prices",
     "raw_clickstream",
 )
+SALES_INPUTS = ("raw_customers", "raw_orders", "raw_order_items")
 
-# The date by which each fact's files are sorted, so that a date slicer skips most of their pages.
-FACT_DATES = {"fact_sales": "order_date", "fact_web_sessions": "session_date"}
+# The notes on the tables that readers see, and all that belongs to a build that is held back.
+VERDICT = ("tests", "passed")
+HELD_BUILD = tuple(HELD + name for name in (*TABLES, "tests"))
 
 
-def _as_stored(shop: Shop, table: str) -> DataFrame:
-    rows = shop.table(table)
-    return rows.sortWithinPartitions(FACT_DATES[table]) if table in FACT_DATES else rows
+def layout_of(table: str) -> Layout | None:
+    """Facts lie in month folders, so that a date slicer or a night's changes touch few of them."""
+    return by_month(FACT_DATES[table]) if table in FACT_DATES else None
+
+
+def _write(shop: Shop, store: TableStore, table: str) -> Draft:
+    return store.replace(table, shop.table(table), layout_of(table))
 
 
 def build_gold(shop: Shop, store: TableStore, hold_failed: bool = False) -> bool:
@@ -44,36 +53,53 @@ def build_gold(shop: Shop, store: TableStore, hold_failed: bool = False) -> bool
 
     The tables, the test results and the verdict are committed together, so a reader never gets
     facts and dimensions of different builds, or a build without its verdict. With ``hold_failed``
-    a failed build is only recorded, and readers keep the tables that they had.
+    a failed build is stored as ``held_<table>`` for inspection, and readers keep what they had.
     """
-
-    def write(table: str) -> Draft:
-        return store.replace(table, _as_stored(shop, table))
-
-    drafts = together(store.spark, [partial(write, table) for table in TABLES])
+    writes = [partial(_write, shop, store, table) for table in TABLES]
+    *drafts, night = together(store.spark, [*writes, partial(shop.night_of, SALES_INPUTS)])
     written = {draft.table: store.preview(draft) for draft in drafts}
     tests = [row.asDict() for row in check(written.__getitem__, EXPECTATIONS).collect()]
     failed = [test for test in tests if not test["passed"]]
     for test in failed:
         log.info("%(table_name)s.%(column_name)s: %(failures)d failures of %(test_name)s", test)
-    published = [] if failed and hold_failed else drafts
-    store.commit(*published, tests=tests, passed=not failed)
+    if failed and hold_failed:
+        store.commit(*[replace(each, table=HELD + each.table) for each in drafts], held_tests=tests)
+    else:
+        notes = {"tests": tests, "passed": not failed, "fact_sales": night and night.isoformat()}
+        store.commit(*drafts, retired=HELD_BUILD, **notes)
     return not failed
 
 
+def commit_untested(store: TableStore, draft: Draft, night: date | None = None) -> None:
+    """Commit one table, as of ``night`` if that is known. The last build's verdict lapses."""
+    store.commit(draft, retired=VERDICT, **{draft.table: night and night.isoformat()})
+
+
+def store_table(shop: Shop, store: TableStore, table: str) -> DataFrame:
+    """Rebuild and commit one Gold table without tests, and read it back."""
+    night_of = partial(shop.night_of, SALES_INPUTS if table == "fact_sales" else ())
+    commit_untested(store, *together(store.spark, [partial(_write, shop, store, table), night_of]))
+    return store.read(table)
+
+
+def latest_tests(gold: Snapshot) -> list[dict]:
+    """The test results of the latest build, whether it was published or held back."""
+    return gold.notes.get(f"{HELD}tests") or gold.notes["tests"]
+
+
 def gold_report(store: TableStore) -> DataFrame:
-    """The rows that readers see in each Gold table, and the outcome of the latest build's tests."""
+    """The rows of each table of the latest build, published or not, and how its tests came out."""
     gold = store.snapshot()
-    tests = gold.notes["tests"]
+    tests, prefix = latest_tests(gold), HELD if f"{HELD}tests" in gold.notes else ""
     run = Counter(test["table_name"] for test in tests)
     failed = Counter(test["table_name"] for test in tests if not test["passed"])
     outcomes = literal_frame(
         store.spark,
-        [(table, run[table], failed[table], gold.notes["passed"]) for table in TABLES],
+        [(table, run[table], failed[table], not failed) for table in TABLES],
         "table_name string, tests_run bigint, tests_failed bigint, build_passed boolean",
     )
-    visible = {table: gold.read(table) for table in TABLES if table in gold.versions}
-    return row_counts(store.spark, visible).join(outcomes, "table_name", "right")
+    built = {table: gold.read(prefix + table) for table in TABLES}
+    return row_counts(store.spark, built).join(outcomes, "table_name")
 
 
 def compare_targets(lake: Lake, first: str, second: str) -> DataFrame:
@@ -134,8 +160,7 @@ def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
-    rows = _as_stored(open_shop(spark, data_dir, target=None), table)
-    return Lake(spark, root).gold().overwrite(table, rows)
+    return store_table(open_shop(spark, data_dir, target=None), Lake(spark, root).gold(), table)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,47 +1,28 @@
-"""Housekeeping of a table store such as ``<root>/silver``, for when no other job writes there."""
+"""Housekeeping of a table store such as ``<root>/silver``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import literal_frame
+from tillhouse.sources.files import Folder, visible
 from tillhouse.sources.store import TableStore
 
 
-def compact_table(
-    spark: SparkSession, store_dir: str, table: str, cluster_by: str | None = None
-) -> DataFrame:
-    """Rewrite a table that many appends have left in small files, and report its file counts.
-
-    The new files are cut by ranges of ``cluster_by``, by default the first column.
-    """
-    store = TableStore(spark, store_dir)
-    before = store.read(table)
-    # The hash lets a value with very many rows spread over several files.
-    layout = cluster_by or before.columns[0], F.xxhash64(*before.columns)
-    after = store.overwrite(table, before.repartitionByRange(*layout))
-    return literal_frame(
-        spark,
-        [(table, len(before.inputFiles()), len(after.inputFiles()))],
-        "table_name string, files_before int, files_after int",
-    )
-
-
-def _last_segments(path: str) -> Column:
-    """A data file's folder and name, which identify it and are the same in any form of its URL."""
-    return F.substring_index(path, "/", -2)
-
-
-def unused_files(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The data files of replaced versions and of drafts that were never committed.
+def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The folders of replaced versions and of drafts that were never committed.
 
     No job deletes them, since only you know when the last reader of an old version is done.
     """
-    snapshot = TableStore(spark, store_dir).snapshot()
-    paths = [[path] for table in snapshot.versions for path in snapshot.read(table).inputFiles()]
-    in_use = literal_frame(spark, paths, "used string")
-    listing = spark.read.format("binaryFile").load(
-        store_dir, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    return listing.join(in_use, _last_segments("path") == _last_segments("used"), "anti").select(
-        "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("written_at")
-    )
+    store = Folder(spark, store_dir)
+    versions = TableStore(spark, store_dir).snapshot().versions.values()
+    in_use = {f"{part}/" for version in versions for part in version.parts}
+
+    def unused(folder: str) -> Iterator[str]:
+        for entry in (f"{folder}{name}/" for name in visible(store.names(folder))):
+            if not any(part.startswith(entry) for part in in_use):
+                yield f"{store.path}/{entry}"
+            elif entry not in in_use:
+                yield from unused(entry)
+
+    return literal_frame(spark, [[path] for path in unused("")], "path string")

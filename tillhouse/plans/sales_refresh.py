@@ -1,4 +1,4 @@
-"""Refreshing the stored sales fact from one night's changes instead of rebuilding it."""
+"""Refreshing the stored sales fact from the nights that it lacks instead of rebuilding it."""
 
 from datetime import date
 
@@ -9,33 +9,37 @@ from tillhouse.lake import Lake, open_shop
 from tillhouse.models import gold, staging
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import apply_changes, changes_between
+from tillhouse.operators.merge import apply_changes, changes_between, matching
+from tillhouse.plans.gold import SALES_INPUTS, commit_untested, layout_of, store_table
 from tillhouse.scratch import materialize
-from tillhouse.shop import Shop
+from tillhouse.shop import Shop, night_reached
 from tillhouse.sources.store import TableStore
 
-KEY = "order_item_id"
+FACT, KEY = "fact_sales", "order_item_id"
 
 
-def affected_orders(shop: Shop, night: date) -> DataFrame:
-    """The ids of all orders whose rows in the fact the night can have changed."""
-    tonight, before = shop.since(night), shop.as_of(night - DAY)
+def affected_orders(shop: Shop, first_night: date) -> DataFrame:
+    """The ids of all orders whose rows in the fact can have changed from ``first_night`` on."""
+    since, before = shop.since(first_night), shop.as_of(first_night - DAY)
     flags = [side.silver_customers.select("customer_id", "is_test") for side in (before, shop)]
     changed_customers = changes_between(*flags, "customer_id").select("customer_id")
     causes = [
-        tonight.raw("raw_orders"),
-        tonight.raw("raw_order_items"),
+        since.raw("raw_orders"),
+        since.raw("raw_order_items"),
         lookup(shop.silver_orders, changed_customers, "customer_id", "semi"),
     ]
     return stack(rows.select("order_id") for rows in causes).distinct()
 
 
-def sales_changes(stored_fact: DataFrame, shop: Shop, night: date) -> DataFrame:
-    """The change feed that takes the fact of the nights before ``night`` to that of all nights.
+def sales_changes(stored_fact: DataFrame, shop: Shop, first_night: date | None) -> DataFrame:
+    """The change feed from the fact of the nights before ``first_night`` to that of all nights.
 
     A line's row depends only on its own order, so just the affected orders are derived again.
+    Without a ``first_night`` nothing is known about the stored fact, and all of it is compared.
     """
-    affected = materialize(affected_orders(shop, night))
+    if first_night is None:
+        return changes_between(stored_fact, shop.fact_sales, KEY)
+    affected = materialize(affected_orders(shop, first_night))
 
     def only_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, "order_id", "semi")
@@ -47,22 +51,32 @@ def sales_changes(stored_fact: DataFrame, shop: Shop, night: date) -> DataFrame:
     return changes_between(only_affected(stored_fact), refreshed, KEY)
 
 
-def apply_sales_changes(store: TableStore, changes: DataFrame) -> None:
-    """Commit a change feed to the stored fact. Applying it again changes nothing."""
-    store.commit(
-        store.merge("fact_sales", changes, KEY, lambda rows: apply_changes(rows, changes, KEY))
-    )
+def apply_sales_changes(store: TableStore, changes: DataFrame, night: date | None = None) -> None:
+    """Commit a change feed that brings the stored fact to ``night``, rewriting only its months.
+
+    Applying it again changes nothing.
+    """
+    layout = layout_of(FACT)
+    months = layout.numbers_in(stack([changes, matching(store.read(FACT), changes, KEY)]))
+    if not months:
+        store.commit(**{FACT: night and night.isoformat()})
+        return
+    draft = store.rewrite(FACT, layout, months, lambda rows: apply_changes(rows, changes, KEY))
+    commit_untested(store, draft, night)
 
 
 def fact_sales_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the last night's inserts, updates and deletes to the stored fact, and return them.
+    """Apply to the stored fact the inserts, updates and deletes of the nights that it lacks.
 
-    A root without the fact first gets that of the nights before the last.
+    They are also returned. A root without the fact first gets that of the nights before the last.
     """
     shop, store = open_shop(spark, data_dir, target=None), Lake(spark, root).gold()
-    night = shop.last_night(["raw_customers", "raw_orders", "raw_order_items"])
-    if "fact_sales" not in store.tables():
-        store.overwrite("fact_sales", shop.as_of(night - DAY).fact_sales)
-    changes = materialize(sales_changes(store.read("fact_sales"), shop, night))
-    apply_sales_changes(store, changes)
+    night = shop.night_of(SALES_INPUTS)
+    if FACT not in store.tables():
+        store_table(shop.as_of((night or shop.last_night(SALES_INPUTS)) - DAY), store, FACT)
+    reached = night_reached(store.snapshot(), FACT)
+    # A fact that is not behind may still stem from a batch that has been landed again since.
+    first_night = reached + DAY if reached and night and reached < night else None
+    changes = materialize(sales_changes(store.read(FACT), shop, first_night))
+    apply_sales_changes(store, changes, night)
     return changes

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.defaults import REPLAY_DATE
 from tillhouse.functions.numbers import MONEY_TOTAL
 from tillhouse.functions.times import DAY
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models.quality_log import LOGGED, quality_log
 from tillhouse.operators.frames import literal_frame, stack
-from tillhouse.plans.backlog import REBUILDS, UPDATES, Backlog, add_to_log, night_reached
+from tillhouse.plans.backlog import KEPT_EVENTS, QUARANTINE, REBUILDS, UPDATES, Backlog, add_to_log
 from tillhouse.plans.runs import BeforeCommit, carry_on
-from tillhouse.shop import Shop
+from tillhouse.shop import Shop, night_reached
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import RAW_TABLES, raw_name
 from tillhouse.sources.store import Snapshot, TableStore
@@ -57,21 +56,26 @@ def update_table(
     first_night = reached and min(reached + DAY, run_date)
     drafts = UPDATES[table](Backlog(silver, table, source.as_of(run_date), first_night))
     before_commit(table)
-    store.commit(*drafts, **{table: run_date.isoformat()})
+    updated = {table, *(draft.table for draft in drafts if draft.table in TABLES)}
+    store.commit(*drafts, **dict.fromkeys(updated, run_date.isoformat()))
     log.info("%s: %s through %s", table, "updated" if drafts else "no batch, unchanged", run_date)
 
 
 def for_each_table(
     spark: SparkSession, update: Callable[[str], None], tables: Collection[str] = TABLES
 ) -> None:
-    """Call ``update`` for the Silver tables, side by side as far as their order allows."""
+    """Call ``update`` for the Silver tables, side by side as far as their order allows.
+
+    The quarantine is updated with the events, so it gets a call of its own only without them.
+    """
+    apart = [*IN_ORDER, QUARANTINE] if KEPT_EVENTS in tables else IN_ORDER
 
     def update_in_order() -> None:
         for table in IN_ORDER:
             if table in tables:
                 update(table)
 
-    others = [partial(update, table) for table in tables if table not in IN_ORDER]
+    others = [partial(update, table) for table in tables if table not in apart]
     together(spark, [update_in_order, *others])
 
 
@@ -102,16 +106,16 @@ def silver_report(lake: Lake) -> DataFrame:
 
 
 def silver_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = REPLAY_DATE
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Land all extracts in Bronze and build the whole Silver layer as of ``run_date``."""
+    """Land all extracts in Bronze and build all of Silver, as of ``run_date`` or the last night."""
     source, lake = Extracts(spark, data_dir), Lake(spark, root)
 
     def land(table: str) -> None:
         lake.bronze.write_nights(table, source.read_checked(table))
 
     together(spark, [partial(land, table) for table in RAW_TABLES])
-    return silver_update(spark, lake.root, run_date)
+    return silver_update(spark, lake.root, run_date or lake.landed().last_night())
 
 
 def silver_update(spark: SparkSession, root: str, run_date: date) -> DataFrame:
@@ -129,21 +133,21 @@ def silver_rebuild(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     source, silver = lake.landed(), lake.silver.snapshot()
     reached = dict.fromkeys(TABLES, source.last_night().isoformat())
-    writes = [partial(REBUILDS[table], Backlog(silver, table, source)) for table in TABLES]
+    writes = [partial(write, Backlog(silver, table, source)) for table, write in REBUILDS.items()]
     lake.silver.commit(*chain(*together(spark, writes)), **reached)
     return silver_report(lake)
 
 
-def _overwrite(spark: SparkSession, data_dir: str, root: str | None, *tables: str) -> DataFrame:
-    """Rebuild and log the tables from all nights in one commit; return the first as stored."""
+def _overwrite(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
+    """Rebuild and log a table from all nights in one commit, and return it as stored."""
     source, store = Shop(open_shop(spark, data_dir).raw), Lake(spark, root).silver
     silver = store.snapshot()
-    writes = [partial(UPDATES[table], Backlog(silver, table, source)) for table in tables]
-    if logged := [table for table in tables if table in LOGGED]:
-        writes.append(lambda: [add_to_log(silver, quality_log(source.raw, logged))])
-    # No run date is noted, so a later nightly update of these tables starts from the beginning.
-    store.commit(*chain(*together(spark, writes)), **dict.fromkeys(tables))
-    return store.read(tables[0])
+    writes = [partial(UPDATES[table], Backlog(silver, table, source))]
+    if table in LOGGED:
+        writes.append(lambda: [add_to_log(silver, quality_log(source.raw, [table]))])
+    # No run date is noted, so a later nightly update of the table starts from the beginning.
+    store.commit(*chain(*together(spark, writes)), **{table: None})
+    return store.read(table)
 
 
 def _catch_up(spark: SparkSession, data_dir: str, root: str | None, table: str) -> DataFrame:
@@ -211,7 +215,7 @@ def web_events_quarantine(spark: SparkSession, data_dir: str, root: str | None =
 
 def silver_web_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean web events, the dropped ones beside them, and the quarantine."""
-    return _overwrite(spark, data_dir, root, "silver_web_events", "web_events_quarantine")
+    return _overwrite(spark, data_dir, root, "silver_web_events")
 
 
 def dq_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

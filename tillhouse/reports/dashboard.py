@@ -5,24 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import CHECKPOINT_DATE, DASHBOARD_START
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, ratio
-from tillhouse.functions.times import day, year_month
+from tillhouse.functions.times import year_month
 from tillhouse.lake import open_shop
 from tillhouse.models.measures import customer_type, funnel_counts, revenue
-from tillhouse.models.rules import ALL, UNKNOWN
+from tillhouse.models.rules import ALL, UNKNOWN, is_billable
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 
 TOP_PRODUCTS = 10
 
 
-def revenue_summary(
-    spark: SparkSession, data_dir: str, through: date = CHECKPOINT_DATE
-) -> DataFrame:
-    """Gross, returned and net revenue of the orders up to ``through``."""
-    lines = open_shop(spark, data_dir).billable_sales
-    return lines.where(F.col("order_date") <= day(through)).agg(*revenue())
+def revenue_summary(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """Gross, returned and net revenue of all orders, or of those up to ``through``."""
+    lines = open_shop(spark, data_dir).period("fact_sales", None, through)
+    return lines.where(is_billable()).agg(*revenue())
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +41,9 @@ def top_products(spark: SparkSession, data_dir: str, size: int = TOP_PRODUCTS) -
     return (
         shop.billable_sales.groupBy("product_id")
         .agg(F.sum("quantity").alias("units"), *revenue("gross"))
-        .join(shop.silver_products, "product_id", "left")
         .orderBy(*best_first)
         .limit(size)
+        .join(shop.silver_products, "product_id", "left")
         .select(
             F.row_number().over(Window.orderBy(*best_first)).alias("revenue_rank"),
             "product_id",
@@ -139,13 +136,13 @@ def _sales_visuals(lines: DataFrame) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = DASHBOARD_START,
-    last_day: date = CHECKPOINT_DATE,
-    category: str = "Fashion",
+    first_day: date | None = None,
+    last_day: date | None = None,
+    category: str = ALL,
 ) -> DataFrame:
-    """All five visuals for a date range and a category or ``(all)``, which the funnel ignores."""
+    """All five visuals, for a date range and a category if given. The funnel has no category."""
     shop = open_shop(spark, data_dir)
-    lines = shop.billable_sales.where(F.col("order_date").between(day(first_day), day(last_day)))
+    lines = shop.period("fact_sales", first_day, last_day).where(is_billable())
     if category != ALL:
         products = shop.silver_products.where(F.col("category") == category).select("product_id")
         lines = lookup(lines, products, "product_id", "semi")
@@ -155,9 +152,7 @@ def dashboard_refresh(
         {"visual": "web_funnel", "label": stage, "total": count}
         for stage, count in funnel_counts().items()
     ]
-    funnel = shop.fact_web_sessions.where(
-        F.col("session_date").between(day(first_day), day(last_day))
-    ).agg(as_rows(*stages))
+    funnel = shop.period("fact_web_sessions", first_day, last_day).agg(as_rows(*stages))
     visuals = stack([_sales_visuals(lookup(lines, customers, "customer_id")), funnel])
     return visuals.withColumn("total", F.col("total").cast(MONEY_TOTAL))
 

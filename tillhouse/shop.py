@@ -1,22 +1,29 @@
 """Every table of the shop under one roof, whether it is stored or derived on demand."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day
+from tillhouse.functions.times import day, within
 from tillhouse.models import clickstream, gold, silver, staging
 from tillhouse.models.quality_log import quality_log
 from tillhouse.models.rules import CALENDAR_START, is_billable
 from tillhouse.operators.frames import stack
 from tillhouse.operators.nights import nights_in
-from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES
+from tillhouse.sources.layouts import month_number
+from tillhouse.sources.schemas import CLICKSTREAM, RAW_TABLES, silver_name
 from tillhouse.sources.store import Snapshot
 
 
+def night_reached(snapshot: Snapshot, table: str) -> date | None:
+    """The last night that a stored table reflects, which is noted with each commit if known."""
+    noted = snapshot.notes.get(table)
+    return date.fromisoformat(noted) if noted else None
+
+
 def _table(derive: Callable[["Shop"], DataFrame]) -> cached_property:
     """A table that is read from storage if it is stored, and otherwise derived by ``derive``."""
 
@@ -32,14 +39,19 @@ class Shop:
     """The lineage from raw rows to the star schema, as lazy DataFrames.
 
     ``raw`` gives a raw table by name, and ``stored`` says where to read each table that is built
-    already. So one report runs both on a finished lake and straight on raw extracts.
+    already. So one report runs both on a finished lake and straight on raw extracts. ``delivered``
+    gives a raw table with the columns that it has beyond the declared ones.
     """
 
     def __init__(
-        self, raw: Callable[[str], DataFrame], stored: Mapping[str, Snapshot] | None = None
+        self,
+        raw: Callable[[str], DataFrame],
+        stored: Mapping[str, Snapshot] | None = None,
+        delivered: Callable[[str], DataFrame] | None = None,
     ):
         self.raw = raw
         self.stored = dict(stored or {})
+        self.delivered = delivered or raw
 
     @classmethod
     def table_names(cls) -> list[str]:
@@ -59,13 +71,39 @@ class Shop:
         """The latest of ``nights``; the calendar's first day if nothing has arrived yet."""
         return max(self.nights(tables), default=CALENDAR_START)
 
+    def night_of(self, tables: Collection[str]) -> date | None:
+        """The night that the Silver tables of these raw tables reflect; None if they disagree."""
+        stored = [silver_name(table) for table in tables if silver_name(table) in self.stored]
+        nights = {night_reached(self.stored[table], table) for table in stored}
+        if len(stored) < len(tables):
+            nights.add(self.last_night(tables))
+        return nights.pop() if len(nights) == 1 else None
+
     def as_of(self, night: date) -> "Shop":
         """The shop derived from the batches up to and including ``night``."""
-        return Shop(lambda table: self.raw(table).where(F.col("ingest_date") <= day(night)))
+        return self._from_batches(F.col("ingest_date") <= day(night))
 
     def since(self, night: date) -> "Shop":
         """The shop derived from the batches of ``night`` and later."""
-        return Shop(lambda table: self.raw(table).where(F.col("ingest_date") >= day(night)))
+        return self._from_batches(F.col("ingest_date") >= day(night))
+
+    def _from_batches(self, wanted: Column) -> "Shop":
+        return Shop(
+            lambda table: self.raw(table).where(wanted),
+            delivered=lambda table: self.delivered(table).where(wanted),
+        )
+
+    def period(self, fact: str, first_day: date | None, last_day: date | None) -> DataFrame:
+        """A fact's rows between two days, either of which may be open.
+
+        Of a stored fact, only the folders of those months are read.
+        """
+        months = month_number(first_day or date.min), month_number(last_day or date.max)
+        if fact in self.stored and (first_day or last_day):
+            rows = self.stored[fact].read(fact, folders=lambda month: month.between(*months))
+        else:
+            rows = self.table(fact)
+        return rows.where(within(gold.FACT_DATES[fact], first_day, last_day))
 
     # Silver
 
@@ -115,12 +153,22 @@ class Shop:
     def web_events_quarantine(self) -> DataFrame:
         return clickstream.rejects_in(self.click_lines)
 
+    @_table
+    def sifted_lines(self) -> DataFrame:
+        return clickstream.sift(self.click_lines)
+
+    def quarantine_beside_events(self) -> DataFrame:
+        """The quarantine for a query that also reads the events, so that both share one parse."""
+        if "web_events_quarantine" in self.stored:
+            return self.web_events_quarantine
+        return clickstream.sifted_rejects(self.sifted_lines)
+
     @_table
     def first_event_copies(self) -> DataFrame:
         """One row per event id, whether or not cleaning keeps the event."""
         if "dropped_web_events" in self.stored:
             return self.judged_events.drop("drop_reason")
-        return clickstream.first_copies(self.parsed_web_events)
+        return clickstream.sifted_events(self.sifted_lines)
 
     @_table
     def session_events(self) -> DataFrame:

@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.frames import literal_frame
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, visible
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.schemas import CSV_FEEDS, DATE, RAW_TABLES, all_text
+from tillhouse.sources.schemas import CSV_FEEDS, DATE, RAW_TABLES, TEXT, all_text
+
+# Spark puts one random id into the names of all files of a write.
+WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
 
 
 def _stored_schema(table: str) -> StructType:
@@ -53,21 +56,34 @@ class Bronze:
         writer.mode("overwrite").partitionBy("ingest_date").parquet(self.location(table))
 
     def stored(self, table: str) -> DataFrame:
-        """All nights exactly as stored. A declared table that never had a batch is empty."""
+        """All nights exactly as stored, with every column that any night has had."""
+        folder = self._folder_name(table)
+        if table in RAW_TABLES and not visible(self._folder.names(folder)):
+            return literal_frame(self.spark, [], _stored_schema(table))
+        return self.spark.read.parquet(self.location(table), mergeSchema=True)
+
+    def read(self, table: str, *text_columns: str) -> DataFrame:
+        """All nights under the declared schema, and further columns where a night has them.
+
+        Filters on ``ingest_date`` prune folders. A declared table that never had a batch is empty.
+        """
         if table not in RAW_TABLES:
-            return self.spark.read.parquet(self.location(table), mergeSchema=True)
+            return self.stored(table)
+        schema = StructType([*_stored_schema(table), *[StructField(n, TEXT) for n in text_columns]])
         if not self._folder.has(self._folder_name(table)):
-            return literal_frame(self.spark, [], _stored_schema(table))
-        return self.spark.read.schema(_stored_schema(table)).parquet(self.location(table))
+            return _as_declared(table, literal_frame(self.spark, [], schema))
+        return _as_declared(table, self.spark.read.schema(schema).parquet(self.location(table)))
 
-    def read(self, table: str) -> DataFrame:
-        """All nights under the declared schema. Filters on ``ingest_date`` prune folders."""
-        return _as_declared(table, self.stored(table))
+    def stream(self, table: str, batch_bytes: int | None = None) -> DataFrame:
+        """The table's files as a stream, with the ``delivery`` that wrote each row.
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's files as a stream, under the declared schema."""
+        A file that a retry has removed is skipped, since the retry's own files follow.
+        """
         reader = self.spark.readStream.schema(_stored_schema(table))
-        return _as_declared(table, reader.parquet(self.location(table)))
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        rows = reader.options(ignoreMissingFiles=True, **limit).parquet(self.location(table))
+        delivery = F.regexp_extract("_metadata.file_name", WRITE_ID, 1)
+        return _as_declared(table, rows.withColumn("delivery", delivery))
 
     def retire(self, *tables: str) -> None:
         """Start the tables afresh in new folders. The old nights stay on disk, unread."""
@@ -81,7 +97,5 @@ class Bronze:
 
 
 def _as_declared(table: str, rows: DataFrame) -> DataFrame:
-    if table in CSV_FEEDS:
-        typed = [F.col(column.name).try_cast(column.dataType) for column in RAW_TABLES[table]]
-        return rows.select(*typed).toDF(*RAW_TABLES[table].names)
-    return rows
+    typed = CSV_FEEDS.get(table, ())
+    return rows.withColumns({each.name: rows[each.name].try_cast(each.dataType) for each in typed})

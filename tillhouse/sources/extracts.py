@@ -24,10 +24,10 @@ class Extracts:
         return self.spark.read.schema(INPUTS[table]).parquet(f"{self.path}/{table}.parquet")
 
     def read_checked(self, table: str) -> DataFrame:
-        """An input, after making sure that its files have the declared columns and types."""
+        """All columns of an input, after making sure that the declared ones are among them."""
         rows = self.spark.read.parquet(f"{self.path}/{table}.parquet")
         require_schema(table, rows.schema, INPUTS[table])
-        return rows.select(*INPUTS[table].names)
+        return rows
 
     def schema_of(self, rule: LoadRule) -> StructType | None:
         """The declared columns of the rule's table; None if it is no database table."""

@@ -12,6 +12,11 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def visible(names: list[str]) -> list[str]:
+    """The names without the markers and unfinished uploads that Spark's readers skip."""
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 class Folder:
     """A folder, seen through the session's Hadoop file system."""
 

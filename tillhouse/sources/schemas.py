@@ -1,6 +1,7 @@
 """The declared schema of every input."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -108,6 +109,12 @@ INPUTS = RAW_TABLES | {
         created_at=TIME,
         updated_at=TIME,
     ),
+    "market_revenue": _columns(
+        market_id=ID, sale_date=DATE, on_promotion=BooleanType(), revenue=AMOUNT
+    ),
+    "market_spend": _columns(
+        market_id=ID, campaign_id=ID, spend_date=DATE, channel=TEXT, spend_amount=AMOUNT
+    ),
 }
 
 # The fields of one clickstream line.
@@ -139,6 +146,12 @@ def silver_name(table: str) -> str:
     return table.replace("raw_", "silver_", 1)
 
 
+def lake_name(source_table: str) -> str:
+    """The Bronze table that a source table goes to. The shop's ``orders`` is ``raw_orders``."""
+    declared = f"raw_{source_table.lower()}"
+    return declared if declared in DATABASE_TABLES else source_table
+
+
 def raw_name(table: str) -> str:
     """The database table or CSV feed from which a Silver table is made."""
     return table.replace("silver_", "raw_", 1)

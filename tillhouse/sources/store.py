@@ -1,35 +1,53 @@
 """Parquet tables that change atomically.
 
 Spark can't overwrite a Parquet folder that it is reading, and a reader would see the overwrite
-half done. So every write goes to a new folder, and a journal says which folders and files make up
+half done. So every write goes to a new folder, and a journal names the plain folders that make up
 each table. A write yields a ``Draft``, which no reader sees until it is committed. Nothing is
 deleted, so a DataFrame that was read earlier keeps showing the table as it was then.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillhouse.operators.frames import literal_frame
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.files import Folder
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.layouts import Layout
 from tillhouse.sources.schemas import require_schema
 
 JOURNAL_FOLDER = "_journal"
-SPLIT_COLUMN = "into_table"
+WRITE_COLUMN, SPLIT_COLUMN = "write", "into_table"
+
+# The numbers of some partition folders, or a condition on the number.
+Wanted = Collection[int] | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A written version of a table. ``parts`` are folders and files under the store's folder."""
+    """A written version of a table.
+
+    ``parts`` are folders under the store's own. If the table has a ``partition`` column, each is a
+    folder ``<partition>=<number>``.
+    """
 
     table: str
     schema: StructType
     parts: tuple[str, ...]
+    partition: str | None = None
+
+    def folder_numbers(self) -> list[int]:
+        """The number of each part, if the table is partitioned."""
+        return [int(part.rpartition("=")[2]) for part in self.parts if self.partition]
+
+    def only(self, numbers: Collection[int]) -> "Draft":
+        """The version with just these partitions. One that has none stays whole."""
+        parts = [part for part, at in zip(self.parts, self.folder_numbers()) if at in numbers]
+        return replace(self, parts=tuple(parts)) if self.partition else self
 
 
 @dataclass(frozen=True)
@@ -40,10 +58,12 @@ class Snapshot:
     versions: Mapping[str, Draft]
     notes: Mapping[str, object]
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: str, like: DataFrame | None = None, folders: Wanted | None = None
+    ) -> DataFrame:
         """A table's rows. A missing table raises, or is empty with the columns of ``like``."""
         if table in self.versions:
-            return self.store.preview(self.versions[table])
+            return self.store.preview(self.versions[table], folders)
         if like is None:
             raise LookupError(f"{self.store.path} holds no table {table}")
         return literal_frame(self.store.spark, [], like.schema)
@@ -63,8 +83,10 @@ class TableStore:
         """The latest commit, for reading several tables that must belong together."""
         state = self._journal.read()
         versions = {
-            table: Draft(table, StructType.fromJson(entry["schema"]), tuple(entry["parts"]))
-            for table, entry in state.get("tables", {}).items()
+            table: Draft(
+                table, StructType.fromJson(at["schema"]), tuple(at["parts"]), at.get("partition")
+            )
+            for table, at in state.get("tables", {}).items()
         }
         return Snapshot(self, versions, state.get("notes", {}))
 
@@ -76,89 +98,115 @@ class TableStore:
         """Whatever has been recorded along with commits."""
         return self.snapshot().notes
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: str, like: DataFrame | None = None, folders: Wanted | None = None
+    ) -> DataFrame:
         """The committed rows. A missing table raises, or is empty with the columns of ``like``."""
-        return self.snapshot().read(table, like)
+        return self.snapshot().read(table, like, folders)
+
+    def preview(self, draft: Draft, folders: Wanted | None = None) -> DataFrame:
+        """The rows that readers will see once the draft is committed.
 
-    def preview(self, draft: Draft) -> DataFrame:
-        """The rows that readers will see once the draft is committed."""
+        ``folders`` skips partitions. A table that has none is read whole.
+        """
+        if isinstance(folders, Collection):
+            return self.preview(draft.only(folders))
         if not draft.parts:
             return literal_frame(self.spark, [], draft.schema)
         paths = [f"{self.path}/{part}" for part in draft.parts]
-        return self.spark.read.schema(draft.schema).parquet(*paths)
+        if not (folders and draft.partition):
+            return self.spark.read.schema(draft.schema).parquet(*paths)
+        base, *levels, _ = draft.parts[0].split("/")
+        above = [StructField(level.partition("=")[0], StringType()) for level in levels]
+        schema = StructType([*draft.schema, *above, StructField(draft.partition, LongType())])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{base}")
+        rows = reader.parquet(*paths)
+        return rows.where(folders(F.col(draft.partition))).select(*draft.schema.names)
 
     # Writing drafts
 
-    def replace(self, table: str, rows: DataFrame) -> Draft:
-        """Write a version that holds ``rows`` alone."""
-        part = _new_part(table)
-        rows.write.parquet(f"{self.path}/{part}")
-        return Draft(table, rows.schema.toNullable(), (part,))
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> Draft:
+        """Write a version that holds ``rows`` alone, in the folders of ``layout`` if given."""
+        folder = _new_folder(table)
+        if layout:
+            layout.gathered(rows).write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
+        return self._written(table, rows.schema, folder, layout)
 
     def split(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        destination: Column,
+        tables: Mapping[str, Sequence[str]],
+        layout: Layout | None = None,
     ) -> list[Draft]:
-        """Replace several tables in one pass over ``rows``.
+        """Replace several tables in one pass over ``rows``, without a shuffle.
 
         ``destination`` names the table of each row, and ``tables`` the columns that each shows.
         """
-        folder = _new_part(next(iter(tables)))
-        writer = rows.withColumn(SPLIT_COLUMN, destination).write.partitionBy(SPLIT_COLUMN)
-        writer.parquet(f"{self.path}/{folder}")
-        written = Folder(self.spark, self.path).names(folder)
+        folder = _new_folder(next(iter(tables)))
+        levels = {SPLIT_COLUMN: destination} | ({layout.name: layout.number} if layout else {})
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         return [
-            Draft(
+            self._written(
                 table,
-                StructType([rows.schema[name] for name in columns]).toNullable(),
-                tuple(f"{folder}/{name}" for name in written if name == f"{SPLIT_COLUMN}={table}"),
+                StructType([rows.schema[name] for name in columns]),
+                f"{folder}/{SPLIT_COLUMN}={table}",
+                layout,
             )
             for table, columns in tables.items()
         ]
 
-    def extend(self, addition: Draft) -> Draft:
-        """A version that holds the committed rows, left where they are, and those of a draft."""
+    def extend(self, addition: Draft, stale: Collection[int] = ()) -> Draft:
+        """A version with the committed folders but the ``stale`` ones, and those of a draft."""
         current = self.snapshot().versions.get(addition.table)
         if current is None:
             return addition
         require_schema(addition.table, addition.schema, current.schema)
-        return Draft(addition.table, current.schema, current.parts + addition.parts)
+        if current.partition != addition.partition:
+            raise ValueError(f"{addition.table} is stored in another layout; rebuild it first")
+        kept = current.only(set(current.folder_numbers()).difference(stale))
+        return replace(current, parts=kept.parts + addition.parts)
 
-    def append(self, table: str, rows: DataFrame) -> Draft:
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> Draft:
         """Write ``rows`` as an addition to the committed rows."""
-        return self.extend(self.replace(table, rows))
+        return self.extend(self.replace(table, rows, layout))
 
-    def merge(
+    def rewrite(
         self,
         table: str,
-        batch: DataFrame,
-        key: str,
+        layout: Layout,
+        stale: Collection[int],
         combine: Callable[[DataFrame], DataFrame],
-        cluster_by: str | None = None,
+        like: DataFrame | None = None,
     ) -> Draft:
-        """Write a version in which the files holding a key of ``batch`` are rewritten.
+        """Write a version in which only the ``stale`` folders are replaced.
 
-        ``combine`` gets all rows of those files and returns what replaces them; a missing table
-        counts as empty, with the batch's columns. Files are cut by ranges of ``cluster_by`` (the
-        key by default), so that batches of recent rows leave the files of old rows alone.
+        ``combine`` gets their rows and returns what takes their place, which may also hold new rows
+        for other folders. A missing table counts as empty, with the columns of ``like``.
         """
-        current = self.snapshot().versions.get(table, Draft(table, batch.schema.toNullable(), ()))
-        touched, untouched = self._split_by_keys(current, batch.select(key), key)
-        rows = combine(self.preview(Draft(table, current.schema, touched)))
-        layout = [cluster_by, key] if cluster_by else [key]
-        written = self.replace(table, rows.repartitionByRange(*layout))
-        if untouched:
-            require_schema(table, written.schema, current.schema)
-        return Draft(table, written.schema, untouched + written.parts)
+        rows = combine(self.read(table, like, stale))
+        return self.extend(self.replace(table, rows, layout), stale)
 
     # Committing
 
-    def commit(self, *drafts: Draft, **notes: object) -> None:
-        """Show all the drafts to readers at the same moment, and record the notes with them."""
+    def commit(self, *drafts: Draft, retired: Collection[str] = (), **notes: object) -> None:
+        """Show all the drafts to readers at the same moment, and record the notes with them.
+
+        The tables and notes named in ``retired`` are hidden first. Their files stay.
+        """
         with self._journal.edit() as state:
-            state.setdefault("notes", {}).update(notes)
+            for section in ("tables", "notes"):
+                entries = state.get(section, {})
+                state[section] = {name: entries[name] for name in entries if name not in retired}
+            state["notes"].update(notes)
             for draft in drafts:
-                entry = {"schema": draft.schema.jsonValue(), "parts": draft.parts}
-                state.setdefault("tables", {})[draft.table] = entry
+                state["tables"][draft.table] = {
+                    "schema": draft.schema.jsonValue(),
+                    "parts": draft.parts,
+                    "partition": draft.partition,
+                }
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, commit it and read it back."""
@@ -166,32 +214,18 @@ class TableStore:
         self.commit(draft)
         return self.preview(draft)
 
-    def retire(self, *tables: str) -> None:
-        """Hide tables, and the notes kept under their names. Their files stay."""
-        with self._journal.edit() as state:
-            for section in state.values():
-                for table in tables:
-                    section.pop(table, None)
-
-    def _split_by_keys(
-        self, version: Draft, keys: DataFrame, key: str
-    ) -> tuple[tuple[str, ...], tuple[str, ...]]:
-        """The files of a version that hold any of the keys, and the files that hold none."""
-        stored = self.preview(version)
-        files = {path.rpartition("/")[2]: _as_part(path) for path in stored.inputFiles()}
-        if len(files) <= 1:
-            return version.parts, ()
-        located = stored.select(key, "_metadata.file_name")
-        hits = lookup(located, keys.distinct(), key, "semi").select("file_name").distinct()
-        touched = {files[row.file_name] for row in hits.collect()}  # at most one row per file
-        return tuple(sorted(touched)), tuple(sorted(set(files.values()) - touched))
-
-
-def _new_part(table: str) -> str:
-    return f"{table}/{uuid.uuid4().hex}"
-
-
-def _as_part(file: str) -> str:
-    """A data file's path under its store. The files of a split lie one folder deeper."""
-    segments = file.split("/")
-    return "/".join(segments[-4:] if segments[-2].startswith(SPLIT_COLUMN) else segments[-3:])
+    def retire_all(self) -> None:
+        """Hide every table and note."""
+        snapshot = self.snapshot()
+        self.commit(retired=[*snapshot.versions, *snapshot.notes])
+
+    def _written(self, table: str, schema: StructType, folder: str, layout: Layout | None) -> Draft:
+        names = Folder(self.spark, self.path).names(folder)
+        if not layout:
+            return Draft(table, schema.toNullable(), (folder,) if names else ())
+        parts = tuple(f"{folder}/{name}" for name in names if name.startswith(f"{layout.name}="))
+        return Draft(table, schema.toNullable(), parts, layout.name)
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/{WRITE_COLUMN}={uuid.uuid4().hex}"

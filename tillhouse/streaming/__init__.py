@@ -2,5 +2,5 @@
 
 No row may be dropped for being late, so there are no watermarks, and Spark's state store could
 never evict anything. The state is kept in Parquet tables instead. Each micro-batch is reduced per
-key first, and then appended to them or merged into the files that it touches.
+key first, and then appended to them or merged into the folders that it touches.
 """

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import together
 from tillhouse.lake import Lake
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import literal_frame, stack
 from tillhouse.shop import Shop
 from tillhouse.sources.store import Draft, TableStore
 
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 DELIVERIES = 3
 
+# The most that one micro-batch reads, for jobs that may get a night in parts and in any order.
+BATCH_BYTES = 64 << 30
+
 
 class StoppedBeforeCheckpoint(RuntimeError):
     """A drill has stopped the stream after a batch's commit."""
@@ -32,12 +35,14 @@ class Feed:
     """A streaming job on Bronze tables.
 
     ``update`` gets the job's tables and a micro-batch, in which the column ``source`` names each
-    row's Bronze table, and writes the next version of the tables that change.
+    row's Bronze table, and writes the next version of the tables that change. A job that settles
+    ties by night sets no ``batch_bytes``, so that it gets all waiting nights whole.
     """
 
     name: str
     sources: tuple[str, ...]
     update: Callable[[TableStore, DataFrame], Sequence[Draft]]
+    batch_bytes: int | None = None
 
     def tables(self, lake: Lake) -> TableStore:
         """The tables that the job maintains."""
@@ -63,7 +68,8 @@ class Feed:
                 raise StoppedBeforeCheckpoint(number)
 
         arrivals = stack(
-            lake.bronze.stream(table).withColumn("source", F.lit(table)) for table in self.sources
+            lake.bronze.stream(table, self.batch_bytes).withColumn("source", F.lit(table))
+            for table in self.sources
         )
         writer = arrivals.writeStream.foreachBatch(process).option(
             "checkpointLocation", lake.path("streams", self.name, "checkpoint")
@@ -87,7 +93,7 @@ class Feed:
 
         def land(table: str, nights: list[date]) -> None:
             if missing := [night for night in nights if not lake.bronze.has_night(table, night)]:
-                rows = source.raw(table).where(F.col("ingest_date").isin(missing))
+                rows = source.delivered(table).where(F.col("ingest_date").isin(missing))
                 lake.bronze.write_nights(table, rows)
 
         groups = _split(source.nights(self.sources), deliveries)
@@ -100,7 +106,8 @@ class Feed:
         store = self.tables(lake)
         if not store.tables():
             nothing = stack(source.raw(table).limit(0) for table in self.sources)
-            store.commit(*self.update(store, nothing.withColumn("source", F.lit(""))))
+            labels = dict.fromkeys(["source", "delivery"], F.lit(""))
+            store.commit(*self.update(store, nothing.withColumns(labels)))
         return store
 
     def _crash(self, lake: Lake) -> None:
@@ -111,6 +118,19 @@ class Feed:
                 raise
 
 
+def note_deliveries(store: TableStore, batch: DataFrame) -> tuple[Draft, list[date]]:
+    """Record the write that each of a batch's nights comes from; tell which had another before.
+
+    Such a night has been landed again, so what it added then must give way to the batch.
+    """
+    arrived = batch.select("ingest_date", "delivery").distinct()
+    # Both hold one row per night.
+    known, new = (dict(rows.collect()) for rows in (store.read("deliveries", arrived), arrived))
+    record = literal_frame(store.spark, (known | new).items(), arrived.schema).coalesce(1)
+    redone = [night for night, delivery in new.items() if known.get(night, delivery) != delivery]
+    return store.replace("deliveries", record), redone
+
+
 def _split(nights: list[date], parts: int) -> list[list[date]]:
     """The nights in at most ``parts`` consecutive groups of nearly equal length."""
     bounds = [len(nights) * part // parts for part in range(parts + 1)]

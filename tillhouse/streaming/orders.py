@@ -14,11 +14,14 @@ from tillhouse.models.staging import real_customers
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.intervals import count_following
 from tillhouse.operators.joins import flag_known, lookup
-from tillhouse.operators.merge import matching, replacements, upsert_newer
+from tillhouse.operators.merge import replacements
 from tillhouse.scratch import materialize, materialized
+from tillhouse.shop import Shop
+from tillhouse.sources.keyed import stored_versions, upsert_into
+from tillhouse.sources.layouts import by_id_range
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.store import Draft, TableStore
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import BATCH_BYTES, Feed
 
 PAYMENT_WINDOW = HOUR
 
@@ -27,20 +30,15 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col("source") == table).select(*RAW_TABLES[table].names)
 
 
-def _upsert(store: TableStore, orders: DataFrame) -> Draft:
-    combine = partial(upsert_newer, batch=orders, key="order_id", version="updated_at")
-    return store.merge("orders", orders, "order_id", combine)
-
-
 def upsert_orders(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Clean a batch and upsert it into ``orders``."""
     with materialized(silver.orders(_rows_of(batch, "raw_orders"))) as orders:
-        return [_upsert(store, orders)]
+        return upsert_into(store, "orders", orders, "order_id", "updated_at")
 
 
 def _move_between_totals(store: TableStore, orders: DataFrame) -> Draft:
     """Add each new version to its group, and take the version it replaces out of its own."""
-    previous = matching(store.read("orders", like=orders), orders, "order_id")
+    previous = stored_versions(store, "orders", orders, "order_id")
     changed = replacements(previous, orders, "order_id", "updated_at")
     versions = as_rows({"version": F.col("new"), "sign": 1}, {"version": F.col("old"), "sign": -1})
     moves = (
@@ -69,8 +67,9 @@ def update_order_totals(customers: DataFrame, store: TableStore, batch: DataFram
     """Upsert a batch, and update the ``totals`` of the orders that belong to ``customers``."""
     cleaned = silver.orders(_rows_of(batch, "raw_orders"))
     with materialized(flag_known(cleaned, customers, "customer_id", "is_real")) as orders:
-        writes = [partial(write, store, orders) for write in (_upsert, _move_between_totals)]
-        return together(store.spark, writes)
+        upsert = partial(upsert_into, store, "orders", orders, "order_id", "updated_at")
+        drafts, totals = together(store.spark, [upsert, partial(_move_between_totals, store, orders)])
+        return [*drafts, totals]
 
 
 def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -99,7 +98,8 @@ def _rematch(
         matches = match_payments(stack([only_touched(stored), new_orders]), only_touched(payments))
         return stack([matches, lookup(stored, touched, "order_id", "anti")])
 
-    return store.merge("matches", touched, "order_id", combine, "created_at")
+    layout = by_id_range("order_id")
+    return store.rewrite("matches", layout, layout.numbers_in(touched), combine, like=touched)
 
 
 def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
@@ -107,12 +107,20 @@ def update_payment_matches(store: TableStore, batch: DataFrame) -> list[Draft]:
     new_orders = _rows_of(batch, "raw_orders").select("order_id", "created_at").dropna()
     new_payments = _rows_of(batch, "raw_payments").select("order_id", "payment_id", "paid_at")
     payments = store.append("payments", new_payments.dropna())
-    with materialized(batch.select("order_id").distinct()) as touched:
+    with materialized(batch.select("order_id").dropna().distinct()) as touched:
         return [payments, _rematch(store, touched, new_orders, store.preview(payments))]
 
 
 ORDER_UPSERTS = Feed("order_upserts", ("raw_orders",), upsert_orders)
-PAYMENT_MATCHES = Feed("payment_matches", ("raw_orders", "raw_payments"), update_payment_matches)
+PAYMENT_MATCHES = Feed(
+    "payment_matches", ("raw_orders", "raw_payments"), update_payment_matches, BATCH_BYTES
+)
+
+
+def order_totals_feed(shop: Shop) -> Feed:
+    """The job that keeps the order totals of the shop's real customers, as they are now."""
+    customers = materialize(real_customers(shop.silver_customers).select("customer_id"))
+    return Feed("order_totals", ("raw_orders",), partial(update_order_totals, customers))
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -127,9 +135,7 @@ def stream_order_upserts(spark: SparkSession, data_dir: str, root: str | None =
 def stream_order_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep live counts and amounts of real customers' orders by day and status."""
     source = open_shop(spark, data_dir)
-    customers = materialize(real_customers(source.silver_customers).select("customer_id"))
-    feed = Feed("order_totals", ("raw_orders",), partial(update_order_totals, customers))
-    return feed.backfill(Lake(spark, root), source).read("totals")
+    return order_totals_feed(source).backfill(Lake(spark, root), source).read("totals")
 
 
 def stream_order_payment_match(

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.functions.times import HOUR, floor_to, utc_date
+from tillhouse.functions.times import HOUR, floor_to, shifted, utc_date
 from tillhouse.lake import Lake, open_shop
 from tillhouse.models import clickstream, gold
 from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import merge_spans
 from tillhouse.operators.merge import matching, unseen
 from tillhouse.scratch import materialize, materialized
+from tillhouse.shop import Shop
+from tillhouse.sources.layouts import by_night, by_week, day_number
 from tillhouse.sources.schemas import CLICKSTREAM
 from tillhouse.sources.store import Draft, TableStore
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import BATCH_BYTES, Feed, note_deliveries
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -37,7 +39,8 @@ def _first_sightings(store: TableStore, rows: DataFrame, keys: list[str], moment
 def append_events(store: TableStore, batch: DataFrame) -> list[Draft]:
     """Append a batch's first-seen events to ``events`` and its unreadable lines to ``quarantine``.
 
-    Events without a session go to ``sessionless``, as their later copies are still repeats.
+    Events without a session go to ``sessionless``, as their later copies are still repeats. A
+    night that is landed again replaces its own part of the quarantine.
     """
     tables = dict.fromkeys(["events", "sessionless"], clickstream.EVENT_COLUMNS)
     destination = F.when(clickstream.has_session(), "events").otherwise("sessionless")
@@ -46,8 +49,10 @@ def append_events(store: TableStore, batch: DataFrame) -> list[Draft]:
         history = stack(store.read(table, like=firsts) for table in tables)
         fresh = unseen(matching(history, lines, "event_id"), firsts, "event_id")
         events = store.split(fresh, destination, tables)
-        quarantine = store.append("quarantine", clickstream.rejects_in(lines))
-    return [*map(store.extend, events), quarantine]
+        rejects = store.replace("quarantine", clickstream.rejects_in(lines), by_night())
+        deliveries, redone = note_deliveries(store, lines)
+    quarantine = store.extend(rejects, stale=[day_number(night) for night in redone])
+    return [*map(store.extend, events), quarantine, deliveries]
 
 
 def _fold_into_sessions(store: TableStore, fresh: DataFrame, catalog: DataFrame) -> list[Draft]:
@@ -60,7 +65,9 @@ def _fold_into_sessions(store: TableStore, fresh: DataFrame, catalog: DataFrame)
         sessions = gold.combine_sessions(stack([pieces, stored]))
         return unseen(store.preview(bots), sessions, "session_id")
 
-    return [seen, bots, store.merge("sessions", events, "session_id", fold, "session_start")]
+    layout = by_week("session_start")
+    reopened = layout.numbers_in(matching(store.read("sessions", pieces), events, "session_id"))
+    return [seen, bots, store.rewrite("sessions", layout, reopened, fold, like=pieces)]
 
 
 def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) -> list[Draft]:
@@ -75,26 +82,40 @@ def update_sessions(catalog: DataFrame, store: TableStore, batch: DataFrame) ->
 
 
 def update_hourly_traffic(store: TableStore, batch: DataFrame) -> list[Draft]:
-    """Add a batch to the counts in ``traffic``, each event in the hour in which it happened."""
-    group, counts = ["hour_start", "event_type"], ["line_count", "event_count", "bot_lines"]
-    dated = clickstream.parse_events(batch).where(F.isnotnull("event_ts"))
-    tallies = dated.select(
-        "event_id",
-        floor_to("event_ts", HOUR).alias("hour_start"),
-        "event_type",
-        F.lit(1).alias("line_count"),
-        clickstream.has_bot_agent().cast("int").alias("bot_lines"),
-    )
-    with materialized(tallies) as lines:
+    """Add a batch to the counts in ``traffic``, each event in the hour in which it happened.
+
+    ``shares`` keeps each night's lines apart, so that a night that is landed again replaces its
+    own. An event is counted once for all nights, under none of them.
+    """
+    group = ["hour_start", "event_type"]
+    totals = [F.sum(count).alias(count) for count in ("line_count", "event_count", "bot_lines")]
+    with materialized(clickstream.read_lines(batch)) as read:
+        lines = (
+            clickstream.events_in(read)
+            .where(F.isnotnull("event_ts"))
+            .withColumn("hour_start", floor_to("event_ts", HOUR))
+            .withColumn("line_count", F.lit(1))
+            .withColumn("bot_lines", clickstream.has_bot_agent().cast("int"))
+        )
+        deliveries, redone = note_deliveries(store, read)
         fresh = _first_sightings(store, lines, ["event_id", *group], "hour_start")
         events = store.preview(fresh).withColumn("event_count", F.lit(1))
-        # The counts have one row per hour and type, so they are simply rewritten.
-        traffic = (
-            stack([lines, events, store.read("traffic", like=lines)])
-            .groupBy(*group)
-            .agg(*[F.sum(count).alias(count) for count in counts])
-        )
-        return [store.replace("traffic", traffic), store.extend(fresh)]
+        is_redone = F.col("ingest_date").isin(redone).eqNullSafe(True)
+        # Both tables have a few rows per hour, so they are simply rewritten.
+        parts = stack([lines, events, store.read("shares", like=lines).where(~is_redone)])
+        shares = store.replace("shares", parts.groupBy("ingest_date", *group).agg(*totals))
+    traffic = store.preview(shares).groupBy(*group).agg(*totals).where("line_count > 0")
+    return [store.replace("traffic", traffic), shares, store.extend(fresh), deliveries]
+
+
+def _reopened(visits: DataFrame, moments: DataFrame) -> DataFrame:
+    """The visits that one of the moments may extend: those of its session on or near its day."""
+    touched = moments.select("session_id", utc_date("event_ts").alias("day"))
+    reach = shifted("visit_start", -VISIT_GAP), shifted("visit_end", VISIT_GAP)
+    daily = visits.withColumn("day", F.explode(F.sequence(*map(utc_date, reach))))
+    # There is one row per calendar day, however large the batch is.
+    recent = daily.join(F.broadcast(touched.select("day").distinct()), "day", "semi")
+    return recent.join(touched.distinct(), ["session_id", "day"], "semi")
 
 
 def update_visits(store: TableStore, batch: DataFrame) -> list[Draft]:
@@ -114,13 +135,20 @@ def update_visits(store: TableStore, batch: DataFrame) -> list[Draft]:
             both = stack([stored, spans])
             return merge_spans(both, "session_id", "visit_start", "visit_end", VISIT_GAP, measures)
 
-        visits = store.merge("visits", spans, "session_id", extend, "visit_start")
-        return [visits, store.extend(fresh)]
+        layout = by_week("visit_start")
+        weeks = layout.numbers_in(_reopened(store.read("visits", like=spans), spans))
+        return [store.rewrite("visits", layout, weeks, extend, like=spans), store.extend(fresh)]
 
 
 WEB_EVENTS = Feed("web_events", (CLICKSTREAM,), append_events)
-HOURLY_TRAFFIC = Feed("hourly_traffic", (CLICKSTREAM,), update_hourly_traffic)
-VISITS = Feed("visits", (CLICKSTREAM,), update_visits)
+HOURLY_TRAFFIC = Feed("hourly_traffic", (CLICKSTREAM,), update_hourly_traffic, BATCH_BYTES)
+VISITS = Feed("visits", (CLICKSTREAM,), update_visits, BATCH_BYTES)
+
+
+def sessions_feed(shop: Shop) -> Feed:
+    """The job that keeps the session fact, judging products by the shop's catalog as it is now."""
+    catalog = materialize(shop.silver_products.select("product_id"))
+    return Feed("web_sessions", (CLICKSTREAM,), partial(update_sessions, catalog))
 
 
 def stream_web_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -131,9 +159,7 @@ def stream_web_events(spark: SparkSession, data_dir: str, root: str | None = Non
 def stream_web_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the session fact current, withdrawing sessions that turn out to be bots."""
     source = open_shop(spark, data_dir)
-    catalog = materialize(source.silver_products.select("product_id"))
-    feed = Feed("web_sessions", (CLICKSTREAM,), partial(update_sessions, catalog))
-    return feed.backfill(Lake(spark, root), source).read("sessions")
+    return sessions_feed(source).backfill(Lake(spark, root), source).read("sessions")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
