@@ -61,7 +61,7 @@ def test_a_mistyped_landing_folder_is_not_a_quiet_night(spark, tmp_path, databas
 
 
 class LiveShop:
-    """A database whose tables have their own names, a landing folder, and the lake that they feed."""
+    """A database whose tables have their own names, a landing folder, and the lake they feed."""
 
     def __init__(self, database, jdbc_url, folder):
         self.spark, self.database, self.url = database.spark, database, jdbc_url
@@ -112,7 +112,8 @@ def test_live_sources_reach_gold_unless_its_tests_fail(spark, live):
     later = NIGHT + timedelta(5)
     ages = source_freshness(spark, live.root, later).where(f"run_date = '{later}'").collect()
     stale = {row.table_name: row.days_stale for row in ages}
-    assert (stale["raw_supplier_prices"], stale["raw_orders"], stale["raw_payments"]) == (5, 3, None)
+    assert (stale["raw_supplier_prices"], stale["raw_orders"]) == (5, 3)
+    assert stale["raw_payments"] is None
 
 
 def test_a_rebuild_retires_every_layer_but_only_if_the_database_answers(spark, live):

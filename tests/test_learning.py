@@ -237,10 +237,12 @@ def test_the_marketing_mix_recovers_two_planted_channels_from_raw_tables(spark,
         ],
     )
 
-    effects = {row.channel: row for row in marketing_mix.marketing_mix_model(spark, data_dir).collect()}
+    model = marketing_mix.marketing_mix_model(spark, data_dir)
+    effects = {row.channel: row for row in model.collect()}
     for channel, (decay, half_point, _) in planted.items():
         found, total = effects.pop(CHANNELS.values[channel]), caused[channel].sum()
-        assert (found.carry_over, float(found.spend)) == pytest.approx((decay, spend[:, channel].sum()))
+        assert found.carry_over == decay
+        assert float(found.spend) == pytest.approx(spend[:, channel].sum())
         assert found.half_effect_spend == pytest.approx(half_point * spend[:, channel].mean(), 0.01)
         assert found.attributed_revenue == pytest.approx(total, rel=0.02)
         assert 0 < found.marginal_return < found.return_on_spend

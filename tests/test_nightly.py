@@ -254,10 +254,11 @@ def test_the_change_feed_brings_the_stored_fact_up_to_date(spark, awkward_dir):
 
 @pytest.mark.parametrize("night_is_noted", [True, False])
 def test_a_fact_that_is_nights_behind_catches_up(spark, awkward_dir, night_is_noted):
-    lake = Lake(spark)
-    gold.build_gold(open_shop(spark, awkward_dir).as_of(NIGHTS[1]), lake.gold())
-    if not night_is_noted:
-        lake.gold().commit(fact_sales=None)
+    lake, earlier = Lake(spark), open_shop(spark, awkward_dir).as_of(NIGHTS[1])
+    if night_is_noted:
+        gold.build_gold(earlier, lake.gold())
+    else:
+        lake.gold().overwrite("fact_sales", earlier.fact_sales)
     sales_refresh.fact_sales_changes(spark, awkward_dir, lake.root)
     assert_tables_as_defined(lake.gold(), ["fact_sales"], awkward_dir)
     assert lake.gold().notes() == {"fact_sales": str(LAST)}
@@ -307,7 +308,7 @@ def test_after_a_full_reload_nothing_older_is_visible(spark, awkward_dir, tmp_pa
     smaller = write_extracts(
         tmp_path,
         raw_products=[(7, "P", "Books", Decimal(1), RUN_START, LAST)],
-        load_control=[("raw_products", "shop", "full", None, RUN_START)],
+        load_control=[(t, "shop", "full", None, RUN_START) for t in ("raw_products", CLICKSTREAM)],
     )
     findings = source_lake_diff(spark, smaller, root).where("table_name = 'raw_products'").collect()
     products = size(awkward_dir, "silver_products")
@@ -316,6 +317,7 @@ def test_after_a_full_reload_nothing_older_is_visible(spark, awkward_dir, tmp_pa
     reload.full_reload(spark, smaller, root, RUN_START)
     shop = open_shop(spark, root)
     assert (shop.fact_sales.count(), shop.dim_product.count()) == (0, 1)
+    assert shop.raw(CLICKSTREAM).count() == size(awkward_dir, CLICKSTREAM)
     assert source_lake_diff(spark, smaller, root).isEmpty()
 
 

@@ -58,7 +58,8 @@ def mix_effects(revenue: DataFrame, spend: DataFrame) -> DataFrame:
         "marginal_return": ratio(F.col("growth"), F.col("spend")),
     }
     totals = daily_spend.groupBy("market_id", "channel").agg(money_total("amount").alias("spend"))
-    return totals.join(effects, ["market_id", "channel"], "left").withColumns(returns).drop("growth")
+    channels = totals.join(effects, ["market_id", "channel"], "left")
+    return channels.withColumns(returns).drop("growth")
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -72,18 +73,18 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
         .withColumn("covered", days_until(F.lead("date_day").over(in_time)))
     )
     own_day = F.col("position") == 0
+    sums = {name: or_zero(F.when(own_day, F.col(name))) for name in ("orders", "revenue")}
     usual = F.percentile("orders", 0.5).over(in_time.rowsBetween(-USUAL_DAYS, -1))
     return (
         sold.select("*", F.posexplode("covered").alias("position", "traded"))
-        .withColumns({name: or_zero(F.when(own_day, F.col(name))) for name in ("orders", "revenue")})
-        .withColumn("date_day", F.col("traded"))
+        .withColumns({**sums, "date_day": F.col("traded")})
         .withColumn("on_promotion", F.col("orders") > SALE_FACTOR * (usual + 1))
         .select("market_id", "date_day", "revenue", "on_promotion")
     )
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each marketing channel's effect on the shop's daily revenue, over all its history."""
+    """Estimate each channel's effect on the shop's daily revenue, over all its history."""
     shop = open_shop(spark, data_dir)
     every_channel = literal_frame(spark, [[name] for name in CHANNELS.values], "channel string")
     booked = shop.stg_marketing_spend.withColumnRenamed("spend_date", "date_day")

@@ -135,6 +135,7 @@ def channel_effects(
         decay, half_point = divmod(curve, len(HALF_POINTS))
         response = candidates[:, curve]
         # Scaling the spend by 1 + e raises each day's response r by e * r * (1 - r).
-        amounts = weight * response.sum(), error * response.sum(), weight * response @ (1 - response)
+        growth = weight * response @ (1 - response)
+        amounts = weight * response.sum(), error * response.sum(), growth
         effects.append(Effect(DECAYS[decay], HALF_POINTS[half_point] * mean, *amounts, explained))
     return effects

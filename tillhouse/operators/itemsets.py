@@ -48,12 +48,10 @@ def _grow(found: DataFrame, prefix: list[str], min_support: int) -> DataFrame:
     A set is its ``prefix`` columns and its last ``item``. An extension adds ``next_item``.
     """
     own = [*prefix, "item"]
-    siblings = found.select(
-        "basket", "size", *prefix, *[F.col(name).alias(f"next_{name}") for name in ("item", "share")]
-    )
+    siblings = found.drop("chance").withColumnsRenamed({"item": "next_item", "share": "next_share"})
     # Spark cuts each window to its top rows in every task before the shuffle.
-    by_size = Window.partitionBy(*own).orderBy(F.desc("size"), "basket")
-    largest = found.withColumn("place", F.row_number().over(by_size)).where(f"place < {min_support}")
+    place = F.row_number().over(Window.partitionBy(*own).orderBy(F.desc("size"), "basket"))
+    largest = found.withColumn("place", place).where(F.col("place") < min_support)
     others = found.join(largest, ["basket", *own], "anti")
 
     proposed = _proposals(others, siblings, prefix)

@@ -46,7 +46,8 @@ def export_gold(
         rows, layout, path = tables[table], layout_of(table), export_path(lake, table, target)
         # A partitioned write of no rows would leave a reader no file to take the schema from.
         if layout and gold.versions[table].parts:
-            rows.withColumn(*layout).write.parquet(path, "overwrite", layout.name)
+            writer = rows.withColumn(*layout).write.option("partitionOverwriteMode", "static")
+            writer.parquet(path, "overwrite", layout.name)
         else:
             rows.write.parquet(path, "overwrite")
         total = F.sum(AMOUNTS[table]) if table in AMOUNTS else F.lit(None)

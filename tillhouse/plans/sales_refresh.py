@@ -18,11 +18,15 @@ from tillhouse.sources.store import TableStore
 FACT, KEY = "fact_sales", "order_item_id"
 
 
-def affected_orders(shop: Shop, first_night: date) -> DataFrame:
-    """The ids of all orders whose rows in the fact can have changed from ``first_night`` on."""
-    since, before = shop.since(first_night), shop.as_of(first_night - DAY)
-    flags = [side.silver_customers.select("customer_id", "is_test") for side in (before, shop)]
-    changed_customers = changes_between(*flags, "customer_id").select("customer_id")
+def affected_orders(stored_fact: DataFrame, shop: Shop, reached: date) -> DataFrame:
+    """The ids of all orders whose rows can differ from those in a fact of the night ``reached``.
+
+    That night counts too, since its batch may have been landed again after the fact was stored.
+    """
+    since = shop.since(reached)
+    buyers = stored_fact.select("customer_id").distinct()
+    real = staging.real_customers(shop.silver_customers).select("customer_id")
+    changed_customers = changes_between(buyers, real, "customer_id").select("customer_id")
     causes = [
         since.raw("raw_orders"),
         since.raw("raw_order_items"),
@@ -31,15 +35,15 @@ def affected_orders(shop: Shop, first_night: date) -> DataFrame:
     return stack(rows.select("order_id") for rows in causes).distinct()
 
 
-def sales_changes(stored_fact: DataFrame, shop: Shop, first_night: date | None) -> DataFrame:
-    """The change feed from the fact of the nights before ``first_night`` to that of all nights.
+def sales_changes(stored_fact: DataFrame, shop: Shop, reached: date | None) -> DataFrame:
+    """The change feed from the fact of the nights through ``reached`` to that of all nights.
 
     A line's row depends only on its own order, so just the affected orders are derived again.
-    Without a ``first_night`` nothing is known about the stored fact, and all of it is compared.
+    If the stored fact's night is not known, all of it is compared.
     """
-    if first_night is None:
+    if reached is None:
         return changes_between(stored_fact, shop.fact_sales, KEY)
-    affected = materialize(affected_orders(shop, first_night))
+    affected = materialize(affected_orders(stored_fact, shop, reached))
 
     def only_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, "order_id", "semi")
@@ -75,8 +79,7 @@ def fact_sales_changes(spark: SparkSession, data_dir: str, root: str | None = No
     if FACT not in store.tables():
         store_table(shop.as_of((night or shop.last_night(SALES_INPUTS)) - DAY), store, FACT)
     reached = night_reached(store.snapshot(), FACT)
-    # A fact that is not behind may still stem from a batch that has been landed again since.
-    first_night = reached + DAY if reached and night and reached < night else None
-    changes = materialize(sales_changes(store.read(FACT), shop, first_night))
+    is_behind = reached and night and reached <= night
+    changes = materialize(sales_changes(store.read(FACT), shop, reached if is_behind else None))
     apply_sales_changes(store, changes, night)
     return changes

@@ -184,10 +184,12 @@ class TableStore:
         """Write a version in which only the ``stale`` folders are replaced.
 
         ``combine`` gets their rows and returns what takes their place, which may also hold new rows
-        for other folders. A missing table counts as empty, with the columns of ``like``.
+        for other folders. A missing table counts as empty, with the columns of ``like``. One that
+        has no partitions yet is rewritten whole.
         """
-        rows = combine(self.read(table, like, stale))
-        return self.extend(self.replace(table, rows, layout), stale)
+        current = self.snapshot().versions.get(table)
+        written = self.replace(table, combine(self.read(table, like, stale)), layout)
+        return self.extend(written, stale) if current and current.partition else written
 
     # Committing
 

@@ -68,7 +68,8 @@ def update_order_totals(customers: DataFrame, store: TableStore, batch: DataFram
     cleaned = silver.orders(_rows_of(batch, "raw_orders"))
     with materialized(flag_known(cleaned, customers, "customer_id", "is_real")) as orders:
         upsert = partial(upsert_into, store, "orders", orders, "order_id", "updated_at")
-        drafts, totals = together(store.spark, [upsert, partial(_move_between_totals, store, orders)])
+        move = partial(_move_between_totals, store, orders)
+        drafts, totals = together(store.spark, [upsert, move])
         return [*drafts, totals]
 
 
