@@ -9,7 +9,6 @@ results that its operator states.
 """
 
 import argparse
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from tillhouse.llm.packing import DEFAULT_VOCABULARY, pack_documents
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality import keep_good, learn_quality
 from tillhouse.llm.tokens import tokenizer_file
-from tillhouse.scratch import materialize, materialized
+from tillhouse.scratch import successive_tables
 from tillhouse.session import build_session
 
 
@@ -75,13 +74,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder as Parquet and read from there, so a lost
     executor repeats no earlier stage. A result is removed once the next one has been written.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with ExitStack() as written:
-        for _, stage in earlier:
-            with written.pop_all():
-                docs = written.enter_context(materialized(stage(spark, docs, sf_dir)))
-        return materialize(last(spark, docs, sf_dir))
+    docs, next_table = read_table(spark, sf_dir, "documents"), successive_tables()
+    for _, stage in STAGES:
+        docs = next_table(stage(spark, docs, sf_dir))
+    return docs
 
 
 if __name__ == "__main__":
