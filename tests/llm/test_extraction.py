@@ -16,21 +16,31 @@ from tillhouse.llm.wrappers import Term, generalise, page_wrapper
 from tillhouse.operators.frames import literal_frame
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header>
-        <h1>{title}</h1><p class="byline">{name}</p></header>{body}<div class="ad-slot">{advert}</div>
-        <form><label>Mail</label><button>Go</button></form></article><section id="comments">
-        {comments}</section></main><aside><p>{side}</p></aside><footer>{legal}</footer>""",
+    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>
+        <header><h1>{title}</h1><p class="byline">{name}</p></header>{body}
+        <div class="ad-slot">{advert}</div><form><label>Mail</label><button>Go</button></form>
+        </article><section id="comments">{comments}</section></main>
+        <aside><p>{side}</p></aside><footer>{legal}</footer>""",
     "named": """<form><div class="page has-sidebar"><div class="top-menu">{menu}</div>{notice}
         <div class="post post-{number}"><h1>{title}</h1><div class="entry">{body}</div></div>
-        <div id="sidebar"><p>{side}</p></div><div class="commentList">{comments}</div></div></form>""",
-    "obscure": """<div class="c1">{menu}</div>{notice}<div class="c2"><div class="c3"><h1>{title}</h1>
-        {body}<div class="c4">{advert}</div><p>Thanks for reading</p><div class="c5">{menu}</div></div>
-        <div class="c6"><p>{side}</p></div></div><div class="c7">{comments}</div>
-        <div class="c8">{legal}</div>""",
+        <div id="sidebar"><p>{side}</p></div><div class="commentList">{comments}</div></form>""",
+    "obscure": """<div class="c1">{menu}</div>{notice}<div class="c2"><div class="c3">
+        <h1>{title}</h1>{body}<div class="c4">{advert}</div><p>Thanks for reading</p>
+        <div class="c5">{menu}</div></div><div class="c6"><p>{side}</p></div></div>
+        <div class="c7">{comments}</div><div class="c8">{legal}</div>""",
     "unnamed": """<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>{side}</div><div>{legal}</div>""",
     "table": """<table><tr><td colspan=2>{legal}<tr><td>{menu}<td><h1>{title}</h1>{body}</table>""",
+    "flat": """<div class=a>{menu}</div>{notice}<h1>{title}</h1><div class=b>{body}</div>
+        <div class=c><h3>Readers say</h3><ul>{remarks}</ul></div><div class=d><p>{side}</div>""",
+    "split": """<div class=w><div class=s><p>{side}</p></div><div class=t><h1>{title}</h1></div>
+        <div class=x>{opening}</div><div class=y>{advert}</div><div class=x>{rest}</div>
+        <div class=z><ul>{remarks}</ul></div></div><div class=f>{legal}</div>""",
+    "open": """<div class="entry comments-open"><article><h1>{title}</h1>
+        <div class=u>{opening}</div><section>{rest}</section><div class=v>{comments}</div>
+        </article></div><button>{legal}""",
 }
+BLOCKS = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
 
 
 def site(layout, pages):
@@ -41,13 +51,16 @@ def site(layout, pages):
         def text(words):
             return prose(dice.random(), words)
 
-        shapes = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
         blocks = [text(4), *[text(dice.randint(30, 60)) for _ in range(dice.randint(2, 7))]]
         comments = [f"<div><div>{text(2)}</div><p>{text(40)}</p></div>" for _ in range(number % 7)]
+        body = [dice.choice(BLOCKS).format(block) for block in blocks[1:]]
         page = LAYOUTS[layout].format(
             number=number,
             title=blocks[0],
-            body="".join(dice.choice(shapes).format(block) for block in blocks[1:]),
+            body="".join(body),
+            opening=body[0],
+            rest="".join(body[1:]),
+            remarks="".join(f"<li><b>{text(2)}</b> {text(50)}" for _ in range(number % 9)),
             menu=" | ".join(f'<a href="/{n}">{text(2)}</a>' for n in range(dice.randint(3, 9))),
             notice=dice.choice(["", '<div class="n1"><p>We use cookies</p></div>']),
             advert=prose(number % 2, 12),
@@ -79,10 +92,11 @@ def test_mismatches_become_optional_or_repeated_groups(pages, expression):
 
 
 SCRAPS = "<p> </p> <div> <div> </div> <ul><li> <li> </ul> <h2> <td> <nav> x x".split()
+TAG_SOUP = st.lists(st.sampled_from(SCRAPS), max_size=12).map("".join)
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=12).map("".join), min_size=1, max_size=4))
+@given(st.lists(TAG_SOUP, min_size=1, max_size=4))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     pattern = re.compile(wrapper_of(*pages).expression())
     for page in pages:
@@ -105,7 +119,7 @@ ODD_PAGES = {
     '<script>"</p>"</script><style>p{}</style><p>kept<p hidden>no<p>cut <a hr': "kept cut",
     "<div>" * 3000 + "deep": "deep",
     "<p>word</p>" * 5000: " ".join(["word"] * 5000),
-    "".join(f"<div class=k{n}x>w</div>" for n in range(300)).join(["<article>", ""]): "w " * 299 + "w",
+    "<article>" + "".join(f"<div class=k{n}x>w</div>" for n in range(300)): " ".join("w" * 300),
 }
 
 
@@ -118,8 +132,8 @@ def test_articles_are_found_in_any_layout(spark):
     cases += [(f"//odd{n}.example", *case) for n, case in enumerate(ODD_PAGES.items())]
     pages = cluttered(literal_frame(spark, cases, "url string, html string, expected string"))
 
-    wrappers = extraction.infer_wrappers(pages)
-    assert sorted(wrappers.collect()) == sorted(extraction.infer_wrappers(pages.coalesce(1)).collect())
+    wrappers, again = map(extraction.infer_wrappers, (pages, pages.coalesce(1)))
+    assert sorted(wrappers.collect()) == sorted(again.collect())
     extracted = extraction.extract_main_text(pages, wrappers)
     rows = extracted.collect()
     assert extracted.columns == [*pages.columns, "text"] and len(rows) == len(cases)

@@ -1,18 +1,27 @@
 """Telling which slots of a site's wrapper hold the article."""
 
 from collections.abc import Iterator
+from itertools import dropwhile
 
 from tillhouse.llm.markup import LINKS, PROSE, TEXT
 from tillhouse.llm.wrappers import Term, look_alike
 
+LISTS = ("ul", "ol", "dl")
+
 # A slot belongs to the template if it has seen this many different articles for each of its texts.
 ARTICLES_PER_TEMPLATE_TEXT = 3
 
 # A single block does if it has stood in its slot with every one of at least this many articles.
 ARTICLES_PER_CONSTANT = 5
 
-# How much links and template text count beside prose, and an ``<article>`` beside other boxes.
-DISCOUNT, ARTICLE_BONUS = 0.1, 10
+# How much links and template text count beside prose, and how much lists do.
+DISCOUNT, LIST_DISCOUNT = 0.1, 0.3
+
+# How much more a box counts if it is in an ``<article>``, and if the headline leads into it.
+ARTICLE_BONUS, HEADLINE_BONUS = 10, 4
+
+# A box of at least this share of the most prose in any box may be the one that a headline leads to.
+SUBSTANTIAL = 0.15
 
 
 def _is_template(slot: Term) -> bool:
@@ -62,13 +71,29 @@ def _has_headline(term: Term) -> bool:
     return any(not _is_template(slot) for heading in headings for slot in _slots(heading))
 
 
-def _merit(path: list[Term]) -> float:
-    """The prose that a box holds on average, each time that a page of the site has it."""
-    box = path[-1]
-    in_article = any(term.tag.name == "article" and not term.repeated for term in path)
-    is_headed = any(map(_has_headline, path[1:][-2:]))
-    bonus = ARTICLE_BONUS if in_article else 2 if is_headed else 1
-    return bonus * sum(map(_weight, _own_slots(box))) / box.visits
+def _prose_per_visit(box: Term) -> float:
+    listed = {slot for part in box.children if part.tag.name in LISTS for slot in _slots(part)}
+    weights = [_weight(slot) * (LIST_DISCOUNT if slot in listed else 1) for slot in _own_slots(box)]
+    return sum(weights) / box.visits
+
+
+def _are_twins(box: Term, other: Term) -> bool:
+    """Whether two boxes are parts of one text, as when an advert interrupts it."""
+    return box.tag == other.tag if box.tag.label else look_alike(box, other)
+
+
+def _core(paths: list[list[Term]]) -> list[Term]:
+    """Of the paths to a page's boxes, in page order, the one to the body of its article."""
+    most = max(_prose_per_visit(path[-1]) for path in paths)
+    from_headline = dropwhile(lambda path: len(path) == 1 or not _has_headline(path[-1]), paths)
+    led_to = next((p for p in from_headline if _prose_per_visit(p[-1]) >= SUBSTANTIAL * most), None)
+
+    def merit(path: list[Term]) -> float:
+        in_article = any(term.tag.name == "article" and not term.repeated for term in path)
+        bonus = (ARTICLE_BONUS if in_article else 1) * (HEADLINE_BONUS if path is led_to else 1)
+        return bonus * _prose_per_visit(path[-1])
+
+    return max(paths, key=merit)
 
 
 def _widened(path: list[Term]) -> Term:
@@ -77,10 +102,12 @@ def _widened(path: list[Term]) -> Term:
     if articles:
         return articles[-1]
     path = list(path)
-    while len(path) > 2 and not _has_headline(path[-1]):
+    while len(path) > 1 and not _has_headline(path[-1]):
         parent, box = path[-2:]
-        has_twin = sum(look_alike(box, sibling) for sibling in parent.children) > 1
-        if not (box.repeated or has_twin or _has_headline(parent)):
+        before = parent.children[: parent.children.index(box)]
+        is_headed = any(map(_has_headline, [parent, *before[-1:]]))
+        has_twin = len(path) > 2 and sum(_are_twins(box, other) for other in parent.children) > 1
+        if not (box.repeated or has_twin or is_headed or len(parent.children) == 1):
             break
         path.pop()
     return path[-1]
@@ -90,30 +117,54 @@ def _is_aside(term: Term) -> bool:
     """Whether a part of the article's box is a menu, or a list of records such as comments."""
     slots = _slots(term)
     links = sum(slot.filling.chars for slot in slots if slot.tag == LINKS)
-    prose = sum(slot.filling.chars for slot in slots if slot.tag == TEXT)
+    prose = sum(slot.filling.chars for slot in slots if slot.tag == TEXT and not _is_template(slot))
     is_box = term.tag.name in ("div", "article")
-    is_menu = links > 2 * prose and (is_box or term.tag.name in ("ul", "ol", "section"))
+    is_menu = links > 2 * prose and (is_box or term.tag.name in (*LISTS, "section"))
     return is_menu or is_box and term.repeated and len(term.children) > 1 and not _is_prose(term)
 
 
+def _parts(term: Term, path: list[Term]) -> list[Term]:
+    """The children of a term that belong to the article whose core the path leads to.
+
+    Around the core, those are what stands between the headline and the core, and after it what
+    continues its text.
+    """
+    inner = next((child for child in term.children if child in path), None)
+    if inner is None:
+        return [child for child in term.children if not _is_aside(child)]
+    at = term.children.index(inner)
+    heads = [n for n, c in enumerate(term.children[:at]) if c.tag.name == "h1" or _has_headline(c)]
+    start = 0 if term.tag.name == "article" else max(heads, default=at)
+
+    def continues(child: Term) -> bool:
+        if term.tag.name != "article":
+            return _are_twins(child, inner) or term is not path[0] and child.tag.name in PROSE
+        return child.tag.name == "section" or _is_prose(child) or any(_own_slots(child))
+
+    return [
+        child
+        for place, child in enumerate(term.children)
+        if child is inner or (start <= place < at or continues(child)) and not _is_aside(child)
+    ]
+
+
 def article_slots(wrapper: Term, seen: set[Term]) -> list[Term]:
     """The slots of the article on a page that has the terms ``seen``.
 
     The article's core is the box with the most prose that differs from page to page. It is chosen
     among the page's own boxes, since a site may have several layouts.
     """
-    path = max(_boxes([wrapper], seen), key=_merit)
+    path = _core(list(_boxes([wrapper], seen)))
     body = max(_own_slots(path[-1]), key=_weight, default=None)
 
     def gather(term: Term) -> Iterator[Term]:
-        for child in term.children:
-            if child.filling:
-                yield child
-            elif child.tag.furniture:
-                headings = [each for each in child.walk() if each.tag.name == "h1"]
-                if term is not wrapper:
-                    yield from (slot for heading in headings for slot in _slots(heading))
-            elif child in path or not _is_aside(child):
-                yield from gather(child)
+        if term.filling:
+            yield term
+        elif term.tag.furniture:
+            for heading in term.walk():
+                yield from _slots(heading) if heading.tag.name == "h1" else ()
+        else:
+            for child in _parts(term, path):
+                yield from () if term is wrapper and child.tag.furniture else gather(child)
 
     return [slot for slot in gather(_widened(path)) if slot is body or not _is_template(slot)]

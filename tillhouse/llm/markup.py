@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from html import unescape
+from itertools import filterfalse
 from typing import NamedTuple
 
 # HTML elements by how they take part in a page's text. Any other only styles the words in it.
@@ -12,7 +13,8 @@ PROSE = set(
 )
 CONTAINERS = set("div section article main td center".split())
 FURNITURE = set("nav aside header footer menu dialog form fieldset".split())
-UNREAD = set("script style title textarea noscript template iframe svg select button".split())
+CODE = set("script style".split())
+UNREAD = CODE | set("title textarea noscript template iframe svg select button".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 FRAME = set("html head body".split())
 BLOCKS = PROSE | CONTAINERS | FURNITURE
@@ -37,6 +39,9 @@ FURNITURE_WORDS = set(
     " signup login search share sharing social byline".split()
 )
 
+# Elements that show where the article is. Readers' comments are often ``<article>`` elements too.
+LANDMARKS = frozenset({"main", "h1", "article"})
+
 # Elements nested deeper than this pass their text on to the last one that is kept.
 MAX_DEPTH = 100
 
@@ -78,7 +83,7 @@ def _described(attributes: str) -> tuple[str, set[str], bool]:
     if not TELLING_ATTRIBUTE.search(attributes):
         return "", set(), False
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    classes = [name for name in values.get("class", "").split() if not DESCRIPTIVE_CLASS.match(name)]
+    classes = filterfalse(DESCRIPTIVE_CLASS.match, values.get("class", "").split())
     label = SERIAL_NUMBER.sub("", " ".join(sorted(classes)) or values.get("id", ""))
     names = " ".join([label, values.get("id", ""), values.get("role", "")])
     hidden = "hidden" in values or bool(INVISIBLE.search(values.get("style", "").lower()))
@@ -90,8 +95,7 @@ class _OpenElement:
     name: str
     token: int
     chars_before: int
-    landmarks_before: int
-    may_be_layout: bool
+    telling_landmarks: frozenset[str]
 
 
 class _Reader:
@@ -100,7 +104,7 @@ class _Reader:
     def __init__(self):
         self.tokens, self.blocks, self.open = [], [], []
         self.pending, self.link_chars, self.link_depth = [], 0, None
-        self.chars, self.landmarks, self.doubtful = 0, 0, []
+        self.chars, self.last_landmarks, self.doubtful = 0, dict.fromkeys(LANDMARKS, -1), []
 
     def text(self, raw: str) -> None:
         self.pending.append(unescape(raw))
@@ -133,13 +137,16 @@ class _Reader:
             if name == "a" and "href" in attributes.lower():
                 self.link_depth = len(self.open)
             return
+        if name in LANDMARKS:
+            self.last_landmarks[name] = len(self.tokens)
         if len(self.open) < MAX_DEPTH:
-            is_sure = hidden or not words.isdisjoint(COMMENT_WORDS) or name in FURNITURE - {"form"}
-            is_hinted = is_junk or name == "form" or not words.isdisjoint(FURNITURE_WORDS)
-            position = len(self.tokens), self.chars, self.landmarks
-            self.open.append(_OpenElement(name, *position, is_hinted and not is_sure))
+            is_sure = hidden or name in FURNITURE and name != "form"
+            is_comment = not words.isdisjoint(COMMENT_WORDS)
+            is_hinted = is_junk or is_comment or name == "form" or bool(words & FURNITURE_WORDS)
+            telling = LANDMARKS - {"article"} if is_comment else LANDMARKS
+            telling = telling if is_hinted and not is_sure else frozenset()
+            self.open.append(_OpenElement(name, len(self.tokens), self.chars, telling))
             self.tokens.append(Tag(name, label, is_sure or is_hinted))
-        self.landmarks += name in ("main", "article", "h1")
 
     def end(self, names: set[str], within: set[str] = frozenset()) -> None:
         """Close the innermost open element of these names, with all that is open inside it."""
@@ -154,7 +161,7 @@ class _Reader:
         while len(self.open) > depth:
             element = self.open.pop()
             self.tokens.append(END)
-            if element.may_be_layout and self.landmarks > element.landmarks_before:
+            if any(self.last_landmarks[name] > element.token for name in element.telling_landmarks):
                 self.doubtful.append((element.token, self.chars - element.chars_before))
         if self.link_depth is not None and depth < self.link_depth:
             self.link_depth = None
@@ -174,7 +181,7 @@ def read_page(html: str) -> Page:
     Comments, scripts, styles and controls are left out. Character references are decoded, and the
     white space in a block becomes single spaces.
     """
-    reader, position = _Reader(), 0
+    reader, position, skipped = _Reader(), 0, set(UNREAD)
     while found := MARKUP.search(html, position):
         if found.start() > position:
             reader.text(html[position : found.start()])
@@ -187,9 +194,12 @@ def read_page(html: str) -> Page:
                 reader.link_depth = None
             elif name in BLOCKS:
                 reader.end_block()
-        elif name in UNREAD and not attributes.endswith("/"):
+        elif name in skipped and not attributes.endswith("/"):
             closing = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(html, position)
-            position = closing.end() if closing else len(html)
+            if closing or name in CODE:
+                position = closing.end() if closing else len(html)
+            else:
+                skipped.remove(name)
         elif name:
             reader.start(name, attributes)
     reader.text(html[position:])

@@ -113,7 +113,8 @@ class Term:
             fill = term.filling
             fill = fill and [fill.chars, *map(sorted, (fill.texts, fill.articles, fill.constants))]
             inside = [plain(child) for child in term.children]
-            return [term.tag, inside, term.optional, term.repeated, term.continues, term.visits, fill]
+            marks = term.optional, term.repeated, term.continues, term.visits
+            return [term.tag, inside, *marks, fill]
 
         return json.dumps(plain(self), separators=(",", ":"))
 
