@@ -20,7 +20,7 @@ from tillhouse.scratch import materialize
 RULES = {
     "too_short": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
-    "symbol_flood": "100 * n_symbols > 50 * n_words",
+    "symbol_flood": "100 * n_symbols > 25 * n_words",
     "odd_word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
     "mostly_capitals": "100 * n_capitals > 60 * n_letters",
     "few_letters": "100 * n_letters < 60 * word_chars",

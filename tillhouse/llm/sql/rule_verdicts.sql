@@ -28,7 +28,7 @@ measured AS (
 judged AS (
     SELECT *, n_words < 50 AS too_short,
            2 * n_repeat_words > n_words AS repeated_phrases,
-           2 * n_symbols > n_words AS symbol_flood,
+           4 * n_symbols > n_words AS symbol_flood,
            word_chars < 2 * n_words OR word_chars > 15 * n_words AS odd_word_length,
            10 * n_capitals > 6 * n_letters AS mostly_capitals,
            10 * n_letters < 6 * word_chars AS few_letters,
