@@ -32,7 +32,7 @@ def test_a_text_is_the_weighted_sum_of_its_bound_trigrams(monkeypatch):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_odd_rows_get_a_defined_answer_and_keep_their_columns(spark):
-    examples = [(n, prose(n, 80, parts), name) for name, parts in SYLLABLES.items() for n in range(3)]
+    examples = [(n, prose(n, 80, SYLLABLES[name]), name) for name in SYLLABLES for n in range(3)]
     examples += [(7, None, "ee"), (8, "12 34", "ee"), (9, "unlabelled", None), examples[0]]
     model = language.learn_languages(document_table(spark, examples))
     assert model.languages == list(SYLLABLES)

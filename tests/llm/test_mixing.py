@@ -34,7 +34,8 @@ def assert_meets_targets(report, rows):
     found = Counter((row.doc_id, row.size, row.source) for row in report)
     assert found == Counter((n, len(words_of(text)), source) for n, text, source in rows)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
@@ -56,7 +57,8 @@ def test_every_stretch_of_the_schedule_holds_the_sources_in_their_shares(spark):
     assert [row.slot for row in schedule] == list(range(800))
     for number, quota in quotas.items():
         assert [row.block for row in schedule if row.number == number] == list(range(quota))
-        assert np.abs(np.cumsum([(row.number == number) - quota / 800 for row in schedule])).max() < 3
+        surplus = np.cumsum([(row.number == number) - quota / 800 for row in schedule])
+        assert np.abs(surplus).max() < 3
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -65,7 +67,7 @@ def test_odd_rows_are_mixed_in_whole_blocks(spark):
     texts = [*ODD_TEXTS, *[prose(n, 2 * n) for n in range(40)], prose(0, 3000)]
     rows = [(n, text, source) for n, (text, source) in enumerate(zip(texts, sources))]
     rows += [(None, "no id", "Z"), (3, "same id", "Z"), (99, None, "silent")]
-    documents = document_table(spark, [(n, text, "en", source) for n, text, source in rows + rows[:20]])
+    documents = document_table(spark, [(*row[:2], "en", row[2]) for row in rows + rows[:20]])
     mix = mixing.plan_mix(documents, block_words=16)
     report = mix.report().collect()
     assert_meets_targets(report, rows)

@@ -66,7 +66,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_on_a_corpus_only_true_repeats_go_and_no_long_one_is_missed(spark, sample_dir):
-    found = {row.doc_id: row for row in passages.deduplicated_passages(spark, sample_dir).collect()}
+    found = {row[0]: row[-1] for row in passages.deduplicated_passages(spark, sample_dir).collect()}
     seen, long_repeats, removed = set(), 0, 0
     for doc_id, text in stored(sample_dir, "documents", "doc_id, text"):
         words, repeated = words_of(text), {20: set(), 50: set()}
@@ -75,7 +75,7 @@ def test_on_a_corpus_only_true_repeats_go_and_no_long_one_is_missed(spark, sampl
                 if (window := hash(tuple(words[at : at + width]))) in seen:
                     covered.update(range(at, at + width))
                 seen.add(window)
-        spans = [[len(words_of(text[:edge])) for edge in span] for span in found[doc_id].removed_spans]
+        spans = [[len(words_of(text[:edge])) for edge in span] for span in found[doc_id]]
         gone = {word for span in spans for word in range(*span)}
         assert gone <= repeated[20] and (gone or not repeated[50])
         long_repeats, removed = long_repeats + len(repeated[50]), removed + len(gone & repeated[50])

@@ -16,12 +16,14 @@ CLEAN = {n: prose(n, 60 + 5 * n) for n in range(40)}
 JUNK = {100 + n: prose(100 + n, 80).replace(" ", "### ") for n in range(20)}
 COPIES = {200: CLEAN[0], 201: f"{CLEAN[30]} and more"}
 QUOTING = {300 + n: f"{prose(300 + n, 90)} {PASSAGE}" for n in range(3)}
+ODD = dict(enumerate(ODD_TEXTS, 400)) | {None: prose(-1, 70)}
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
     marks = [(n, int(n in CLEAN)) for n in [*CLEAN, *JUNK][::2]]
-    literal_frame(spark, marks, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = literal_frame(spark, marks, "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 
@@ -32,7 +34,7 @@ def test_each_stage_s_decisions_reach_the_next_although_tasks_fail(spark, data_d
             raise OSError("a failure made up for the test")
         return True
 
-    texts = CLEAN | JUNK | COPIES | QUOTING | dict(enumerate(ODD_TEXTS, 400)) | {None: prose(-1, 70)}
+    texts = CLEAN | JUNK | COPIES | QUOTING | ODD
     rows = [(n, text, None, [None, "b", "c"][len(text or "") % 3]) for n, text in texts.items()]
     docs = document_table(spark, rows + rows[:3]).withColumn("n_chars", F.length("text"))
     schema, results = docs.dtypes, []

@@ -55,7 +55,8 @@ def test_a_revisit_updates_only_the_headers_that_it_may(spark):
 
 def test_a_payload_survives_the_way_from_files_to_its_revisit(spark, tmp_path):
     body = bytes(range(256)) * 5000 + b"\r\n\r\nWARC/1.1\r\n"
-    response = record("response", 1, b'HTTP/1.1 200 OK\r\nETag: "1"\r\nVary: a,\r\n b\r\n\r\n' + body)
+    head = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nVary: a,\r\n b\r\n\r\n'
+    response = record("response", 1, head + body)
     revisit = record("revisit", 2, b'HTTP/1.1 304\r\nETag: W/"1"', f"WARC-Profile: {NOT_MODIFIED}")
     members = gzip.compress(record("request", 0, b"GET /")) + gzip.compress(response)
     (tmp_path / "one.warc.gz").write_bytes(members)
@@ -68,7 +69,7 @@ def test_a_payload_survives_the_way_from_files_to_its_revisit(spark, tmp_path):
 
 def test_damage_is_marked_and_stops_nothing(spark):
     whole = record("response", 1, b"HTTP/1.0 200\n\nbody")
-    contents = [None, b"", b"junk\n" + whole, whole[:-6], gzip.compress(whole)[:30], b"WARC/1.0\n\n"]
+    contents = [None, b"", b"junk\n" + whole, whole[:-6], gzip.compress(whole)[:30], b"WARC/1\n\n"]
     records = parse_warc(literal_frame(spark, [[each] for each in contents], "content binary"))
     assert Counter((row.record_type, row.truncated, row.payload) for row in records.collect()) == {
         ("response", False, b"body"): 1,
@@ -83,11 +84,12 @@ def crawl(seed):
     for number in range(500):
         validators = [dice.choice(['etag: "1"', 'etag: W/"1"', 'etag: "2"']), "last-modified: May"]
         is_revisit = dice.random() < 0.5
+        moment = START + timedelta(seconds=number // 2 * 2 if is_revisit else number)
         yield (
             dice.choice([f"r{number}"] * 20 + [None]),
             "revisit" if is_revisit else dice.choice(["response"] * 5 + ["request", None]),
-            dice.choice(["http://hot.example/"] * 8 + [f"http://h{number % 30}.example/"] * 8 + [None]),
-            dice.choice([START + timedelta(0, number // 2 * 2 if is_revisit else number)] * 20 + [None]),
+            dice.choice(["http://hot.example/", f"http://h{number % 30}.example/"] * 8 + [None]),
+            dice.choice([moment] * 20 + [None]),
             dice.choice([NOT_MODIFIED] * 8 + ["x/identical-payload-digest"]),
             dice.choice([False] * 5 + [True, None]),
             304 if is_revisit else dice.choice([200] * 5 + [206, 404, None]),
@@ -98,7 +100,7 @@ def crawl(seed):
 
 def searched_one_by_one(records):
     def outcome(fresh, stored):
-        fresh, stored = (dict(line.split(": ") for line in lines or []) for lines in (fresh, stored))
+        fresh, stored = (dict(line.split(": ") for line in one or []) for one in (fresh, stored))
         for name in ("etag", "last-modified"):
             if name in fresh and name in stored:
                 agrees = stored[name] in (fresh[name], fresh[name].removeprefix("W/"))

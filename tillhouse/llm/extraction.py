@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm.articles import article_slots, template_blocks
 from tillhouse.llm.corpus import read_table, text_bytes, text_or_empty
 from tillhouse.llm.markup import Page, read_page
-from tillhouse.llm.tasks import column_function, map_groups, map_rows
+from tillhouse.llm.tasks import column_function, map_groups, map_rows, once
 from tillhouse.llm.wrappers import Filling, Term, digest, generalise, page_wrapper
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
@@ -80,9 +80,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     of groups, so no task gets a large host whole. The result does not depend on row order.
     ``Term.from_json(wrapper).expression()`` shows a wrapper.
     """
-    wrappers = map_rows(
-        pages.select(_host(), text_bytes("html").alias("html")), _wrappers_by_layout, PARTIAL_WRAPPERS
-    )
+    hosted = pages.select(_host(), text_bytes("html").alias("html"))
+    wrappers = map_rows(hosted, _wrappers_by_layout, PARTIAL_WRAPPERS)
     for groups in MERGE_GROUPS:
         grouped = wrappers.withColumn("group", F.col("layout") % groups)
         wrappers = map_groups(grouped, ["host", "group"], ["layout"], _aligned, PARTIAL_WRAPPERS)
@@ -120,6 +119,8 @@ def _main_texts(rows: Iterator[tuple]) -> Iterator[str]:
         layout, terms = layout_of(page.tokens)
         if (chosen := decided.get((host, layout))) is None:
             chosen, holds_for_layout = _article_terms(wrapper, page)
+            if len(decided) >= REMEMBERED_LAYOUTS:
+                decided.clear()
             if holds_for_layout:
                 decided[host, layout] = chosen
         blocks = [
@@ -140,8 +141,12 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """
     rows = pages.select(_host(), F.struct("*").alias("row"))
     text = column_function(_main_texts, "string")("host", "wrapper", text_bytes("row.html"))
-    extracted = F.col("row").withField("text", text).alias("row")
-    return lookup(rows, wrappers, "host").select(extracted).select("row.*")
+    return (
+        lookup(rows, wrappers, "host")
+        .select("row", once(text).alias("text"))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import in_fold, read_table, text_bytes
-from tillhouse.llm.tasks import column_function, in_lots, map_rows, run_starts, tally
+from tillhouse.llm.tasks import column_function, in_lots, map_rows, once, run_starts, tally
 
 UNDETERMINED = "und"
 
@@ -175,7 +175,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield from model.identify([text for (text,) in lot])
 
     verdict = column_function(identify, "lang_pred string, score double")(text_bytes())
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    judged = documents.withColumn("lang_pred", once(verdict))
+    return judged.withColumns({name: judged.lang_pred[name] for name in ("lang_pred", "score")})
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         return F.get(table, (F.col("number") % len(values)).cast("int"))
     names = F.array(*[F.struct(F.lit(name).cast("string").alias("source")) for name in weights])
-    return F.coalesce(F.get(table, F.array_position(names, F.col("origin")).cast("int") - 1), F.lit(0.0))
+    return or_zero(F.get(table, F.array_position(names, F.col("origin")).cast("int") - 1))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

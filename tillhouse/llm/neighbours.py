@@ -41,7 +41,8 @@ def _packed(vectors: DataFrame, rows_per_shard: int, as_trees: bool) -> DataFram
         for vec_id, embedding in rows:
             by_id.setdefault(vec_id, embedding.astype(np.float64))
         arrays = np.array(list(by_id), np.int64), np.stack(list(by_id.values()))
-        yield *key, *[part.tobytes() for part in (VantageTree.build(*arrays) if as_trees else arrays)]
+        parts = VantageTree.build(*arrays) if as_trees else arrays
+        yield *key, *[part.tobytes() for part in parts]
 
     sharded = _sharded(vectors, rows_per_shard)
     schema = f"{PACKED}, radii binary" if as_trees else PACKED
@@ -87,8 +88,8 @@ def search_index(
         raise ValueError("k and relaxation must be at least 1")
 
     def search(tiles: Iterator[tuple]) -> Iterator[tuple]:
-        for width, ids, points, radii, query_ids, query_points in tiles:
-            points, asked = (np.frombuffer(each).reshape(-1, width) for each in (points, query_points))
+        for width, ids, points, radii, query_ids, asked in tiles:
+            points, asked = (np.frombuffer(each).reshape(-1, width) for each in (points, asked))
             ids, query_ids = (np.frombuffer(each, np.int64) for each in (ids, query_ids))
             nearest = Nearest(query_ids, k, skip_own)
             VantageTree(ids, points, np.frombuffer(radii)).search(asked, nearest, relaxation)

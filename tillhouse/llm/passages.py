@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.llm.corpus import WORD, document_key, read_table, text_bytes
-from tillhouse.llm.tasks import column_function, run_starts, tuples_of
+from tillhouse.llm.tasks import column_function, once, run_starts, tuples_of
 from tillhouse.operators.joins import lookup
 
 # The gear hash adds a random number per byte and shifts left, so 16 bits remember 16 bytes.
@@ -173,7 +173,7 @@ def remove_repeated_passages(documents: DataFrame, chunker: Chunker = Chunker())
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return (
         lookup(rows, _repeated_runs(documents, chunker), "document")
-        .select("row", shortened.alias("cut"))
+        .select("row", once(shortened).alias("cut"))
         .select(row.alias("row"))
         .select("row.*")
     )

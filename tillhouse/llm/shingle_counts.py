@@ -122,8 +122,8 @@ def ordered_sets(
     """Each row's ``doc_id`` and set ``size``, and the set if it shares enough to have a link.
 
     Such a set has a ``digest``, its ``shared`` shingles from the rarest on, how many of them it
-    has to ``spare``, the ``list_entries`` that a scan for it would read, and a ``centrality``, which
-    is highest for the text that a group's other members are variations of.
+    has to ``spare``, the ``list_entries`` that a scan for it would read, and a ``centrality``,
+    which is highest for the text that a group's other members are variations of.
     """
     texts = documents.select(long_id(), text_bytes().alias("text"))
     shards = shard_count(texts, F.length("text") + ROW_BYTES, shard_bytes)

@@ -92,6 +92,11 @@ def column_function(
     return F.arrow_udf(run, result)
 
 
+def once(costly: Column) -> Column:
+    """A column that a later filter on it can't make Spark compute a second time."""
+    return F.explode(F.array(costly))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     begins = np.ones(len(values), bool)

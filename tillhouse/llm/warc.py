@@ -83,8 +83,8 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     """The records in the binary column ``content``, which holds plain or gzipped archives.
 
     One row per record: ``record_id``, ``record_type``, ``url``, ``fetched_at``, ``profile``,
-    ``truncated``, and the HTTP response's ``status``, ``headers`` and undecoded ``payload``. Headers
-    are lines of ``name: value`` with the name in lower case, in their order and with repeats.
+    ``truncated``, and the HTTP response's ``status``, ``headers`` and undecoded ``payload``.
+    Headers are lines of ``name: value`` with the name in lower case, in order and with repeats.
 
     A missing or unreadable field is null. A record that is cut off or lacks its length is marked
     truncated, and bytes between records are skipped. Where compression is damaged, one record of
