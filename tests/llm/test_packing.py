@@ -64,14 +64,23 @@ def test_the_window_count_rises_until_everything_fits(sizes):
 @settings(database=None, deadline=None)
 @given(text=st.text(st.sampled_from("aB's1.Σ́ \n\x1c\xa0") | st.characters(codec="utf-8")))
 def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer, text):
-    encoder = TokenEncoder(tokenizer, {}, "H")
+    encoder, twice = TokenEncoder(tokenizer, {}, "H"), f"{text} {text}"
     assert encoder.by_word
-    assert encoder.encode(f"{text} {text}".encode(), 1).tolist() == ids_of(tokenizer, f"{text} {text}")
+    assert encoder.encode(twice.encode(), 1).tolist() == ids_of(tokenizer, twice)
+
+
+def test_every_plain_letter_is_spelled_as_the_tokenizer_would(tokenizer):
+    encoder = TokenEncoder(tokenizer, {}, "H")
+    letters = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+    text = " ".join(f"{letter} a{letter}{letter}, {letter}B?! {letter}'s." for letter in letters)
+    assert encoder.by_letters
+    assert encoder.encode(text.encode(), 1).tolist() == ids_of(tokenizer, text)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer, text = load_tokenizer(tokenizer_file("byte_bpe_50k.json")), "one two\n\n three"
-    assert TokenEncoder(tokenizer, {}, "I").encode(text.encode(), 1).tolist() == ids_of(tokenizer, text)
+    encoder = TokenEncoder(tokenizer, {}, "I")
+    assert encoder.encode(text.encode(), 1).tolist() == ids_of(tokenizer, text)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -106,7 +115,7 @@ def test_no_documents_give_no_pieces(spark, vocabulary):
 
 
 def test_a_corpus_is_packed_with_little_padding(spark, sample_dir, tokenizer):
-    ids = {n: ids_of(tokenizer, text) for n, text in stored(sample_dir, "documents", "doc_id, text")}
+    ids = {n: ids_of(tokenizer, text) for n, text, *_ in stored(sample_dir, "documents")}
     pieces = packing.packed_pieces(spark, sample_dir).collect()
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")

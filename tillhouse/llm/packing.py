@@ -64,7 +64,7 @@ def fitted_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """The items' positions by window, with no window over ``capacity``.
 
     The window count starts at the least that could hold the items. While the fullest window
-    overflows, it rises by an eighth of what that overflow would need in every window.
+    overflows, it rises by half of what that overflow would need in every window.
     """
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError(f"every size must be between 1 and {capacity}")
@@ -74,7 +74,7 @@ def fitted_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         overflow = max((load for load, _ in windows), default=0) - capacity
         if overflow <= 0:
             return sorted(sorted(items) for _, items in windows)
-        count += max(1, count * overflow // (8 * capacity))
+        count += max(1, count * overflow // (2 * capacity))
 
 
 def pack_documents(

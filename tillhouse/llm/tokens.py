@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -11,8 +12,13 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_WORD_BYTES = 48
 
-# Made-up text on which a tokenizer shows whether it gives white space any meaning.
-SPACING_PROBE = " One two,  three's\n\nfour.\t5 6\r\n( é ́ ) \x0b\x0cend "
+# A word of Latin letters that lower-casing leaves one letter each, and the punctuation after it.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!#$%&*,.:;?]*)")
+
+# Made-up texts on which a tokenizer shows whether it gives white space any meaning, and whether it
+# hands a plain word's letters to its model in one piece, apart from the punctuation.
+SPACING_PROBE = " One two,  three's\n\nfour.\t5 6\r\n( é \u0301 ) \x0b\x0cend "
+PLAIN_PROBE = "One two, camelCase. CAPITALS!! Éléphant: straße?; Łódź#$%&* quixotically..."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,18 +42,41 @@ def id_type(tokenizer: Tokenizer, end_id: int) -> str:
     return "H" if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else "I"
 
 
+class _Spellings(dict):
+    """A ``str.translate`` table from a letter to what a tokenizer's model gets to see of it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        text = self._normalizer.normalize_str(chr(point)) if self._normalizer else chr(point)
+        pieces = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
+        self[point] = "".join(piece for piece, _ in pieces)
+        return self[point]
+
+
 class TokenEncoder:
     """Encodes texts, and notes in ``known`` the ids of the words that it meets.
 
     Where the tokenizer drops white space, a text's ids are those of its words one after another.
-    Most words recur, so looking them up is several times faster than encoding the text. Any other
-    tokenizer is given whole texts.
+    Most words recur, so looking them up is several times faster than encoding the text. A new word
+    of plain letters goes straight to the tokenizer's model, spelled as the tokenizer would spell
+    each letter. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes], type_code: str):
         self._tokenizer, self._known, self._type_code = tokenizer, known, type_code
-        probe = SPACING_PROBE.encode()
-        self.by_word = self._packed(probe) == b"".join(map(self._packed, probe.split()))
+        self._model, self._spellings = tokenizer.model, _Spellings(tokenizer)
+        spaced, plain = SPACING_PROBE.encode(), PLAIN_PROBE.encode()
+        self.by_word = self._packed(spaced) == b"".join(map(self._packed, spaced.split()))
+        self.by_letters = self._packed(plain) == b"".join(
+            self._from_model(letters.translate(self._spellings)) + self._packed(marks.encode())
+            for letters, marks in PLAIN_WORD.findall(PLAIN_PROBE)
+        )
+
+    def _from_model(self, spelled: str) -> bytes:
+        tokens = self._model.tokenize(spelled)
+        return array(self._type_code, [token.id for token in tokens]).tobytes()
 
     def _packed(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -56,7 +85,15 @@ class TokenEncoder:
     def _learn(self, word: bytes) -> bytes:
         if len(self._known) >= REMEMBERED_WORDS:
             self._known.clear()
-        ids = self._packed(word)
+        plain = self.by_letters and PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self._packed(word)
+        elif marks := len(plain[2]):
+            stem, ending = word[:-marks], word[-marks:]
+            ids = self._known.get(stem) or self._learn(stem)
+            ids += self._known.get(ending) or self._learn(ending)
+        else:
+            ids = self._from_model(plain[1].translate(self._spellings))
         if len(word) <= REMEMBERED_WORD_BYTES:
             self._known[word] = ids
         return ids
