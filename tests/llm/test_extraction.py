@@ -123,6 +123,18 @@ ODD_PAGES = {
 }
 
 
+def test_sections_and_what_near_copies_have_in_common_stay(spark):
+    def case(number):
+        blocks = [f"{prose(0, 90)} {number}", *[prose(n, 20) for n in range(1, 9)]]
+        blocks += [prose((number, n), words) for n, words in enumerate([3, 30, 3, 30])]
+        page = "<article>" + "<p>{}</p>" * 9 + "<div class=part><h2>{}</h2><p>{}</p></div>" * 2
+        return "//a.example", page.format(*blocks), " ".join(blocks)
+
+    pages = literal_frame(spark, map(case, range(9)), "url string, html string, expected string")
+    rows = extraction.extract_main_text(pages, extraction.infer_wrappers(pages)).collect()
+    assert [row.text for row in rows] == [row.expected for row in rows]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_articles_are_found_in_any_layout(spark):
     cases = [case for layout in LAYOUTS for case in site(layout, 15)]

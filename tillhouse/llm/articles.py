@@ -23,6 +23,9 @@ ARTICLE_BONUS, HEADLINE_BONUS = 10, 4
 # A box of at least this share of the most prose in any box may be the one that a headline leads to.
 SUBSTANTIAL = 0.15
 
+# Text that is shorter than this on average is a field of a record, and no paragraph.
+FIELD_CHARS = 60
+
 
 def _is_template(slot: Term) -> bool:
     return ARTICLES_PER_TEMPLATE_TEXT * len(slot.filling.texts) <= len(slot.filling.articles)
@@ -113,6 +116,13 @@ def _widened(path: list[Term]) -> Term:
     return path[-1]
 
 
+def _is_signed(term: Term) -> bool:
+    """Whether a box always has a short field beside its text, such as an author or a date."""
+    fields = [c for c in term.children if not c.optional and c.tag.name not in ("h2", "h3")]
+    lengths = [sum(slot.filling.chars for slot in _slots(each)) / each.visits for each in fields]
+    return len(term.children) > 1 and any(0 < length < FIELD_CHARS for length in lengths)
+
+
 def _is_aside(term: Term) -> bool:
     """Whether a part of the article's box is a menu, or a list of records such as comments."""
     slots = _slots(term)
@@ -120,7 +130,7 @@ def _is_aside(term: Term) -> bool:
     prose = sum(slot.filling.chars for slot in slots if slot.tag == TEXT and not _is_template(slot))
     is_box = term.tag.name in ("div", "article")
     is_menu = links > 2 * prose and (is_box or term.tag.name in (*LISTS, "section"))
-    return is_menu or is_box and term.repeated and len(term.children) > 1 and not _is_prose(term)
+    return is_menu or is_box and term.repeated and _is_signed(term) and not _is_prose(term)
 
 
 def _parts(term: Term, path: list[Term]) -> list[Term]:

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host."""
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -64,13 +64,13 @@ def _wrappers_by_layout(rows: Iterator[tuple]) -> Iterator[tuple]:
     yield from ((*key, terms[0].to_json()) for key, terms in wrappers.items())
 
 
-def _aligned(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _aligned(key: tuple, rows: Iterator[tuple], final: bool = True) -> Iterator[tuple]:
     """Sum the wrappers of each layout, then align the layouts one after another."""
     layouts = (
         reduce(generalise, (Term.from_json(wrapper) for _, wrapper in same))
         for _, same in groupby(rows, itemgetter(0))
     )
-    yield *key, reduce(generalise, layouts).to_json()
+    yield *key, reduce(generalise, layouts).to_json(final)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     wrappers = map_rows(hosted, _wrappers_by_layout, PARTIAL_WRAPPERS)
     for groups in MERGE_GROUPS:
         grouped = wrappers.withColumn("group", F.col("layout") % groups)
-        wrappers = map_groups(grouped, ["host", "group"], ["layout"], _aligned, PARTIAL_WRAPPERS)
+        align = partial(_aligned, final=groups == 1)
+        wrappers = map_groups(grouped, ["host", "group"], ["layout"], align, PARTIAL_WRAPPERS)
     return wrappers.drop("layout")
 
 
@@ -112,6 +113,18 @@ def _article_terms(wrapper_json: str | None, page: Page) -> tuple[dict[int, set[
     return chosen, not unknown
 
 
+def _own_blocks(page: Page, slot: Term, template: set[int]) -> list[int]:
+    """A slot's blocks without the template's.
+
+    If three or more of those make up most of its text, the pages are near copies and all stay.
+    """
+    if not template:
+        return slot.blocks
+    own = [block for block in slot.blocks if digest(page.blocks[block]) not in template]
+    kept, whole = (sum(len(page.blocks[block]) for block in each) for each in (own, slot.blocks))
+    return own if 2 * kept > whole or len(slot.blocks) - len(own) < 3 else slot.blocks
+
+
 def _main_texts(rows: Iterator[tuple]) -> Iterator[str]:
     layout_of, decided = lru_cache(REMEMBERED_LAYOUTS)(_layout), {}
     for host, wrapper, html in rows:
@@ -123,12 +136,7 @@ def _main_texts(rows: Iterator[tuple]) -> Iterator[str]:
                 decided.clear()
             if holds_for_layout:
                 decided[host, layout] = chosen
-        blocks = [
-            block
-            for at, left_out in chosen.items()
-            for block in terms[at].blocks
-            if not left_out or digest(page.blocks[block]) not in left_out
-        ]
+        blocks = [block for at in chosen for block in _own_blocks(page, terms[at], chosen[at])]
         yield " ".join(page.blocks[block] for block in sorted(blocks))
 
 

@@ -55,6 +55,16 @@ class Filling:
         self.articles = _lowest(self.articles | other.articles)
         self.constants &= other.constants
 
+    def to_list(self, final: bool) -> list:
+        """The filling as plain values. A ``final`` one only counts its texts and articles."""
+        seen = map(len if final else sorted, (self.texts, self.articles))
+        return [self.chars, *seen, sorted(self.constants)]
+
+    @classmethod
+    def from_list(cls, chars: int, *parts: list[int] | int) -> "Filling":
+        """The filling that ``to_list`` wrote, with stand-ins for what was only counted."""
+        return cls(chars, *[set(range(part) if isinstance(part, int) else part) for part in parts])
+
 
 @dataclass(eq=False)
 class Term:
@@ -106,12 +116,11 @@ class Term:
             parts.append("(" * opens + part + ")+" * closes)
         return "".join(parts)
 
-    def to_json(self) -> str:
-        """The wrapper as text, without the page at hand."""
+    def to_json(self, final: bool = False) -> str:
+        """The wrapper as text. A ``final`` one is far shorter, but can't be added to another."""
 
         def plain(term: Term) -> list:
-            fill = term.filling
-            fill = fill and [fill.chars, *map(sorted, (fill.texts, fill.articles, fill.constants))]
+            fill = term.filling and term.filling.to_list(final)
             inside = [plain(child) for child in term.children]
             marks = term.optional, term.repeated, term.continues, term.visits
             return [term.tag, inside, *marks, fill]
@@ -124,7 +133,7 @@ class Term:
 
         def build(tag: list, inside: list, *rest: object) -> Term:
             *marks, fill = rest
-            filling = fill and Filling(fill[0], *map(set, fill[1:]))
+            filling = fill and Filling.from_list(*fill)
             return cls(Tag(*tag), [build(*child) for child in inside], *marks, filling)
 
         return build(*json.loads(text))
