@@ -32,7 +32,7 @@ def compared_in_pairs(texts, threshold, width):
 
 
 def families(seed):
-    """Texts that are edits of edits of a few originals, so that many pairs are near the threshold."""
+    """Edits of edits of a few originals, so that many pairs are near the threshold."""
     dice, texts = random.Random(seed), []
     for size in (2, 7, 12, 25, 60, 150):
         family = [prose((seed, size), size).split()]
@@ -80,7 +80,8 @@ def test_a_link_that_no_list_s_leader_has_is_still_found(spark):
     halves = " ".join(words[:40]), " ".join(words[20:])
     texts = [f"{half} {prose(half, 200)} tail{n}" for half in halves for n in range(3)]
     texts += [f"{' '.join(words)} {prose(n, 9)}" for n in range(2)]
-    found = near_duplicates.near_duplicate_groups(document_table(spark, enumerate(texts)), boundary=0)
+    documents = document_table(spark, enumerate(texts))
+    found = near_duplicates.near_duplicate_groups(documents, boundary=0)
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 0, 3, 3, 3, 6, 6]
 
 
@@ -88,9 +89,9 @@ def test_a_link_that_no_list_s_leader_has_is_still_found(spark):
 def test_a_large_group_needs_few_probes_and_one_of_it_stays(spark, monkeypatch):
     probed, probes = near_duplicates._probed_links, []
 
-    def counting(sets, visits, similarity):
+    def counting(sets, visits, *settings):
         probes.append(visits.count())
-        return probed(sets, visits, similarity)
+        return probed(sets, visits, *settings)
 
     monkeypatch.setattr(near_duplicates, "_probed_links", counting)
     words = prose("hot", 150).split()

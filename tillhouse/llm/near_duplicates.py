@@ -112,20 +112,26 @@ def _outsider_visits(entries: DataFrame) -> DataFrame:
     )
 
 
-def _probed_links(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links between components. A task holds one shard and streams its visitors."""
+def _probed_links(
+    sets: DataFrame, visits: DataFrame, similarity: Similarity, boundary: int
+) -> DataFrame:
+    """Verified links between components. A task holds one shard and streams its visitors.
+
+    A set's keys are worked out again there, which is cheaper than shuffling them.
+    """
 
     def probe(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         residents, lists = [], None
-        for is_visitor, _centrality, *fields in rows:
-            each = KeyedSet(*fields)
+        for is_visitor, _centrality, component, size, shared in rows:
+            keys = similarity.keys(size, np.frombuffer(shared, np.uint64), boundary)
+            each = KeyedSet(component, size, shared, *keys)
             if not is_visitor:
                 residents.append(each)
                 continue
             lists = lists or InvertedLists(residents, similarity)
             yield from ((each.component, other) for other in lists.new_links(each))
 
-    columns = ["shard", "is_visitor", "centrality", *KeyedSet._fields]
+    columns = ["shard", "is_visitor", "centrality", "component", "size", "shared"]
     visitors = lookup(visits, sets.drop("shard"), "doc_id", "inner")
     rows = stack(
         part.withColumn("is_visitor", F.lit(part is visitors)).select(*columns)
@@ -141,6 +147,20 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+def _remaining_merges(
+    sets: DataFrame, groups: DataFrame, similarity: Similarity, boundary: int
+) -> DataFrame:
+    """The components of the links that run between the ``groups`` found so far."""
+    members = groups.groupBy("component").agg(F.count("*").alias("members"))
+    grouped = lookup(_relabelled(sets.drop("shared"), groups), members, "component")
+    with materialized(_list_entries(grouped, "members")) as entries:
+        unsettled = entries.select("doc_id", "component").distinct()
+        whole_sets = sets.drop("component", "keys", "reaches").join(unsettled, "doc_id")
+        with materialized(whole_sets) as involved:
+            links = _probed_links(involved, _outsider_visits(entries), similarity, boundary)
+            return connected_components(links)
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = 0.75,
@@ -174,23 +194,15 @@ def near_duplicate_groups(
             sets = sets.select("*", shard_of(shards, "digest"), F.col("doc_id").alias("component"))
             originals = sets.select("digest", F.col("doc_id").alias("dst"))
             copies = lookup(linkable.withColumnRenamed("doc_id", "src"), originals, "digest")
-            stars = _probed_links(sets, _leader_visits(sets), similarity)
+            stars = _probed_links(sets, _leader_visits(sets), similarity, boundary)
             groups = connected_components(stack([copies.select("src", "dst"), stars]))
-            merges = _remaining_merges(sets, groups, similarity)
+            merges = _remaining_merges(sets, groups, similarity, boundary)
 
         rows = everything.select("doc_id", "size", F.col("doc_id").alias("component"))
         labelled = _relabelled(_relabelled(rows, groups), merges)
         return materialize(labelled.toDF("doc_id", "n_shingles", "component_id"))
 
 
-def _remaining_merges(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of the links that run between the ``groups`` found so far."""
-    grouped = _relabelled(sets, groups)
-    members = groups.groupBy("component").agg(F.count("*").alias("members"))
-    with materialized(_list_entries(lookup(grouped, members, "component"), "members")) as entries:
-        return connected_components(_probed_links(grouped, _outsider_visits(entries), similarity))
-
-
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that have the smallest id of their group, with all their columns.
 
