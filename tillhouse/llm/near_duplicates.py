@@ -182,19 +182,21 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(1_000_000))
+    spark = documents.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     with (
-        freeing_shuffles(documents.sparkSession),
+        freeing_shuffles(spark),
         materialized(ordered_sets(documents, width, similarity, shard_bytes)) as everything,
     ):
         linkable = everything.where(F.isnotnull("digest"))
         boundary = size_boundary(linkable) if boundary is None else boundary
         with materialized(_keyed_sets(linkable, similarity, boundary)) as sets:
-            shards = shard_count(sets, 8 * F.col("size") + ROW_BYTES, shard_bytes)
+            shards = max(shard_count(sets, 8 * F.col("size") + ROW_BYTES, shard_bytes), tasks)
             sets = sets.select("*", shard_of(shards, "digest"), F.col("doc_id").alias("component"))
             originals = sets.select("digest", F.col("doc_id").alias("dst"))
             copies = lookup(linkable.withColumnRenamed("doc_id", "src"), originals, "digest")
-            stars = _probed_links(sets, _leader_visits(sets), similarity, boundary)
+            stars = materialize(_probed_links(sets, _leader_visits(sets), similarity, boundary))
             groups = connected_components(stack([copies.select("src", "dst"), stars]))
             merges = _remaining_merges(sets, groups, similarity, boundary)
 
