@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -50,48 +51,48 @@ def _cells(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return (shingles >> 32) % buckets << 32 | shingles & 0xFFFFFFFF
 
 
-def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(block, np.uint32) for block in column.to_pylist()]
+def _packed(shards: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One block for each run of entries that have the same shard and bucket."""
+    buckets = (cells >> 32).astype(np.int64)
+    starts = run_starts(shards << 32 | buckets)
+    offsets = pa.py_buffer((4 * np.append(starts, len(cells))).astype(np.int32))
+    contents = [
+        pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values)])
+        for values in (cells.astype(np.uint32), counts.clip(max=0xFFFFFFFF).astype(np.uint32))
+    ]
+    return pa.table([shards[starts], buckets[starts], *contents], schema=BLOCKS)
 
 
-def _block(shard: int, bucket: int, cells: np.ndarray, counts: np.ndarray) -> dict:
-    packed = [part.astype(np.uint32).tobytes() for part in (cells, counts.clip(max=0xFFFFFFFF))]
-    return dict(zip(BLOCKS.names, [shard, bucket, *packed]))
+def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard, cell and count of every entry in the blocks."""
+    lengths = pc.binary_length(blocks["cells"]).to_numpy() // 4
+    shards, buckets = (blocks[name].to_numpy().repeat(lengths) for name in ("shard", "bucket"))
+    low, counts = (
+        np.frombuffer(b"".join(blocks[name].to_numpy()), np.uint32) for name in ("cells", "counts")
+    )
+    return shards, buckets.astype(np.uint64) << 32 | low, counts
 
 
 def _tally_shard(width: int, buckets: int, texts: pa.Table) -> pa.Table:
     sets = [shingle_set(text, width) for text in texts["text"].to_pylist()]
     cells, counts = tally(_cells(np.concatenate(sets), buckets))
-    shard, starts = texts["shard"][0].as_py(), run_starts(cells >> 32).tolist()
-    blocks = [
-        _block(shard, int(cells[start] >> 32), cells[start:stop], counts[start:stop])
-        for start, stop in zip(starts, [*starts[1:], len(cells)])
-    ]
-    return pa.Table.from_pylist(blocks, BLOCKS)
+    return _packed(np.full(len(cells), texts["shard"][0].as_py()), cells, counts)
 
 
 def _total_bucket(blocks: pa.Table) -> pa.Table:
-    asked, bucket = _unpacked(blocks["cells"]), blocks["bucket"][0].as_py()
-    cell_numbers = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    totals = np.bincount(cell_numbers, np.concatenate(_unpacked(blocks["counts"])))[cell_numbers]
-    answers = np.split(totals, np.cumsum([len(cells) for cells in asked]))
-    replies = [
-        _block(shard, bucket, cells[counts > 1], counts[counts > 1])
-        for shard, cells, counts in zip(blocks["shard"].to_pylist(), asked, answers)
-        if counts.max() > 1
-    ]
-    return pa.Table.from_pylist(replies, BLOCKS)
+    shards, cells, counts = _unpacked(blocks)
+    numbers = np.unique(cells.astype(np.uint32), return_inverse=True)[1]
+    totals = np.bincount(numbers, counts)[numbers]
+    is_shared = totals > 1
+    return _packed(shards[is_shared], cells[is_shared], totals[is_shared])
 
 
 def _order_shard(
     width: int, buckets: int, similarity: Similarity, texts: pa.Table, replies: pa.Table
 ) -> pa.Table:
-    replies = replies.sort_by("bucket")
-    answered = zip(replies["bucket"].to_pylist(), _unpacked(replies["cells"]))
+    _, known, totals = _unpacked(replies.sort_by("bucket"))
     # A last cell beyond all others gives every search a place to end.
-    beyond = np.array([buckets << 32], np.uint64)
-    known = np.concatenate([np.uint64(bucket << 32) | low for bucket, low in answered] + [beyond])
-    totals = np.concatenate([*_unpacked(replies["counts"]), [0]])
+    known = np.append(known, np.uint64(buckets << 32))
 
     def ordered(doc_id: int | None, text: bytes) -> dict:
         shingles = shingle_set(text, width)
