@@ -207,7 +207,9 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
         .agg(F.collect_list("words").alias("portions"))
         .join(mix.sizes.drop("origin"), "document")
     )
-    rows = documents.select(document_key("source").alias("document"), F.struct("*").alias("row"))
+    # With exactly the stored key's type, the join reuses the shuffle that removes repeated rows.
+    key = document_key("source").cast(portions.schema["document"].dataType)
+    rows = documents.select(key.alias("document"), F.struct("*").alias("row"))
     with_leading_space = F.regexp_extract_all("row.text", F.lit(rf"\G\s*+{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(with_leading_space, 1, F.col("words").cast("int")), "")
     text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
