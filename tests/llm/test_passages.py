@@ -1,5 +1,7 @@
 """Repeated passages: what must go, what must stay, and that nothing depends on partitioning."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -36,7 +38,8 @@ def test_an_insertion_changes_only_the_digests_near_it():
 def test_a_passage_stays_only_where_it_first_occurs(spark):
     passage, notice, long_text = prose("shared", 120), prose("notice", 19), prose("long", 30_000)
     core = " ".join(passage.split()[20:-24])
-    texts = {n: f"é😀{n} {prose(n, 10 + n)} {passage} {prose(-n - 1, 30)}" for n in range(12)}
+    own = {n: (f"é😀{n} {prose(n, 10 + n)}", f"then{n} {prose(-n - 1, 30)}") for n in range(12)}
+    texts = {n: f" {passage} ".join(parts) for n, parts in own.items()}
     texts |= {20: passage.replace(" ", "\n "), 21: long_text, 22: long_text, None: texts[0]}
     texts |= {23: f"{prose(23, 80)} and {prose(23, 80)}"}
     clean = {100 + n: f"own{n} {notice} end{n} {prose(100 + n, 60)}" for n in range(9)}
@@ -58,25 +61,47 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
         assert (core in " ".join(words_of(rest))) == (row.doc_id == 0)
     left = {row.doc_id: row.text for row in rows}
     assert left[22] == left[None] == "" and left[23].startswith(prose(23, 80))
-    assert all(prose(n, 10 + n) in left[n] and prose(-n - 1, 30) in left[n] for n in range(12))
+    assert all(left[n] == " ".join(own[n]) for n in range(1, 12))
 
 
 def test_no_documents_give_no_rows(spark):
     assert passages.remove_repeated_passages(document_table(spark, [])).collect() == []
 
 
+def assert_exactly_the_repeats_go(texts, shortened, width=50):
+    """Compare with a search that remembers every passage. Returns how many words went."""
+    spans_of = {row.doc_id: row.removed_spans for row in shortened.collect()}
+    seen, removed = set(), 0
+    for doc_id, text in texts:
+        words, repeated = words_of(text), set()
+        for at in range(len(words) - width + 1):
+            if (passage := hash(tuple(words[at : at + width]))) in seen:
+                repeated.update(range(at, at + width))
+            seen.add(passage)
+        spans = [[len(words_of(text[:edge])) for edge in span] for span in spans_of[doc_id]]
+        assert {word for span in spans for word in range(*span)} == repeated, doc_id
+        removed += len(repeated)
+    return removed
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("chunker", [CHUNKER, passages.Chunker(20, 4)])
+def test_overlapping_excerpts_and_refrains_are_cut_to_the_word(spark, chunker):
+    chance, source = random.Random(0), prose("source", 4000).split()
+
+    def excerpt():
+        start = chance.randrange(len(source))
+        return source[start : start + chance.choice([19, 25, 49, 50, 51, 90])]
+
+    texts = [" ".join([*excerpt(), f"own{n}", *excerpt(), *excerpt()]) for n in range(150)]
+    texts += [" ".join(excerpt()) for _ in range(100)]
+    for period in range(1, 30):
+        texts.append(" ".join((prose(period, period).split() * 60)[: 50 + period]))
+    rows = list(enumerate(texts + texts[::7]))
+    shortened = passages.remove_repeated_passages(document_table(spark, rows + rows[::9]), chunker)
+    assert assert_exactly_the_repeats_go(rows, shortened, chunker.passage_words)
+
+
 def test_on_a_corpus_only_true_repeats_go_and_no_long_one_is_missed(spark, sample_dir):
-    found = {row[0]: row[-1] for row in passages.deduplicated_passages(spark, sample_dir).collect()}
-    seen, long_repeats, removed = set(), 0, 0
-    for doc_id, text in stored(sample_dir, "documents", "doc_id, text"):
-        words, repeated = words_of(text), {20: set(), 50: set()}
-        for width, covered in repeated.items():
-            for at in range(len(words) - width + 1):
-                if (window := hash(tuple(words[at : at + width]))) in seen:
-                    covered.update(range(at, at + width))
-                seen.add(window)
-        spans = [[len(words_of(text[:edge])) for edge in span] for span in found[doc_id]]
-        gone = {word for span in spans for word in range(*span)}
-        assert gone <= repeated[20] and (gone or not repeated[50])
-        long_repeats, removed = long_repeats + len(repeated[50]), removed + len(gone & repeated[50])
-    assert removed > 0.9 * long_repeats > 0
+    texts = stored(sample_dir, "documents", "doc_id, text")
+    assert assert_exactly_the_repeats_go(texts, passages.deduplicated_passages(spark, sample_dir))

@@ -5,13 +5,16 @@ lowest of some twelve words in a row. The cuts depend on nearby content alone, s
 moves only those next to it, and copies of a passage are cut alike wherever they stand.
 
 A chunk of a few words also recurs by chance. So each chunk's digest takes in as many of the
-following chunks as it needs to be long enough, and only such a run of chunks is ever removed.
+following chunks as it needs to be long enough. Where all copies of such a run stand among the same
+words, the digests alone decide that the later ones go. Where the surroundings differ, a repeat ends
+nearby or is too short to count, and only those places are checked word by word.
 """
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +27,41 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.llm.corpus import WORD, document_key, read_table, text_bytes
 from tillhouse.llm.tasks import column_function, once, run_starts, tuples_of
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import freeing_shuffles, materialize, materialized
 
 # The gear hash adds a random number per byte and shifts left, so 16 bits remember 16 bytes.
 GEAR_BYTES = 16
 GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(2 * 256), "<u2")
 
+# How many stretches a task compares among themselves before it sends them on.
+STRETCHES_AT_ONCE = 1 << 19
+
+# Stands for the context of a digest that a task has met in several.
+MIXED_CONTEXTS = 0
+
+
+class Stretches(NamedTuple):
+    """Ranges of a text's words. Two with the same digest and context hold the same words."""
+
+    digests: np.ndarray
+    contexts: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+class _Words:
+    """A text with one space around each word, so that spacing does not count."""
+
+    def __init__(self, text: bytes):
+        self.spaced = b" ".join([b"", *text.split(), b""])
+        self.spaces = np.flatnonzero(np.frombuffer(self.spaced, np.uint8) == ord(" "))
+        self.count = len(self.spaces) - 1
+
+    def digests(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        spaced, bounds = self.spaced, zip(self.spaces[starts].tolist(), self.spaces[stops].tolist())
+        digests = [xxh3_64_intdigest(spaced[start:stop]) for start, stop in bounds]
+        return np.array(digests, np.uint64).view(np.int64)
+
 
 def gear_hashes(data: bytes) -> np.ndarray:
     """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the bytes remembered."""
@@ -69,33 +102,48 @@ class Chunker:
         cuts = np.concatenate(cuts)
         return cuts[run_starts(cuts)]
 
-    def runs(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The digest, first word and end word of each run of chunks. Spacing does not count."""
-        spaced = b" ".join([b"", *text.split(), b""])
-        spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-        cuts = self.cuts(gear_hashes(spaced)[spaces[1:]])
-        starts = cuts[cuts + self.run_words <= cuts[-1]]
+    def runs(self, text: bytes) -> Stretches:
+        """The digest of each run of chunks, in the context of all the passages that hold it."""
+        words, width = _Words(text), self.passage_words
+        if words.count < width:
+            return Stretches(*np.empty((4, 0), np.int64))
+        cuts = self.cuts(gear_hashes(words.spaced)[words.spaces[1:]])
+        starts = cuts[cuts + self.run_words <= words.count]
         stops = cuts[cuts.searchsorted(starts + self.run_words)]
-        if len(stops) and stops[-1] < cuts[-1]:
-            starts, stops = np.append(starts, starts[-1]), np.append(stops, cuts[-1])
-        bounds = zip(spaces[starts].tolist(), spaces[stops].tolist())
-        digests = np.array([xxh3_64_intdigest(spaced[a:b]) for a, b in bounds], np.uint64)
-        return digests.view(np.int64), starts, stops
-
-
-def _runs_of_batch(batch: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
-    """The runs of a batch's documents. One that repeats an earlier run here loses its digest."""
-    texts = {(doc_id, checksum): text for doc_id, checksum, text in tuples_of(batch.columns)}
-    keys = sorted(texts, key=lambda key: (key[0] is None, key[0] or 0, key[1]))
-    found = [chunker.runs(texts[key]) for key in keys]
-    digests, starts, stops = map(np.concatenate, zip(*found))
-    owners = np.repeat(np.arange(len(keys)), [len(runs[0]) for runs in found])
-    is_repeat = np.ones(len(digests), bool)
-    is_repeat[np.unique(digests, return_index=True)[1]] = False
+        before, after = np.maximum(stops - width, 0), np.minimum(starts + width, words.count)
+        # A run's place counts too, as a short text may be the context of two equal runs.
+        contexts = words.digests(before, after) ^ (starts - before)
+        return Stretches(words.digests(starts, stops), contexts, before, after)
+
+    def passages(self, text: bytes, ranges: np.ndarray) -> Stretches:
+        """Every ``passage_words`` words in a row within the ranges (first word, words)."""
+        words, width = _Words(text), self.passage_words
+        is_start = np.zeros(words.count, bool)
+        for start, length in ranges.reshape(-1, 2).tolist():
+            is_start[start : start + length - width + 1] = True
+        starts = np.flatnonzero(is_start)
+        stops = starts + width
+        return Stretches(words.digests(starts, stops), np.ones_like(starts), starts, stops)
+
+
+def _compared_locally(found: dict[tuple, Stretches]) -> pa.RecordBatch:
+    """The stretches of some documents, of which only the first with each digest keeps it.
+
+    The others need no further comparison, and have their verdict in ``is_repeat``.
+    """
+    keys = sorted(found, key=lambda key: (key[0] is None, key[0] or 0, key[1]))
+    digests, contexts, starts, stops = map(np.concatenate, zip(*[found[key] for key in keys]))
+    owners = np.repeat(np.arange(len(keys)), [len(found[key].digests) for key in keys])
+    _, firsts, groups = np.unique(digests, return_index=True, return_inverse=True)
+    first = firsts[groups]
+    is_first, agrees = first == np.arange(len(first)), contexts == contexts[first]
+    contexts[first[~agrees]] = MIXED_CONTEXTS
     doc_ids, checksums = zip(*keys)
     return pa.record_batch(
         {
-            "digest": pa.array(digests, mask=is_repeat),
+            "digest": pa.array(digests, mask=~is_first),
+            "context": pa.array(contexts, mask=~is_first),
+            "is_repeat": pa.array(agrees, mask=is_first),
             "doc_id": pa.array(doc_ids, pa.int64()).take(owners),
             "checksum": pa.array(checksums, pa.int32()).take(owners),
             "start": pa.array(starts, pa.int32()),
@@ -104,31 +152,72 @@ def _runs_of_batch(batch: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
     )
 
 
-def _repeated_runs(documents: DataFrame, chunker: Chunker) -> DataFrame:
-    """Each ``document`` that repeats earlier text, with the ``runs`` of words in which it does."""
+def _compared(texts: DataFrame, stretches_of: Callable[..., Stretches]) -> DataFrame:
+    """Each ``document`` that shares a digest, with its ``repeated`` and its ``unsure`` ranges.
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_runs_of_batch(batch, chunker) for batch in batches if batch.num_rows)
+    ``stretches_of`` gets the other columns of ``texts``. A range is a first word and a length.
+    """
 
-    runs = (
-        documents.select(document_key().alias("key"), text_bytes().alias("text"))
-        .select("key.*", "text")
-        .mapInArrow(chunk, "digest bigint, doc_id bigint, checksum int, start int, words int")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = {}, 0
+        for batch in batches:
+            for doc_id, checksum, *given in tuples_of(batch.columns):
+                stretches = stretches_of(*given)
+                if len(stretches.digests):
+                    found[doc_id, checksum] = stretches
+                    held += len(stretches.digests)
+                if held >= STRETCHES_AT_ONCE:
+                    yield _compared_locally(found)
+                    found, held = {}, 0
+        if found:
+            yield _compared_locally(found)
+
+    stretches = texts.select("document.*", *texts.drop("document").columns).mapInArrow(
+        compare,
+        "digest bigint, context bigint, is_repeat boolean,"
+        " doc_id bigint, checksum int, start int, words int",
     )
-    # Only a batch's first copy of a run competes under its digest. The others are known repeats
-    # and spread by document, so a passage that a third of all texts hold makes no hot partition.
-    known = F.isnull("digest")
+    # Stretches that have their verdict spread by document, so a passage that a third of all texts
+    # hold makes no hot partition.
     rivals = Window.partitionBy(F.coalesce("digest", F.xxhash64("doc_id", "checksum"))).orderBy(
         F.asc_nulls_last("doc_id"), "checksum", "start"
     )
+    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lowest, highest = F.min("context").over(everyone), F.max("context").over(everyone)
+    is_repeat = (
+        F.when(F.isnull("digest"), F.col("is_repeat"))
+        .when((lowest != highest) | (F.col("context") == MIXED_CONTEXTS), False)
+        .when(F.rank().over(rivals) > 1, True)
+    )
+    repeated, unsure = (
+        F.flatten(F.collect_list(F.when(F.col("is_repeat") == verdict, F.array("start", "words"))))
+        for verdict in (True, False)
+    )
     return (
-        runs.withColumn("place", F.rank().over(rivals))
-        .where(known | (F.col("place") > 1))
+        stretches.withColumn("is_repeat", is_repeat)
+        .where(F.isnotnull("is_repeat"))
         .groupBy(F.struct("doc_id", "checksum").alias("document"))
-        .agg(F.flatten(F.collect_list(F.array("start", "words"))).alias("runs"))
+        .agg(repeated.alias("repeated"), unsure.alias("unsure"))
     )
 
 
+def _repeated_runs(documents: DataFrame, chunker: Chunker) -> DataFrame:
+    """Each ``document`` that repeats earlier text, with the ``runs`` of words in which it does."""
+    texts = documents.select(document_key().alias("document"), text_bytes().alias("text"))
+    with (
+        freeing_shuffles(documents.sparkSession),
+        materialized(_compared(texts, chunker.runs)) as by_chunk,
+    ):
+        unsure = by_chunk.where(F.size("unsure") > 0).select("document", "unsure")
+        with materialized(lookup(texts, unsure, "document", "inner")) as doubted:
+            found = by_chunk.unionByName(_compared(doubted, chunker.passages))
+            return materialize(
+                found.where(F.size("repeated") > 0)
+                .groupBy("document")
+                .agg(F.flatten(F.collect_list("repeated")).alias("runs"))
+            )
+
+
 def cut_out(text: str, runs: Iterable[tuple[int, int]]) -> tuple[str, int, list[tuple[int, int]]]:
     """The text without the runs (first word, words), how many words went, and their spans.
 
@@ -148,9 +237,9 @@ def cut_out(text: str, runs: Iterable[tuple[int, int]]) -> tuple[str, int, list[
 def remove_repeated_passages(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """Cut from ``text`` what a document with a smaller id, or the same one earlier, already says.
 
-    By default every repeat of 50 words is found, and none of under 20 is removed. A few words may
-    stay at each end of a repeat, up to the nearest cut; a whole copy of a text goes entirely.
-    Digests have 64 bits, so among a trillion runs about one in 40 million is cut by mistake.
+    By default every repeat of 50 words or more goes, from its first word to its last, and nothing
+    else does. Digests have 64 bits, so among a trillion passages that are checked word by word,
+    about one in 40 million is cut by mistake.
 
     ``removed_words`` and ``removed_spans``, in code points of the old text, are added or replaced.
     All rows and all other columns stay. Null, empty and short texts are unchanged. Rows equal in
