@@ -110,6 +110,33 @@ def test_sequences_give_back_every_row_whatever_the_partitioning(spark, vocabula
     assert sorted(read_back, key=str) == sorted(expected, key=str)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=60), st.sampled_from([0, 0.05, 0.3, 1]))
+def test_topping_up_bounds_the_padding_and_loses_nothing(sizes, max_padding):
+    whole = packing.fitted_windows(sizes, 20)
+    windows = packing.topped_up(whole, sizes, 20, max_padding)
+    held = [[(item, at) for item, *span in window for at in range(*span)] for window in windows]
+    assert sorted(sum(held, [])) == [(n, at) for n, size in enumerate(sizes) for at in range(size)]
+    assert all(0 < len(window) <= 20 for window in held)
+    assert 20 * len(windows) - sum(sizes) <= max(19, max_padding * 20 * len(windows) + 1e-9)
+    if len(windows) == len(whole):
+        assert sum(map(len, windows)) == len(sizes)
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_it(spark, vocabulary, tokenizer):
+    rows = [(n, " ".join(str(n * 7**80)[:65])) for n in range(1, 200)]
+    pieces = packing.pack_documents(
+        document_table(spark, rows), vocabulary, capacity=128, max_padding=0.02
+    ).collect()
+    loads = assert_gapless(pieces, 128).values()
+    assert sum(loads) >= 0.98 * 128 * len(loads)
+    read_back = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(read_back[piece.doc_id]) and piece.doc_tokens == 66
+        read_back[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert read_back == {doc_id: ids_of(tokenizer, text) for doc_id, text in rows}
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert packing.pack_documents(document_table(spark, []), vocabulary).collect() == []
 
@@ -121,4 +148,4 @@ def test_a_corpus_is_packed_with_little_padding(spark, sample_dir, tokenizer):
         own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")
         assert piece.ids_crc32 == zlib.crc32(own)
     loads = assert_gapless(pieces, 2048).values()
-    assert sum(map(len, ids.values())) == sum(loads) > 0.96 * 2048 * len(loads)
+    assert sum(map(len, ids.values())) == sum(loads) > 0.99 * 2048 * len(loads)

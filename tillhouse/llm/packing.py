@@ -16,6 +16,9 @@ from tillhouse.llm.tokens import TokenEncoder, id_type, load_tokenizer, tokenize
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+# A share of padding that costs a trainer next to nothing, yet leaves the narrowest gaps unfilled.
+LITTLE_PADDING = 0.005
+
 # A sequence's id is its shard in the bits above these, and its window in that shard below.
 WINDOW_BITS = 24
 
@@ -77,18 +80,51 @@ def fitted_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         count += max(1, count * overflow // (2 * capacity))
 
 
+def topped_up(
+    windows: list[list[int]], sizes: Sequence[int], capacity: int, max_padding: float
+) -> list[list[tuple[int, int, int]]]:
+    """The windows as slices (item, start, stop), with at most a share ``max_padding`` left empty.
+
+    The emptiest windows are given up, no more than that takes, and their items are cut to fill the
+    widest gaps of the others. If even the fewest windows leave more empty, those are returned.
+    """
+    slices = [[(item, 0, sizes[item]) for item in items] for items in windows]
+    gaps = [capacity - sum(sizes[item] for item in items) for items in windows]
+    fullest_first, total = sorted(range(len(windows)), key=gaps.__getitem__), sum(sizes)
+    displaced, room = [], capacity * len(windows)
+    while room - total > max_padding * room and room - capacity >= total:
+        displaced += slices[fullest_first.pop()]
+        room -= capacity
+    for window in reversed(fullest_first):
+        while displaced and gaps[window]:
+            item, start, stop = displaced.pop()
+            cut = min(stop, start + gaps[window])
+            slices[window].append((item, start, cut))
+            gaps[window] -= cut - start
+            if cut < stop:
+                displaced.append((item, cut, stop))
+    return [slices[window] for window in sorted(fullest_first)]
+
+
+def _sliced(piece: tuple, start: int, stop: int) -> tuple:
+    doc_id, before, doc_tokens, ids = piece
+    return doc_id, before + start, doc_tokens, ids[start:stop]
+
+
 def pack_documents(
     documents: DataFrame,
     vocabulary: str,
     capacity: int = 2048,
     end_id: int = 1,
     pieces_per_shard: int = 8192,
+    max_padding: float = 1.0,
 ) -> DataFrame:
     """Tokenize ``text`` and place every id in a sequence of at most ``capacity`` tokens.
 
-    A document is its ids under the tokenizer file ``vocabulary``, then ``end_id``. It is cut only
+    A document is its ids under the tokenizer file ``vocabulary``, then ``end_id``. It is cut
     if it is longer than a sequence. The pieces are hashed into shards of about
-    ``pieces_per_shard``, and each shard is packed alone, so the ids are shuffled once.
+    ``pieces_per_shard``, and each shard is packed alone, so the ids are shuffled once. Shorter
+    documents are cut only to bring a shard's share of padding down to ``max_padding``.
 
     One row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian 32-bit integers.
@@ -99,6 +135,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be between 0 and 1")
     texts = documents.select(long_id(), text_bytes().alias("text"))
     # No token is shorter than a byte, so this overestimates the number of pieces.
     shards = shard_count(texts, 1 + F.floor(F.length("text") / capacity), pieces_per_shard)
@@ -118,8 +156,9 @@ def pack_documents(
         pieces = [(*row[:3], np.frombuffer(row[3], type_code)) for row in rows]
         partial = [piece for piece in pieces if len(piece[3]) < capacity]
         windows = [[piece] for piece in pieces if len(piece[3]) == capacity]
-        for items in fitted_windows([len(piece[3]) for piece in partial], capacity):
-            windows.append([partial[item] for item in items])
+        sizes = [len(piece[3]) for piece in partial]
+        for slices in topped_up(fitted_windows(sizes, capacity), sizes, capacity, max_padding):
+            windows.append([_sliced(partial[item], start, stop) for item, start, stop in slices])
         for sequence_id, window in enumerate(windows, key[0] << WINDOW_BITS):
             offset = 0
             for doc_id, start, doc_tokens, ids in window:
@@ -155,7 +194,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of ``documents`` lies in 2,048-token sequences, with its ids' checksum."""
     vocabulary = tokenizer_file(DEFAULT_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    documents = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(documents, vocabulary, max_padding=LITTLE_PADDING)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
