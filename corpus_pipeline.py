@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.mixing import mixed_documents, plan_mix
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tillhouse.llm.packing import DEFAULT_VOCABULARY, pack_documents
+from tillhouse.llm.packing import DEFAULT_VOCABULARY, LITTLE_PADDING, pack_documents
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality import keep_good, learn_quality
 from tillhouse.llm.tokens import tokenizer_file
@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and return its pieces with their ids and their places in sequences."""
-    pieces = pack_documents(docs, tokenizer_file(DEFAULT_VOCABULARY))
+    pieces = pack_documents(docs, tokenizer_file(DEFAULT_VOCABULARY), max_padding=LITTLE_PADDING)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
