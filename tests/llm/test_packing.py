@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, document_table, prose, stored
-from tillhouse.llm import packing
+from tillhouse.llm import packing, tokens
 from tillhouse.llm.tokens import TokenEncoder, load_tokenizer, tokenizer_file
 
 
@@ -77,6 +77,18 @@ def test_every_plain_letter_is_spelled_as_the_tokenizer_would(tokenizer):
     assert encoder.encode(text.encode(), 1).tolist() == ids_of(tokenizer, text)
 
 
+@pytest.mark.parametrize("memory", [1000, tokens.REMEMBERED_BYTES])
+def test_lots_of_texts_are_encoded_alike_whatever_is_remembered(tokenizer, monkeypatch, memory):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", memory)
+    encoder = TokenEncoder(tokenizer, {}, "H")
+    # The last text's broken UTF-8 is made up for the test.
+    odd = [(text or "").encode() for text in ODD_TEXTS] + [b"caf\xc3 \xff. ab\xc3,"]
+    lots = [[f"{prose(n, 9 * n)}. ka, ?".encode() for n in range(size)] for size in (2, 9, 0, 12)]
+    for lot in [odd, *lots, odd]:
+        expected = [ids_of(tokenizer, text.decode(errors="replace")) for text in lot]
+        assert [ids.tolist() for ids in encoder.encode_all(lot, 1)] == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer, text = load_tokenizer(tokenizer_file("byte_bpe_50k.json")), "one two\n\n three"
     encoder = TokenEncoder(tokenizer, {}, "I")

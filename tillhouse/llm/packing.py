@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import long_id, read_table, shard_count, shard_of, text_bytes
-from tillhouse.llm.tasks import map_groups, map_rows
+from tillhouse.llm.tasks import in_loads, map_groups, map_rows
 from tillhouse.llm.tokens import TokenEncoder, id_type, load_tokenizer, tokenizer_file
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -19,6 +19,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # A share of padding that costs a trainer next to nothing, yet leaves the narrowest gaps unfilled.
 LITTLE_PADDING = 0.005
 
+# How much text is tokenized in one step, and what each row counts for beside its text.
+BYTES_AT_ONCE, ROW_BYTES = 8 << 20, 100
+
 # A sequence's id is its shard in the bits above these, and its window in that shard below.
 WINDOW_BITS = 24
 
@@ -147,10 +150,11 @@ def pack_documents(
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = TokenEncoder(*shared.value, type_code)
-        for doc_id, text in rows:
-            ids = encoder.encode(text, end_id)
-            for start in range(0, len(ids), capacity):
-                yield doc_id, start, len(ids), ids[start : start + capacity].tobytes()
+        for lot in in_loads(rows, lambda row: ROW_BYTES + len(row[1]), BYTES_AT_ONCE):
+            doc_ids, contents = zip(*lot)
+            for doc_id, ids in zip(doc_ids, encoder.encode_all(contents, end_id)):
+                for start in range(0, len(ids), capacity):
+                    yield doc_id, start, len(ids), ids[start : start + capacity].tobytes()
 
     def place(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         pieces = [(*row[:3], np.frombuffer(row[3], type_code)) for row in rows]

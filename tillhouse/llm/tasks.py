@@ -24,6 +24,19 @@ def in_lots(items: Iterable, size: int) -> Iterator[list]:
         yield lot
 
 
+def in_loads(items: Iterable, load_of: Callable[[object], int], limit: int) -> Iterator[list]:
+    """The items in consecutive lists, each ending as soon as its load reaches ``limit``."""
+    lot, load = [], 0
+    for item in items:
+        lot.append(item)
+        load += load_of(item)
+        if load >= limit:
+            yield lot
+            lot, load = [], 0
+    if lot:
+        yield lot
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         return column.to_numpy(zero_copy_only=False)

@@ -3,17 +3,21 @@
 import os
 import re
 from array import array
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The most words whose ids a Python worker remembers, and the longest word worth remembering.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_BYTES = 48
+# How much memory a Python worker spends on the words that it has met and their ids.
+REMEMBERED_BYTES = 64 << 20
+
+BYTES, TEXT = pa.large_binary(), pa.large_string()
 
 # A word of Latin letters that lower-casing leaves one letter each, and the punctuation after it.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!#$%&*,.:;?]*)")
+PLAIN_WORD = re.compile(r"(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[!#$%&*,.:;?]*)")
 
 # Made-up texts on which a tokenizer shows whether it gives white space any meaning, and whether it
 # hands a plain word's letters to its model in one piece, apart from the punctuation.
@@ -64,7 +68,7 @@ class TokenEncoder:
     each letter. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes], type_code: str):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, pa.Array], type_code: str):
         self._tokenizer, self._known, self._type_code = tokenizer, known, type_code
         self._model, self._spellings = tokenizer.model, _Spellings(tokenizer)
         spaced, plain = SPACING_PROBE.encode(), PLAIN_PROBE.encode()
@@ -83,27 +87,52 @@ class TokenEncoder:
         return array(self._type_code, encoding.ids).tobytes()
 
     def _learn(self, word: bytes) -> bytes:
-        if len(self._known) >= REMEMBERED_WORDS:
-            self._known.clear()
         plain = self.by_letters and PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self._packed(word)
-        elif marks := len(plain[2]):
-            stem, ending = word[:-marks], word[-marks:]
-            ids = self._known.get(stem) or self._learn(stem)
-            ids += self._known.get(ending) or self._learn(ending)
+        if plain and not plain["marks"]:
+            return self._from_model(plain["letters"].translate(self._spellings))
+        return self._packed(word)
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only those not met before go to the tokenizer."""
+        known, coded = self._known, words.dictionary_encode()
+        if not known or known["words"].nbytes + known["ids"].nbytes > REMEMBERED_BYTES:
+            known.update(words=pa.array([], BYTES), ids=pa.array([], BYTES))
+        # Looking up the many known words among the few wanted ones keeps the hash table small.
+        wanted = pc.index_in(known["words"], coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known["words"]) + np.arange(len(new))
+        learned = pa.array(list(map(self._learn, new.to_pylist())), BYTES)
+        known.update(
+            words=pa.concat_arrays([known["words"], new]),
+            ids=pa.concat_arrays([known["ids"], learned]),
+        )
+        return known["ids"].take(places).take(coded.indices)
+
+    def _ids_by_word(self, words: pa.Array) -> pa.Array:
+        """``_recalled``, with each plain word looked up apart from its punctuation."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        if not self.by_letters:
+            return self._recalled(distinct.view(BYTES)).take(coded.indices)
+        letters, marks = pc.extract_regex(distinct, f"^{PLAIN_WORD.pattern}$").flatten()
+        parts = pa.concat_arrays([pc.coalesce(letters, distinct), marks.fill_null("")])
+        ids = self._recalled(parts.view(BYTES))
+        halves = ids[: len(distinct)], ids[len(distinct) :]
+        return pc.binary_join_element_wise(*halves, pa.scalar(b"", BYTES)).take(coded.indices)
+
+    def encode_all(self, texts: Sequence[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, and then ``end_id``. Pass some megabytes at a time."""
+        if self.by_word:
+            words = pc.ascii_split_whitespace(pa.array(texts, BYTES).view(TEXT))
+            ids = pa.ListArray.from_arrays(words.offsets, self._ids_by_word(words.values))
+            packed = pc.binary_join(ids, pa.scalar(b"", BYTES)).to_pylist()
         else:
-            ids = self._from_model(plain[1].translate(self._spellings))
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
+            packed = map(self._packed, texts)
+        end = array(self._type_code, [end_id]).tobytes()
+        return [np.frombuffer(each + end, self._type_code) for each in packed]
 
     def encode(self, text: bytes, end_id: int) -> np.ndarray:
-        """The ids of a UTF-8 text, and then ``end_id``."""
-        if self.by_word:
-            recall, learn = self._known.get, self._learn
-            parts = [recall(word) or learn(word) for word in text.split()]
-        else:
-            parts = [self._packed(text)]
-        parts.append(array(self._type_code, [end_id]).tobytes())
-        return np.frombuffer(b"".join(parts), self._type_code)
+        """``encode_all`` for a single text."""
+        return self.encode_all([text], end_id)[0]
