@@ -43,7 +43,7 @@ LAYOUTS = {
 BLOCKS = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
 
 
-def site(layout, pages):
+def site(layout, pages, adverts=2):
     """Pages of one layout, each with the text of its article."""
     for number in range(pages):
         dice = random.Random(f"{layout}{number}")
@@ -63,7 +63,7 @@ def site(layout, pages):
             remarks="".join(f"<li><b>{text(2)}</b> {text(50)}" for _ in range(number % 9)),
             menu=" | ".join(f'<a href="/{n}">{text(2)}</a>' for n in range(dice.randint(3, 9))),
             notice=dice.choice(["", '<div class="n1"><p>We use cookies</p></div>']),
-            advert=prose(number % 2, 12),
+            advert=prose(number % adverts, 12),
             comments="".join(comments),
             name=text(2),
             side=text(25),
@@ -157,6 +157,29 @@ def test_articles_are_found_in_any_layout(spark):
     assert extraction.extract_main_text(nothing, extraction.infer_wrappers(nothing)).collect() == []
 
 
+def test_a_large_host_loses_unmarked_adverts_that_rotate_among_many(spark):
+    cases = site("obscure", 300, adverts=30)
+    pages = cluttered(literal_frame(spark, cases, "url string, html string, expected string"))
+    rows = extraction.extract_main_text(pages, extraction.infer_wrappers(pages)).collect()
+    assert sum(row.text == row.expected for row in rows) == 300
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_slots_count_all_distinct_texts_and_articles_across_layouts_and_copies(spark):
+    def case(number):
+        notice = f"<h2>notice {number % 140}</h2>" * (number % 2)
+        page = f"{notice}<h1>title {number}</h1><p>{prose(number, 30)}</p><h3>{number % 100}</h3>"
+        label = "".join("abcdefghij"[int(digit)] for digit in str(number % 150))
+        return "//a.example", f'<div class="one two three x{label}">{page}</div>'
+
+    cases = map(case, [*range(400), *range(50)])
+    pages = cluttered(literal_frame(spark, cases, "url string, html string"))
+    [row] = extraction.infer_wrappers(pages).collect()
+    fillings = [term.filling for term in Term.from_json(row.wrapper).walk() if term.filling]
+    counts = [(filling.texts, filling.articles) for filling in fillings]
+    assert counts == [(70, 200), (400, 400), (400, 400), (100, 400)]
+
+
 def test_a_crawl_gives_the_content_of_its_article_elements(spark, sample_dir):
     expected = []
     for page_id, url, page in stored(sample_dir, "pages"):

@@ -28,16 +28,12 @@ FIELD_CHARS = 60
 
 
 def _is_template(slot: Term) -> bool:
-    return ARTICLES_PER_TEMPLATE_TEXT * len(slot.filling.texts) <= len(slot.filling.articles)
+    return ARTICLES_PER_TEMPLATE_TEXT * slot.filling.texts <= slot.filling.articles
 
 
 def template_blocks(slot: Term) -> set[int]:
     """The digests of the blocks that the template, and not the article, puts into a slot."""
-    return slot.filling.constants if len(slot.filling.articles) >= ARTICLES_PER_CONSTANT else set()
-
-
-def _slots(term: Term) -> list[Term]:
-    return [each for each in term.walk() if each.filling]
+    return slot.filling.constants if slot.filling.articles >= ARTICLES_PER_CONSTANT else set()
 
 
 def _weight(slot: Term) -> float:
@@ -71,11 +67,11 @@ def _boxes(path: list[Term], seen: set[Term]) -> Iterator[list[Term]]:
 def _has_headline(term: Term) -> bool:
     heads = [term, *[child for child in term.children if child.tag.name in ("header", "hgroup")]]
     headings = [child for head in heads for child in head.children if child.tag.name == "h1"]
-    return any(not _is_template(slot) for heading in headings for slot in _slots(heading))
+    return any(not _is_template(slot) for heading in headings for slot in heading.slots())
 
 
 def _prose_per_visit(box: Term) -> float:
-    listed = {slot for part in box.children if part.tag.name in LISTS for slot in _slots(part)}
+    listed = {slot for part in box.children if part.tag.name in LISTS for slot in part.slots()}
     weights = [_weight(slot) * (LIST_DISCOUNT if slot in listed else 1) for slot in _own_slots(box)]
     return sum(weights) / box.visits
 
@@ -119,13 +115,13 @@ def _widened(path: list[Term]) -> Term:
 def _is_signed(term: Term) -> bool:
     """Whether a box always has a short field beside its text, such as an author or a date."""
     fields = [c for c in term.children if not c.optional and c.tag.name not in ("h2", "h3")]
-    lengths = [sum(slot.filling.chars for slot in _slots(each)) / each.visits for each in fields]
+    lengths = [sum(slot.filling.chars for slot in each.slots()) / each.visits for each in fields]
     return len(term.children) > 1 and any(0 < length < FIELD_CHARS for length in lengths)
 
 
 def _is_aside(term: Term) -> bool:
     """Whether a part of the article's box is a menu, or a list of records such as comments."""
-    slots = _slots(term)
+    slots = term.slots()
     links = sum(slot.filling.chars for slot in slots if slot.tag == LINKS)
     prose = sum(slot.filling.chars for slot in slots if slot.tag == TEXT and not _is_template(slot))
     is_box = term.tag.name in ("div", "article")
@@ -172,7 +168,7 @@ def article_slots(wrapper: Term, seen: set[Term]) -> list[Term]:
             yield term
         elif term.tag.furniture:
             for heading in term.walk():
-                yield from _slots(heading) if heading.tag.name == "h1" else ()
+                yield from heading.slots() if heading.tag.name == "h1" else ()
         else:
             for child in _parts(term, path):
                 yield from () if term is wrapper and child.tag.furniture else gather(child)

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +23,11 @@ REMEMBERED_LAYOUTS = 1000
 # A host's layouts are aligned in this many groups, then those in fewer, and at last in one.
 MERGE_GROUPS = (1024, 32, 1)
 
-PARTIAL_WRAPPERS = "host string, layout bigint, wrapper string"
+# A row holds either a layout's wrapper, or the digests of a page's article and of its slots' texts.
+READINGS = "host string, layout bigint, wrapper string, article bigint, texts array<bigint>"
+
+# A row holds either a group's wrapper, or the numbers that a layout's slots have in that wrapper.
+ALIGNMENTS = "host string, layout bigint, wrapper string, slots array<int>"
 
 
 def _host() -> Column:
@@ -38,16 +42,18 @@ def _layout(tokens: tuple) -> tuple[int, list[Term]]:
     return xxh3_64_intdigest(ascii(form).encode()) >> 1, terms
 
 
-def _fill(wrapper_terms: list[Term], page_terms: list[Term], page: Page) -> None:
-    """Note a page's texts in a wrapper of the same layout."""
-    article = digest(max(page.blocks, key=len, default=""))
+def _fill(wrapper_terms: list[Term], page_terms: list[Term], page: Page) -> list[int]:
+    """Note a page's texts in a wrapper of the same layout, and return a digest for each slot."""
+    by_slot = []
     for slot, own in zip(wrapper_terms, page_terms):
         if texts := [page.blocks[block] for block in own.blocks]:
             digests = set(map(digest, texts))
-            slot.fill(Filling(sum(map(len, texts)), {sum(digests) % 2**32}, {article}, digests))
+            slot.fill(Filling(len(by_slot), sum(map(len, texts)), digests))
+            by_slot.append(sum(digests) % 2**63)
+    return by_slot
 
 
-def _wrappers_by_layout(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _readings(rows: Iterator[tuple]) -> Iterator[tuple]:
     layout_of, wrappers = lru_cache(REMEMBERED_LAYOUTS)(_layout), {}
     for host, html in rows:
         page = read_page(html.decode(errors="replace"))
@@ -57,36 +63,83 @@ def _wrappers_by_layout(rows: Iterator[tuple]) -> Iterator[tuple]:
                 term.visits += own.visits
         else:
             known = wrappers[host, layout] = list(Term.from_json(terms[0].to_json()).walk())
-        _fill(known, terms, page)
+        article = digest(max(page.blocks, key=len, default=""))
+        yield host, layout, None, article, _fill(known, terms, page)
         if len(wrappers) > REMEMBERED_LAYOUTS:
             oldest = next(iter(wrappers))
-            yield *oldest, wrappers.pop(oldest)[0].to_json()
-    yield from ((*key, terms[0].to_json()) for key, terms in wrappers.items())
+            yield *oldest, wrappers.pop(oldest)[0].to_json(), None, None
+    yield from ((*key, terms[0].to_json(), None, None) for key, terms in wrappers.items())
+
+
+def _aligned(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Sum the wrappers of each layout, align the layouts in turn, and tell where their slots go."""
+    host, wrapper, numbers = key[0], None, {}
+    for layout, same in groupby(rows, itemgetter(0)):
+        summed = reduce(generalise, (Term.from_json(text) for _, text in same))
+        # Aligning hands a slot's blocks on to the slot that takes it in.
+        for slot in summed.slots():
+            slot.blocks = [slot.filling.number]
+        wrapper, moved_to = generalise(wrapper, summed) if wrapper else summed, {}
+        for slot in wrapper.slots():
+            slot.filling.number = numbers.setdefault(slot, len(numbers))
+            while slot.blocks:
+                moved_to[slot.blocks.pop()] = slot.filling.number
+        yield host, layout, None, [moved_to[number] for number in range(len(moved_to))]
+    yield *key, wrapper.to_json(), None
+
+
+def _final_slots(alignments: list[DataFrame]) -> DataFrame:
+    """Each ``host`` and ``layout`` with the numbers of its ``slots`` in the host's wrapper."""
+    *earlier, final = [rows.where(F.isnull("wrapper")).drop("wrapper") for rows in alignments]
+    followed = F.transform("slots", lambda slot: F.col("onward")[slot]).alias("slots")
+    for moves, groups in reversed(list(zip(earlier, MERGE_GROUPS))):
+        grouped = moves.withColumn("group", F.col("layout") % groups)
+        onward = final.withColumnsRenamed({"layout": "group", "slots": "onward"})
+        final = lookup(grouped, onward, ["host", "group"]).select("host", "layout", followed)
+    return final
+
+
+def _slot_counts(readings: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each ``host`` with the ``counts`` of distinct texts and articles in each of its slots."""
+    distinct = [F.count_distinct(name).alias(f"{name}s") for name in ("text", "article")]
+    return (
+        lookup(readings.where(F.isnull("wrapper")), slots, ["host", "layout"])
+        .select("host", "article", F.inline(F.arrays_zip("slots", "texts")).alias("slot", "text"))
+        .groupBy("host", "slot")
+        .agg(*distinct)
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("slot", "texts", "articles")).alias("counts"))
+    )
 
 
-def _aligned(key: tuple, rows: Iterator[tuple], final: bool = True) -> Iterator[tuple]:
-    """Sum the wrappers of each layout, then align the layouts one after another."""
-    layouts = (
-        reduce(generalise, (Term.from_json(wrapper) for _, wrapper in same))
-        for _, same in groupby(rows, itemgetter(0))
-    )
-    yield *key, reduce(generalise, layouts).to_json(final)
+def _with_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for host, text, counts in rows:
+        wrapper, by_number = Term.from_json(text), {each["slot"]: each for each in counts or ()}
+        for slot in wrapper.slots():
+            counted = by_number[slot.filling.number]
+            slot.filling.texts, slot.filling.articles = counted["texts"], counted["articles"]
+        yield host, wrapper.to_json()
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` of the pages' ``url`` with the ``wrapper``, as JSON, of all its ``html``.
 
     Pages of one layout are summed before the shuffle, and a host's layouts are aligned in a tree
-    of groups, so no task gets a large host whole. The result does not depend on row order.
-    ``Term.from_json(wrapper).expression()`` shows a wrapper.
+    of groups. Spark counts each slot's distinct texts and articles over all pages, spread by their
+    digests. So no task gets a large host whole. The steps are written to the shared folder.
+    The result does not depend on row order. ``Term.from_json(wrapper).expression()`` shows one.
     """
     hosted = pages.select(_host(), text_bytes("html").alias("html"))
-    wrappers = map_rows(hosted, _wrappers_by_layout, PARTIAL_WRAPPERS)
+    readings, alignments = materialize(map_rows(hosted, _readings, READINGS)), []
+    wrappers = readings.where(F.isnotnull("wrapper")).drop("article", "texts")
     for groups in MERGE_GROUPS:
         grouped = wrappers.withColumn("group", F.col("layout") % groups)
-        align = partial(_aligned, final=groups == 1)
-        wrappers = map_groups(grouped, ["host", "group"], ["layout"], align, PARTIAL_WRAPPERS)
-    return wrappers.drop("layout")
+        aligned = map_groups(grouped, ["host", "group"], ["layout"], _aligned, ALIGNMENTS)
+        alignments.append(materialize(aligned))
+        wrappers = alignments[-1].where(F.isnotnull("wrapper")).drop("slots")
+    counts = _slot_counts(readings, _final_slots(alignments))
+    counted = wrappers.join(counts, "host", "left").select("host", "wrapper", "counts")
+    return map_rows(counted, _with_counts, "host string, wrapper string")
 
 
 def _article_terms(wrapper_json: str | None, page: Page) -> tuple[dict[int, set[int]], bool]:

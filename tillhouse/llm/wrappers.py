@@ -10,15 +10,12 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.markup import END, LINKS, PROSE, TEXT, Tag
 
 ROOT = Tag("#page")
 
-# Distinct texts are counted exactly up to this many, which is enough to tell few from many.
-COUNTED_TEXTS = 64
-
 # From this many terms in a row on, unnamed look-alikes count as repeats without further evidence.
 LONG_ROW = 12
 
@@ -27,43 +24,37 @@ CROWDED_ROW = 48
 
 
 def digest(text: str) -> int:
-    """A short hash of a text."""
-    return xxh32_intdigest(text.encode())
-
-
-def _lowest(digests: set[int]) -> set[int]:
-    return digests if len(digests) <= COUNTED_TEXTS else set(sorted(digests)[:COUNTED_TEXTS])
+    """A hash of a text that fits a ``bigint``, and is wide enough to count texts by."""
+    return xxh3_64_intdigest(text.encode()) >> 1
 
 
 @dataclass
 class Filling:
-    """What pages have put into one slot.
+    """What pages have put into the slot that has this ``number`` in its wrapper.
 
-    ``articles`` tells pages apart by their longest block, so that copies of a page prove nothing.
-    ``constants`` are the blocks that every page has had here.
+    ``constants`` are the blocks that every page has had here. ``texts`` and ``articles`` count the
+    distinct ones. An article is known by its longest block, so copies of a page prove nothing.
     """
 
+    number: int
     chars: int
-    texts: set[int]
-    articles: set[int]
     constants: set[int]
+    texts: int = 1
+    articles: int = 1
 
     def add(self, other: "Filling") -> None:
-        """Take in the filling of other pages."""
+        """Take in the filling of other pages. Distinct counts don't add up, and are set later."""
         self.chars += other.chars
-        self.texts = _lowest(self.texts | other.texts)
-        self.articles = _lowest(self.articles | other.articles)
         self.constants &= other.constants
 
-    def to_list(self, final: bool) -> list:
-        """The filling as plain values. A ``final`` one only counts its texts and articles."""
-        seen = map(len if final else sorted, (self.texts, self.articles))
-        return [self.chars, *seen, sorted(self.constants)]
+    def to_list(self) -> list:
+        """The filling as plain values."""
+        return [self.number, self.chars, sorted(self.constants), self.texts, self.articles]
 
     @classmethod
-    def from_list(cls, chars: int, *parts: list[int] | int) -> "Filling":
-        """The filling that ``to_list`` wrote, with stand-ins for what was only counted."""
-        return cls(chars, *[set(range(part) if isinstance(part, int) else part) for part in parts])
+    def from_list(cls, number: int, chars: int, constants: list[int], *counts: int) -> "Filling":
+        """The filling that ``to_list`` wrote."""
+        return cls(number, chars, set(constants), *counts)
 
 
 @dataclass(eq=False)
@@ -89,6 +80,10 @@ class Term:
         for child in self.children:
             yield from child.walk()
 
+    def slots(self) -> list["Term"]:
+        """The filled slots in the term, in page order."""
+        return [term for term in self.walk() if term.filling]
+
     def outline(self, depth: int = 3) -> set[tuple]:
         """The paths of tags that lead into the term."""
         paths = {(child.tag,) for child in self.children}
@@ -116,11 +111,11 @@ class Term:
             parts.append("(" * opens + part + ")+" * closes)
         return "".join(parts)
 
-    def to_json(self, final: bool = False) -> str:
-        """The wrapper as text. A ``final`` one is far shorter, but can't be added to another."""
+    def to_json(self) -> str:
+        """The wrapper as text."""
 
         def plain(term: Term) -> list:
-            fill = term.filling and term.filling.to_list(final)
+            fill = term.filling and term.filling.to_list()
             inside = [plain(child) for child in term.children]
             marks = term.optional, term.repeated, term.continues, term.visits
             return [term.tag, inside, *marks, fill]
