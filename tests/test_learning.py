@@ -251,6 +251,36 @@ def test_the_marketing_mix_recovers_two_planted_channels_from_raw_tables(spark,
     assert all(0 <= row.attributed_revenue < 0.01 * total for row in effects.values())
 
 
+def test_tasks_share_the_curves_of_a_channel_and_the_first_best_wins(spark):
+    judged, shares = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def judge(responses):
+        judged.add(responses.shape[1])
+        shares.add(1)
+        return responses[0].clip(max=200)
+
+    search = marketing_mix.SparkSearch(spark, lambda curves: np.array([curves], float))
+    assert search.best(judge) == 200
+    assert (judged.value, shares.value) == (340, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir"])
+def test_the_shop_is_fitted_without_a_single_group_to_the_same_effects(
+    spark, shop, request, monkeypatch, capsys
+):
+    data_dir = request.getfixturevalue(shop)
+    shared = marketing_mix.marketing_mix_model(spark, data_dir)
+    shared.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
+
+    monkeypatch.setattr(marketing_mix, "fit_one_market", marketing_mix.fit_many_markets)
+    in_one_task = sorted(marketing_mix.marketing_mix_model(spark, data_dir).collect())
+    assert any(row.attributed_revenue for row in in_one_task)
+    for row, expected in zip(sorted(shared.collect()), in_one_task, strict=True):
+        assert (row.channel, row.spend) == (expected.channel, expected.spend)
+        np.testing.assert_allclose(*np.array([row[2:], expected[2:]], float), rtol=1e-9)
+
+
 def test_each_market_gets_its_own_model_that_predicts_held_out_weeks(spark, sample_dir):
     effects = marketing_mix.market_mix_models(spark, sample_dir).toArrow().to_pandas()
     spend = select(

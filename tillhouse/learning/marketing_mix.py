@@ -1,18 +1,30 @@
 """Marketing mix models: how much daily revenue each channel's spend accounts for.
 
 Spark sums all sales and spend into one row per market and day, and fits the markets side by side.
+The shop as a whole is a single series, so there the tasks share its candidate curves instead.
 The model, which ``response_curves`` describes, sees association only: spend that merely follows
 demand is credited with it too.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_total, or_zero, ratio
 from tillhouse.lake import open_shop
-from tillhouse.learning.response_curves import Effect, channel_effects
+from tillhouse.learning.response_curves import (
+    CURVES,
+    Effect,
+    Judge,
+    LocalSearch,
+    Respond,
+    market_effects,
+)
 from tillhouse.learning.series import days_until
 from tillhouse.models.rules import CHANNELS
 from tillhouse.operators.frames import literal_frame, stack
@@ -21,37 +33,73 @@ from tillhouse.sources.extracts import Extracts
 # A sale day has over three times the orders of the usual day in the eight weeks before it.
 SALE_FACTOR, USUAL_DAYS = 3, 56
 
+ESTIMATES = ", ".join(f"{name} double" for name in Effect._fields)
+EFFECTS = f"{ESTIMATES}, market_id bigint, channel string"
 
-def mix_effects(revenue: DataFrame, spend: DataFrame) -> DataFrame:
-    """Per market and channel: the spend, the revenue it accounts for, and what more would return.
 
-    ``revenue`` has one row per ``market_id`` and ``date_day``, with ``revenue`` and
-    ``on_promotion``. ``spend`` has any number, with ``channel`` and ``spend_amount``. A task holds
-    one market's days. An ``attributed_revenue`` below twice its ``standard_error`` may be noise.
-    """
+class SparkSearch:
+    """A search in which a channel's curves are rows, and each task works out only its share."""
+
+    def __init__(self, spark: SparkSession, respond: Respond) -> None:
+        self._candidates = spark.range(len(CURVES)).toDF("curve")
+        self._respond, self._chosen = respond, {}
+
+    def response(self, curve: int) -> np.ndarray:
+        """Compute the response under one chosen curve."""
+        if curve not in self._chosen:
+            self._chosen[curve] = self._respond([curve])[:, 0]
+        return self._chosen[curve]
+
+    def best(self, judge: Judge) -> int:
+        """Have the tasks compute the responses and their cross-products, and fetch the winner."""
+        respond = self._respond
+
+        def with_merits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                merits = judge(respond(batch["curve"].to_numpy()))
+                yield pa.record_batch([batch["curve"], merits], names=["curve", "merit"])
+
+        judged = self._candidates.mapInArrow(with_merits, "curve bigint, merit double")
+        return judged.orderBy(F.desc("merit"), "curve").first().curve
+
+
+def fit_many_markets(series: DataFrame) -> DataFrame:
+    """Fit the markets side by side. A task holds one market's days."""
 
     def fit_market(rows: pd.DataFrame) -> pd.DataFrame:
-        days = np.unique(rows.day)
-        sales = rows[rows.channel.isna()].set_index("day").reindex(days)
-        paid = rows.dropna(subset="channel").pivot(index="day", columns="channel", values="amount")
-        if paid.columns.empty:
-            return pd.DataFrame()
-        series = sales.amount.to_numpy(), sales.on_promotion.eq(True).to_numpy()
-        effects = channel_effects(days, *series, paid.reindex(days).fillna(0).to_numpy())
-        return pd.DataFrame(effects).assign(market_id=rows.market_id[0], channel=paid.columns)
+        return market_effects(rows, LocalSearch)
 
+    dealt = series.repartition(series.sparkSession.sparkContext.defaultParallelism, "market_id")
+    return dealt.groupBy("market_id").applyInPandas(fit_market, EFFECTS)
+
+
+def fit_one_market(series: DataFrame) -> DataFrame:
+    """Fit the only market. Tasks search the curves, and the chosen ones are regressed here.
+
+    This process holds one sum per day and channel, however many sales there were.
+    """
+    spark = series.sparkSession
+    effects = market_effects(series.toArrow().to_pandas(), partial(SparkSearch, spark))
+    return literal_frame(spark, effects.itertuples(index=False), EFFECTS)
+
+
+def mix_effects(
+    revenue: DataFrame, spend: DataFrame, fit: Callable[[DataFrame], DataFrame] = fit_many_markets
+) -> DataFrame:
+    """Per market and channel: the spend, the revenue it accounts for, and what more would return.
+
+    ``revenue`` has one row per ``market_id`` and ``date_day``, with ``revenue`` and
+    ``on_promotion``. ``spend`` has any number, with ``channel`` and ``spend_amount``. An
+    ``attributed_revenue`` below twice its ``standard_error`` may be noise.
+    """
     daily_spend = spend.groupBy("market_id", "channel", "date_day").agg(
         money_total("spend_amount").alias("amount")
     )
-    estimates = ", ".join(f"{name} double" for name in Effect._fields)
-    effects = (
+    effects = fit(
         stack([revenue.withColumnRenamed("revenue", "amount"), daily_spend])
         .where(F.isnotnull("date_day"))
         .withColumns({"day": F.unix_date("date_day"), "amount": F.col("amount").cast("double")})
         .select("market_id", "day", "channel", "amount", "on_promotion")
-        .repartition(revenue.sparkSession.sparkContext.defaultParallelism, "market_id")
-        .groupBy("market_id")
-        .applyInPandas(fit_market, f"market_id bigint, channel string, {estimates}")
     )
     returns = {
         "return_on_spend": ratio(F.col("attributed_revenue"), F.col("spend")),
@@ -90,7 +138,8 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     booked = shop.stg_marketing_spend.withColumnRenamed("spend_date", "date_day")
     spend = stack([booked, every_channel]).where(F.isnotnull("channel"))
     revenue = daily_revenue(shop.billable_orders)
-    return mix_effects(revenue, spend.withColumn("market_id", F.lit(0))).drop("market_id")
+    effects = mix_effects(revenue, spend.withColumn("market_id", F.lit(0)), fit_one_market)
+    return effects.drop("market_id")
 
 
 def market_mix_models(spark: SparkSession, data_dir: str) -> DataFrame:

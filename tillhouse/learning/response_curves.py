@@ -6,9 +6,12 @@ saturates as ``stock / (stock + half point)``. Each channel has its own decay an
 """
 
 import sys
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -16,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DECAYS = np.arange(20) / 20
 # The stock at which a channel has half of its greatest effect, in multiples of its mean spend.
 HALF_POINTS = 2.0 ** np.arange(-2, 6.5, 0.5)
+# A number for each pair of a decay and a half point.
+CURVES = np.arange(len(DECAYS) * len(HALF_POINTS))
 
 DAYS_PER_BEND = 240
 HOLD_OUT_EVERY_WEEKS = 5
@@ -24,6 +29,10 @@ SWEEPS = 4
 # Days that are off by more than this many usual errors weigh less, as in Huber's loss.
 OUTLIER_ERRORS = 3
 
+# From curves to a channel's responses, by day and curve; and from those to a merit for each curve.
+Respond = Callable[[Sequence[int]], np.ndarray]
+Judge = Callable[[np.ndarray], np.ndarray]
+
 
 class Effect(NamedTuple):
     """What the model says of one channel."""
@@ -36,15 +45,41 @@ class Effect(NamedTuple):
     held_out_r_squared: float | None
 
 
-def _responses(days: np.ndarray, spend: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """Each channel's response under every candidate curve, by channel, day and curve."""
-    stocks = np.zeros((*spend.shape, len(DECAYS)))
-    stock = stocks[0]
-    for at, elapsed in enumerate(np.diff(days, prepend=days[0])):
-        stock = stocks[at] = stock * DECAYS**elapsed + np.outer(spend[at], 1 - DECAYS)
-    stocks = stocks.clip(min=0).transpose(1, 0, 2)[..., None]
-    halves = np.outer(means, HALF_POINTS)[:, None, None, :]
-    return (stocks / (stocks + halves)).reshape(len(means), len(days), -1)
+class Search(Protocol):
+    """A way to go through the candidate curves of one channel."""
+
+    def response(self, curve: int) -> np.ndarray:
+        """The channel's response on each trading day under one curve."""
+
+    def best(self, judge: Judge) -> int:
+        """The first of the curves with the greatest merit."""
+
+
+class LocalSearch:
+    """A search that holds the responses under all curves, for a task with a market of its own."""
+
+    def __init__(self, respond: Respond) -> None:
+        self._responses = respond(CURVES)
+
+    def response(self, curve: int) -> np.ndarray:
+        """Look up the response under one curve."""
+        return self._responses[:, curve]
+
+    def best(self, judge: Judge) -> int:
+        """Judge all curves at once."""
+        return int(judge(self._responses).argmax())
+
+
+def _responses(
+    days: np.ndarray, traded: np.ndarray, spend: np.ndarray, mean: float, curves: Sequence[int]
+) -> np.ndarray:
+    """One channel's response under the given curves, by trading day and curve."""
+    decays, half_points = np.divmod(curves, len(HALF_POINTS))
+    stocks, kept = np.outer(spend, 1 - DECAYS), DECAYS ** np.diff(days)[:, None]
+    for before, stock, share in zip(stocks, stocks[1:], kept):
+        stock += before * share
+    stocks = stocks[traded].clip(min=0).take(decays, axis=1)
+    return stocks / (stocks + mean * HALF_POINTS[half_points])
 
 
 def _controls(days: np.ndarray, on_promotion: np.ndarray) -> np.ndarray:
@@ -62,6 +97,17 @@ def _unexplained(by: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values - by @ (np.linalg.pinv(by) @ values)
 
 
+def _merits(
+    known: np.ndarray, revenue: np.ndarray, scale: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """How well each column of ``candidates`` explains the revenue that ``known`` leaves."""
+    rest = _unexplained(scale * known, scale * np.column_stack([candidates, revenue]))
+    lengths = np.linalg.norm(rest[:, :-1], axis=0) + 1e-6
+    merits = rest[:, -1] @ rest[:, :-1] / lengths
+    # Curves that explain nothing must tie, since rounding differs with how they are shared out.
+    return merits * (np.abs(merits) > 1e-9 * np.linalg.norm(scale[:, 0] * revenue))
+
+
 def _lifting_weights(media: np.ndarray, revenue: np.ndarray) -> np.ndarray:
     """Least squares in which no channel lowers revenue. The worst leaves until none does."""
     weights, used = np.zeros(media.shape[1]), list(range(media.shape[1]))
@@ -75,25 +121,23 @@ def _lifting_weights(media: np.ndarray, revenue: np.ndarray) -> np.ndarray:
 
 
 def _fit(
-    responses: np.ndarray, controls: np.ndarray, revenue: np.ndarray, used: np.ndarray
+    searches: list[Search], controls: np.ndarray, revenue: np.ndarray, used: np.ndarray
 ) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
     """Each channel's curve, weight and its standard error from the ``used`` days; and all errors.
 
     The channels take turns to pick the curve that best explains what the others leave.
     """
-    curves, trust = [len(HALF_POINTS) // 2] * len(responses), used.astype(float)
+    curves, trust = [len(HALF_POINTS) // 2] * len(searches), used.astype(float)
 
     def media(without: int | None = None) -> np.ndarray:
-        chosen = [responses[at, :, curve] * (at != without) for at, curve in enumerate(curves)]
+        chosen = [each.response(curves[at]) * (at != without) for at, each in enumerate(searches)]
         return np.column_stack(chosen)
 
     for _ in range(SWEEPS):
         scale = np.sqrt(trust)[:, None]
-        for channel, candidates in enumerate(responses):
-            known = scale * np.hstack([controls, media(without=channel)])
-            rest = _unexplained(known, scale * np.column_stack([candidates, revenue]))
-            lengths = np.linalg.norm(rest[:, :-1], axis=0) + 1e-6
-            curves[channel] = int((rest[:, -1] @ rest[:, :-1] / lengths).argmax())
+        for channel, search in enumerate(searches):
+            known = np.hstack([controls, media(without=channel)])
+            curves[channel] = search.best(partial(_merits, known, revenue, scale))
         rest = _unexplained(scale * controls, scale * np.column_stack([media(), revenue]))
         # With too few days, the controls explain a channel's response entirely.
         distinct = rest[:, :-1] * (np.linalg.norm(rest[:, :-1], axis=0) > 1e-6)
@@ -110,7 +154,11 @@ def _fit(
 
 
 def channel_effects(
-    days: np.ndarray, revenue: np.ndarray, on_promotion: np.ndarray, spend: np.ndarray
+    days: np.ndarray,
+    revenue: np.ndarray,
+    on_promotion: np.ndarray,
+    spend: np.ndarray,
+    new_search: Callable[[Respond], Search] = LocalSearch,
 ) -> list[Effect]:
     """The effect of each column of ``spend``, from rows in rising order of the day numbers.
 
@@ -120,22 +168,35 @@ def channel_effects(
     if not traded.any():
         return [Effect(0, 0, 0, 0, 0, None)] * spend.shape[1]
     means = np.maximum(spend[traded].mean(axis=0), 1.0)
-    responses = _responses(days, spend, means)[:, traded]
+    paid = zip(spend.T, means)
+    searches = [new_search(partial(_responses, days, traded, *channel)) for channel in paid]
     days, revenue = days[traded], revenue[traded]
     controls = _controls(days, on_promotion[traded])
 
     held_out, explained = days // 7 % HOLD_OUT_EVERY_WEEKS == 0, None
     if held_out.any() and not held_out.all() and (variation := revenue[held_out].var()):
-        errors = _fit(responses, controls, revenue, ~held_out)[3][held_out]
+        errors = _fit(searches, controls, revenue, ~held_out)[3][held_out]
         explained = 1 - np.mean(errors**2) / variation
 
     effects = []
-    fitted = _fit(responses, controls, revenue, np.ones(len(days), bool))[:3]
-    for candidates, mean, curve, weight, error in zip(responses, means, *fitted):
+    fitted = _fit(searches, controls, revenue, np.ones(len(days), bool))[:3]
+    for search, mean, curve, weight, error in zip(searches, means, *fitted):
         decay, half_point = divmod(curve, len(HALF_POINTS))
-        response = candidates[:, curve]
+        response = search.response(curve)
         # Scaling the spend by 1 + e raises each day's response r by e * r * (1 - r).
         growth = weight * response @ (1 - response)
         amounts = weight * response.sum(), error * response.sum(), growth
         effects.append(Effect(DECAYS[decay], HALF_POINTS[half_point] * mean, *amounts, explained))
     return effects
+
+
+def market_effects(rows: pd.DataFrame, new_search: Callable[[Respond], Search]) -> pd.DataFrame:
+    """Each channel's effect, from one market's daily amounts. Revenue has no ``channel``."""
+    days = np.unique(rows.day)
+    sales = rows[rows.channel.isna()].set_index("day").reindex(days)
+    paid = rows.dropna(subset="channel").pivot(index="day", columns="channel", values="amount")
+    if paid.columns.empty:
+        return pd.DataFrame()
+    series = sales.amount.to_numpy(), sales.on_promotion.eq(True).to_numpy()
+    effects = channel_effects(days, *series, paid.reindex(days).fillna(0).to_numpy(), new_search)
+    return pd.DataFrame(effects).assign(market_id=rows.market_id[0], channel=paid.columns)
