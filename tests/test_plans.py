@@ -7,6 +7,7 @@ import pytest
 from tests.compare import plan_of
 from tests.shops import NIGHTS
 from tillhouse.audit.clickstream import clickstream_line_fates
+from tillhouse.audit.reconciliation import silver_gold_gap
 from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
@@ -96,3 +97,20 @@ def test_a_report_on_a_lake_scans_only_what_it_needs_of_the_stored_fact(spark, a
 @pytest.mark.parametrize("table", ["fact_sales", "silver_web_events", "dim_customer", "dq_log"])
 def test_nothing_that_grows_is_broadcast_regardless_of_its_size(spark, awkward_dir, table):
     assert "Broadcast" not in plan_of(open_shop(spark, awkward_dir).table(table))
+
+
+def ids_handled_beside_a_union(frame):
+    """The id columns that the tasks of any union work on, back to the shuffles before it."""
+
+    def ids(node, in_union):
+        columns = node.schema().fieldNames() if in_union else []
+        found = {name for name in columns if name.endswith("_id")}
+        in_union = {"Union": True, "Exchange": False}.get(node.nodeName(), in_union)
+        children = node.children()
+        return found.union(*[ids(children.apply(at), in_union) for at in range(children.size())])
+
+    return ids(frame._jdf.queryExecution().executedPlan().initialPlan(), False)
+
+
+def test_the_gap_counts_each_table_in_tasks_of_its_own(spark, awkward_dir):
+    assert ids_handled_beside_a_union(silver_gold_gap(spark, awkward_dir)) == set()

@@ -60,19 +60,21 @@ def order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gap_tallies(shop: Shop, table: str, survivors: DataFrame) -> DataFrame:
-    """Weighted rows that say what each raw and Silver row of a table ``counts_as``.
+    """The ``count`` of a table's raw and Silver rows, by what each ``counts_as``.
 
     ``survivors`` stands for the Silver rows that are no duplicates, ``count`` at a time, with the
     test flag of their customer. A null flag marks an orphan.
+
+    Each count is finished before it is stacked. Spark shares a union's tasks among its branches by
+    their compressed size, which would leave millions of bare ids to a single task.
     """
     fate = F.when(F.isnull("is_test"), "orphan").when(F.col("is_test"), "test").otherwise("kept")
-    one_each = F.lit(1).alias("count")
     layers = [
-        shop.table(f"{layer}_{table}").select(F.lit(layer).alias("counts_as"), one_each)
+        shop.table(f"{layer}_{table}").groupBy().count().withColumn("counts_as", F.lit(layer))
         for layer in ("raw", "silver")
     ]
-    tallies = stack([*layers, survivors.select(fate.alias("counts_as"), "count")])
-    return tallies.withColumn("table_name", F.lit(table))
+    fates = survivors.groupBy(fate.alias("counts_as")).agg(F.sum("count").alias("count"))
+    return stack([*layers, fates]).withColumn("table_name", F.lit(table))
 
 
 def silver_gold_gap(spark: SparkSession, data_dir: str) -> DataFrame:
