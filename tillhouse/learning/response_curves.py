@@ -29,9 +29,13 @@ SWEEPS = 4
 # Days that are off by more than this many usual errors weigh less, as in Huber's loss.
 OUTLIER_ERRORS = 3
 
-# From curves to a channel's responses, by day and curve; and from those to a merit for each curve.
+# A length below this share of the whole is rounding; a sum of squares below that one is imprecise.
+ROUNDING, FAINT_SHARE = 1e-13, 1e-4
+
+# From curves to a channel's responses, by day and curve.
 Respond = Callable[[Sequence[int]], np.ndarray]
-Judge = Callable[[np.ndarray], np.ndarray]
+# From responses, and their squares if those are at hand, to a merit for each curve.
+Judge = Callable[..., np.ndarray]
 
 
 class Effect(NamedTuple):
@@ -60,6 +64,7 @@ class LocalSearch:
 
     def __init__(self, respond: Respond) -> None:
         self._responses = respond(CURVES)
+        self._squared = np.square(self._responses)
 
     def response(self, curve: int) -> np.ndarray:
         """Look up the response under one curve."""
@@ -67,7 +72,7 @@ class LocalSearch:
 
     def best(self, judge: Judge) -> int:
         """Judge all curves at once."""
-        return int(judge(self._responses).argmax())
+        return int(judge(self._responses, self._squared).argmax())
 
 
 def _responses(
@@ -78,8 +83,12 @@ def _responses(
     stocks, kept = np.outer(spend, 1 - DECAYS), DECAYS ** np.diff(days)[:, None]
     for before, stock, share in zip(stocks, stocks[1:], kept):
         stock += before * share
-    stocks = stocks[traded].clip(min=0).take(decays, axis=1)
-    return stocks / (stocks + mean * HALF_POINTS[half_points])
+    # A curve's days lie together in memory, since the fit takes out one curve at a time.
+    stocks = stocks[traded].clip(min=0).T.copy()
+    responses = np.empty((len(decays), stocks.shape[1]))
+    for response, decay, half_point in zip(responses, decays, mean * HALF_POINTS[half_points]):
+        np.divide(stocks[decay], stocks[decay] + half_point, out=response)
+    return responses.T
 
 
 def _controls(days: np.ndarray, on_promotion: np.ndarray) -> np.ndarray:
@@ -93,19 +102,41 @@ def _controls(days: np.ndarray, on_promotion: np.ndarray) -> np.ndarray:
     return np.column_stack([*trend, *rhythms, *[rhythm * progress for rhythm in rhythms]])
 
 
-def _unexplained(by: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return values - by @ (np.linalg.pinv(by) @ values)
+def _unexplained(basis: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return values - basis @ (basis.T @ values)
+
+
+def _widened(basis: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """An orthonormal ``basis`` with the directions that ``columns`` add to it beyond rounding."""
+    # The second pass takes out what rounding left of the basis in the first.
+    rest = _unexplained(basis, _unexplained(basis, columns))
+    directions, sizes, _ = np.linalg.svd(rest, full_matrices=False)
+    return np.hstack([basis, directions[:, sizes > ROUNDING * np.linalg.norm(columns)]])
 
 
 def _merits(
-    known: np.ndarray, revenue: np.ndarray, scale: np.ndarray, candidates: np.ndarray
+    known: np.ndarray,
+    revenue: np.ndarray,
+    scale: np.ndarray,
+    candidates: np.ndarray,
+    squared: np.ndarray | None = None,
 ) -> np.ndarray:
-    """How well each column of ``candidates`` explains the revenue that ``known`` leaves."""
-    rest = _unexplained(scale * known, scale * np.column_stack([candidates, revenue]))
-    lengths = np.linalg.norm(rest[:, :-1], axis=0) + 1e-6
-    merits = rest[:, -1] @ rest[:, :-1] / lengths
+    """How well each column of ``candidates`` explains the revenue that the basis ``known`` leaves.
+
+    What is left of a candidate is measured from its cross-products, without forming it day by day.
+    """
+    target = scale[:, 0] * revenue
+    left = _unexplained(known, target)
+    products = (scale * np.column_stack([known, left])).T @ candidates
+    whole = scale[:, 0] ** 2 @ (np.square(candidates) if squared is None else squared)
+    squares, overlaps = whole - np.square(products[:-1]).sum(axis=0), products[-1]
+    # Where next to nothing is left, that difference has lost its digits.
+    faint = squares < FAINT_SHARE * whole
+    rest = _unexplained(known, scale * candidates[:, faint])
+    squares[faint], overlaps[faint] = np.square(rest).sum(axis=0), left @ rest
+    merits = overlaps / (np.sqrt(squares) + 1e-6)
     # Curves that explain nothing must tie, since rounding differs with how they are shared out.
-    return merits * (np.abs(merits) > 1e-9 * np.linalg.norm(scale[:, 0] * revenue))
+    return merits * (np.abs(merits) > 1e-9 * np.linalg.norm(target))
 
 
 def _lifting_weights(media: np.ndarray, revenue: np.ndarray) -> np.ndarray:
@@ -135,15 +166,17 @@ def _fit(
 
     for _ in range(SWEEPS):
         scale = np.sqrt(trust)[:, None]
+        basis = _widened(np.empty((len(revenue), 0)), scale * controls)
         for channel, search in enumerate(searches):
-            known = np.hstack([controls, media(without=channel)])
+            known = _widened(basis, scale * media(without=channel))
             curves[channel] = search.best(partial(_merits, known, revenue, scale))
-        rest = _unexplained(scale * controls, scale * np.column_stack([media(), revenue]))
+        rest = _unexplained(basis, scale * np.column_stack([media(), revenue]))
         # With too few days, the controls explain a channel's response entirely.
         distinct = rest[:, :-1] * (np.linalg.norm(rest[:, :-1], axis=0) > 1e-6)
         weights = _lifting_weights(distinct, rest[:, -1])
         organic = revenue - media() @ weights
-        errors = organic - controls @ (np.linalg.pinv(scale * controls) @ (scale[:, 0] * organic))
+        in_basis = (scale * basis).T
+        errors = organic - controls @ (np.linalg.pinv(in_basis @ controls) @ (in_basis @ organic))
         limit = OUTLIER_ERRORS * 1.4826 * np.median(np.abs(errors[used])) + 1e-9
         trust = used * limit / np.maximum(np.abs(errors), limit)
 
