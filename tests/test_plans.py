@@ -7,10 +7,12 @@ import pytest
 from tests.compare import plan_of
 from tests.shops import NIGHTS
 from tillhouse.audit.clickstream import clickstream_line_fates
+from tillhouse.audit.quality import source_constraint_checks
 from tillhouse.audit.reconciliation import silver_gold_gap
 from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
+from tillhouse.plans.gold import gold_tests
 from tillhouse.plans.nightly import nightly_run
 from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
@@ -114,3 +116,8 @@ def ids_handled_beside_a_union(frame):
 
 def test_the_gap_counts_each_table_in_tasks_of_its_own(spark, awkward_dir):
     assert ids_handled_beside_a_union(silver_gold_gap(spark, awkward_dir)) == set()
+
+
+@pytest.mark.parametrize("audit", [source_constraint_checks, gold_tests])
+def test_expectations_count_each_table_in_tasks_of_its_own(spark, awkward_dir, audit):
+    assert ids_handled_beside_a_union(audit(spark, awkward_dir)) == set()
