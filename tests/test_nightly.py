@@ -230,6 +230,42 @@ def test_a_ci_build_leaves_production_untouched(spark, awkward_dir, tmp_path):
     assert set(map(tuple, gold.gold_ci_build(spark, awkward_dir).collect())) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_builds_that_share_events_each_see_only_their_own_nights(
+    spark, tmp_path, monkeypatch, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    product = "P", "Books", Decimal(1), utc("2026-01-01T00:00")
+    # The lines, also the broken ones, are made up for the test.
+    lines = [
+        click(BEFORE_LAST, "a", "exposed later", product_id=1),
+        click(LAST, "b", "exposed later", user_agent="Spider", product_id=99),
+        click(BEFORE_LAST, "c", "early bird", product_id=7),
+        click(BEFORE_LAST, "d", "no product"),
+        click(LAST, "d", "a repeat", user_agent="Spider"),
+        click(BEFORE_LAST, "e", None),
+        click(LAST, "e", "named only in a repeat"),
+        click(LAST, "f", "late"),
+        click(LAST, "g", "late", product_id=99),
+        click(BEFORE_LAST, None, "no product", user_agent="Spider"),
+        *[(None, "f", BEFORE_LAST), ("{cut", "f", LAST)],
+    ]
+    data_dir = write_extracts(
+        tmp_path,
+        raw_products=[(1, *product, BEFORE_LAST), (7, *product, LAST), (None, *product, LAST)] * 2,
+        raw_clickstream=lines * 2,
+    )
+    lake = Lake(spark)
+    monkeypatch.setattr(gold, "Lake", lambda *_: lake)
+    gold.gold_ci_build(spark, data_dir)
+    for target, sessions in [
+        (PRODUCTION, ["exposed later", "no product"]),
+        (gold.CI, ["early bird", "late", "no product"]),
+    ]:
+        stored = lake.gold(target).read("fact_web_sessions").select("session_id", "events")
+        assert sorted(map(tuple, stored.collect())) == [(session, 1) for session in sessions]
+
+
 def test_the_change_feed_brings_the_stored_fact_up_to_date(spark, awkward_dir):
     lake = Lake(spark)
     changes = sales_refresh.fact_sales_changes(spark, awkward_dir, lake.root)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import assert_as_defined, plan_of
 from tests.shops import NIGHTS
 from tillhouse.audit.clickstream import clickstream_line_fates
 from tillhouse.audit.quality import source_constraint_checks
@@ -12,7 +12,7 @@ from tillhouse.audit.reconciliation import silver_gold_gap
 from tillhouse.lake import Lake, open_shop
 from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
-from tillhouse.plans.gold import gold_tests
+from tillhouse.plans.gold import gold_ci_build, gold_tests
 from tillhouse.plans.nightly import nightly_run
 from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
@@ -24,6 +24,20 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of each Parquet write that the test sets off."""
+    plans, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def recording(self, *args, **options):
+        plans.append(plan_of(self._df))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    return plans
+
+
 def listed(plan, heading):
     return " ".join(re.findall(rf"{heading}: (?:\[.*?\]|struct<.*?>)", plan))
 
@@ -56,6 +70,24 @@ def test_whole_events_are_shuffled_once(spark, awkward_dir):
     assert len(wide_shuffles(plan.initialPlan())) == 1
 
 
+def test_a_ci_rehearsal_cleans_events_once_and_other_tables_once_per_build(
+    spark, awkward_dir, written_plans
+):
+    gold_ci_build(spark, awkward_dir)
+    plans = "".join(written_plans)
+    assert plans.count("raw_clickstream.parquet") == 1
+    assert plans.count("raw_customers.parquet") == plans.count("raw_products.parquet") == 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_written_events_without_a_product_are_not_shuffled_to_the_catalog(spark, awkward_dir):
+    shop = open_shop(spark, awkward_dir)
+    sessions = shop.using(session_events=materialize(shop.session_events)).fact_web_sessions
+    below_join = plan_of(sessions).partition("SortMergeJoin")[2]
+    assert listed(below_join, "PushedFilters").startswith("PushedFilters: [IsNotNull(product_id)]")
+    assert_as_defined(sessions, "fact_web_sessions", awkward_dir)
+
+
 def test_a_date_slicer_reads_only_its_months_of_both_facts(spark, awkward_dir):
     root = Lake(spark).root
     nightly_run(spark, awkward_dir, root)

gold_ci_build: clean raw rows once and share them between Gold tables

Symptom: gold_ci_build shuffled 845 MB to build two star schemas from 0.08 GB of input.
Evidence: Both builds parsed and deduplicated the whole clickstream (98 + 108 MB) and sent every event to the catalog join (60 + 66 MB), though half name no product. Each build also deduplicated customers and orders twice (101 MB in all).
Fix: Write the deduplicated events to working space once for both builds, and customers, products and orders once per build. Written events that name no product go around the catalog join. There is no broadcast hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1846 -> 1147 s, shuffle 8.27 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.85 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 429 -> 369 MB; at 6 GB of input CPU 7954 -> 4378 s, shuffle 55.00 -> 40.95 GB, spill 0.09 -> 0.06 GB, read 16.43 -> 23.21 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 1141 -> 1108 MB; with hot keys, at 1 GB of input CPU 1740 -> 1065 s, shuffle 7.39 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.81 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 429 -> 369 MB.

@@ -10,6 +10,7 @@ from tillhouse.models.clickstream import flag_unknown_products, has_bot_agent
 from tillhouse.models.rules import CALENDAR_START, FUNNEL_STAGES, STATUSES
 from tillhouse.models.staging import real_customers
 from tillhouse.operators.expectations import Expectation
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 
 TABLES = ("fact_sales", "fact_web_sessions", "dim_customer", "dim_product", "dim_date")
@@ -76,14 +77,23 @@ def web_sessions(events: DataFrame, *extras: Column) -> DataFrame:
     return combine_sessions(session_pieces(events), *extras)
 
 
-def human_sessions(session_events: DataFrame, catalog: DataFrame, *extras: Column) -> DataFrame:
+def human_sessions(
+    session_events: DataFrame, catalog: DataFrame, *extras: Column, on_disk: bool = False
+) -> DataFrame:
     """``web_sessions`` of the clean events, from events that still hold bots and unknown products.
 
     Bot sessions are dropped after the grouping, which spares the join that cleaning needs. A bot's
     event stays until then even if its product is unknown, since it still exposes the session.
+
+    Events that are ``on_disk`` are cheap to read twice, so those that name no product go around
+    the join with the catalog and its shuffle.
     """
-    flagged = flag_unknown_products(session_events.withColumn("_is_bot", has_bot_agent()), catalog)
+    events = session_events.withColumn("_is_bot", has_bot_agent())
+    has_product = F.isnotnull("product_id")
+    flagged = flag_unknown_products(events.where(has_product) if on_disk else events, catalog)
     counted = flagged.where(~F.col("unknown_product") | F.col("_is_bot"))
+    if on_disk:
+        counted = stack([counted, events.where(~has_product)])
     sessions = web_sessions(counted, *extras, F.bool_or("_is_bot").alias("_is_bot"))
     return sessions.where(~F.col("_is_bot")).drop("_is_bot")
 

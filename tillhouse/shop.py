@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import cached_property, wraps
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ class Shop:
     gives a raw table with the columns that it has beyond the declared ones.
     """
 
+    # The tables that the running job has written out for itself, and handed over with ``using``.
+    computed: Mapping[str, DataFrame] = MappingProxyType({})
+
     def __init__(
         self,
         raw: Callable[[str], DataFrame],
@@ -63,6 +67,17 @@ class Shop:
         """Any table by its name."""
         return self.raw(name) if name in RAW_TABLES else getattr(self, name)
 
+    def using(self, **tables: DataFrame) -> "Shop":
+        """The same shop, building on these tables instead of deriving them.
+
+        ``as_of`` and ``since`` leave them behind, as they do stored tables.
+        """
+        shop = Shop(self.raw, self.stored, self.delivered)
+        shop.computed = {**self.computed, **tables}
+        for name, rows in shop.computed.items():
+            setattr(shop, name, rows)
+        return shop
+
     def nights(self, tables: Iterable[str] = RAW_TABLES) -> list[date]:
         """The nights on which any of the raw tables had a batch, oldest first."""
         return nights_in(self.raw(table) for table in tables)
@@ -248,7 +263,8 @@ class Shop:
         """The session fact with further aggregates over each session's clean events."""
         if "silver_web_events" in self.stored:
             return gold.web_sessions(self.silver_web_events, *extras)
-        return gold.human_sessions(self.session_events, self.silver_products, *extras)
+        events, on_disk = self.session_events, "session_events" in self.computed
+        return gold.human_sessions(events, self.silver_products, *extras, on_disk=on_disk)
 
     @_table
     def dim_customer(self) -> DataFrame:
