@@ -17,6 +17,7 @@ from tillhouse.audit.quality import dq_report
 from tillhouse.audit.totals import totals_manifest, verify_manifest
 from tillhouse.functions.text import Vocabulary
 from tillhouse.lake import PRODUCTION, Lake, open_shop
+from tillhouse.models.rules import CALENDAR_START
 from tillhouse.pinned import RUN_START
 from tillhouse.plans import drills, export, gold, nightly, reload, sales_refresh, silver
 from tillhouse.plans.runs import Run, run_history
@@ -36,6 +37,36 @@ def assert_tables_as_defined(store, tables, data_dir, through=None):
         assert_as_defined(store.read(table), table, data_dir, through)
 
 
+def shop_with_batches(spark, folder, customer_nights, click_nights):
+    # The customer is made up for the test.
+    customer = None, "C", "c@mail.example", "Pune", LAST, utc("2026-01-01T00:00")
+    data_dir = write_extracts(
+        folder,
+        raw_customers=[(*customer, night) for night in customer_nights],
+        raw_clickstream=[click(night, "a") for night in click_nights],
+    )
+    return open_shop(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("customer_nights", "click_nights", "last"),
+    [
+        ([LAST, LAST], [BEFORE_LAST], LAST),
+        (NIGHTS[:2], NIGHTS, LAST),
+        ([], [BEFORE_LAST], BEFORE_LAST),
+        ([BEFORE_LAST], [], BEFORE_LAST),
+        ([], [], CALENDAR_START),
+    ],
+)
+def test_any_table_can_have_the_last_night(spark, tmp_path, customer_nights, click_nights, last):
+    assert shop_with_batches(spark, tmp_path, customer_nights, click_nights).last_night() == last
+
+
+def test_a_row_without_a_night_is_not_overlooked(spark, tmp_path):
+    with pytest.raises(TypeError):
+        shop_with_batches(spark, tmp_path, [LAST], [BEFORE_LAST, None]).last_night()
+
+
 def test_silver_is_right_after_every_night_also_a_quiet_one(spark, awkward_dir):
     lake = Lake(spark)
     report = silver.silver_build(spark, awkward_dir, lake.root, NIGHTS[0])

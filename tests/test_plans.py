@@ -10,6 +10,7 @@ from tillhouse.audit.clickstream import clickstream_line_fates
 from tillhouse.audit.quality import source_constraint_checks
 from tillhouse.audit.reconciliation import silver_gold_gap
 from tillhouse.lake import Lake, open_shop
+from tillhouse.operators import nights
 from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
 from tillhouse.plans.gold import gold_ci_build, gold_tests
@@ -108,6 +109,28 @@ def test_a_night_is_found_by_its_folder(spark, awkward_dir):
     assert str(NIGHTS[-1]) in listed(plan, "PartitionFilters")
 
 
+def test_the_last_night_is_found_without_reading_older_batches(spark, awkward_dir, monkeypatch):
+    searches, search = [], nights.nights_of
+
+    def recording(tables):
+        searches.append(search(tables))
+        return searches[-1]
+
+    def rows_read(node):
+        if "QueryStage" in node.nodeName():
+            return rows_read(node.plan())
+        if node.nodeName().startswith("Scan"):
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(rows_read(children.apply(at)) for at in range(children.size()))
+
+    monkeypatch.setattr(nights, "nights_of", recording)
+    shop = open_shop(spark, awkward_dir)
+    assert shop.last_night() == NIGHTS[-1]
+    plans = [rows._jdf.queryExecution().executedPlan().executedPlan() for rows in searches]
+    assert sum(map(rows_read, plans)) == shop.raw("raw_customers").count()
+
+
 def test_a_small_batch_does_not_shuffle_a_long_history(spark):
     history, batch = spark.range(10**12), materialize(spark.range(10))
     plan = plan_of(matching(history, batch, "id"))

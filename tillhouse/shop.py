@@ -83,8 +83,18 @@ class Shop:
         return nights_in(self.raw(table) for table in tables)
 
     def last_night(self, tables: Iterable[str] = RAW_TABLES) -> date:
-        """The latest of ``nights``; the calendar's first day if nothing has arrived yet."""
-        return max(self.nights(tables), default=CALENDAR_START)
+        """The latest of ``nights``; the calendar's first day if nothing has arrived yet.
+
+        Only the first table is searched in full. The others are searched beyond its last night,
+        so that Spark can skip their earlier batches by folder name or by Parquet's statistics.
+        """
+        first, *others = tables
+        nights = self.nights([first])
+        if others:
+            covered = F.col("ingest_date") <= day(nights[-1]) if nights else F.lit(False)
+            # A row without a date must still raise, or every night would silently leave it out.
+            nights += self._from_batches(~covered | F.isnull("ingest_date")).nights(others)
+        return max(nights, default=CALENDAR_START)
 
     def night_of(self, tables: Collection[str]) -> date | None:
         """The night that the Silver tables of these raw tables reflect; None if they disagree."""
