@@ -18,8 +18,10 @@ from tillhouse.audit.totals import totals_manifest, verify_manifest
 from tillhouse.functions.text import Vocabulary
 from tillhouse.lake import PRODUCTION, Lake, open_shop
 from tillhouse.models.rules import CALENDAR_START
+from tillhouse.operators.frames import literal_frame
 from tillhouse.pinned import RUN_START
 from tillhouse.plans import drills, export, gold, nightly, reload, sales_refresh, silver
+from tillhouse.plans.backlog import add_to_log
 from tillhouse.plans.runs import Run, run_history
 from tillhouse.shop import Shop
 from tillhouse.sources.schemas import CLICKSTREAM, SNAPSHOT_TABLES
@@ -239,6 +241,17 @@ def test_single_table_jobs_log_their_own_rules_once(spark, awkward_dir):
     assert_tables_as_defined(lake.silver, ["dq_log"], awkward_dir)
 
 
+def test_a_repeated_run_replaces_its_own_log_rows_whatever_their_counts(spark):
+    store = Lake(spark).silver
+    schema = "run_date date, table_name string, rule string, rows_affected bigint"
+    others = [(BEFORE_LAST, "t", "up", 1), (LAST, "u", "up", 2)]
+    first = [(LAST, "t", "up", 3), (LAST, "t", "down", 4), (LAST, "t", "same", 5)]
+    again = [(LAST, "t", "up", 9), (LAST, "t", "down", 0), (LAST, "t", "same", 5)]
+    for entries in ([], others + first, again, []):
+        store.commit(add_to_log(store.snapshot(), literal_frame(spark, entries, schema)))
+    assert sorted(map(tuple, store.read("dq_log").collect())) == sorted(others + again)
+
+
 def test_a_ci_build_leaves_production_untouched(spark, awkward_dir, tmp_path):
     def production_files():
         return {path: path.stat().st_mtime_ns for path in (tmp_path / PRODUCTION).rglob("*")}

@@ -15,6 +15,7 @@ from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
 from tillhouse.plans.gold import gold_ci_build, gold_tests
 from tillhouse.plans.nightly import nightly_run
+from tillhouse.plans.silver import dq_log
 from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
 from tillhouse.sources.extracts import Extracts
@@ -89,6 +90,14 @@ def test_written_events_without_a_product_are_not_shuffled_to_the_catalog(spark,
     assert_as_defined(sessions, "fact_web_sessions", awkward_dir)
 
 
+def test_adding_to_a_stored_log_scans_no_more_than_starting_one(spark, awkward_dir, written_plans):
+    root = Lake(spark).root
+    for _ in range(2):
+        dq_log(spark, awkward_dir, root)
+    started, added = (sorted(re.findall(r"raw_\w+\.parquet", plan)) for plan in written_plans)
+    assert started and added == started
+
+
 def test_a_date_slicer_reads_only_its_months_of_both_facts(spark, awkward_dir):
     root = Lake(spark).root
     nightly_run(spark, awkward_dir, root)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.functions.times import DAY, day
 from tillhouse.models import clickstream
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import matching, unseen
@@ -192,8 +193,9 @@ def extend_log(backlog: Backlog) -> list[Draft]:
 def add_to_log(silver: Snapshot, entries: DataFrame) -> Draft:
     """Add entries to the log. Earlier runs keep their rows, and a repeated run replaces its own."""
     stored = silver.read("dq_log", like=entries)
-    kept = stored.join(entries, ["run_date", "table_name", "rule"], "anti")
-    return silver.store.replace("dq_log", kept.unionByName(entries))
+    both = stack([entries.withColumn("_old", F.lit(False)), stored.withColumn("_old", F.lit(True))])
+    latest = keep_first(both, ["run_date", "table_name", "rule"], ["_old"])
+    return silver.store.replace("dq_log", latest.drop("_old"))
 
 
 UPDATES: dict[str, Callable[[Backlog], list[Draft]]] = {
