@@ -172,6 +172,21 @@ def test_a_rerun_forgets_the_lines_of_the_batch_that_it_replaces(spark, tmp_path
         assert_tables_as_defined(store, tables, data_dir)
 
 
+@pytest.mark.parametrize("catalog_too", [True, False])
+def test_a_rerun_judges_events_by_the_catalog_that_was_landed_last(spark, tmp_path, catalog_too):
+    lake, both = Lake(spark), ["silver_web_events", "silver_products"]
+    product = "P", "Books", Decimal(1), utc("2026-01-01T00:00"), LAST
+    lines = [click(LAST, "a", product_id=1), click(LAST, "b", product_id=2), click(LAST, "c")]
+    for listed, tables, kept in [(1, both, "ac"), (2, both if catalog_too else both[:1], "bc")]:
+        batches = {"raw_products": [(listed, *product), (None, *product)] * 2, CLICKSTREAM: lines}
+        source = open_shop(spark, write_extracts(tmp_path / str(listed), **batches))
+        for table in batches:
+            lake.bronze.write_night(table, LAST, source.raw(table))
+        silver.build_silver(lake, LAST, tables)
+        events = lake.silver.read("silver_web_events").collect()
+        assert sorted(row.event_id for row in events) == list(kept)
+
+
 def test_tasks_that_fail_midway_and_run_again_double_nothing(spark, awkward_dir):
     @F.udf("boolean")
     def dies_at_first(night):

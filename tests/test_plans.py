@@ -15,7 +15,7 @@ from tillhouse.operators.merge import matching
 from tillhouse.pinned import RUN_START, checkpoint_totals, dashboard_refresh, revenue_summary
 from tillhouse.plans.gold import gold_ci_build, gold_tests
 from tillhouse.plans.nightly import nightly_run
-from tillhouse.plans.silver import dq_log
+from tillhouse.plans.silver import build_silver, dq_log
 from tillhouse.scratch import materialize
 from tillhouse.sources.control import LoadRule
 from tillhouse.sources.extracts import Extracts
@@ -98,6 +98,19 @@ def test_adding_to_a_stored_log_scans_no_more_than_starting_one(spark, awkward_d
     assert started and added == started
 
 
+def test_events_and_prices_read_the_catalog_that_their_run_has_stored(
+    spark, awkward_dir, written_plans
+):
+    lake, source = Lake(spark), open_shop(spark, awkward_dir)
+    for table in ("raw_products", "raw_supplier_prices", "raw_clickstream"):
+        lake.bronze.write_nights(table, source.raw(table))
+    tables = ["silver_web_events", "silver_supplier_prices", "silver_products"]
+    build_silver(lake, NIGHTS[-1], tables)
+    assert "".join(written_plans).count("bronze/raw_products") == 1
+    for table in tables:
+        assert_as_defined(lake.silver.read(table), table, awkward_dir)
+
+
 def test_a_date_slicer_reads_only_its_months_of_both_facts(spark, awkward_dir):
     root = Lake(spark).root
     nightly_run(spark, awkward_dir, root)
